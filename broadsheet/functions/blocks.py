@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from broadsheet.functions import markup
-from broadsheet.functions.entities import decode_text
+from broadsheet.functions.entities import decode_entities
 from broadsheet.functions.text import strip
 
 # The elements whose text makes up an article.
@@ -86,7 +86,7 @@ def flat_blocks(html: Column | str, tags: Collection[str] = BLOCK_TAGS) -> Colum
 
     def read_block(source: Column) -> Column:
         tag = F.lower(F.regexp_extract(source, rf"(?i)<({markup.TAG_NAME})", 1))
-        texts = F.transform(F.split(source, f"(?is)(?=<)(?:{skipped})"), decode_text)
+        texts = F.transform(F.split(source, f"(?is)(?=<)(?:{skipped})"), decode_entities)
         return F.struct(tag.alias("tag"), strip(F.array_join(texts, "")).alias("text"))
 
     return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), read_block)

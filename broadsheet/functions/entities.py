@@ -18,48 +18,37 @@ _UNTERMINATED = sorted((name for name in html5 if name[-1] != ";"), key=len, rev
 # Numbers 128 to 159 stand for the Windows-1252 characters with those codes.
 _WINDOWS_1252 = "".join(unescape(f"&#{code};") for code in range(128, 160))
 
-_NUMERIC = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?"
-_TEXT_PIECE = rf"{_NUMERIC}|&[A-Za-z0-9]*+;?|[^&]++"
-_ATTRIBUTE_PIECE = rf"{_NUMERIC}|&[A-Za-z0-9]*+[;=]?|[^&]++"
+_PIECE = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[A-Za-z0-9]*+;?|[^&]++"
 
 
-def decode_text(text: Column) -> Column:
+def decode_entities(text: Column) -> Column:
     """`text` with its entities decoded once."""
-    return _decode(text, _TEXT_PIECE, lambda name: F.coalesce(_named(name), _name_prefix(name)))
 
+    def decode(piece: Column) -> Column:
+        return (
+            F.when(~piece.startswith("&"), piece)
+            .when(piece.startswith("&#"), let(_number(piece), _character))
+            .otherwise(let(F.lit(_NAMED), lambda table: _named(piece, table)))
+        )
 
-def decode_attribute(value: Column) -> Column:
-    """An attribute's value with its entities decoded once; `?a=1&copy=2` holds none."""
-    return _decode(value, _ATTRIBUTE_PIECE, _named)
-
-
-def _decode(text: Column, piece_pattern: str, decode_name) -> Column:
-    def decode_piece(piece: Column) -> Column:
-        decoded = F.when(~piece.startswith("&"), piece)
-        decoded = decoded.when(piece.startswith("&#"), let(_number(piece), _character))
-        return F.coalesce(decoded.otherwise(decode_name(piece)), piece)
-
-    pieces = F.regexp_extract_all(text, F.lit(piece_pattern), 0)
-    decoded = F.array_join(F.transform(pieces, decode_piece), "")
+    decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), decode), "")
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
-def _named(entity: Column) -> Column:
-    def look_up(table: Column) -> Column:
-        return let(
-            F.instr(table, F.concat(entity, F.lit("="))),
-            lambda at: F.when(at > 0, F.rtrim(F.substring(table, at + F.length(entity) + 1, 2))),
-        )
+def _named(piece: Column, table: Column) -> Column:
+    """The piece decoded by its whole name, failing that by an old name that it begins with."""
 
-    return let(F.lit(_NAMED), look_up)
+    def decoded_as(name: Column) -> Column:
+        length = F.length(name) + 1
 
+        def with_rest(at: Column) -> Column:
+            characters = F.rtrim(F.substring(table, at + length, 2))
+            return F.when(at > 0, F.concat(characters, F.substr(piece, length)))
 
-def _name_prefix(piece: Column) -> Column:
-    prefix = F.regexp_extract(piece, rf"\A&(?:{'|'.join(_UNTERMINATED)})", 0)
-    return let(
-        prefix,
-        lambda name: F.when(name != "", F.concat(_named(name), F.substr(piece, F.length(name) + 1))),
-    )
+        return let(F.instr(table, F.concat(name, F.lit("="))), with_rest)
+
+    old_name = F.regexp_substr(piece, F.lit(rf"\A&(?:{'|'.join(_UNTERMINATED)})"))
+    return F.coalesce(decoded_as(piece), let(old_name, decoded_as), piece)
 
 
 def _number(entity: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.functions.entities import decode_attribute
+from broadsheet.functions.entities import decode_entities
 
 _PAGE_END = r"(?!.)"
 _NAME_END = r"(?![^\s/>])"
@@ -74,4 +74,4 @@ def attribute_values(html: Column | str, tag: str, attribute: str) -> Column:
     pattern = rf"(?is)\G{tokens_until(opening)}{opening}(?:{_GAP}|{wanted}|{_ATTRIBUTE})*+/?>"
     found = F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
     values = F.transform(found, lambda a: F.regexp_extract(a, r"""(?s)=\s*+(["']?)(.*)\1\z""", 2))
-    return F.transform(values, decode_attribute)
+    return F.transform(values, decode_entities)

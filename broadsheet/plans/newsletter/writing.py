@@ -120,6 +120,14 @@ class Newsletters(KeyedTable):
         return self.upsert(per_request(ranges, issues).fillna({"item_count": 0}))
 
 
+def recorded_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `news` input table, or a clear error if there is none."""
+    try:
+        return read_input(spark, data_dir, "news")
+    except AnalysisException as error:
+        raise NewsUnavailable(f"Cannot read the news table in {data_dir}.") from error
+
+
 def newsletter_build(
     spark: SparkSession,
     data_dir: str,
@@ -129,10 +137,7 @@ def newsletter_build(
     requests: DataFrame | None = None,
 ) -> DataFrame:
     """Write a newsletter for each of `requests` (see `one_request`), by default all recorded ones."""
-    try:
-        news = read_input(spark, data_dir, "news")
-    except AnalysisException as error:
-        raise NewsUnavailable(f"Cannot read the news table in {data_dir}.") from error
+    news = recorded_news(spark, data_dir)
     if requests is None:
         requests = read_input(spark, data_dir, "newsletter_requests")
     newsletters = Newsletters(spark, out or work_folder(spark, "newsletters"))

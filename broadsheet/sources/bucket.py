@@ -110,9 +110,10 @@ class Bucket:
         return self._apply(_Files.move, by_target.agg(F.sort_array(F.collect_set("source_key"))))
 
     def watch(self, prefix: str = WAITING) -> DataFrame:
-        """A stream of the non-empty, visible files directly under `prefix`, each path once.
+        """A stream of the non-empty, visible files directly under `prefix`: `object_key`, `body`.
 
-        Gives `object_key` and `body`; the files are opened only if `body` is used.
+        A path comes in one batch only, but may come repeatedly in it: Spark reads a batch's files
+        more than once if any of their names has a glob character such as '['.
         """
         Folder(self.spark, f"{self.root}/{prefix}").create()
         files = (
@@ -127,8 +128,9 @@ class Bucket:
         )
 
     def watch_lines(self, prefix: str = WAITING) -> DataFrame:
-        """`watch` as one row per `line`, each with its file's `object_key`."""
-        return self.watch(prefix).select("object_key", F.explode(lines(F.col("body"))).alias("line"))
+        """`watch` as one row per `line`, with its file's `object_key` and its `line_no` from 0."""
+        numbered = F.posexplode(lines(F.col("body"))).alias("line_no", "line")
+        return self.watch(prefix).select("object_key", numbered)
 
     def _deal(self, rows: DataFrame) -> DataFrame:
         # A row of keys stands for far more work than its bytes suggest, so the count is explicit.

@@ -10,14 +10,13 @@ from broadsheet.functions.text import lines
 from broadsheet.functions.times import hour_start
 from broadsheet.plans.landing.inventory import VISIBLE_FILES_SQL, working_copy
 from broadsheet.plans.monitor.messages import TOTALS, as_message
-from broadsheet.session import materialize, work_folder
+from broadsheet.session import work_folder
 from broadsheet.sources.inputs import stream_input
 from broadsheet.sources.tables import KeyedTable, Table
 from broadsheet.sources.topic import DEFAULT_TOPIC, Topic
 from broadsheet.streaming.job import StreamJob
 
 TOTALS_SCHEMA = ", ".join(f"{name} bigint" for name in TOTALS)
-FILE_COUNT_ERROR = 0.03
 
 
 class MessageLog(Table):
@@ -40,26 +39,31 @@ class MessageLog(Table):
         return last.select("*", F.inline(F.array(F.from_json("msg_value", TOTALS_SCHEMA))))
 
 
-class IngestionStats(StreamJob):
-    """Publishes the running totals of `Bucket.watch_lines` to `destination` after every batch.
+class CountingJob(StreamJob):
+    """A stream that publishes running totals of files and lines to `destination`.
 
-    Each path counts once, whether it is later rewritten or archived. The state is one sketch and
-    one counter, and tasks reduce their lines to the same before the shuffle.
+    The file source gives each path to one batch only, whether it is later rewritten or archived.
+    So the batches' counts simply add up, and both totals are exact without a sketch.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, path: str, destination: Topic | MessageLog | None = None):
         super().__init__(spark, path)
         self.destination = destination or MessageLog(spark, f"{path}/{DEFAULT_TOPIC}")
+        self._totals = Table(spark, f"{path}/totals", TOTALS_SCHEMA)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        files = F.approx_count_distinct("object_key", FILE_COUNT_ERROR)
-        return source.agg(files.alias("files_read"), F.count("*").alias("lines_read"))
+    def count(self, files: DataFrame, batch_id: int) -> None:
+        """Add a batch's `files`, each with its `line_count`, and publish the new totals."""
+        counts = files.selectExpr("least(line_count, 1) AS files_read", "line_count AS lines_read")
+        sums = (f"zeroifnull(sum({name})) AS {name}" for name in TOTALS)
+        self._totals.replace(counts.unionByName(self._totals.read()).selectExpr(*sums), batch_id)
+        self.destination.publish(as_message(self._totals.read()), batch_id)
+
+
+class IngestionStats(CountingJob):
+    """Counts the lines of `Bucket.watch_lines` and their files."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A sink may skip a batch that it has, but Spark saves the state only if the batch is run.
-        self.destination.publish(as_message(materialize(batch)), batch_id)
+        self.count(batch.groupBy("object_key").agg(F.expr("max(line_no) + 1 AS line_count")), batch_id)
 
 
 class HourlyIngestion(StreamJob):

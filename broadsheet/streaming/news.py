@@ -11,18 +11,17 @@ from broadsheet.operators.ranking import top_k
 from broadsheet.plans.extraction.extractors import by_recorded_calls
 from broadsheet.plans.extraction.replies import judged_calls
 from broadsheet.plans.landing.inventory import working_copy
-from broadsheet.plans.monitor.messages import TOTALS, as_message
 from broadsheet.plans.news.load import NewsLoad
 from broadsheet.plans.newsletter.selection import ITEMS_PER_ISSUE
 from broadsheet.session import work_folder
 from broadsheet.sources.inputs import TEXTS, stream_input
 from broadsheet.sources.tables import Table
-from broadsheet.sources.topic import DEFAULT_TOPIC, Topic
-from broadsheet.streaming.ingestion import TOTALS_SCHEMA, MessageLog
+from broadsheet.sources.topic import Topic
+from broadsheet.streaming.ingestion import CountingJob, MessageLog
 from broadsheet.streaming.job import StreamJob
 
 
-class ContinuousLoad(StreamJob):
+class ContinuousLoad(CountingJob):
     """Runs `load` on each batch of arriving files, and publishes counts of the same files.
 
     The source only announces files by `object_key`: the store's notifications, or `Bucket.watch`.
@@ -36,10 +35,8 @@ class ContinuousLoad(StreamJob):
         load: NewsLoad,
         destination: Topic | MessageLog | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, destination)
         self.load = load
-        self.destination = destination or MessageLog(spark, f"{path}/{DEFAULT_TOPIC}")
-        self._totals = Table(spark, f"{path}/totals", TOTALS_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("object_key").where(is_page_file(WAITING))
@@ -48,11 +45,8 @@ class ContinuousLoad(StreamJob):
         pending = self.load.scan(batch.distinct())
         records = self.load.extract(pending.join(self.load.rejected.read(), "file_name", "anti"))
         # The totals go first: once files are stored, a repeated batch no longer reads them.
-        counts = records.selectExpr("least(line_count, 1)", "line_count").union(self._totals.read())
-        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)
-        self._totals.replace(counts.toDF(*TOTALS).agg(*sums), batch_id)
+        self.count(records, batch_id)
         self.load.store(records)
-        self.destination.publish(as_message(self._totals.read()), batch_id)
         self.load.archive(pending)
 
     def files(self) -> DataFrame:

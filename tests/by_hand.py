@@ -154,6 +154,43 @@ def link_graph(fetches):
     return {url: {t for _, t in links(page)} for url, page in latest_pages(fetches).items()}
 
 
+def all_links(fetches):
+    """Each link as its fetch's row with `pos` and `target` added."""
+    return [{**f, "pos": pos, "target": target} for f in answered(fetches) for pos, target in links(f)]
+
+
+def host_of(url):
+    return re.split("[/?#]", url.partition("://")[2])[0].lower()
+
+
+def walk(start, graph):
+    """The URLs that one start reaches, each with its greatest budget."""
+    budget = 1 if start["max_depth"] is None else start["max_depth"]
+    level, reached = {start["url"]}, {}
+    while level and budget >= 1:
+        reached.update(dict.fromkeys(level, budget))
+        level = {target for url in level for target in graph.get(url, ())} - reached.keys()
+        budget -= 1
+    return reached
+
+
+def frontier(starts, graph):
+    """Each reached URL's greatest budget, and the least start that has it."""
+    best = {}
+    for start in sorted(starts, key=lambda start: start["start_id"]):
+        for url, budget in walk(start, graph).items():
+            if url not in best or budget > best[url][0]:
+                best[url] = (budget, start["start_id"])
+    return best
+
+
+def crawled_bodies(starts, fetches):
+    """Each body that the crawl lands, with its pages in the order of their URLs."""
+    pages, reached = latest_pages(fetches), frontier(starts, link_graph(fetches))
+    visited = (pages[url] for url in sorted(reached) if url in pages and "noticia" in url)
+    return grouped(visited, lambda page: page["html"])
+
+
 def sha256(value):
     return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
