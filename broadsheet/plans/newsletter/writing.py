@@ -68,7 +68,7 @@ def payload() -> Column:
         " a.collected_at AS date))"
     )
     text = F.to_json(articles, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return F.replace(text, F.lit("<"), F.lit(r"<"))
+    return F.replace(text, F.lit("<"), F.lit(r"\u003c"))
 
 
 def tagged(articles: Column | str) -> Column:

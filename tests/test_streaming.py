@@ -137,12 +137,15 @@ def test_continuous_load(spark, data, out):
     assert totals == (sum(row[2] > 0 for row in expected), sum(row[2] for row in expected))
 
 
-def test_a_continuous_load_that_dies_after_its_append_counts_and_stores_once(spark, out, crash):
+@pytest.mark.parametrize(("commits", "appended"), [(1, 0), (2, 0), (3, 1), (4, 1)])
+def test_a_continuous_load_counts_and_stores_once_wherever_it_dies(
+    spark, out, crash, commits, appended
+):
     root = f"{out}/bucket"
     job = news.ContinuousLoad(spark, out, NewsLoad.into(out, Bucket(spark, root), by_headings))
     write_files(root, {"unprocessed/a b.html": b"<h1>T</h1>\n<p>r", "unprocessed/bad.html": b"?"})
-    crash(lambda: job.run(job.load.bucket.watch()), commits=2)
-    assert job.load.news.read().count() == 1
+    crash(lambda: job.run(job.load.bucket.watch()), commits)
+    assert job.load.news.read().count() == appended
     job.run(job.load.bucket.watch())
     assert_rows(job.files().select("file_name", "stored"), [("a b.html", True), ("bad.html", False)])
     assert job.destination.last_totals().first()[2:] == (2, 3)
