@@ -25,13 +25,19 @@ BLOCK_TAGS = ("p", "h1", "h2", "h3")
 # Further end tags that close a block in the flat reading.
 CONTAINER_TAGS = ("article", "body", "div", "footer")
 # HTML's void elements, which have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 _BLOCKS = pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string())]))
+# Text, then the name of an end tag, or the name and any self-closing slash of a start tag.
 _TEXT_THEN_TAG = re.compile(
-    rf"((?:[^<]++|<(?![a-z!?]|/[a-z]))*+)"
-    rf"(?:{markup.IGNORED}|<(/?)({markup.TAG_NAME}){markup.ATTRIBUTES}({markup.TAG_END}))?",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    rf"""([^<]*+(?:<(?![a-z!?]|/[a-z])[^<]*+)*+)
+    (?:<(?:/({markup.TAG_NAME}){markup.TAG_REST}
+          |{markup.IGNORED}
+          |({markup.TAG_NAME})(?:>|{markup.ASSIGNMENTS}(?:>|[^>]*?(/?)>))
+          |.*))?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
 
@@ -40,7 +46,9 @@ def nested_blocks(html: Column | str, tags: Collection[str] = BLOCK_TAGS) -> Col
 
     @F.arrow_udf("array<struct<tag: string, text: string>>")
     def blocks(pages: pa.Array) -> pa.Array:
-        return pa.array([parse_blocks(page or "", tags) for page in pages.to_pylist()], _BLOCKS)
+        distinct = pages.fill_null("").dictionary_encode()
+        parsed = [parse_blocks(page, tags) for page in distinct.dictionary.to_pylist()]
+        return pa.array(parsed, _BLOCKS).take(distinct.indices)
 
     # The result is deterministic; the mark keeps Catalyst from parsing again for every filter.
     return blocks.asNondeterministic()(html)
@@ -52,49 +60,53 @@ def parse_blocks(html: str, tags: Collection[str] = BLOCK_TAGS) -> list[tuple[st
     A start tag closes nothing. An end tag closes the nearest open element of its name with all
     inside it, and is ignored if there is none. Text inside a template is dropped.
     """
-    texts, spans, stack, open_count = [], [], [], defaultdict(int)
-    for text, slash, name, tag_end in _TEXT_THEN_TAG.findall(html):
+    # An element is its name and the start and end of its slice of `texts`.
+    texts, blocks, stack, open_count = [], [], [], defaultdict(int)
+    for text, ended, started, self_closed in _TEXT_THEN_TAG.findall(html):
         if text and not open_count["template"]:
-            texts.append(unescape(text))
-        name = name.lower()
-        if slash:
-            closed = None
-            while open_count[name] and closed != name:
-                closed, span = stack.pop()
-                open_count[closed] -= 1
-                span[2] = len(texts)
-        elif tag_end:
-            span = [name, len(texts), len(texts)]
+            texts.append(unescape(text) if "&" in text else text)
+        if started:
+            name = started.lower()
+            element = [name, len(texts), None]
             if name in tags:
-                spans.append(span)
-            if tag_end == ">" and name not in VOID_TAGS:
-                span[2] = None
-                stack.append((name, span))
+                blocks.append(element)
+            if self_closed or name in VOID_TAGS:
+                element[2] = len(texts)
+            else:
+                stack.append(element)
                 open_count[name] += 1
-    return [(name, "".join(texts[start:end]).strip()) for name, start, end in spans]
+        elif open_count[name := ended.lower()]:
+            while True:
+                element = stack.pop()
+                element[2] = len(texts)
+                open_count[element[0]] -= 1
+                if element[0] == name:
+                    break
+    return [(name, "".join(texts[start:end]).strip()) for name, start, end in blocks]
 
 
 def flat_blocks(html: Column | str, tags: Collection[str] = BLOCK_TAGS) -> Column:
-    """Blocks that end at the next block, at an end tag of a block or container, or with the page."""
-    opening = markup.start_of(*tags)
-    boundary = f"{opening}|{markup.end_of(*tags, *CONTAINER_TAGS)}"
+    """Blocks that end at the next block, at a block's or container's end tag, or with the page."""
+    opening = markup.named(*tags)
+    boundary = f"{opening}|/{markup.named(*tags, *CONTAINER_TAGS)}"
     skipped = f"{markup.TEMPLATE}|{markup.MARKUP}"
-    pattern = (
+    next_block = (
         rf"(?is)\G{markup.tokens_until(opening, skipped)}"
-        rf"({opening}{markup.ATTRIBUTES}/?>{markup.tokens_until(boundary, skipped)})"
+        rf"(<{opening}{markup.ASSIGNMENTS}[^>]*+>{markup.tokens_until(boundary, skipped)})"
     )
+    next_text = rf"(?is)(?:<(?:{skipped}))*+(<?[^<]*+)"
 
     def read_block(source: Column) -> Column:
         tag = F.lower(F.regexp_extract(source, rf"(?i)<({markup.TAG_NAME})", 1))
-        texts = F.transform(F.split(source, f"(?is)(?=<)(?:{skipped})"), decode_entities)
-        return F.struct(tag.alias("tag"), strip(F.array_join(texts, "")).alias("text"))
+        texts = F.transform(F.regexp_extract_all(source, F.lit(next_text), 1), decode_entities)
+        return F.struct(tag.alias("tag"), strip(F.concat_ws("", texts)).alias("text"))
 
-    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), read_block)
+    return F.transform(F.regexp_extract_all(html, F.lit(next_block), 1), read_block)
 
 
 def page_text(blocks: Column) -> Column:
     """Each block's text followed by one LF: what the extraction model reads of a page."""
-    return F.array_join(F.array_append(blocks["text"], ""), "\n")
+    return F.concat_ws("\n", blocks["text"], F.lit(""))
 
 
 def headline_and_lead(blocks: Column) -> tuple[Column, Column]:

@@ -1,8 +1,8 @@
 """HTML's token syntax as regular expressions, and attribute values read with it.
 
 The patterns mean the same to Java and to Python, ignoring case and with `.` matching line ends.
-They never backtrack, so broken markup costs no more than sound markup, and a comment, script or
-tag that is cut off ends with the page.
+Their repetitions are possessive, so broken markup costs no more than sound markup, and a comment,
+script or tag that is cut off ends with the page. Each describes what follows a '<'.
 """
 
 from __future__ import annotations
@@ -12,52 +12,47 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.entities import decode_entities
 
-_PAGE_END = r"(?!.)"
-_NAME_END = r"(?![^\s/>])"
-_ASSIGNMENT = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+{_ASSIGNMENT}"
-_GAP = r"\s++|/(?!>)"
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 
 TAG_NAME = r"[a-z][^\s/>]*+"
-ATTRIBUTES = rf"(?:{_GAP}|{_ATTRIBUTE})*+"
-TAG_END = rf"(?:/?>|{_PAGE_END})"
+# A tag's attributes up to the last one with a value. Only quoted values can hide a '>'.
+ASSIGNMENTS = rf"(?:[^>=]*+{_VALUE})*+"
+# Everything after a tag's name.
+TAG_REST = rf"(?:>|{ASSIGNMENTS}[^>]*+>?)"
 
 
-def start_of(*names: str) -> str:
-    """The beginning of a start tag with one of `names`."""
-    return rf"<(?:{'|'.join(names)}){_NAME_END}"
-
-
-def end_of(*names: str) -> str:
-    """The beginning of an end tag with one of `names`."""
-    return rf"</(?:{'|'.join(names)}){_NAME_END}"
+def named(*names: str) -> str:
+    """Exactly one of the tag `names`."""
+    return rf"(?:{'|'.join(names)})(?![^\s/>])"
 
 
 def _raw_text_element(name: str) -> str:
-    return rf"{start_of(name)}{ATTRIBUTES}>(?:[^<]++|(?!{end_of(name)})<)*+[^>]*+>?"
+    start_tag = rf"{named(name)}{ASSIGNMENTS}(?:[^>]++(?<!/))?+>"
+    return rf"{start_tag}(?:[^<]++|<(?!/{named(name)}))*+[^>]*+>?"
 
 
 # Comments, scripts, styles and declarations: neither tags nor text.
 IGNORED = "|".join(
     [
-        rf"<!--.*?(?:-->|{_PAGE_END})",
+        r"!--.*?(?:-->|(?!.))",
         _raw_text_element("script"),
         _raw_text_element("style"),
-        r"<[!?][^>]*+>?",
+        r"[!?][^>]*+>?",
     ]
 )
 # Any token but text.
-MARKUP = rf"{IGNORED}|</?{TAG_NAME}{ATTRIBUTES}{TAG_END}"
+MARKUP = rf"/{TAG_NAME}{TAG_REST}|{IGNORED}|{TAG_NAME}{TAG_REST}"
 
 
 def tokens_until(stop: str, token: str = MARKUP) -> str:
-    """Whole tokens up to `stop`, which therefore is never found in a comment or an attribute."""
-    return rf"(?:[^<]++|(?!{stop})(?:{token}|<))*+"
+    """Text and whole tokens up to '<' and `stop`, which is never found in a comment or a value."""
+    return rf"[^<]*+(?:<(?!{stop})(?:{token}|)[^<]*+)*+"
 
 
 def _template(nesting: int) -> str:
+    name = named("template")
     token = f"{_template(nesting - 1)}|{MARKUP}" if nesting > 1 else MARKUP
-    return rf"{start_of('template')}{ATTRIBUTES}>{tokens_until(end_of('template'), token)}[^>]*+>?"
+    return rf"{name}{ASSIGNMENTS}(?:[^>]++(?<!/))?+>{tokens_until('/' + name, token)}[^>]*+>?"
 
 
 # A template element with its content, which may hold templates up to eight deep.
@@ -69,9 +64,12 @@ def attribute_values(html: Column | str, tag: str, attribute: str) -> Column:
 
     Of an attribute repeated in one tag the last counts; one without a value is the empty string.
     """
-    opening = start_of(tag)
-    wanted = rf"({attribute}(?![^\s/>=]){_ASSIGNMENT})"
-    pattern = rf"(?is)\G{tokens_until(opening)}{opening}(?:{_GAP}|{wanted}|{_ATTRIBUTE})*+/?>"
-    found = F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
-    values = F.transform(found, lambda a: F.regexp_extract(a, r"""(?s)=\s*+(["']?)(.*)\1\z""", 2))
-    return F.transform(values, decode_entities)
+    wanted = rf"({attribute}(?![^\s/>=])(?:\s*+{_VALUE})?+)"
+    other = rf"[^\s/>][^\s/>=]*+(?:\s*+{_VALUE})?+"
+    next_tag = rf"(?is)\G{tokens_until(named(tag))}<{tag}(?:[\s/]++|{wanted}|{other})*+>"
+    assignments = F.array_remove(F.regexp_extract_all(html, F.lit(next_tag), 1), "")
+    return F.transform(F.transform(assignments, _assigned_value), decode_entities)
+
+
+def _assigned_value(assignment: Column) -> Column:
+    return F.regexp_extract(assignment, r"""(?s)=\s*+(["']?)(.*)\1\z""", 2)

@@ -11,12 +11,20 @@ from broadsheet.functions.binding import let
 ARTICLE_PATTERN = "noticia"
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
+# Scheme and authority: all that stands before the path.
 _SITE = rf"\A(?:{_SCHEME})?+(?://[^/?#]*+)?+"
 
 
 def is_article(url: Column | str, pattern: str = ARTICLE_PATTERN) -> Column:
     """Whether `pattern` occurs in `url`. A plain word is a filter that file scans can apply."""
-    return (F.contains if pattern.isalnum() else F.rlike)(url, F.lit(pattern))
+    if pattern.isalnum():
+        return F.contains(url, F.lit(pattern))
+    return F.rlike(url, F.lit(pattern))
+
+
+def is_web_address(url: Column) -> Column:
+    """Whether the crawler would follow the resolved `url`."""
+    return url.startswith("http")
 
 
 def host_of(url: Column | str) -> Column:
@@ -31,36 +39,59 @@ def without_fragment(url: Column | str) -> Column:
 
 def resolve(base: Column, href: Column) -> Column:
     """`href` as an absolute URL. One with a scheme stays as written; an empty one is `base`."""
+    return resolve_all(base, F.array(href))[0]
 
-    def base_part(pattern: str) -> Column:
-        return F.regexp_substr(base, F.lit(pattern))
 
+def resolve_all(base: Column, hrefs: Column) -> Column:
+    """`resolve` for each of a page's `hrefs`, taking `base` apart only once."""
+    document = _without_query(base)
     site = F.regexp_extract(base, _SITE, 0)
-    inherited = (
-        F.when(href.startswith("//"), base_part(rf"\A{_SCHEME}"))
-        .when(href.startswith("/"), site)
-        .otherwise(F.coalesce(base_part(rf"{_SITE}[^?#]*/"), F.concat(site, F.lit("/"))))
-    )
-    return (
-        F.when(href.contains(":") & href.rlike(rf"\A{_SCHEME}"), href)
-        .when(href == "", base)
-        .when(href.startswith("#"), F.concat(without_fragment(base), href))
-        .when(href.startswith("?"), F.concat_ws("", base_part(r"\A[^?#]*"), href))
-        .otherwise(let(F.concat_ws("", inherited, href), _without_dot_segments))
+    folder = F.regexp_extract(base, rf"{_SITE}(?:([^?#]*)/)?", 1)
+    parts = F.struct(
+        F.regexp_extract(base, rf"\A{_SCHEME}", 0).alias("scheme"),
+        site.alias("site"),
+        F.concat(folder, F.lit("/")).alias("folder"),
     )
 
+    def resolve_one(href: Column, of_base: Column) -> Column:
+        merged = (
+            F.when(href.startswith("//"), F.concat(of_base["scheme"], href))
+            .when(href.startswith("/"), F.concat(of_base["site"], href))
+            .otherwise(F.concat(of_base["site"], of_base["folder"], href))
+        )
+        return (
+            F.when(href.contains(":") & href.rlike(rf"\A{_SCHEME}"), href)
+            .when(href == "", base)
+            .when(href.startswith("#"), F.concat(without_fragment(base), href))
+            .when(href.startswith("?"), F.concat(document, href))
+            .otherwise(let(merged, _without_dot_segments))
+        )
+
+    return let(parts, lambda of_base: F.transform(hrefs, lambda href: resolve_one(href, of_base)))
+
+
+def _without_query(url: Column) -> Column:
+    return F.substring_index(without_fragment(url), "?", 1)
+
 
 def _without_dot_segments(url: Column) -> Column:
-    site, path, rest = (F.regexp_extract(url, rf"(?s)({_SITE})([^?#]*)(.*)", n) for n in (1, 2, 3))
+    """`url` with '.' and '..' in its path followed. Above the root there is only the root."""
 
     def follow(walked: Column, segment: Column) -> Column:
         return (
-            F.when(segment == "/..", F.regexp_replace(walked, r"/[^/]*+\z", ""))
-            .when(segment == "/.", walked)
-            .otherwise(F.concat(walked, segment))
+            F.when(segment == "..", F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(1))))
+            .when(segment == ".", walked)
+            .otherwise(F.concat(walked, F.array(segment)))
         )
 
-    as_folder = F.regexp_replace(path, r"/\.\.?\z", "$0/")
-    segments = F.regexp_extract_all(as_folder, F.lit("/[^/]*|[^/]+"), 0)
-    cleaned = F.concat(site, F.aggregate(segments, F.lit(""), follow), rest)
+    def walk(path: Column) -> Column:
+        walked = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+        final_slash = F.when(path.endswith("/.") | path.endswith("/.."), "")
+        return F.concat_ws("/", walked, final_slash)
+
+    def rebuild(site: Column) -> Column:
+        path = F.substr(_without_query(url), F.length(site) + 1)
+        return F.concat(site, let(path, walk), F.regexp_extract(url, r"(?s)[?#].*", 0))
+
+    cleaned = let(F.regexp_extract(url, _SITE, 0), rebuild)
     return F.when(url.contains("/."), cleaned).otherwise(url)
