@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.urls import ARTICLE_PATTERN
+from broadsheet.plans.crawl.live import LiveCrawl
 from broadsheet.plans.end_to_end import crawl_to_newsletter
 from broadsheet.plans.extraction import extractors
 from broadsheet.plans.extraction.replies import judged_calls
@@ -24,9 +25,10 @@ from broadsheet.session import build_session
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.database import NewsDatabase
 from broadsheet.sources.hosted_model import ChatEndpoint, HostedModel
-from broadsheet.sources.inputs import read_for_parsing, read_input, stream_input
+from broadsheet.sources.inputs import SCHEMAS, read_for_parsing, read_input, stream_input
 from broadsheet.sources.tables import Table
 from broadsheet.sources.topic import DEFAULT_TOPIC, Topic
+from broadsheet.sources.web import over_http
 from broadsheet.streaming.ingestion import IngestionStats
 from broadsheet.streaming.news import ContinuousLoad
 from broadsheet.streaming.topic import Monitor
@@ -36,6 +38,8 @@ _OPTIONS = {
     "bucket": {"help": "root of the bucket that holds the page files"},
     "out": {"help": "folder for the job's tables and saved progress"},
     "pattern": {"default": ARTICLE_PATTERN, "help": "regular expression that marks article URLs"},
+    "url": {"help": "a single start address, in place of the table of them in --data"},
+    "depth": {"type": int, "default": 2, "help": "for --url: 1 is the page, 2 adds its links"},
     "model-url": {"help": "chat-completions endpoint; executors read MODEL_API_KEY"},
     "model": {"help": "name of the hosted model"},
     "jdbc-url": {"help": "the news database; NEWS_DB_USER and NEWS_DB_PASSWORD are read"},
@@ -51,8 +55,20 @@ _OPTIONS = {
 }
 
 
+def fetch(spark: SparkSession, args: Namespace) -> None:
+    """Crawl the web from the start addresses and land the article pages in the bucket."""
+    if args.url:
+        starts = spark.createDataFrame([(0, args.url, args.depth)], SCHEMAS["crawl_starts"])
+    else:
+        starts = read_input(spark, args.data, "crawl_starts")
+    job = LiveCrawl(spark, f"{args.out}/fetches/{args.edition}", over_http())
+    job.run(starts)
+    job.land(Bucket(spark, args.bucket), args.pattern)
+    job.levels(args.pattern).show()
+
+
 def crawl(spark: SparkSession, args: Namespace) -> None:
-    """Walk from the start addresses and land the article pages in the bucket."""
+    """Walk the recorded pages from the start addresses and land the articles in the bucket."""
     land.crawl(
         read_input(spark, args.data, "crawl_starts"),
         read_for_parsing(spark, args.data, "page_fetches"),
@@ -127,16 +143,17 @@ def report(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-# Each command's required and further options.
+# Each command's required and further options. Of options joined by '|', one is required.
 _COMMANDS = {
+    fetch: ("url|data bucket out", "depth pattern edition"),
     crawl: ("data bucket out", "pattern"),
     load: ("bucket out", "data model-url model jdbc-url"),
     stream_load: ("bucket out", "data model-url model brokers topic every"),
     stats: ("bucket out", "brokers topic every"),
     sweep: ("bucket", ""),
-    monitor: ("out", "data brokers topic every"),
+    monitor: ("brokers|data out", "topic every"),
     clear_monitor: ("out", ""),
-    newsletter: ("out", "news jdbc-url data start end request-id model-url model"),
+    newsletter: ("news|jdbc-url|data out", "start end request-id model-url model"),
     run_all: ("data out", "edition"),
     report: ("function data", "out"),
 }
@@ -150,8 +167,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in required.split():
-            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for alternatives in required.split():
+            one_of = command.add_mutually_exclusive_group(required=True)
+            for option in alternatives.split("|"):
+                one_of.add_argument(f"--{option}", **_OPTIONS[option])
         for option in further.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(arguments)

@@ -48,13 +48,15 @@ def _named(piece: Column, table: Column) -> Column:
         return let(F.instr(table, F.concat(name, F.lit("="))), with_rest)
 
     old_name = F.regexp_substr(piece, F.lit(rf"\A&(?:{'|'.join(_UNTERMINATED)})"))
-    return F.coalesce(decoded_as(piece), let(old_name, decoded_as), piece)
+    by_whole_name = F.when(piece.endswith(";"), decoded_as(piece))
+    return F.coalesce(by_whole_name, let(old_name, decoded_as), piece)
 
 
 def _number(entity: Column) -> Column:
     decimal = F.regexp_extract(entity, r"\A&#0*([0-9]{1,7});?\z", 1)
     hexadecimal = F.regexp_extract(entity, r"\A&#[xX]0*([0-9a-fA-F]{1,6});?\z", 1)
-    return F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"), F.lit(0))
+    readings = (digits.try_cast("int") for digits in (decimal, F.conv(hexadecimal, 16, 10)))
+    return F.coalesce(*readings, F.lit(0))
 
 
 def _character(code: Column) -> Column:

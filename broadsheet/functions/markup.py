@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from broadsheet.functions.entities import decode_entities
 
 _VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+# The same as [^<]*+, which Java scans several times more slowly.
+_TEXT = r"(?>[^<]*)"
 
 TAG_NAME = r"[a-z][^\s/>]*+"
 # A tag's attributes up to the last one with a value. Only quoted values can hide a '>'.
@@ -28,7 +30,7 @@ def named(*names: str) -> str:
 
 def _raw_text_element(name: str) -> str:
     start_tag = rf"{named(name)}{ASSIGNMENTS}(?:[^>]++(?<!/))?+>"
-    return rf"{start_tag}(?:[^<]++|<(?!/{named(name)}))*+[^>]*+>?"
+    return rf"{start_tag}(?:[^<]+|<(?!/{named(name)}))*+[^>]*+>?"
 
 
 # Comments, scripts, styles and declarations: neither tags nor text.
@@ -46,7 +48,7 @@ MARKUP = rf"/{TAG_NAME}{TAG_REST}|{IGNORED}|{TAG_NAME}{TAG_REST}"
 
 def tokens_until(stop: str, token: str = MARKUP) -> str:
     """Text and whole tokens up to '<' and `stop`, which is never found in a comment or a value."""
-    return rf"[^<]*+(?:<(?!{stop})(?:{token}|)[^<]*+)*+"
+    return rf"{_TEXT}(?:<(?!{stop})(?:{token}|){_TEXT})*+"
 
 
 def _template(nesting: int) -> str:

@@ -48,7 +48,8 @@ def lines(body: Column) -> Column:
 
 def filled_lines(text: Column | str, characters: str = WHITE_SPACE) -> Column:
     """The LF-separated lines of `text`, stripped, without the empty ones."""
-    return F.array_remove(F.transform(F.split(text, "\n"), lambda line: strip(line, characters)), "")
+    stripped = F.transform(F.split(text, "\n"), lambda line: strip(line, characters))
+    return F.array_remove(stripped, "")
 
 
 def sha256(value: Column | str) -> Column:

@@ -37,13 +37,11 @@ def without_fragment(url: Column | str) -> Column:
     return F.substring_index(url, "#", 1)
 
 
-def resolve(base: Column, href: Column) -> Column:
-    """`href` as an absolute URL. One with a scheme stays as written; an empty one is `base`."""
-    return resolve_all(base, F.array(href))[0]
+def resolve(base: Column, hrefs: Column) -> Column:
+    """A page's `hrefs` as absolute URLs.
 
-
-def resolve_all(base: Column, hrefs: Column) -> Column:
-    """`resolve` for each of a page's `hrefs`, taking `base` apart only once."""
+    One with a scheme stays as written, and an empty one gives `base` itself.
+    """
     document = _without_query(base)
     site = F.regexp_extract(base, _SITE, 0)
     folder = F.regexp_extract(base, rf"{_SITE}(?:([^?#]*)/)?", 1)

@@ -45,7 +45,7 @@ def magnitude(text: Column | str) -> Column:
 
 
 class TermClassifier:
-    """Logistic regression on the most telling `terms` of each row, for classes 0 to `classes` - 1."""
+    """Logistic regression on each row's most telling `terms`, for classes numbered from 0."""
 
     def __init__(self, spark: SparkSession, path: str, classes: int = 2):
         self.classes = classes
@@ -71,7 +71,7 @@ class TermClassifier:
         units = np.rint(weights / WEIGHT_UNIT).astype(np.int64)
         model = pa.table({"term": pa.array([None, *terms], pa.int64()), "weights": units.tolist()})
         always = F.coalesce("term", F.xxhash64(F.lit(_ALWAYS)))
-        self._weights.replace(examples.sparkSession.createDataFrame(model).withColumn("term", always))
+        self._weights.replace(self._weights.spark.createDataFrame(model).withColumn("term", always))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `terms` by `chances`, one per class, using the saved model.
@@ -89,7 +89,8 @@ class TermClassifier:
             .groupBy(*kept)
             .agg(F.expr(f"array({sums}) AS sums"))
             .selectExpr(*kept, f"{odds} AS odds")
-            .selectExpr(*kept, "transform(odds, o -> o / reduce(odds, 0D, (a, b) -> a + b)) AS chances")
+            .selectExpr(*kept, "odds", "reduce(odds, 0D, (sum, one) -> sum + one) AS total")
+            .selectExpr(*kept, "transform(odds, one -> one / total) AS chances")
         )
 
 

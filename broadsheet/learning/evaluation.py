@@ -45,6 +45,7 @@ def recall_per_class(predictions: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the table at `path`, and return them as stored."""
-    table = Table(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    table = Table(rows.sparkSession, path, schema)
     table.replace(rows)
     return table.read()

@@ -34,7 +34,8 @@ def classify_origins(
 
     # A text's first word is often a dateline, which says more there than anywhere else.
     dateline = words(F.substring_index("transcription", " ", 1))
-    terms = F.concat(words(F.concat_ws(" ", "title", "resume", "transcription")), tagged("first", dateline))
+    wording = words(F.concat_ws(" ", "title", "resume", "transcription"))
+    terms = F.concat(wording, tagged("first", dateline))
     label = F.when(F.col("outlet").isin(names), F.col("outlet")).when(F.col("outlet") != "", OTHER)
     rows = articles.select("id", "held_out", label.alias("label"), terms.alias("terms"))
 

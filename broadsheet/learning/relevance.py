@@ -12,7 +12,12 @@ from broadsheet.learning.classifier import TermClassifier, magnitude, tagged, tr
 from broadsheet.learning.evaluation import HOLD_OUT_FROM, area_under_roc, is_held_out, save
 from broadsheet.operators.day_ranges import RANGE, totals_per_range
 from broadsheet.operators.ranking import latest
-from broadsheet.plans.newsletter.selection import by_order, per_request, requested_ranges, shortlists
+from broadsheet.plans.newsletter.selection import (
+    by_order,
+    per_request,
+    requested_ranges,
+    shortlists,
+)
 from broadsheet.session import work_folder
 from broadsheet.sources.inputs import read_for_parsing, read_input
 
@@ -20,7 +25,8 @@ from broadsheet.sources.inputs import read_for_parsing, read_input
 def current_labels(verdicts: DataFrame) -> DataFrame:
     """Each judged article's `id` and `label`: its latest clear verdict, in doubt the favourable."""
     clear = verdicts.where("picked IN (0, 1)")
-    return latest(clear, ["news_id"], ["labeled_at", "picked"]).selectExpr("news_id AS id", "picked AS label")
+    decisive = latest(clear, ["news_id"], ["labeled_at", "picked"])
+    return decisive.selectExpr("news_id AS id", "picked AS label")
 
 
 def score_relevance(
@@ -41,7 +47,8 @@ def score_relevance(
     model = TermClassifier(news.sparkSession, f"{path}/model")
     model.fit(articles.where("NOT held_out").join(labels, "id"))
     scored = model.predict(articles).join(labels, "id", "left")
-    scores = save(scored.selectExpr("id", "held_out", "label", "chances[1] AS score"), f"{path}/scores")
+    scored = scored.selectExpr("id", "held_out", "label", "chances[1] AS score")
+    scores = save(scored, f"{path}/scores")
     save(area_under_roc(scores.where("held_out")), f"{path}/quality")
     return scores
 
@@ -53,12 +60,14 @@ def relevance_model(spark: SparkSession, data_dir: str, out: str | None = None)
     return score_relevance(news, verdicts, out or work_folder(spark, "relevance"))
 
 
-def newsletter_learned_top7(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def newsletter_learned_top7(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Each request's seven most relevant articles by the learned ranker, and how many competed."""
     times = read_input(spark, data_dir, "news").select("id", "collected_at")
     scored = times.join(relevance_model(spark, data_dir, out).select("id", "score"), "id")
     ranges = requested_ranges(read_input(spark, data_dir, "newsletter_requests"))
     sizes = totals_per_range(ranges, times, "collected_at", candidates=(F.sum, F.lit(1)))
     lists = shortlists(ranges, scored, by_order([F.desc("score")])).join(sizes, list(RANGE))
-    chosen = per_request(ranges, lists, "inner").select("request_id", "candidates", F.inline("items"))
+    chosen = per_request(ranges, lists, "inner").select("*", F.inline("items"))
     return chosen.selectExpr("request_id", "place", "candidates", "id AS news_id", "score")

@@ -20,7 +20,8 @@ _FEW = 5
 def overlap(some_words: Column, other_words: Column) -> Column:
     """How alike two texts' vocabularies are, from 0 to 1: the F1 score of their distinct words."""
     shared = F.size(F.array_intersect(some_words, other_words))
-    return F.zeroifnull(F.try_divide(2 * shared, shared + F.size(F.array_union(some_words, other_words))))
+    either = F.size(F.array_union(some_words, other_words))
+    return F.zeroifnull(F.try_divide(2 * shared, shared + either))
 
 
 def _candidates(articles: DataFrame, *carried: str) -> DataFrame:
@@ -84,4 +85,5 @@ def summarise(news: DataFrame, path: str, hold_out_from: date = HOLD_OUT_FROM) -
 
 def learned_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each article's summary, written from its full text without the hosted model."""
-    return summarise(read_for_parsing(spark, data_dir, "news"), out or work_folder(spark, "summaries"))
+    news = read_for_parsing(spark, data_dir, "news")
+    return summarise(news, out or work_folder(spark, "summaries"))

@@ -50,7 +50,8 @@ def find_topics(news: DataFrame, path: str, topics: int = 8) -> DataFrame:
 
     @F.arrow_udf("int")
     def topic_of(word_lists: pa.Array) -> pa.Array:
-        return pa.array(_likeliest(counts, len(word_lists), *_encode(word_lists, vocabulary)), pa.int32())
+        text_nos, word_nos = _encode(word_lists, vocabulary)
+        return pa.array(_likeliest(counts, len(word_lists), text_nos, word_nos), pa.int32())
 
     topic = F.when(F.col("has_text"), topic_of("words")).alias("topic")
     assigned = save(articles.select("id", topic), f"{path}/topics")
@@ -111,8 +112,12 @@ def _word_chances(counts: np.ndarray) -> np.ndarray:
     return (counts + 1) / (counts + 1).sum(axis=-1, keepdims=True)
 
 
-def _likeliest(counts: np.ndarray, texts: int, text_nos: np.ndarray, word_nos: np.ndarray) -> np.ndarray:
-    fits = [np.bincount(text_nos, topic[word_nos], texts) for topic in np.log(_word_chances(counts))]
+def _likeliest(
+    counts: np.ndarray, texts: int, text_nos: np.ndarray, word_nos: np.ndarray
+) -> np.ndarray:
+    """For each of the `texts`, the topic under which its words are most probable."""
+    log_chances = np.log(_word_chances(counts))
+    fits = [np.bincount(text_nos, of_topic[word_nos], texts) for of_topic in log_chances]
     return np.argmax(fits, axis=0)
 
 
@@ -131,4 +136,5 @@ def _telling_words(counts: np.ndarray, vocabulary: pa.Array) -> pa.Table:
 
 def news_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The stored articles in eight topics, so that a newsletter can draw on different subjects."""
-    return find_topics(read_for_parsing(spark, data_dir, "news"), out or work_folder(spark, "topics"))
+    news = read_for_parsing(spark, data_dir, "news")
+    return find_topics(news, out or work_folder(spark, "topics"))

@@ -10,7 +10,8 @@ from broadsheet.functions.keys import ARCHIVED, WAITING, file_name, is_page_file
 from broadsheet.functions.text import filled_lines
 from broadsheet.learning.classifier import TermClassifier, magnitude, traits
 from broadsheet.learning.evaluation import save
-from broadsheet.plans.extraction.replies import decisive_calls, judged_calls
+from broadsheet.operators.ranking import latest
+from broadsheet.plans.extraction.replies import CALL_ORDER, judged_calls
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.bucket import decode_pages
 from broadsheet.sources.inputs import read_for_parsing
@@ -36,8 +37,38 @@ def _describe(block: Column, index: Column) -> Column:
         from_headline=F.greatest(F.least(index - F.col("headline"), F.lit(_NEAR)), F.lit(-_NEAR)),
         from_end=F.least(F.size("blocks") - index, F.lit(_NEAR)),
     )
-    label = F.array_contains("recorded_lines", text)
-    return F.struct((index + 1).alias("pos"), text.alias("text"), label.alias("label"), terms.alias("terms"))
+    return F.struct(
+        (index + 1).alias("pos"),
+        (text != "").alias("filled"),
+        F.array_contains("recorded_lines", text).alias("label"),
+        terms.alias("terms"),
+    )
+
+
+def _examples(files: DataFrame) -> DataFrame:
+    """The non-empty blocks of files that have `blocks` and `recorded_lines`."""
+    return (
+        files.withColumn("headline", F.array_position("blocks.tag", "h1") - 1)
+        .select("file_name", F.inline(F.transform("blocks", _describe)))
+        .where("filled")
+        .drop("filled")
+    )
+
+
+def _recorded_lines(judged: DataFrame) -> DataFrame:
+    """The lines of the transcription that the model last gave for each file."""
+    valid = judged.where("verdict = 'valid'").select("file_name", *CALL_ORDER, "transcription")
+    records = latest(valid, ["file_name"], CALL_ORDER)
+    return records.select("file_name", filled_lines("transcription").alias("recorded_lines"))
+
+
+def _transcriptions(pages: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each page's predicted blocks in their order, one to a line."""
+    positions = F.sort_array(F.collect_list("pos")).alias("kept")
+    kept = predictions.where("predicted").groupBy("file_name").agg(positions)
+    texts = F.transform("kept", lambda pos: F.element_at("blocks", pos)["text"])
+    transcription = F.concat_ws("\n", texts).alias("transcription")
+    return pages.join(kept, "file_name", "left").select("file_name", transcription)
 
 
 def transcribe(objects: DataFrame, judged: DataFrame, path: str) -> DataFrame:
@@ -54,32 +85,21 @@ def transcribe(objects: DataFrame, judged: DataFrame, path: str) -> DataFrame:
             nested_blocks("html").alias("blocks"),
         )
     )
-    valid = judged.where("verdict = 'valid'")
-    records = materialize(
-        decisive_calls(valid.select("file_name", "verdict", "called_at", "call_id", "transcription"))
-        .select("file_name", filled_lines("transcription").alias("recorded_lines"))
-    )
-
-    def blocks_of(files: DataFrame) -> DataFrame:
-        placed = files.withColumn("headline", F.array_position("blocks.tag", "h1") - 1)
-        return placed.select("file_name", F.inline(F.transform("blocks", _describe))).where("text <> ''")
-
+    records = materialize(_recorded_lines(judged))
     waiting = pages.where("waiting")
-    training = pages.where("NOT waiting").join(waiting, "file_name", "anti").join(records, "file_name")
-    model = TermClassifier(objects.sparkSession, f"{path}/model")
-    model.fit(blocks_of(training), balanced=True)
+    archived_only = pages.where("NOT waiting").join(waiting, "file_name", "anti")
 
-    scored = model.predict(blocks_of(waiting.join(records, "file_name", "left")).drop("text"))
+    model = TermClassifier(objects.sparkSession, f"{path}/model")
+    model.fit(_examples(archived_only.join(records, "file_name")), balanced=True)
+    scored = model.predict(_examples(waiting.join(records, "file_name", "left")))
     predicted = scored.selectExpr("file_name", "pos", "label", "chances[1] >= 0.5 AS predicted")
     predictions = save(predicted, f"{path}/predictions")
-
-    kept = predictions.where("predicted").groupBy("file_name").agg(F.collect_list("pos").alias("kept"))
-    joined = "concat_ws('\n', transform(sort_array(kept), pos -> blocks[pos - 1].text)) AS transcription"
-    save(waiting.join(kept, "file_name", "left").selectExpr("file_name", joined), f"{path}/transcriptions")
+    save(_transcriptions(waiting, predictions), f"{path}/transcriptions")
     return predictions
 
 
 def learned_transcription(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Extract the waiting files' transcriptions without calling the model."""
     objects = read_for_parsing(spark, data_dir, "bucket_objects")
-    return transcribe(objects, judged_calls(spark, data_dir), out or work_folder(spark, "transcription"))
+    judged = judged_calls(spark, data_dir)
+    return transcribe(objects, judged, out or work_folder(spark, "transcription"))

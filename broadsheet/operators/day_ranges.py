@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import day
+from broadsheet.functions.times import day, moment
 
 RANGE = ("first_day", "last_day")
 # A range for which no start is given begins this many days before its reader's today.
@@ -68,9 +68,17 @@ def cover(ranges: DataFrame) -> DataFrame:
     )
 
 
+def within_any(ranges: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The rows between the earliest and the latest day asked for, by a filter that scans apply."""
+    first, last = ranges.agg(F.min("first_day"), F.max("last_day")).first()
+    if first is None:
+        return rows.limit(0)
+    return rows.where(in_range(F.col(time), moment(first), moment(last)))
+
+
 def best_per_range(ranges: DataFrame, rows: DataFrame, time: str, choose: Chooser) -> DataFrame:
     """The rows that `choose` keeps of each distinct range: the best of its spans' best."""
-    timed = rows.where(F.col(time).isNotNull()).withColumn("slot", slot(F.col(time)))
+    timed = within_any(ranges, rows, time).withColumn("slot", slot(F.col(time)))
     per_span = choose(with_spans(choose(timed, ["slot"])), ["span"])
     candidates = cover(ranges.select(*RANGE).distinct()).join(per_span, "span")
     return choose(candidates, RANGE).drop("slot", "span")
@@ -90,7 +98,8 @@ def totals_per_range(
         .agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     )
     per_span = with_spans(per_slot).groupBy("span").agg(*merged)
-    return cover(ranges.select(*RANGE).distinct()).join(per_span, "span").groupBy(*RANGE).agg(*merged)
+    covered = cover(ranges.select(*RANGE).distinct()).join(per_span, "span")
+    return covered.groupBy(*RANGE).agg(*merged)
 
 
 def distinct_per_range(

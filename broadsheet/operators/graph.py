@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.operators.joins import broadcast_if_small, having_keys, size_in_bytes
 from broadsheet.operators.skew import with_group_totals
 from broadsheet.session import materialize
 
-BROADCAST_BYTES = 16 << 20
-# Beyond this size, the labels found so far are not shuffled for the sake of a few new offers.
+# Once the labels found so far are this large, and this many times the size of a wave, they are
+# no longer all shuffled for that wave's sake.
 SHUFFLE_KNOWN_BYTES = 1 << 30
+SMALL_WAVE_RATIO = 100
 WAVES_BEFORE_MERGE = 16
 STEPS_PER_CHECKPOINT = 5
 
@@ -46,12 +48,12 @@ def least_labels(
     waves, walked_bytes = [materialize(least(seeds))], 0
     while True:
         active = waves[-1] if goes_on is None else waves[-1].where(goes_on)
-        active_bytes = _size_in_bytes(active)
+        active_bytes = size_in_bytes(active)
         if not active_bytes:
             return least(_union(waves))
         walked_bytes += active_bytes
         offers = (
-            graph.join(_broadcast_if_small(active, active_bytes), "url")
+            graph.join(broadcast_if_small(active, active_bytes), "url")
             .withColumns(dict(advance))
             .withColumn("url", F.explode("targets"))
             .select(*seeds.columns)
@@ -59,9 +61,9 @@ def least_labels(
         if len(waves) >= WAVES_BEFORE_MERGE:
             waves = [materialize(least(_union(waves)))]
         known = _union(waves)
-        if walked_bytes > SHUFFLE_KNOWN_BYTES and active_bytes <= BROADCAST_BYTES:
+        if walked_bytes > max(SHUFFLE_KNOWN_BYTES, SMALL_WAVE_RATIO * active_bytes):
             offers = materialize(least(offers))
-            known = known.join(_broadcast_if_small(offers, _size_in_bytes(offers)), keys, "semi")
+            known = having_keys(known, offers.select(*keys))
         contest = [known.withColumn("_new", F.lit(False)), offers.withColumn("_new", F.lit(True))]
         waves.append(materialize(least(_union(contest), "_new").where("_new").drop("_new")))
 
@@ -134,13 +136,3 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(16 * len(rows.columns)), *texts])
-    return rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
-
-
-def _broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows

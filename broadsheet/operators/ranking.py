@@ -32,22 +32,24 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[Column | str] = (), first: int = 1
-) -> DataFrame:
-    """Number all rows from `first` without gaps, by `order` if one is given.
+def number_rows(materialized: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Number rows from `first` without gaps. Only materialized rows keep their places for this.
 
     Rows are numbered within their partitions and shifted by the sizes of the partitions before,
-    so only one count per partition is gathered. The numbers are fixed once this returns.
+    so only one count per partition is gathered.
     """
-    if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = materialize(rows.withColumns({"_part": F.spark_partition_id(), name: position}))
-    sizes = dict(placed.groupBy("_part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=first)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_part")]
-    return placed.withColumn(name, start + F.col(name)).drop("_part")
+    placed = materialized.withColumns({"_part": F.spark_partition_id(), name: position})
+    counts = dict(placed.groupBy("_part").count().collect())
+    sizes = (counts.get(part, 0) for part in range(max(counts, default=0)))
+    # As one text, a long list reaches the JVM in one call instead of one per item.
+    starts = F.from_json(F.lit(json.dumps([*accumulate(sizes, initial=first)])), "array<bigint>")
+    return placed.withColumn(name, starts[F.col("_part")] + F.col(name)).drop("_part")
+
+
+def number_in_order(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 by `order`, with a distributed sort in place of a one-task window."""
+    return number_rows(materialize(rows.orderBy(*order)), name)
 
 
 def exact_percentiles(

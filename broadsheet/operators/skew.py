@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from broadsheet.session import parallelism
+from broadsheet.session import shuffle_width
 
 # A key is hot if it has this many rows and also this share of all rows.
 HOT_ROWS = 5_000
@@ -62,7 +62,7 @@ def with_group_totals(
 
 
 def _salt_count(spark: SparkSession) -> int:
-    return 4 * max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return 4 * shuffle_width(spark)
 
 
 def _hot_keys(keys: DataFrame) -> list[int]:

@@ -14,11 +14,13 @@ from broadsheet.session import materialize, work_folder
 from broadsheet.sources.inputs import read_for_parsing, read_input
 from broadsheet.sources.tables import Table
 
-QUEUE_SCHEMA = "target_host string, place int, target string, referrers bigint, failed_attempts bigint"
+QUEUE_SCHEMA = (
+    "target_host string, place int, target string, referrers bigint, failed_attempts bigint"
+)
 
 
-def _with_budget(starts: DataFrame) -> DataFrame:
-    """A budget of 1 is the start page alone, 2 adds its links, and so on."""
+def with_budget(starts: DataFrame) -> DataFrame:
+    """Each start with its `budget`: 1 is the start page alone, 2 adds its links, and so on."""
     return starts.selectExpr("start_id", "url", "coalesce(max_depth, 1) AS budget")
 
 
@@ -27,7 +29,9 @@ def reached_urls(starts: DataFrame, graph: DataFrame) -> DataFrame:
 
     Also has the columns of `graph`, which are null where the URL has no page.
     """
-    seeds = _with_budget(starts).where("budget >= 1").selectExpr("url", "-budget AS debt", "start_id")
+    walking = with_budget(starts).where("budget >= 1")
+    # The walk keeps the least label, so budgets go in negated.
+    seeds = walking.selectExpr("url", "-budget AS debt", "start_id")
     advance = {"debt": F.col("debt") + 1, "start_id": F.col("start_id")}
     reached = least_labels(graph, seeds, advance, goes_on=F.col("debt") < -1)
     return reached.selectExpr("url", "-debt AS budget", "start_id").join(graph, "url", "left")
@@ -40,13 +44,15 @@ def hops_from_starts(starts: DataFrame, graph: DataFrame) -> DataFrame:
     return graph.select("url").join(reached, "url", "left")
 
 
-def yield_per_start(starts: DataFrame, graph: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
+def yield_per_start(
+    starts: DataFrame, graph: DataFrame, pattern: str = ARTICLE_PATTERN
+) -> DataFrame:
     """The pages and articles that each start visits, and the articles that only it visits.
 
     Starts with the same address and depth share one walk.
     """
     walk = ["start_url", "depth"]
-    starts = _with_budget(starts).selectExpr("start_id", "url AS start_url", "budget AS depth")
+    starts = with_budget(starts).selectExpr("start_id", "url AS start_url", "budget AS depth")
     seeds = (
         starts.where("depth >= 1")
         .groupBy(*walk)
@@ -86,7 +92,8 @@ def next_queue(fetches: DataFrame, per_host: int = 20, pattern: str = ARTICLE_PA
     )
     missing = wanted.join(tried, "target", "left").fillna(0).where("bodies = 0").drop("bodies")
     order = [F.desc("referrers"), "failed_attempts", "target"]
-    return top_k(missing.withColumn("target_host", host_of("target")), ["target_host"], order, per_host)
+    by_host = missing.withColumn("target_host", host_of("target"))
+    return top_k(by_host, ["target_host"], order, per_host)
 
 
 def _starts_and_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

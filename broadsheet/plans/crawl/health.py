@@ -77,7 +77,9 @@ def failure_streaks(fetches: DataFrame) -> DataFrame:
     )
 
 
-def url_filter_coverage(spark: SparkSession, data_dir: str, pattern: str = ARTICLE_PATTERN) -> DataFrame:
+def url_filter_coverage(
+    spark: SparkSession, data_dir: str, pattern: str = ARTICLE_PATTERN
+) -> DataFrame:
     """How many URLs of each host the article pattern keeps, misses or keeps by accident."""
     return filter_coverage(read_input(spark, data_dir, "page_fetches"), pattern)
 

@@ -103,7 +103,8 @@ WITH marked AS (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS n
     FROM marked
 )
-SELECT url, CAST(n AS INT) AS version_no, sha256(html) AS content_key, min(fetched_at) AS valid_from,
+SELECT url, CAST(n AS INT) AS version_no, sha256(html) AS content_key,
+       min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY url ORDER BY n) AS valid_to, count(*) AS fetches
 FROM numbered GROUP BY url, n, html
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.markup import attribute_values
-from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article, resolve
+from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article, is_web_address, resolve
 from broadsheet.operators.ranking import latest
 from broadsheet.operators.skew import lookup
 from broadsheet.session import materialize
@@ -33,14 +33,13 @@ def article_fetches(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataF
 
 @cache
 def addresses(tag: str = "a", attribute: str = "href") -> Column:
-    """The addresses that a row's `html` gives in `attribute` of `tag`, resolved against its `url`."""
-    written = attribute_values("html", tag, attribute)
-    return F.transform(written, lambda address: resolve(F.col("url"), address))
+    """What a row's `html` gives as `attribute` of each `tag`, resolved against its `url`."""
+    return resolve(F.col("url"), attribute_values("html", tag, attribute))
 
 
 def web_only(urls: Column) -> Column:
     """The `urls` that the crawler would follow."""
-    return F.filter(urls, lambda url: url.startswith("http"))
+    return F.filter(urls, is_web_address)
 
 
 def links(fetches: DataFrame, *carried: str) -> DataFrame:
@@ -50,7 +49,7 @@ def links(fetches: DataFrame, *carried: str) -> DataFrame:
     return (
         pages.select("fetch_id", *carried, F.posexplode_outer("targets").alias("pos", "target"))
         .withColumn("pos", F.col("pos") + 1)
-        .where(F.col("target").startswith("http"))
+        .where(is_web_address(F.col("target")))
     )
 
 
@@ -63,8 +62,11 @@ def link_graph(fetches: DataFrame, *carried: Column | str, repeats: bool = False
 
 def resolve_links(fetches: DataFrame) -> DataFrame:
     """Each link target with its popularity and fate: 'fetched', 'failed' or 'unknown'."""
-    mentions = links(fetches, "url").groupBy("target")
-    mentions = mentions.agg(F.count("*").alias("mentions"), F.count_distinct("url").alias("referrers"))
+    mentions = (
+        links(fetches, "url")
+        .groupBy("target")
+        .agg(F.count("*").alias("mentions"), F.count_distinct("url").alias("referrers"))
+    )
     recency = F.when(F.col("html").isNotNull(), F.struct(*FETCH_ORDER))
     tried = fetches.groupBy("url").agg(
         F.max_by(F.struct("fetch_id", "http_status"), recency).alias("page")
@@ -80,7 +82,7 @@ def resolve_links(fetches: DataFrame) -> DataFrame:
 
 
 def links_between_hosts(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
-    """Link counts per pair of hosts over each URL's latest body, and whether the target is known."""
+    """Link counts per pair of hosts over each URL's latest body, and if the target is known."""
     article_target = F.when(is_article("target", pattern), F.col("target"))
     matrix = (
         link_graph(fetches, "host", repeats=True)
@@ -99,7 +101,7 @@ def links_between_hosts(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> D
 
 
 def exposure_on_front_pages(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
-    """How long and how high each article stood on each front page, and when it was first fetched."""
+    """How long and how high each article stood on each front page, and its first fetch."""
     front_pages = fetches.where("url = concat('https://', host, '/')")
     exposure = (
         links(front_pages, "host", "fetched_at")

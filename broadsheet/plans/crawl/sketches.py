@@ -33,7 +33,9 @@ def _estimate(sketch: Column | str) -> Column:
 def host_reach(fetches: DataFrame) -> DataFrame:
     """Rows, distinct URLs and distinct bodies per host, and over all hosts under a null host."""
     per_host = fetches.groupBy("host").agg(
-        F.count("*").alias("delivered_rows"), _sketch("url").alias("urls"), _sketch("html").alias("bodies")
+        F.count("*").alias("delivered_rows"),
+        _sketch("url").alias("urls"),
+        _sketch("html").alias("bodies"),
     )
     overall = per_host.agg(
         F.zeroifnull(F.sum("delivered_rows")).alias("delivered_rows"),
@@ -79,7 +81,12 @@ def page_size_quantiles(fetches: DataFrame) -> DataFrame:
         F.max("size").alias("max_bytes"),
     )
     return summary.selectExpr(
-        "host", "page_count", "q[0] AS p50_bytes", "q[1] AS p90_bytes", "q[2] AS p99_bytes", "max_bytes"
+        "host",
+        "page_count",
+        "q[0] AS p50_bytes",
+        "q[1] AS p90_bytes",
+        "q[2] AS p99_bytes",
+        "max_bytes",
     )
 
 

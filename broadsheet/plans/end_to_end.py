@@ -1,4 +1,4 @@
-"""The whole system from one entry point: crawl, land, extract, store, archive, write newsletters."""
+"""The whole system from one entry point: crawl, land, extract, store, archive, newsletters."""
 
 from __future__ import annotations
 

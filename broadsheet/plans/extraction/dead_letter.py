@@ -43,7 +43,9 @@ class FailedCalls:
         """Take in judged calls, in any order or again, and update the entries of their files."""
         added = self._verdicts.append(with_failure(judged))
         files = added.select("file_name").distinct()
-        calls = materialize(lookup(self._verdicts.read(), files, ["file_name"], ["call_id"], "semi"))
+        concerned = lookup(self._verdicts.read(), files, ["file_name"], ["call_id"], "semi")
+        calls = materialize(concerned)
+        details = F.struct("call_id", "reason", "raw_reply")
         failed = (
             calls.where("reason IS NOT NULL")
             .groupBy("file_name")
@@ -51,7 +53,7 @@ class FailedCalls:
                 F.count_distinct("call_id").alias("failures"),
                 F.min("called_at").alias("first_failed_at"),
                 F.max(F.struct(*CALL_ORDER)).alias("last_failure"),
-                F.max_by(F.struct("call_id", "reason", "raw_reply"), F.struct(*CALL_ORDER)).alias("last"),
+                F.max_by(details, F.struct(*CALL_ORDER)).alias("last"),
             )
         )
         valid = calls.where("reason IS NULL")

@@ -21,7 +21,7 @@ from broadsheet.plans.extraction.replies import (
 )
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.hosted_model import HostedModel, Question, Retries
-from broadsheet.sources.inputs import TEXT_COLUMNS, TEXTS, read_for_parsing
+from broadsheet.sources.inputs import TEXT_COLUMNS, TEXTS, read_input
 from broadsheet.sources.tables import Table
 
 # Takes pages with `blocks`, `model_input`, `host` and whatever identifies them, and returns the
@@ -143,7 +143,7 @@ def article_extract_offline(
 ) -> DataFrame:
     """Extract every fetched article page, and store accepted and rejected records apart."""
     out = out or work_folder(spark, "articles")
-    fetches = article_fetches(read_for_parsing(spark, data_dir, "page_fetches"))
+    fetches = article_fetches(read_input(spark, data_dir, "page_fetches"))
     records = materialize(extract(fetches.select("fetch_id", "host", "html").distinct(), extractor))
     schema = f"fetch_id bigint, accepted boolean, {TEXT_COLUMNS}"
     accepted = Table(spark, f"{out}/accepted", schema)

@@ -10,7 +10,7 @@ from broadsheet.functions.keys import ARCHIVED, WAITING, is_page_file, is_under
 from broadsheet.functions.text import sha256, total_length
 from broadsheet.plans.crawl.links import answered
 from broadsheet.sources.bucket import decode_pages
-from broadsheet.sources.inputs import read_for_parsing
+from broadsheet.sources.inputs import read_for_parsing, read_input
 
 
 def block_rows(pages: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -56,7 +56,7 @@ def group_by_model_input(objects: DataFrame) -> DataFrame:
 
 def html_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched page's ordered block texts, with the nesting that the news load sees."""
-    pages = fetched_blocks(read_for_parsing(spark, data_dir, "page_fetches"))
+    pages = fetched_blocks(read_input(spark, data_dir, "page_fetches"))
     return block_rows(pages, "fetch_id", F.col("blocks"))
 
 
@@ -68,7 +68,7 @@ def html_blocks_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched page as the plain text that is sent to the extraction model."""
     return (
-        fetched_blocks(read_for_parsing(spark, data_dir, "page_fetches"))
+        fetched_blocks(read_input(spark, data_dir, "page_fetches"))
         .withColumn("model_input", page_text(F.col("blocks")))
         .select(
             "fetch_id",

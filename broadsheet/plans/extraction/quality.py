@@ -17,7 +17,7 @@ from broadsheet.sources.inputs import read_for_parsing
 
 
 def daily_call_report(judged: DataFrame) -> DataFrame:
-    """Calls, retries, reply volume and exact median and 95th percentile latency by day and verdict."""
+    """Calls, retries, reply volume and exact percentiles of latency, by day and verdict."""
     group = ["call_day", "verdict"]
     calls = materialize(
         judged.select(
@@ -72,7 +72,7 @@ def ground_replies(judged: DataFrame, objects: DataFrame) -> DataFrame:
             "bigint(size(lines)) AS line_count",
             "bigint(size(filter(lines, line -> contains(model_input, line)))) AS lines_found",
         )
-        .withColumn("grounded", F.expr("title_found AND line_count > 0 AND lines_found = line_count"))
+        .selectExpr("*", "title_found AND line_count > 0 AND lines_found = line_count AS grounded")
     )
 
 
@@ -94,7 +94,8 @@ WITH calls AS (
     FROM ({JUDGED_CALLS_SQL})
 ), days AS (
     SELECT CAST(called_at AS DATE) AS call_day, verdict, count(*) AS calls,
-           count(*) FILTER (attempt > 1) AS retries, CAST(sum(length(reply)) AS BIGINT) AS reply_chars,
+           count(*) FILTER (attempt > 1) AS retries,
+           CAST(sum(length(reply)) AS BIGINT) AS reply_chars,
            list(latency ORDER BY latency NULLS LAST) AS latencies, count(latency) AS n
     FROM calls GROUP BY ALL
 )

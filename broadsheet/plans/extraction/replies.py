@@ -41,7 +41,8 @@ def join_chunks(calls: DataFrame, chunks: DataFrame) -> DataFrame:
         )
     )
     nothing = {"chunk_count": 0, "reply": "", "gapless": False}
-    return calls.join(replies, "call_id", "left").fillna(nothing)
+    # There are as many replies as calls, so they are never worth broadcasting.
+    return calls.join(replies.hint("merge"), "call_id", "left").fillna(nothing)
 
 
 def assemble(calls: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def judge(replies: DataFrame) -> DataFrame:
         .when(F.exists("_texts", F.isnull), "bad_field")
         .otherwise("valid")
     )
-    fields = {name: F.expr(f"if(verdict = 'valid', _texts[{n}], NULL)") for n, name in enumerate(TEXTS)}
+    valid_texts = F.when(F.col("verdict") == "valid", F.col("_texts"))
+    fields = {name: valid_texts[number] for number, name in enumerate(TEXTS)}
     judged = replies.withColumn("_texts", texts).withColumn("verdict", once(verdict))
     return judged.withColumns(fields).drop("_texts")
 

@@ -64,8 +64,10 @@ def archive_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep the landing prefix of a copy of the bucket, and list what lies where afterwards."""
     bucket = working_copy(spark, data_dir)
     before = materialize(bucket.list().select("object_key"))
-    moved = sweep(bucket, before).join(before.withColumn("replaced", F.lit(True)), "object_key", "left")
-    after = _describe_bodies(bucket.read(bucket.list()), "object_key").join(moved, "object_key", "left")
+    occupied = before.withColumn("replaced", F.lit(True))
+    moved = sweep(bucket, before).join(occupied, "object_key", "left")
+    stored = _describe_bodies(bucket.read(bucket.list()), "object_key")
+    after = stored.join(moved, "object_key", "left")
     return after.fillna({"replaced": False}).select(
         "object_key", "source_key", "replaced", "size_bytes", "body_sha256"
     )
@@ -85,7 +87,8 @@ WITH placed AS (
     FROM bucket_objects
 )
 SELECT final_key AS object_key, source_key,
-       source_key IS NOT NULL AND final_key IN (SELECT b.object_key FROM bucket_objects b) AS replaced,
+       source_key IS NOT NULL AND final_key IN (SELECT b.object_key FROM bucket_objects b)
+       AS replaced,
        octet_length(body) AS size_bytes, sha256(body) AS body_sha256
 FROM placed
 QUALIFY row_number() OVER (PARTITION BY final_key ORDER BY source_key DESC NULLS LAST) = 1

@@ -11,7 +11,7 @@ from broadsheet.functions.text import lines, sha256, strict_utf8
 from broadsheet.operators.skew import with_group_totals
 from broadsheet.session import work_folder
 from broadsheet.sources.bucket import Bucket
-from broadsheet.sources.inputs import read_input
+from broadsheet.sources.inputs import read_for_parsing, read_input
 from broadsheet.sources.tables import Table
 
 MANIFEST_SCHEMA = (
@@ -23,7 +23,7 @@ MANIFEST_SCHEMA = (
 def working_copy(spark: SparkSession, data_dir: str, prefix: str = "") -> Bucket:
     """A fresh bucket with the files that the `bucket_objects` snapshot has under `prefix`."""
     bucket = Bucket(spark, work_folder(spark, "bucket"))
-    bucket.put(read_input(spark, data_dir, "bucket_objects").where(keys.is_under(prefix)))
+    bucket.put(read_for_parsing(spark, data_dir, "bucket_objects").where(keys.is_under(prefix)))
     return bucket
 
 

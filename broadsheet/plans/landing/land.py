@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.keys import ARCHIVED, WAITING, file_name, key_under, landing_key
+from broadsheet.functions.keys import ARCHIVED, WAITING, file_name, is_under, key_under, landing_key
 from broadsheet.functions.urls import ARTICLE_PATTERN, is_article
+from broadsheet.operators.joins import having_keys
 from broadsheet.plans.crawl.frontier import reached_urls
 from broadsheet.plans.crawl.links import FETCH_ORDER, article_fetches, link_graph
 from broadsheet.plans.landing.inventory import working_copy
@@ -24,10 +25,13 @@ def as_object() -> list[Column]:
     return [landing_key("html").alias("object_key"), size.alias("size_bytes")]
 
 
-def land(bucket: Bucket, chosen: DataFrame, fetches: DataFrame) -> None:
-    """Store the body of each chosen `fetch_id` at its `object_key`, once."""
-    bodies = fetches.select("fetch_id", F.col("html").alias("body")).distinct()
-    bucket.put(bodies.join(chosen.select("fetch_id", "object_key"), "fetch_id"))
+def distinct_bodies(fetches: DataFrame) -> DataFrame:
+    """Each distinct html once, as `body` with its `object_key` and least `fetch_id`.
+
+    This is the only shuffle that a page goes through to be landed, and each task sends one copy.
+    """
+    by_content = fetches.withColumn("object_key", landing_key("html")).groupBy("object_key")
+    return by_content.agg(F.first("html").alias("body"), F.min("fetch_id").alias("fetch_id"))
 
 
 def crawl(
@@ -46,40 +50,44 @@ def crawl(
     reached = materialize(reached_urls(starts, graph).drop("targets"))
     unfetched.replace(reached.where("fetch_id IS NULL"))
     first = F.min(F.struct(F.col("url").alias("first_url"), "host", *FETCH_ORDER))
-    landed = (
+    landed = materialize(
         reached.where(F.col("fetch_id").isNotNull() & is_article("url", pattern))
         .groupBy("object_key", "size_bytes")
         .agg(F.count("*").alias("urls"), first.alias("first"))
         .select("object_key", "size_bytes", "urls", "first.*")
     )
-    land(bucket, landed, article_fetches(fetches, pattern))
+    bodies = distinct_bodies(article_fetches(fetches, pattern))
+    bucket.put(having_keys(bodies, landed.select("object_key")))
     return landed
 
 
-def merge_into_bucket(bucket: Bucket, fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
+def merge_into_bucket(
+    bucket: Bucket, fetches: DataFrame, pattern: str = ARTICLE_PATTERN
+) -> DataFrame:
     """Land every fetched article body, and say of each what the bucket held of it before."""
     articles = article_fetches(fetches, pattern)
-    bodies = (
-        articles.groupBy(landing_key("html").alias("object_key"))
-        .agg(
-            F.count_distinct("fetch_id").alias("fetches"),
-            F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id"),
-        )
-        .withColumn("archive_key", key_under(ARCHIVED, file_name()))
+    before = materialize(
+        bucket.list(WAITING, recursive=False)
+        .union(bucket.list(ARCHIVED, recursive=False))
+        .groupBy(key_under(WAITING, file_name()).alias("object_key"))
+        .agg(F.max(is_under(WAITING)).alias("waiting"), F.max(is_under(ARCHIVED)).alias("archived"))
     )
-    waiting = bucket.list(WAITING, recursive=False).selectExpr("object_key", "true AS present")
-    archived = bucket.list(ARCHIVED, recursive=False).selectExpr(
-        "object_key AS archive_key", "true AS archived"
+    bucket.put(distinct_bodies(articles))
+    history = articles.groupBy(landing_key("html").alias("object_key")).agg(
+        F.count_distinct("fetch_id").alias("fetches"),
+        F.min_by("fetch_id", F.struct(*FETCH_ORDER)).alias("first_fetch_id"),
     )
-    before = materialize(bodies.join(waiting, "object_key", "left").join(archived, "archive_key", "left"))
-    land(bucket, before, articles)
-    return before.join(bucket.list(WAITING, recursive=False), "object_key").selectExpr(
-        "object_key",
-        "size_bytes",
-        "fetches",
-        "fetch_id AS first_fetch_id",
-        "if(present, 'overwritten', 'created') AS outcome",
-        "archived IS NOT NULL AS already_archived",
+    return (
+        history.join(bucket.list(WAITING, recursive=False), "object_key")
+        .join(before, "object_key", "left")
+        .selectExpr(
+            "object_key",
+            "size_bytes",
+            "fetches",
+            "first_fetch_id",
+            "if(waiting, 'overwritten', 'created') AS outcome",
+            "archived IS TRUE AS already_archived",
+        )
     )
 
 
@@ -99,7 +107,7 @@ def crawl_and_land(
 
 
 def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all fetched article pages into a copy of the bucket, mending damaged files on the way."""
+    """Merge all fetched article pages into a copy of the bucket, which mends damaged files."""
     fetches = read_input(spark, data_dir, "page_fetches")
     return merge_into_bucket(working_copy(spark, data_dir), fetches)
 

@@ -24,10 +24,12 @@ def funnel(fetches: DataFrame, objects: DataFrame, calls: DataFrame, news: DataF
         named = (count.alias(name) for name, count in counts.items())
         return rows.groupBy(day(time).alias("report_day")).agg(*named)
 
+    fetched = article_fetches(fetches)
     landed = objects.where(is_page_file(WAITING, ARCHIVED))
+    still_waiting = F.count_if(is_under(WAITING))
     stages = [
-        per_day(article_fetches(fetches), "fetched_at", article_fetches=F.count_distinct("fetch_id")),
-        per_day(landed, "modified_at", files_landed=F.count("*"), left=F.count_if(is_under(WAITING))),
+        per_day(fetched, "fetched_at", article_fetches=F.count_distinct("fetch_id")),
+        per_day(landed, "modified_at", files_landed=F.count("*"), left=still_waiting),
         per_day(calls, "called_at", files_called=F.count_distinct("file_name")),
         per_day(news.where("collected_at IS NOT NULL"), "collected_at", news_stored=F.count("*")),
     ]

@@ -16,10 +16,15 @@ TOTALS = ("files_read", "lines_read")
 SENDING_ORDER = ("timestamp_ms", "partition_no", "msg_offset")
 RECENT_MESSAGES = 10
 
+# A metric exactly as the counting jobs write it, which takes no JSON parser to read.
+_COUNT = "(0|[1-9][0-9]{0,17})"
+_PLAIN_METRIC = rf'\A\{{"files_read":{_COUNT},"lines_read":{_COUNT}\}}\z'
+
 
 def as_message(totals: DataFrame) -> DataFrame:
     """Running totals as they go to the topic: a null `key` and a JSON `value`."""
-    return totals.select(F.expr("CAST(NULL AS string) AS key"), F.to_json(F.struct(*TOTALS)).alias("value"))
+    value = F.to_json(F.struct(*TOTALS))
+    return totals.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
 def with_value(records: DataFrame) -> DataFrame:
@@ -46,17 +51,22 @@ def decode(records: DataFrame) -> DataFrame:
     'text' (not JSON) and 'other_json'.
     """
     text = F.col("raw_text")
-    totals = let(
+    is_plain = text.rlike(_PLAIN_METRIC)
+    plain = F.array(*(F.regexp_extract(text, _PLAIN_METRIC, n).try_cast("bigint") for n in (1, 2)))
+    parsed = let(
         strict_json.members(text, TOTALS),
         lambda found: F.array(*(strict_json.as_integer(found[name]) for name in TOTALS)),
     )
+    totals = F.when(is_plain, plain).otherwise(parsed)
     kind = (
         F.when(text.isNull(), "undecodable")
+        .when(is_plain, "metric")
         .when(~strict_json.is_json(text), "text")
         .when(F.exists("_totals", F.isnull), "other_json")
         .otherwise("metric")
     )
-    typed = {name: F.expr(f"if(kind = 'metric', _totals[{n}], NULL)") for n, name in enumerate(TOTALS)}
+    metric_totals = F.when(F.col("kind") == "metric", F.col("_totals"))
+    typed = {name: metric_totals[number] for number, name in enumerate(TOTALS)}
     judged = with_text(records).withColumn("_totals", totals).withColumn("kind", once(kind))
     return judged.withColumns(typed).drop("_totals")
 
@@ -86,7 +96,7 @@ def most_recent(distinct_messages: DataFrame, count: int = RECENT_MESSAGES) -> D
     """The last `count` messages sent. Their running numbers count back from the total."""
     newest = distinct_messages.orderBy(*map(F.desc, SENDING_ORDER)).limit(count)
     listed = F.sort_array(F.collect_list(F.struct(*SENDING_ORDER, "msg_value")), asc=False)
-    ranked = newest.agg(listed.alias("listed")).select(F.posexplode("listed").alias("age", "message"))
+    ranked = newest.agg(listed.alias("listed")).selectExpr("posexplode(listed) AS (age, message)")
     total = distinct_messages.agg(F.count("*")).scalar()
     return with_text(ranked.select("age", "message.*")).select(
         (total - F.col("age")).alias("message_no"),

@@ -71,7 +71,7 @@ class NewsLoad:
 
     def extract(self, pending: DataFrame) -> DataFrame:
         """Read and extract, exactly once, the pending files that the news table doesn't have."""
-        new = pending.join(self.news.loaded_files(), "file_name", "anti")
+        new = pending.join(self._already_loaded(pending), "file_name", "anti")
         return materialize(extract_files(self.bucket.read(new), self.extractor))
 
     def store(self, records: DataFrame) -> None:
@@ -85,8 +85,9 @@ class NewsLoad:
 
     def archive(self, pending: DataFrame) -> None:
         """Move to the archive those pending files that the news table has, and no others."""
-        stored = pending.join(self.news.loaded_files(), "file_name", "semi")
-        moves = stored.withColumns({"source_key": F.col("object_key"), "object_key": key_under(ARCHIVED)})
+        moves = self._already_loaded(pending).select(
+            key_under(WAITING).alias("source_key"), key_under(ARCHIVED).alias("object_key")
+        )
         log.info("%d files archived", self.bucket.move(moves))
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -101,7 +102,8 @@ class NewsLoad:
             .groupBy(file_name().alias("file_name"))
             .agg(F.bool_and(is_under(ARCHIVED)).alias("archived"))
         )
-        return self.news.loaded_files().join(places, "file_name", "left").fillna({"archived": False})
+        placed = self.news.loaded_files().join(places, "file_name", "left")
+        return placed.fillna({"archived": False})
 
     def report(self, records: DataFrame) -> DataFrame:
         """For each file of a run: its outcome, its texts as stored, and where it now lies."""
@@ -120,6 +122,9 @@ class NewsLoad:
             .select("file_name", "input_chars", "outcome", *TEXTS, final_key.alias("final_key"))
         )
 
+    def _already_loaded(self, pending: DataFrame) -> DataFrame:
+        return self.news.matching(pending.select("file_name")).select("file_name")
+
 
 def batch_news_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load a copy of the landing folder, with the recorded replies answering for the model."""

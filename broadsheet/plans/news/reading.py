@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import outlet
 from broadsheet.functions.times import day, moment
 from broadsheet.operators.day_ranges import DEFAULT_DAYS_BACK, in_range
-from broadsheet.operators.ranking import number_rows
+from broadsheet.operators.ranking import number_in_order
 from broadsheet.operators.skew import lookup, with_group_totals
 from broadsheet.sources.inputs import read_input
 
@@ -31,7 +31,8 @@ def daily_by_outlet(news: DataFrame, days_back: int = DEFAULT_DAYS_BACK) -> Data
         .agg(F.count("*").alias("articles"), F.count_distinct("title").alias("titles"))
     )
     by_day = Window.partitionBy("outlet").orderBy(F.unix_date("collected_day"))
-    return with_group_totals(counts, ["collected_day"], ["outlet"], of_day=(F.sum, "articles")).select(
+    totalled = with_group_totals(counts, ["collected_day"], ["outlet"], of_day=(F.sum, "articles"))
+    return totalled.select(
         *counts.columns,
         (F.col("articles") / F.col("of_day")).alias("day_share"),
         F.sum("articles").over(by_day.rangeBetween(-days_back, 0)).alias("trailing_articles"),
@@ -63,7 +64,7 @@ def news_range(
 ) -> DataFrame:
     """The stored articles of a date range, with their `place` when listed newest first."""
     articles = articles_between(read_input(spark, data_dir, "news"), first_day, last_day)
-    return number_rows(articles, "place", [F.desc("date"), "id"])
+    return number_in_order(articles, "place", [F.desc("date"), "id"])
 
 
 def news_last_7_days(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ class Backfill:
         """
         files = (
             objects.where(is_page_file(ARCHIVED))
-            .withColumns({"collected_at": F.col("modified_at"), "collected_day": day("modified_at")})
+            .withColumnRenamed("modified_at", "collected_at")
+            .withColumn("collected_day", day("collected_at"))
             .where(F.col("collected_day").between(first_day.isoformat(), last_day.isoformat()))
         )
         records = materialize(extract_files(files, extractor))
@@ -77,7 +78,8 @@ def reconcile(objects: DataFrame, judged: DataFrame, news: DataFrame) -> DataFra
     return (
         names.join(counted, "file_name", "left")
         .fillna({"stored_rows": 0})
-        .select("file_name", "pending", "archived", "call_id", "stored_rows", verdict.alias("verdict"))
+        .select("file_name", "pending", "archived", "call_id", "stored_rows")
+        .withColumn("verdict", verdict)
     )
 
 
@@ -91,12 +93,13 @@ def archive_backfill(
 ) -> DataFrame:
     """Rebuild the news table from the archived pages, for instance after the extractor changed."""
     backfill = Backfill(spark, out or work_folder(spark, "backfill"))
-    backfill.rebuild(read_for_parsing(spark, data_dir, "bucket_objects"), extractor, first_day, last_day)
+    objects = read_for_parsing(spark, data_dir, "bucket_objects")
+    backfill.rebuild(objects, extractor, first_day, last_day)
     return backfill.news.read().drop("collected_day")
 
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived files that were never stored, and the waiting ones that would be stored twice."""
+    """Archived files that were never stored, and waiting ones that would be stored twice."""
     objects, news = (read_input(spark, data_dir, name) for name in ("bucket_objects", "news"))
     return reconcile(objects, judged_calls(spark, data_dir), news)
 

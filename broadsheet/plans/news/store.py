@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.text import fingerprint
 from broadsheet.functions.times import utc_now
 from broadsheet.operators.ranking import number_rows
+from broadsheet.session import materialize
 from broadsheet.sources.inputs import SCHEMAS, TEXTS
 from broadsheet.sources.tables import KeyedTable, Table
 
@@ -30,7 +31,7 @@ class NewsTable(Table):
         self.append(news.withColumns(dict.fromkeys(absent, F.lit(None))))
 
     def add(self, articles: DataFrame) -> None:
-        """Append articles under new ids; `collected_at`, unless given, is the time of the load."""
+        """Append materialized articles under new ids; `collected_at`, unless given, is now."""
         if "collected_at" not in articles.columns:
             articles = articles.withColumn("collected_at", utc_now())
         last_id = self.read().agg(F.max("id")).first()[0] if self.exists() else None
@@ -44,7 +45,7 @@ class NewsTable(Table):
         """
         stored = self.read().select(fingerprint(*TEXTS).alias("_print")).distinct()
         offered = articles.withColumn("_print", fingerprint(*TEXTS)).dropDuplicates(["_print"])
-        self.add(offered.join(stored, "_print", "anti"))
+        self.add(materialize(offered.join(stored, "_print", "anti")))
 
     def loaded_files(self) -> DataFrame:
         """The rows that came from a file."""

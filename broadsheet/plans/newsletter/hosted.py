@@ -19,6 +19,8 @@ from broadsheet.sources.inputs import TEXTS
 
 ARTICLES_PER_HEAT = 200
 
+_ID_LIST = re.compile(r'\s*\{\s*"ids"\s*:\s*\[[-\d,\s]+\]\s*\}\s*')
+
 
 class ModelUnavailable(RuntimeError):
     """The model gave no usable reply. Its good replies are saved, so a rerun asks only the rest."""
@@ -42,27 +44,12 @@ def by_hosted_editor(
             "properties": {"ids": {"type": "array", "items": {"type": "integer"}}},
             "required": ["ids"],
         },
-        accepts=lambda reply: bool(re.fullmatch(r'\s*\{\s*"ids"\s*:\s*\[[-\d,\s]+\]\s*\}\s*', reply)),
+        accepts=lambda reply: bool(_ID_LIST.fullmatch(reply)),
     )
 
     def run_heats(articles: DataFrame, keys: Sequence[str], stage: int) -> DataFrame:
-        counted = with_group_totals(articles, keys, ["id"], rivals=(F.sum, F.lit(1)))
-        heat = F.pmod(F.xxhash64("id", F.lit(stage)), F.ceil(F.col("rivals") / heat_size))
-        newest_first = F.sort_array(F.collect_list(F.struct("collected_at", "id", *TEXTS)), asc=False)
-        ballot = "transform(field, a -> struct(a.id AS id, a.title AS title, a.resume AS summary))"
-        heats = (
-            counted.groupBy(*keys, (F.col("rivals") <= heat_size).alias("final"), heat.alias("heat"))
-            .agg(newest_first.alias("field"))
-            .withColumn("ballot", F.to_json(F.expr(ballot)))
-        )
-        # Ids that the model made up are dropped, and places it left empty go to the newest.
-        named = "array_intersect(coalesce(from_json(reply, 'ids array<bigint>').ids, array()), field.id)"
-        return materialize(
-            _answered(model, heats, question, "ballot")
-            .selectExpr("*", f"posexplode(slice(array_union({named}, field.id), 1, {size})) AS (n, id)")
-            .withColumn("winner", F.expr("element_at(field, int(array_position(field.id, id)))"))
-            .selectExpr(*keys, "final", "winner.*", "n + 1 AS place")
-        )
+        heats = _deal_heats(articles, keys, heat_size, stage)
+        return materialize(_winners(_answered(model, heats, question, "ballot"), keys, size))
 
     def choose(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
         stages = [run_heats(articles, keys, 0)]
@@ -73,6 +60,31 @@ def by_hosted_editor(
     return choose
 
 
+def _deal_heats(articles: DataFrame, keys: Sequence[str], heat_size: int, stage: int) -> DataFrame:
+    """One row per heat: its `field`, the `ballot` to show, and whether it's its group's `final`."""
+    counted = with_group_totals(articles, keys, ["id"], rivals=(F.sum, F.lit(1)))
+    heats = F.ceil(F.col("rivals") / heat_size)
+    heat = F.pmod(F.xxhash64("id", F.lit(stage)), heats)
+    field = F.collect_list(F.struct("collected_at", "id", *TEXTS))
+    ballot = "transform(field, a -> struct(a.id AS id, a.title AS title, a.resume AS summary))"
+    return (
+        counted.groupBy(*keys, (heats == 1).alias("final"), heat.alias("heat"))
+        .agg(F.sort_array(field, asc=False).alias("field"))
+        .withColumn("ballot", F.to_json(F.expr(ballot)))
+    )
+
+
+def _winners(judged_heats: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Each heat's best. Ids the model made up are dropped, and empty places go to the newest."""
+    replied = F.coalesce(F.from_json("reply", "ids array<bigint>")["ids"], F.array())
+    ranking = F.array_union(F.array_intersect(replied, "field.id"), "field.id")
+    return (
+        judged_heats.select("*", F.posexplode(F.slice(ranking, 1, size)).alias("index", "id"))
+        .withColumn("winner", F.expr("element_at(field, int(array_position(field.id, id)))"))
+        .selectExpr(*keys, "final", "winner.*", "index + 1 AS place")
+    )
+
+
 def by_hosted_writer(model: HostedModel) -> writing.Writer:
     """Let the model write each issue; a reply that doesn't open with the header is asked again."""
     question = Question(

@@ -52,7 +52,7 @@ def check_layout(issues: DataFrame) -> DataFrame:
 
 
 def trace_items(issues: DataFrame, requests: DataFrame, news: DataFrame) -> DataFrame:
-    """Each issue's items, matched by title: 'in_range', 'out_of_range' or 'unknown', and to which id.
+    """Each item's article by title, and the verdict 'in_range', 'out_of_range' or 'unknown'.
 
     The news is first reduced to each title's least id per day, so a title that is frequent on both
     sides never pairs its items with its articles.
@@ -60,7 +60,7 @@ def trace_items(issues: DataFrame, requests: DataFrame, news: DataFrame) -> Data
     ranged = lookup(issues, requested_ranges(requests), ["request_id"], ["issue_id"], "left")
     title_lines = F.filter(_lines(), lambda line: line.startswith(ITEM_MARK))
     items = (
-        ranged.select("issue_id", "first_day", "last_day", F.posexplode(title_lines).alias("n", "line"))
+        ranged.select("*", F.posexplode(title_lines).alias("n", "line"))
         .withColumn("title", F.substr("line", F.lit(len(ITEM_MARK) + 1)))
         .withColumn("story", comparable("title"))
     )
@@ -119,7 +119,8 @@ WITH lines AS (
            CAST(count(*) FILTER (left(line, 2) IN ('* ', '- ', '+ ')) AS INT) AS bullet_lines,
            CAST(count(*) FILTER (line ILIKE '%titulo:%' OR line ILIKE '%resumo:%') AS INT)
            AS label_lines,
-           (SELECT CAST(count(*) AS INT) FROM bad_items b WHERE b.issue_id = i.issue_id) AS bad_sources
+           (SELECT CAST(count(*) AS INT) FROM bad_items b WHERE b.issue_id = i.issue_id)
+           AS bad_sources
     FROM newsletter_issues i LEFT JOIN lines USING (issue_id) GROUP BY i.issue_id
 )
 SELECT *, header_ok AND item_count BETWEEN 1 AND 7 AND separators >= item_count - 1

@@ -72,7 +72,9 @@ def per_request(ranges: DataFrame, per_range: DataFrame, how: str = "left") -> D
     return lookup(ranges, per_range, RANGE, ["request_id"], how)
 
 
-def leading_articles(requests: DataFrame, news: DataFrame, choose: Chooser | None = None) -> DataFrame:
+def leading_articles(
+    requests: DataFrame, news: DataFrame, choose: Chooser | None = None
+) -> DataFrame:
     """One row per request and chosen article, with its `place` and the columns of `news`."""
     ranges = requested_ranges(requests)
     lists = per_request(ranges, shortlists(ranges, news, choose), "inner")
@@ -80,7 +82,7 @@ def leading_articles(requests: DataFrame, news: DataFrame, choose: Chooser | Non
 
 
 def range_coverage(requests: DataFrame, news: DataFrame) -> DataFrame:
-    """The articles, distinct origins and characters in each request's range, and the newest time."""
+    """The articles, distinct origins, characters and newest time in each request's range."""
     ranges = requested_ranges(requests)
     totals = day_ranges.totals_per_range(
         ranges,
@@ -100,11 +102,12 @@ def range_coverage(requests: DataFrame, news: DataFrame) -> DataFrame:
 
 def weekly_top_stories(news: DataFrame, size: int = ITEMS_PER_ISSUE) -> DataFrame:
     """Each week's stories by how many outlets carried them; a story is the rows with one title."""
+    earliest_first = F.struct("collected_at", "id", "title")
     stories = (
         news.where("collected_at IS NOT NULL")
         .withColumns({"week_start": week_start("collected_at"), "story": comparable("title")})
         .groupBy("week_start", "story", comparable("origin").alias("outlet"))
-        .agg(F.count("*").alias("articles"), F.expr("min(struct(collected_at, id, title)) AS first"))
+        .agg(F.count("*").alias("articles"), F.min(earliest_first).alias("first"))
         .groupBy("week_start", "story")
         .agg(
             F.count_if(F.col("outlet") != "").alias("outlets"),
@@ -115,7 +118,8 @@ def weekly_top_stories(news: DataFrame, size: int = ITEMS_PER_ISSUE) -> DataFram
         .selectExpr("week_start", "first.id AS news_id", "first.title", "outlets", "articles")
     )
     order = [F.desc("outlets"), F.desc("articles"), "news_id"]
-    return top_k(stories, ["week_start"], order, size).select("week_start", "place", *stories.columns[1:])
+    leaders = top_k(stories, ["week_start"], order, size)
+    return leaders.select("week_start", "place", "news_id", "title", "outlets", "articles")
 
 
 def newsletter_top7(spark: SparkSession, data_dir: str, choose: Chooser | None = None) -> DataFrame:
@@ -123,7 +127,8 @@ def newsletter_top7(spark: SparkSession, data_dir: str, choose: Chooser | None =
     news = read_input(spark, data_dir, "news")
     requests = read_input(spark, data_dir, "newsletter_requests")
     chosen = leading_articles(requests, news if choose else news.drop("transcription"), choose)
-    return chosen.selectExpr("request_id", "place", "id AS news_id", "title", "origin", "collected_at")
+    chosen = chosen.withColumnRenamed("id", "news_id")
+    return chosen.select("request_id", "place", "news_id", "title", "origin", "collected_at")
 
 
 def newsletter_request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,10 +41,13 @@ def header() -> Column:
 
 
 def by_template(issues: DataFrame) -> DataFrame:
-    """The writer that needs no model: title, summary and, right below, the source in small print."""
-    item = f"{ITEM_MARK}%s\n\n%s  \n<sub>%s</sub>"
-    items = F.transform("items", lambda a: F.format_string(item, a.title, a.resume, F.lower(a.origin)))
-    body = F.array_join(items, f"\n\n{SEPARATOR}\n\n")
+    """The writer that needs no model: title, summary and, right below, a small source line."""
+
+    def item(article: Column) -> Column:
+        texts = (article["title"], article["resume"], F.lower(article["origin"]))
+        return F.format_string(f"{ITEM_MARK}%s\n\n%s  \n<sub>%s</sub>", *texts)
+
+    body = F.array_join(F.transform("items", item), f"\n\n{SEPARATOR}\n\n")
     return issues.withColumn("markdown", F.concat_ws("\n\n", header(), body))
 
 
@@ -77,7 +80,7 @@ def tagged(articles: Column | str) -> Column:
 
 
 def prompts(requests: DataFrame, news: DataFrame, size: int = ITEMS_PER_ISSUE) -> DataFrame:
-    """Each request's shortlist of `size` articles as `payload`, and the whole `prompt` around it."""
+    """Each request's shortlist of `size` articles as `payload`, and the `prompt` around it."""
     ranges = requested_ranges(requests)
     all_texts = (F.concat_ws("", f"items.{name}") for name in TEXTS)
     return (
@@ -96,7 +99,9 @@ class Newsletters(KeyedTable):
     """One stored newsletter per request."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "request_id bigint, item_count int, news_ids string, header string, markdown string"
+        schema = (
+            "request_id bigint, item_count int, news_ids string, header string, markdown string"
+        )
         super().__init__(spark, path, schema, key=["request_id"])
 
     def build(
@@ -136,7 +141,7 @@ def newsletter_build(
     write: Writer = by_template,
     requests: DataFrame | None = None,
 ) -> DataFrame:
-    """Write a newsletter for each of `requests` (see `one_request`), by default all recorded ones."""
+    """Write a newsletter for each of `requests` (see `one_request`), by default all recorded."""
     news = recorded_news(spark, data_dir)
     if requests is None:
         requests = read_input(spark, data_dir, "newsletter_requests")
@@ -144,7 +149,9 @@ def newsletter_build(
     return newsletters.build(requests, news, choose, write)
 
 
-def newsletter_payload(spark: SparkSession, data_dir: str, size: int = ITEMS_PER_ISSUE) -> DataFrame:
+def newsletter_payload(
+    spark: SparkSession, data_dir: str, size: int = ITEMS_PER_ISSUE
+) -> DataFrame:
     """Each request's shortlist folded into the prompt for the writing model."""
     requests = read_input(spark, data_dir, "newsletter_requests")
     return prompts(requests, read_input(spark, data_dir, "news"), size)

@@ -1,44 +1,40 @@
 """The object store that holds one file per page.
 
-Spark's file sources skip empty and hidden files, and its writers choose their own file names, but
-a bucket must be listed completely and written under exact keys. So tasks do the listing, reading,
-writing and moving through Arrow's file systems (local or mounted folders, HDFS, S3, GCS, Azure),
-directed by DataFrames of keys. Every action can be repeated, as Spark does after losing a task.
+Spark's file sources skip empty and hidden files and list a folder in one thread, and its writers
+choose their own file names, but a bucket must be listed completely and written under exact keys.
+So tasks do the listing, reading, writing and moving, directed by DataFrames of keys.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from itertools import batched, pairwise
 
 import pyarrow as pa
-from pyarrow import compute, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.keys import PAGE_GLOB, WAITING, is_visible_file, key_under
+from broadsheet.functions.keys import (
+    ARCHIVED,
+    PAGE_GLOB,
+    WAITING,
+    file_name,
+    is_visible_file,
+    key_under,
+)
 from broadsheet.functions.text import lenient_utf8, lines
-from broadsheet.session import parallelism
-from broadsheet.sources.folders import Folder
+from broadsheet.operators.joins import of_unknown_size
+from broadsheet.session import parallelism, shuffle_width
+from broadsheet.sources.folders import Folder, hadoop_settings
 from broadsheet.sources.inputs import BYTES_PER_BATCH
+from broadsheet.sources.stores import DRAFTS, KeyRange, Store, open_store
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
-FILES_PER_TASK = 10_000
+ENTRIES_IN_MEMORY = 10_000
 FILES_IN_MEMORY = 256
-REMOTE_REQUESTS_PER_TASK = 16
-DRAFTS = "_drafts/"
-
-_ENTRIES = pa.schema(
-    {
-        "object_key": pa.string(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us"),
-        "is_folder": pa.bool_(),
-    }
-)
+
+_ENTRIES = pa.schema({"object_key": "str", "size_bytes": "int64", "modified_at": "timestamp[us]"})
 
 
 class Bucket:
@@ -47,48 +43,39 @@ class Bucket:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._uri = Folder(spark, root).uri.replace("s3a://", "s3://", 1)
+        self._store = open_store(Folder(spark, f"{self.root}/").uri, hadoop_settings(spark).get)
 
     def list(self, prefix: str = "", recursive: bool = True) -> DataFrame:
-        """Key, size and time of every file under the folder `prefix`; no file is opened.
+        """Key, size and time of every file under `prefix`, a folder's name with its final slash.
 
-        A store hands out one folder's names in sequence, so each subfolder is one task's work.
+        No file is opened. Each task lists one range of keys.
         """
-        uri = self._uri
+        store = self._store
+        ranges = _key_ranges(prefix, min(parallelism(self.spark), store.listing_tasks))
 
-        def open_folders(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(compute.invert(batch["is_folder"])).cast(_ENTRIES)
-                for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
-                    for entries in batched(_Files(uri).entries(folder, deep), FILES_PER_TASK):
-                        yield pa.record_batch([*zip(*entries)], schema=_ENTRIES)
-
-        schema = f"{LISTING_SCHEMA}, is_folder boolean"
-        top = self.spark.range(1, numPartitions=1).select(
-            F.lit(prefix).alias("object_key"),
-            F.expr("CAST(NULL AS bigint) AS size_bytes"),
-            F.expr("CAST(NULL AS timestamp_ntz) AS modified_at"),
-            F.lit(True).alias("is_folder"),
-        )
-        entries = top.mapInArrow(lambda batches: open_folders(batches, deep=False), schema)
-        if recursive:
-            entries = self._deal(entries)
-            entries = entries.mapInArrow(lambda batches: open_folders(batches, deep=True), schema)
-        return entries.where("NOT is_folder").drop("is_folder")
+        def list_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                found = store.entries(prefix, ranges[number], recursive)
+                for entries in batched(found, ENTRIES_IN_MEMORY):
+                    yield pa.record_batch([*zip(*entries)], schema=_ENTRIES)
+
+        tasks = self.spark.range(len(ranges), numPartitions=len(ranges))
+        listed = tasks.mapInArrow(list_ranges, LISTING_SCHEMA)
+        return of_unknown_size(listed.where(~F.col("object_key").startswith(DRAFTS)))
 
     def read(self, manifest: DataFrame) -> DataFrame:
         """Add each listed file's bytes as `body`, null for a file that is gone."""
-        uri = self._uri
+        store = self._store
 
         def read_bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = _Files(uri)
             for batch in batches:
                 for start in range(0, len(batch), FILES_IN_MEMORY):
                     part = batch.slice(start, FILES_IN_MEMORY)
-                    bodies = files.each(_Files.read, part.select(["object_key"]))
+                    bodies = _for_each_row(store, Store.read, part.select(["object_key"]))
                     yield part.append_column("body", pa.array(bodies, pa.binary()))
 
-        return self._deal(manifest).mapInArrow(read_bodies, f"{manifest.schema.toDDL()}, body binary")
+        schema = f"{manifest.schema.toDDL()}, body binary"
+        return of_unknown_size(self._deal(manifest).mapInArrow(read_bodies, schema))
 
     def read_pages(self, prefix: str = WAITING, name_glob: str = PAGE_GLOB) -> DataFrame:
         """The visible files directly under `prefix` that match `name_glob`, decoded as `html`."""
@@ -96,9 +83,11 @@ class Bucket:
         return decode_pages(self.read(listed.where(is_visible_file(prefix, name_glob=name_glob))))
 
     def put(self, objects: DataFrame) -> int:
-        """Store each `body` at its `object_key`, replacing what is there. Returns their number."""
-        bodies = objects.select("object_key", F.col("body").cast("binary"))
-        return self._apply(_Files.write, self._deal(bodies))
+        """Store each `body` at its `object_key`, replacing what is there. Returns their number.
+
+        Files are written by the tasks that hold the rows; nothing is shuffled.
+        """
+        return self._apply(Store.write, objects.select("object_key", F.col("body").cast("binary")))
 
     def move(self, moves: DataFrame) -> int:
         """Move each `source_key` to its `object_key`. Returns the number of targets.
@@ -107,7 +96,7 @@ class Bucket:
         Sources with the same target move in the order of their keys, so the greatest stays.
         """
         by_target = self._deal(moves.select("object_key", "source_key")).groupBy("object_key")
-        return self._apply(_Files.move, by_target.agg(F.sort_array(F.collect_set("source_key"))))
+        return self._apply(Store.move, by_target.agg(F.sort_array(F.collect_set("source_key"))))
 
     def watch(self, prefix: str = WAITING) -> DataFrame:
         """A stream of the non-empty, visible files directly under `prefix`: `object_key`, `body`.
@@ -116,15 +105,14 @@ class Bucket:
         more than once if any of their names has a glob character such as '['.
         """
         Folder(self.spark, f"{self.root}/{prefix}").create()
-        files = (
+        return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
             .load(f"{self.root}/{prefix}")
-        )
-        key = key_under(prefix, F.substring_index("path", "/", -1))
-        return files.select(key.alias("object_key"), F.col("content").alias("body")).where(
-            is_visible_file(prefix)
+            .withColumn("object_key", key_under(prefix, file_name("path")))
+            .where(is_visible_file(prefix))
+            .selectExpr("object_key", "content AS body")
         )
 
     def watch_lines(self, prefix: str = WAITING) -> DataFrame:
@@ -132,19 +120,18 @@ class Bucket:
         numbered = F.posexplode(lines(F.col("body"))).alias("line_no", "line")
         return self.watch(prefix).select("object_key", numbered)
 
-    def _deal(self, rows: DataFrame) -> DataFrame:
+    def _deal(self, keys: DataFrame) -> DataFrame:
         # A row of keys stands for far more work than its bytes suggest, so the count is explicit.
-        tasks = max(parallelism(self.spark), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartition(tasks, "object_key")
+        return keys.repartition(shuffle_width(self.spark), "object_key")
 
     def _apply(self, action: Callable[..., None], rows: DataFrame) -> int:
-        uri = self._uri
+        store = self._store
 
         def act(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = _Files(uri)
-            yield pa.record_batch({"done": [sum(len(files.each(action, b)) for b in batches)]})
+            done = sum(len(_for_each_row(store, action, batch)) for batch in batches)
+            yield pa.record_batch({"done": [done]})
 
-        return sum(row.done for row in rows.mapInArrow(act, "done bigint").collect())
+        return sum(task.done for task in rows.mapInArrow(act, "done bigint").collect())
 
 
 def decode_pages(objects: DataFrame) -> DataFrame:
@@ -153,57 +140,17 @@ def decode_pages(objects: DataFrame) -> DataFrame:
     return present.withColumn("html", lenient_utf8(F.col("body"))).drop("body")
 
 
-class _Files:
-    """One task's access to the bucket."""
-
-    def __init__(self, uri: str):
-        self._system, root = fs.FileSystem.from_uri(uri)
-        self._root = root.rstrip("/")
-        self._has_folders = self._system.type_name in ("local", "hdfs")
-
-    def each(self, action: Callable, batch: pa.RecordBatch) -> list:
-        arguments = [[self] * len(batch), *batch.to_pydict().values()]
-        if self._system.type_name == "local":
-            return list(map(action, *arguments))
-        with ThreadPoolExecutor(REMOTE_REQUESTS_PER_TASK) as pool:
-            return list(pool.map(action, *arguments))
-
-    def entries(self, folder: str, deep: bool) -> Iterator[tuple]:
-        path = self._path(folder.rstrip("/")) if folder else self._root
-        for info in self._system.get_file_info(fs.FileSelector(path, True, recursive=deep)):
-            yield info.path[len(self._root) + 1 :], info.size, info.mtime, not info.is_file
-
-    def read(self, key: str) -> bytes | None:
-        try:
-            with self._system.open_input_file(self._path(key)) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
-
-    def write(self, key: str, body: bytes) -> None:
-        # An upload appears at once; in a real folder, readers must not see a half-written file.
-        draft = DRAFTS + uuid.uuid4().hex if self._has_folders else key
-        with self._system.open_output_stream(self._prepared(draft), compression=None) as stream:
-            stream.write(body)
-        if draft != key:
-            self._system.move(self._path(draft), self._prepared(key))
-
-    def move(self, key: str, source_keys: list[str]) -> None:
-        target = self._prepared(key)
-        for source in map(self._path, source_keys):
-            try:
-                self._system.move(source, target)
-            except OSError:
-                source_info, target_info = self._system.get_file_info([source, target])
-                if source_info.is_file or not target_info.is_file:
-                    raise
-
-    def _prepared(self, key: str) -> str:
-        if self._has_folders:
-            self._system.create_dir(posixpath.dirname(self._path(key)))
-        return self._path(key)
-
-    def _path(self, key: str) -> str:
-        if {"", ".", ".."}.intersection(key.split("/")):
-            raise ValueError(f"{key!r} does not name a file inside the bucket.")
-        return f"{self._root}/{key}"
+def _key_ranges(prefix: str, per_folder: int) -> list[KeyRange]:
+    """Ranges that cover every key. Pages are named by their hash, so even cuts share them out."""
+    folders = [prefix] if prefix else sorted([WAITING, ARCHIVED])
+    names = [f"{16**4 * part // per_folder:04x}" for part in range(1, per_folder)]
+    cuts = [folder + name for folder in folders for name in names]
+    return [KeyRange(after, last) for after, last in pairwise(["", *cuts, None])]
+
+
+def _for_each_row(store: Store, action: Callable, batch: pa.RecordBatch) -> list:
+    arguments = [[store] * len(batch), *batch.to_pydict().values()]
+    if store.requests_per_task == 1:
+        return list(map(action, *arguments))
+    with ThreadPoolExecutor(store.requests_per_task) as pool:
+        return list(pool.map(action, *arguments))

@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The session's Hadoop configuration, which `spark.hadoop.*` settings end up in."""
+    return spark._jsc.hadoopConfiguration()
+
+
 class Folder:
     """A folder reached through Hadoop, and so with the session's endpoints and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(hadoop_settings(spark))
 
     @property
     def uri(self) -> str:

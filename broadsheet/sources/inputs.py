@@ -52,9 +52,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan too small to occupy every core, by its first column. Others stay put."""
+    """Deal out a scan too small to keep every core busy. A large one is never shuffled.
+
+    Spark cuts a small input into about one split per core, but a row group cannot be cut, so most
+    of those splits come out empty.
+    """
     cores = parallelism(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan.columns[0])
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
 
 
 def stream_input(

@@ -17,6 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from broadsheet.operators.joins import having_keys
 from broadsheet.operators.ranking import latest
 from broadsheet.session import materialize, overriding, parallelism
 from broadsheet.sources.folders import Folder
@@ -67,6 +68,10 @@ class Table:
         """The rows as of now, unaffected by later writes; of a divided table, only `days`."""
         return self._scan(self._folders(days)).select(*self.columns)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys`. For a small batch no stored row is shuffled."""
+        return having_keys(self.read(), keys) if self._folders() else self.read()
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
         return self._scan(self._write(rows, (), batch_id)).select(*self.columns)
@@ -129,11 +134,14 @@ class Table:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(f"{self._schema}, write string").option("basePath", self.path)
+        reader = self.spark.read.schema(f"{self._schema}, write string")
+        paths = (f"{self.path}/{folder}" for folder in folders)
         with overriding(self.spark, listing_settings(self.spark)):
-            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+            return reader.option("basePath", self.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame, superseded: Collection[str], batch_id: int | None) -> list[str]:
+    def _write(
+        self, rows: DataFrame, superseded: Collection[str], batch_id: int | None
+    ) -> list[str]:
         if self.has_batch(batch_id):
             return []
         before = self._current()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.keys import WAITING, landing_key
+from broadsheet.functions.keys import WAITING
 from broadsheet.functions.urls import ARTICLE_PATTERN, is_article
 from broadsheet.plans.crawl.links import addresses, answered, article_fetches, web_only
+from broadsheet.plans.landing.land import distinct_bodies
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.inputs import spread, stream_input
@@ -16,22 +17,22 @@ from broadsheet.streaming.job import StreamJob
 
 
 class Landing(StreamJob):
-    """Lands each distinct article body in `bucket` once, even if it returns after being archived."""
+    """Lands each distinct article body in `bucket` once, even if it returns after its archiving."""
 
-    def __init__(self, spark: SparkSession, path: str, bucket: Bucket, pattern: str = ARTICLE_PATTERN):
+    def __init__(
+        self, spark: SparkSession, path: str, bucket: Bucket, pattern: str = ARTICLE_PATTERN
+    ):
         super().__init__(spark, path)
         self.bucket = bucket
         self.pattern = pattern
         self.landed = Table(spark, f"{path}/landed", "object_key string, fetch_id bigint")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return article_fetches(source, self.pattern).select(
-            landing_key("html").alias("object_key"), F.col("html").alias("body"), "fetch_id"
-        )
+        return article_fetches(source, self.pattern).select("fetch_id", "html")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        bodies = batch.groupBy("object_key", "body").agg(F.min("fetch_id").alias("fetch_id"))
-        new = materialize(bodies.join(self.landed.read(), "object_key", "anti"))
+        bodies = materialize(distinct_bodies(batch))
+        new = bodies.join(self.landed.matching(bodies.select("object_key")), "object_key", "anti")
         self.bucket.put(new)
         self.landed.append(new, batch_id)
 

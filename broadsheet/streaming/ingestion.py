@@ -46,7 +46,9 @@ class CountingJob(StreamJob):
     So the batches' counts simply add up, and both totals are exact without a sketch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, destination: Topic | MessageLog | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, destination: Topic | MessageLog | None = None
+    ):
         super().__init__(spark, path)
         self.destination = destination or MessageLog(spark, f"{path}/{DEFAULT_TOPIC}")
         self._totals = Table(spark, f"{path}/totals", TOTALS_SCHEMA)
@@ -63,11 +65,12 @@ class IngestionStats(CountingJob):
     """Counts the lines of `Bucket.watch_lines` and their files."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.count(batch.groupBy("object_key").agg(F.expr("max(line_no) + 1 AS line_count")), batch_id)
+        files = batch.groupBy("object_key").agg(F.expr("max(line_no) + 1 AS line_count"))
+        self.count(files, batch_id)
 
 
 class HourlyIngestion(StreamJob):
-    """Keeps exact counts of landed files, lines and bytes per hour; late files correct their hour."""
+    """Keeps exact hourly counts of landed files, lines and bytes; late files correct their hour."""
 
     output_mode = "update"
 
@@ -98,7 +101,9 @@ def ingestion_stats_stream(spark: SparkSession, data_dir: str, out: str | None =
     return stats.destination.last_totals()
 
 
-def stream_hourly_ingestion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_hourly_ingestion(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Catch up the hourly counts of landed files."""
     hourly = HourlyIngestion(spark, out or work_folder(spark, "hourly-ingestion"))
     hourly.run(stream_input(spark, data_dir, "bucket_objects"))

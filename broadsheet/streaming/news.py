@@ -43,7 +43,8 @@ class ContinuousLoad(CountingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         pending = self.load.scan(batch.distinct())
-        records = self.load.extract(pending.join(self.load.rejected.read(), "file_name", "anti"))
+        rejected = self.load.rejected.matching(pending.select("file_name"))
+        records = self.load.extract(pending.join(rejected, "file_name", "anti"))
         # The totals go first: once files are stored, a repeated batch no longer reads them.
         self.count(records, batch_id)
         self.load.store(records)
@@ -52,14 +53,15 @@ class ContinuousLoad(CountingJob):
     def files(self) -> DataFrame:
         """Every file that arrived: `stored` with its texts, or else from the dead-letter table."""
         sizes = ("line_count", "input_chars")
-        stored = self.load.news.loaded_files().selectExpr("file_name", "true AS stored", *sizes, *TEXTS)
+        articles = self.load.news.loaded_files()
+        stored = articles.selectExpr("file_name", "true AS stored", *sizes, *TEXTS)
         rejected = self.load.rejected.read().join(stored, "file_name", "anti")
         rejected = rejected.selectExpr("file_name", "false AS stored", *sizes)
         return stored.unionByName(rejected, allowMissingColumns=True)
 
 
 class DailyLeaders(StreamJob):
-    """Keeps each day's leading articles. A batch rewrites only the lists of the days it touches."""
+    """Keeps each day's leading articles. A batch rewrites only the lists of its own days."""
 
     def __init__(self, spark: SparkSession, path: str, size: int = ITEMS_PER_ISSUE):
         super().__init__(spark, path)
@@ -93,7 +95,7 @@ class DailyLeaders(StreamJob):
 
 
 def stream_news_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load a copy of the landing folder as its files are announced, through the recorded replies."""
+    """Load a copy of the landing folder as its files are announced, by the recorded replies."""
     out = out or work_folder(spark, "continuous-load")
     extractor = by_recorded_calls(judged_calls(spark, data_dir))
     load = NewsLoad.into(out, working_copy(spark, data_dir, WAITING), extractor)

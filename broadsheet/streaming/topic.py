@@ -18,6 +18,7 @@ from broadsheet.streaming.ingestion import TOTALS_SCHEMA
 from broadsheet.streaming.job import StreamJob
 
 _POSITION = "timestamp_ms bigint, partition_no int, msg_offset bigint"
+_BLOCK = ["partition_no", "block"]
 
 
 class Consumer(StreamJob):
@@ -29,7 +30,7 @@ class Consumer(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "partition_no int, block bigint, bits bigint"
-        self._seen = KeyedTable(spark, f"{path}/seen", schema, ["partition_no", "block"], _unite_bits)
+        self._seen = KeyedTable(spark, f"{path}/seen", schema, _BLOCK, _unite_bits)
 
     @abstractmethod
     def consume(self, records: DataFrame, batch_id: int) -> None:
@@ -41,18 +42,16 @@ class Consumer(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._seen.has_batch(batch_id):
             return
-        fresh = materialize(
-            batch.distinct()
-            .selectExpr("*", "msg_offset >> 6 AS block", "1L << int(msg_offset & 63) AS bit")
-            .join(self._seen.read(), ["partition_no", "block"], "left")
-            .where("coalesce(bits, 0) & bit = 0")
-        )
+        in_block = ("msg_offset >> 6 AS block", "1L << int(msg_offset & 63) AS bit")
+        records = materialize(batch.distinct().selectExpr("*", *in_block))
+        seen = self._seen.matching(records.select(*_BLOCK).distinct())
+        fresh = records.join(seen, _BLOCK, "left").where("zeroifnull(bits) & bit = 0")
         self.consume(fresh.select(*batch.columns), batch_id)
         self._seen.upsert(_unite_bits(fresh.withColumn("bits", F.col("bit"))), batch_id)
 
 
 def _unite_bits(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("partition_no", "block").agg(F.bit_or("bits").alias("bits"))
+    return rows.groupBy(*_BLOCK).agg(F.bit_or("bits").alias("bits"))
 
 
 class MessageArchive(Consumer):
@@ -68,7 +67,11 @@ class MessageArchive(Consumer):
     def read(self) -> DataFrame:
         """The stored messages with their time, size and text."""
         return messages.with_text(self.history.read()).selectExpr(
-            "partition_no", "msg_offset", "sent_at", "bigint(length(msg_value)) AS value_bytes", "raw_text"
+            "partition_no",
+            "msg_offset",
+            "sent_at",
+            "bigint(length(msg_value)) AS value_bytes",
+            "raw_text",
         )
 
 

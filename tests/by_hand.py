@@ -1,4 +1,4 @@
-"""Slow, plain, single-machine versions of the page logic, built on the standard library's parser."""
+"""Slow, plain, single-machine versions of the page logic, on the standard library's parser."""
 
 from __future__ import annotations
 
@@ -156,7 +156,11 @@ def link_graph(fetches):
 
 def all_links(fetches):
     """Each link as its fetch's row with `pos` and `target` added."""
-    return [{**f, "pos": pos, "target": target} for f in answered(fetches) for pos, target in links(f)]
+    return [
+        {**fetch, "pos": pos, "target": target}
+        for fetch in answered(fetches)
+        for pos, target in links(fetch)
+    ]
 
 
 def host_of(url):

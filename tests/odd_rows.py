@@ -42,7 +42,8 @@ def article(title, time, origin="Odd", resume="r", transcription="t", id=None):
 def request(start, end, request_id=None):
     bounds = {"start_date": start, "end_date": end}
     bounds = {name: day and date.fromisoformat(day) for name, day in bounds.items()}
-    return {"request_id": request_id or next(_ids), "requested_at": at("2025-05-02 08:00"), **bounds}
+    made = {"request_id": request_id or next(_ids), "requested_at": at("2025-05-02 08:00")}
+    return made | bounds
 
 
 def record(offset, time, value, partition=77):
@@ -84,7 +85,8 @@ _chunks.append({"call_id": -1, "chunk_no": 0, "chunk_text": "x", "received_at":
 
 _front_page = fetch(
     "/",
-    anchors("noticia/0", "noticia/a#top", "", "#x", "?q", "//ODD.example:8080/noticia/z", "mailto:a")
+    anchors("noticia/0", "noticia/a#top", "", "#x", "?q")
+    + anchors("//ODD.example:8080/noticia/z", "mailto:a")
     + anchors("HTTP://odd.example/noticia/up", "httpx:noticia", "noticia/failing", "noticia/0")
     + "<a href><a name=x><A data-href=no title='>' HREF = noticia/a?x=1&amp;copy=2&copy=3>",
 )
@@ -118,7 +120,10 @@ ODD_ROWS = {
     ],
     "pages": [
         {"page_id": FIRST_ID, "html": None},
-        {"page_id": FIRST_ID + 1, "html": "<P a='>'>a&<b>amp;<template><p>x</template>b</DIV>c<h2>"},
+        {
+            "page_id": FIRST_ID + 1,
+            "html": "<P a='>'>a&<b>amp;<template><p>x</template>b</DIV>c<h2>",
+        },
     ],
     "bucket_objects": [
         stored("unprocessed/both.html", b"<h1>Head</h1>\r\n<p>a\r\r\n\n b"),
@@ -145,7 +150,7 @@ ODD_ROWS = {
         article("TO", "2025-03-10", origin="dd"),
         article("Edge", "2025-03-23 23:59:59"),
         article("Edge", "2025-03-23 23:59:59.5"),
-        article("Line\r\nfeed  </News>", "2025-05-01 23:59:59.000001", origin=" ÉCO ", resume='"\\'),
+        article("Line\r\nfeed  </News>", "2025-05-01 23:59:59.000001", " ÉCO ", resume='"\\'),
         article(" \t", "2025-05-02 23:59:59", origin="", resume="😀"),
         article("", "2025-05-02 23:59:59", resume="ab", transcription=""),
         article("Latest", "2025-05-02 23:59:59.9"),
@@ -153,7 +158,8 @@ ODD_ROWS = {
     "news_images": [
         {"id": FIRST_ID + n, "url": url, "news_id": news_id}
         for n, (url, news_id) in enumerate(
-            [("logo", FIRST_ID), ("logo", FIRST_ID + 1), ("own", FIRST_ID + 1), ("own", FIRST_ID + 1)]
+            [("logo", FIRST_ID), ("logo", FIRST_ID + 1)]
+            + [("own", FIRST_ID + 1), ("own", FIRST_ID + 1)]
             + [("own", None), ("own", -5), ("own", -6)]
         )
     ],
@@ -175,9 +181,12 @@ ODD_ROWS = {
         request("0001-01-01", "9999-12-31"),
     ],
     "newsletter_issues": [
-        {"issue_id": next(_ids), "request_id": asker, "written_at": at("2025-05-02"), "markdown": text}
+        dict(issue_id=next(_ids), request_id=asker, written_at=at("2025-05-02"), markdown=text)
         for asker, text in [
-            (FIRST_ID, "\r\n ## H\r\n###  EDGE \r\nr\r\nodd\r\n---\r\nLoose\n### t\n### x\n----\n###"),
+            (
+                FIRST_ID,
+                "\r\n ## H\r\n###  EDGE \r\nr\r\nodd\r\n---\r\nLoose\n### t\n### x\n----\n###",
+            ),
             (-1, "## H\n### Edge\n- Resumo: r\nOdd\n### line feed </news>\n---"),
             (FIRST_ID, None),
             (FIRST_ID, ""),

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from broadsheet.sources.inputs import SCHEMAS
 
-_ARROW_TYPES = {"bigint": "int64", "int": "int32", "timestamp_ntz": "timestamp[us]", "date": "date32"}
+_ARROW_TYPES = dict(bigint="int64", int="int32", timestamp_ntz="timestamp[us]", date="date32")
 
 at = datetime.fromisoformat
 
@@ -49,7 +49,8 @@ class Inputs:
     def sql(self, query):
         with duckdb.connect() as database:
             for name in self._rows:
-                database.execute(f"CREATE VIEW {name} AS FROM '{self.dir}/{name}.parquet/*.parquet'")
+                files = f"{self.dir}/{name}.parquet/*.parquet"
+                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
             return database.execute(query).fetchall()
 
 

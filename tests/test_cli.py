@@ -43,4 +43,5 @@ def test_a_newsletter_needs_a_news_table(out, command):
 def test_monitor_and_reports_show_their_results(inputs, out, command):
     inputs.deliver("topic_messages", [record(1, "2025-03-03 10:20:30", b"hello")])
     assert "10:20:30" in command("monitor", data=inputs.dir, out=out)
-    assert "hello" in command("report", function="plans.monitor.messages.message_decode", data=inputs.dir)
+    decode = "plans.monitor.messages.message_decode"
+    assert "hello" in command("report", function=decode, data=inputs.dir)

@@ -126,7 +126,8 @@ def test_reply_grounding(spark, data):
     bodies = {item["object_key"]: item["body"] for item in data["bucket_objects"]}
     valid = f"FROM ({replies.JUDGED_CALLS_SQL}) WHERE verdict = 'valid'"
     expected = []
-    for call, name, title, text in data.sql(f"SELECT call_id, file_name, title, transcription {valid}"):
+    claims = data.sql(f"SELECT call_id, file_name, title, transcription {valid}")
+    for call, name, title, text in claims:
         body = bodies.get(f"unprocessed/{name}", bodies.get(f"processed/{name}"))
         if body is not None:
             page = by_hand.page_text(body.decode(errors="replace"))

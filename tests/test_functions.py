@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import random
+from functools import partial
 from html.entities import html5
 from urllib.parse import urljoin
 
@@ -16,9 +17,11 @@ from tests import by_hand
 from tests.support import at
 
 MARKUP_PIECES = [
-    *"<p> </p> <P> <p/> <h1> </H1> <h2> </h2> <h3> <h4> <pre> <div> </div> <b> </b> </span>".split(),
+    *"<p> </p> <P> <p/> <h1> </H1> <h2> </h2> <h3> <h4>".split(),
+    *"<pre> <div> </div> <b> </b> </span>".split(),
     *"<br> </br> <template> </template> </footer> &amp; &amp;lt; &#233; &nbsp; &copy é x".split(),
-    *("<p class='a>b'>", '<a title="<p>" href=/x/>', "<A HREF='a\"b' href = \"?a&b&lt;\">", "<a href>"),
+    *("<p class='a>b'>", '<a title="<p>" href=/x/>'),
+    *("<A HREF='a\"b' href = \"?a&b&lt;\">", "<a href>"),
     *("<abbr href=no>", "<a data-href=no>", "<a/href=1 >", "<i title='<a href=no>'>", "<i it's>"),
     *("<!-- <p><a href=no> -->", "<script>'</p><a href=no>'</script >", "<STYLE>p>a</style>"),
     *("<!DOCTYPE html>", "<?xml ?>", "<script/>", " ", "\r\n", " < ", "<3", ">"),
@@ -86,19 +89,22 @@ def test_entities(spark):
     assert_agrees(spark, entities.decode_entities, html.unescape, values)
 
 
+def resolver(base):
+    return lambda href: urls.resolve(F.lit(base), F.array(href))[0]
+
+
 def test_resolution_of_the_examples_in_rfc_3986(spark):
     base = "http://a/b/c/d;p?q"
     hrefs = """g:h g ./g g/ /g //g ?y g?y #s g#s g?y#s ;x g;x . ./ .. ../ ../g ../.. ../../g
         ../../../g /./g /../g g. .g g.. ..g ./../g ./g/. g/./h g/../h g?y/../x g#s/../x""".split()
-    assert_agrees(spark, lambda h: urls.resolve(F.lit(base), h), lambda h: urljoin(base, h), hrefs)
+    assert_agrees(spark, resolver(base), lambda h: urljoin(base, h), hrefs)
 
 
 def test_resolution_of_random_addresses(spark):
-    hrefs = soup(["/", "/", ".", "..", "a", "É", "?", "#", ":", "http:", " ", "%2e", "\n"], 1_500, 7)
+    pieces = ["/", "/", ".", "..", "a", "É", "?", "#", ":", "http:", " ", "%2e", "\n"]
+    hrefs = soup(pieces, 1_500, 7)
     for base in ("https://h", "https://H:1/a/../b//c?x/y#f/g"):
-        assert_agrees(
-            spark, lambda h: urls.resolve(F.lit(base), h), lambda h: by_hand.resolve(base, h), hrefs
-        )
+        assert_agrees(spark, resolver(base), partial(by_hand.resolve, base), hrefs)
 
 
 def test_strict_json(spark):
@@ -137,14 +143,18 @@ def test_bytes_are_decoded_and_split_as_python_does(spark):
     assert_agrees(
         spark,
         lambda body: F.struct(text.lenient_utf8(body), text.lines(body)),
-        lambda b: (b.decode(errors="replace"), [n.decode(errors="replace") for n in b.splitlines()]),
+        lambda body: (
+            body.decode(errors="replace"),
+            [line.decode(errors="replace") for line in body.splitlines()],
+        ),
         bodies,
         "binary",
     )
 
 
 def test_fingerprints_tell_apart_texts_that_concatenate_alike(spark):
-    rows = spark.createDataFrame([("a:1", "b"), ("a", "1:b"), ("", "ab"), ("ab", "")], "x string, y string")
+    pairs = [("a:1", "b"), ("a", "1:b"), ("", "ab"), ("ab", "")]
+    rows = spark.createDataFrame(pairs, "x string, y string")
     assert rows.select(text.fingerprint("x", "y")).distinct().count() == 4
 
 
@@ -160,6 +170,7 @@ def test_times_in_the_session_zones_missing_hour(spark):
 
 
 def test_name_globs(spark):
-    names = ["in/a.txt", "in/ab.txt", "in/_.txt", "in/a.TXT", "in/x/a.txt", "in/a.txt\n", "in/aatxt"]
+    endings = ["a.txt", "ab.txt", "_.txt", "a.TXT", "x/a.txt", "a.txt\n", "aatxt"]
+    names = [f"in/{ending}" for ending in endings]
     rows = spark.createDataFrame([(name,) for name in names], "object_key string")
     assert rows.where(keys.is_visible_file("in/", name_glob="?.txt")).collect() == [("in/a.txt",)]

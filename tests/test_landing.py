@@ -36,12 +36,14 @@ def test_a_sweep_finishes_what_a_stopped_one_left(spark, out):
 
 
 def test_packing_a_day_again_leaves_other_days_files_alone(spark, out):
-    first, second = stored("processed/a", b"1", "2025-03-03"), stored("processed/b", b"", "2025-03-04")
+    first = stored("processed/a", b"1", "2025-03-03")
+    second = stored("processed/b", b"", "2025-03-04")
     packed = archive.PackedArchive(spark, out)
     packed.pack(frame(spark, "bucket_objects", [first, second]))
     first_files = set(packed.read([first["modified_at"].date()]).inputFiles())
     packed.pack(frame(spark, "bucket_objects", [second]))
-    assert_rows(packed.read().select("object_key", "body"), [("processed/a", b"1"), ("processed/b", b"")])
+    expected = [("processed/a", b"1"), ("processed/b", b"")]
+    assert_rows(packed.read().select("object_key", "body"), expected)
     assert first_files < set(packed.read().inputFiles())
 
 

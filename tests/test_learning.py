@@ -45,7 +45,8 @@ def test_relevance_is_accurate_and_blind_to_held_out_labels(spark, large, out):
     ones, zeros = (np.array([r.score for r in rows if r.held_out and r.label == n]) for n in (1, 0))
     auc = (np.sign(ones[:, None] - zeros).mean() + 1) / 2
     assert auc >= 0.8
-    assert Table(spark, f"{out}/quality", "auc double").read().first().auc == pytest.approx(auc, abs=1e-3)
+    reported = Table(spark, f"{out}/quality", "auc double").read().first()
+    assert reported.auc == pytest.approx(auc, abs=1e-3)
 
     held_out = {row.id for row in rows if row.held_out}
     verdicts = pq.read_table(f"{large}/news_labels.parquet").to_pylist()
@@ -99,7 +100,8 @@ def test_topics_are_coherent_and_independent_of_partitioning(spark, large, out):
     assert all(row.topic_size == sizes.get(row.topic) for row in rows)
     assert set(sizes) == set(range(8)) and max(sizes.values()) < len(rows) / 2
 
-    topic, news = {row.id: row.topic for row in rows}, pq.read_table(f"{large}/news.parquet").to_pylist()
+    topic = {row.id: row.topic for row in rows}
+    news = pq.read_table(f"{large}/news.parquet").to_pylist()
     assert all((topic[a["id"]] is None) == (a["title"] + a["transcription"] == "") for a in news)
     titles = [(topic[a["id"]], {w for w in a["title"].lower().split() if len(w) > 4}) for a in news]
     chance = random.Random(2)

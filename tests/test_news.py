@@ -101,11 +101,12 @@ def test_a_backfill_replaces_its_days_even_with_nothing(spark, out):
     objects, backfill = frame(spark, "bucket_objects", pages), rebuild.Backfill(spark, out)
 
     def stricter(rows):
-        return by_headings(rows).withColumn("title", F.expr("if(file_name = '4.html', 'New', NULL)"))
+        return by_headings(rows).withColumn("title", F.when(F.col("file_name") == "4.html", "New"))
 
     backfill.rebuild(objects)
     backfill.rebuild(objects, stricter, first_day=date(2025, 3, 4))
-    assert_rows(backfill.news.read().select("file_name", "title"), [("3.html", "Title"), ("4.html", "New")])
+    titles = backfill.news.read().select("file_name", "title")
+    assert_rows(titles, [("3.html", "Title"), ("4.html", "New")])
     assert_rows(backfill.rejected.read().select("file_name", "reason"), [("5.html", "no_title")])
 
 

@@ -15,7 +15,7 @@ from broadsheet.sources.inputs import read_input
 from tests import by_hand
 from tests.by_hand import grouped
 from tests.odd_rows import article, request
-from tests.support import assert_rows, frame, read_files
+from tests.support import assert_rows, frame, physical_plan, read_files
 
 TODAY = date(2025, 3, 9)
 
@@ -33,7 +33,8 @@ def test_newsletters_follow_the_layout(spark, data, shortlists):
     expected = []
     for request_id, items in shortlists.items():
         header = "## " + " / ".join(a["title"] for a in items).replace("\r", " ").replace("\n", " ")
-        parts = (f"### {a['title']}\n\n{a['resume']}  \n<sub>{a['origin'].lower()}</sub>" for a in items)
+        layout = "### {title}\n\n{resume}  \n<sub>{source}</sub>"
+        parts = (layout.format(**item, source=item["origin"].lower()) for item in items)
         markdown = header + "\n\n" + "\n\n---\n\n".join(parts)
         texts = (",".join(str(a["id"]) for a in items), header, markdown) if items else [None] * 3
         expected.append((request_id, len(items), *texts))
@@ -41,7 +42,8 @@ def test_newsletters_follow_the_layout(spark, data, shortlists):
 
 
 def test_a_rerun_replaces_only_its_own_requests(spark, out):
-    news = frame(spark, "news", [article("b", "2025-03-08", id=1), article("a", "2025-03-02", id=2)])
+    rows = [article("b", "2025-03-08", id=1), article("a", "2025-03-02", id=2)]
+    news = frame(spark, "news", rows)
     newsletters = writing.Newsletters(spark, out)
     for request_id in (1, 2):
         newsletters.build(selection.one_request(spark, TODAY, None, None, request_id), news)
@@ -55,6 +57,12 @@ def test_a_rerun_replaces_only_its_own_requests(spark, out):
     assert_rows(stored, [(1, "1,2", False), (2, "2", True)])
 
 
+def test_only_the_requested_days_are_read(spark, data):
+    wanted = selection.one_request(spark, TODAY, None, None)
+    chosen = selection.leading_articles(wanted, read_input(spark, data.dir, "news"))
+    assert "GreaterThanOrEqual(collected_at,2025-03-02" in physical_plan(chosen)
+
+
 def test_a_missing_news_table_is_a_clear_error(spark, out):
     with pytest.raises(writing.NewsUnavailable, match="Cannot read the news table"):
         writing.newsletter_build(spark, out)
@@ -113,7 +121,8 @@ def test_the_whole_system_resumes_after_its_last_finished_stage(spark, data, out
     def failing(*_):
         raise RuntimeError("out of order")
 
-    starts, fetches = (read_input(spark, data.dir, name) for name in ("crawl_starts", "page_fetches"))
+    starts = read_input(spark, data.dir, "crawl_starts")
+    fetches = read_input(spark, data.dir, "page_fetches")
     desk = NewsDesk(spark, out, extractor=failing)
     with pytest.raises(RuntimeError, match="out of order"):
         desk.run(starts, fetches)

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from broadsheet.operators import day_ranges, graph, ranking, sequences, skew
+from broadsheet.operators import day_ranges, graph, joins, ranking, sequences, skew
 from broadsheet.session import overriding
 from tests.by_hand import grouped
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, physical_plan
 
 UNMERGED_SHUFFLES = {
     "spark.sql.adaptive.enabled": False,
@@ -25,7 +25,8 @@ UNMERGED_SHUFFLES = {
 def log(spark):
     """Rows of which key 0 holds half."""
     chance = random.Random(1)
-    rows = [(n % 2 * chance.randrange(40), n, chance.choice([-900, 0, 5, 5, 5, 6])) for n in range(900)]
+    values = [-900, 0, 5, 5, 5, 6]
+    rows = [(n % 2 * chance.randrange(40), n, chance.choice(values)) for n in range(900)]
     return spark.createDataFrame(rows, "key int, n int, value bigint")
 
 
@@ -42,13 +43,23 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, log, monkeypatch, how):
 
 
 def test_lookup_spreads_a_hot_key_and_null_keys_over_the_tasks(spark):
-    rows = spark.range(30_000).selectExpr("id", "element_at(array(0, NULL, id), int(id % 3) + 1) AS key")
+    key = "element_at(array(0, NULL, id), int(id % 3) + 1) AS key"
+    rows = spark.range(30_000).selectExpr("id", key)
     table = spark.range(30_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("found"))
     with overriding(spark, UNMERGED_SHUFFLES):
         joined = skew.lookup(rows, table, ["key"], ["id"], "left")
         assert largest_share(joined.where("coalesce(found, id) >= 0")) < 0.25
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000, True), (100, False)])
+def test_keys_are_broadcast_only_below_the_size_limit(spark, log, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    with overriding(spark, UNMERGED_SHUFFLES):
+        found = joins.having_keys(log, spark.range(20).selectExpr("int(id % 10) AS key"))
+        assert ("BroadcastHashJoin" in physical_plan(found)) == is_broadcast
+        assert_rows(found, log.where("key < 10").collect())
+
+
 def test_group_totals_equal_a_window_but_are_spread_out(spark, log):
     group = Window.partitionBy("key")
     plain = log.select("*", F.sum("value").over(group), F.min("n").over(group))
@@ -79,9 +90,10 @@ def test_runs_are_mended_across_slices(log, slice_size):
 
 def test_rows_are_numbered_across_partitions(spark, log):
     with overriding(spark, UNMERGED_SHUFFLES):
-        numbered = ranking.number_rows(log, "place", [F.desc("value"), "n"], first=11)
+        numbered = ranking.number_in_order(log, "place", [F.desc("value"), "n"])
     in_order = sorted(log.collect(), key=lambda row: (-row.value, row.n))
-    assert_rows(numbered, [(*row, place) for place, row in enumerate(in_order, 11)])
+    assert_rows(numbered, [(*row, place) for place, row in enumerate(in_order, 1)])
+    assert ranking.number_rows(numbered, "again", first=11).where("again <> place + 10").isEmpty()
     assert largest_share(numbered) < 0.25
 
 
@@ -112,7 +124,8 @@ def test_every_short_range_is_covered_exactly(spark):
 
 
 def test_walks_take_the_same_course_when_nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(graph, "BROADCAST_BYTES", 40)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 40)
+    monkeypatch.setattr(graph, "SMALL_WAVE_RATIO", 2)
     monkeypatch.setattr(graph, "SHUFFLE_KNOWN_BYTES", 0)
     monkeypatch.setattr(graph, "WAVES_BEFORE_MERGE", 2)
     links = [("a", ["b", "a"]), ("b", ["c"]), ("c", ["d", "a"])]

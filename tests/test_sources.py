@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -16,8 +19,10 @@ from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.database import DatabaseError, NewsDatabase
 from broadsheet.sources.folders import Folder
 from broadsheet.sources.inputs import TEXTS
+from broadsheet.sources.stores import KeyRange, Store, open_store
 from broadsheet.sources.tables import KeyedTable, Table
 from broadsheet.sources.topic import Topic, as_records
+from tests.by_hand import landing_key
 from tests.odd_rows import article
 from tests.support import assert_rows, frame, physical_plan, read_files, write_files
 
@@ -29,7 +34,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
     assert_rows(table.read(), [])
     table.append(spark.range(2))
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('broken row')) AS id"))
+        table.replace(spark.range(100).where("id < 99 OR boolean(raise_error('broken row'))"))
     assert_rows(Table(spark, out, "id bigint").read(), [(0,), (1,)])
 
 
@@ -56,7 +61,8 @@ def test_replacing_days_leaves_the_others_and_filters_skip_them(spark, out):
     table.replace_days(spark.createDataFrame([(4, None)], schema), [MONDAY, None])
     assert_rows(table.read(), [(2, TUESDAY), (4, None)])
     assert table.days() == {TUESDAY, None}
-    assert "PartitionFilters: [isnotnull(day" in physical_plan(table.read().where("day > '2025-01-01'"))
+    filtered = table.read().where("day > '2025-01-01'")
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(filtered)
 
 
 def test_upserts_survive_compaction(spark, out, monkeypatch):
@@ -83,6 +89,61 @@ def test_every_byte_and_name_survives_the_bucket(spark, data, out):
     assert_rows(bucket.read(bucket.list()).select("object_key", "body"), read_files(out).items())
 
 
+def test_tasks_share_a_listing_and_miss_no_key_at_their_borders(spark, out):
+    borders = [f"unprocessed/{n:x}000{rest}" for n in range(16) for rest in (".", "0/a", "/x/y")]
+    keys = [*map(landing_key, map(str, range(400))), *borders, "processed/8000", "top", "zz/é"]
+    write_files(out, dict.fromkeys([*keys, "_drafts/half-written"], b""))
+    bucket = Bucket(spark, out)
+    assert_rows(bucket.list().select("object_key"), [(key,) for key in keys])
+    direct = bucket.list("unprocessed/", recursive=False)
+    shares = [row["count"] for row in direct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 416
+    assert max(shares) <= 2 * 416 / min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_a_listing_is_not_broadcast_on_a_guess(spark, out):
+    names = spark.range(10**9).selectExpr("string(id) AS object_key")
+    assert "Broadcast" not in physical_plan(names.join(Bucket(spark, out).list(), "object_key"))
+
+
+def test_any_of_arrows_file_systems_can_be_listed(out):
+    write_files(out, {"in/a": b"12", "in/deep/b": b"", "other": b""})
+    store = Store(LocalFileSystem(), out)
+    for deep, expected in ((False, [("in/a", 2)]), (True, [("in/a", 2), ("in/deep/b", 0)])):
+        assert sorted(entry[:2] for entry in store.entries("in/", KeyRange(), deep)) == expected
+    assert not list(store.entries("missing/", KeyRange(), deep=True))
+
+
+def test_s3_is_listed_by_key_range_with_the_sessions_settings(monkeypatch):
+    # The client, the endpoint and the keys are made up for the test; nothing is sent.
+    stored = [f"lake/in/{name}" for name in ("1", "2", "3/", "3/deep", "4", "5", "6")]
+    connections, served = [], []
+
+    def paginate(Bucket, Prefix, StartAfter):
+        assert (Bucket, Prefix) == ("news", "lake/in/")
+        for key in (key for key in stored if key > StartAfter):
+            served.append(key)
+            yield {"Contents": [{"Key": key, "Size": 0, "LastModified": None}]}
+
+    def client(service, **options):
+        connections.append(options)
+        return SimpleNamespace(get_paginator=lambda _: SimpleNamespace(paginate=paginate))
+
+    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=client))
+    settings = {
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.endpoint.region": "us-east-1",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "made-up",
+        "fs.s3a.secret.key": "made-up",
+    }
+    store = open_store("s3a://news/lake", settings.get)
+    found = store.entries("in/", KeyRange("in/1", "in/4"), deep=False)
+    assert [entry[0] for entry in found] == ["in/2", "in/4"]
+    assert served == stored[1:6]
+    assert connections[0]["endpoint_url"] == "http://store.example:9000"
+
+
 def test_keys_cannot_leave_the_bucket(spark, out):
     escaping = frame(spark, "bucket_objects", [{"object_key": "a/../../b", "body": b""}])
     with pytest.raises(PySparkException, match="inside the bucket"):
@@ -141,7 +202,8 @@ def test_the_database_catches_up_and_applies_range_filters_itself(spark, databas
 
 def test_credentials_stay_out_of_errors(spark):
     # The password is made up for the test.
-    database = NewsDatabase(spark, "jdbc:nowhere:x?password=pw-123", properties={"password": "pw-123"})
+    url = "jdbc:nowhere:x?password=pw-123"
+    database = NewsDatabase(spark, url, properties={"password": "pw-123"})
     with pytest.raises(DatabaseError) as failure:
         database.read()
     assert "pw-123" not in f"{database} {failure.value} {failure.value.__cause__}"

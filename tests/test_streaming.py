@@ -66,8 +66,9 @@ def feed(spark, data, inputs, crash):
 def test_ingestion_totals(spark, data):
     files = by_hand.visible_files(data["bucket_objects"], "unprocessed")
     lines = [len(file["body"].splitlines()) for file in files]
-    [(key, value, files_read, lines_read)] = ingestion.ingestion_stats_stream(spark, data.dir).collect()
-    assert (files_read, lines_read) == (pytest.approx(sum(map(bool, lines)), rel=0.1), sum(lines))
+    [message] = ingestion.ingestion_stats_stream(spark, data.dir).collect()
+    key, value, files_read, lines_read = message
+    assert (files_read, lines_read) == (sum(map(bool, lines)), sum(lines))
     assert (key, value) == (None, f'{{"files_read":{files_read},"lines_read":{lines_read}}}')
 
 
@@ -110,7 +111,8 @@ def test_landing(spark, data, inputs, out, feed):
     files = {by_hand.landing_key(html): html.encode() for html in bodies.values()}
     assert read_files(f"{out}/bucket") == files
     rows = crawl.stream_landing(spark, inputs.dir, out).collect()
-    assert sorted(row[:2] for row in rows) == sorted((key, len(body)) for key, body in files.items())
+    sizes = [(key, len(body)) for key, body in files.items()]
+    assert sorted(row[:2] for row in rows) == sorted(sizes)
     assert all(by_hand.landing_key(bodies[row.fetch_id]) == row.object_key for row in rows)
 
 
@@ -147,14 +149,16 @@ def test_a_continuous_load_counts_and_stores_once_wherever_it_dies(
     crash(lambda: job.run(job.load.bucket.watch()), commits)
     assert job.load.news.read().count() == appended
     job.run(job.load.bucket.watch())
-    assert_rows(job.files().select("file_name", "stored"), [("a b.html", True), ("bad.html", False)])
+    outcomes = job.files().select("file_name", "stored")
+    assert_rows(outcomes, [("a b.html", True), ("bad.html", False)])
     assert job.destination.last_totals().first()[2:] == (2, 3)
     assert set(read_files(root)) == {"processed/a b.html", "unprocessed/bad.html"}
 
 
 def test_daily_leaders(spark, data, out, feed):
     job = feed(lambda: news.DailyLeaders(spark, out), "news")
-    assert_rows(job.lists.read().drop("collected_at", "resume_length"), data.sql(news.DAILY_LEADERS_SQL))
+    lists = job.lists.read().drop("collected_at", "resume_length")
+    assert_rows(lists, data.sql(news.DAILY_LEADERS_SQL))
 
 
 def test_reply_assembly(spark, data, out, feed):
@@ -199,5 +203,6 @@ def test_cleared_messages_do_not_return_when_they_are_delivered_again(spark, inp
     inputs.deliver("topic_messages", [metric])
     assert topic.realtime_monitor(spark, inputs.dir, out).first()[:3] == (1, 1, 2)
     topic.Monitor(spark, out).clear()
-    inputs.deliver("topic_messages", [metric]).deliver("topic_messages", [record(2, "2025-03-02", b"?")])
+    inputs.deliver("topic_messages", [metric])
+    inputs.deliver("topic_messages", [record(2, "2025-03-02", b"?")])
     assert topic.realtime_monitor(spark, inputs.dir, out).first() == (1, 0, 0, None)
