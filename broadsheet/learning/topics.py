@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import words
 from broadsheet.learning.evaluation import save
+from broadsheet.plans.newsletter.selection import leading_articles, one_of_each
 from broadsheet.session import materialize, work_folder
-from broadsheet.sources.inputs import read_for_parsing
+from broadsheet.sources.inputs import read_for_parsing, read_input
 
 # Bounds the model: topics times this many counts.
 VOCABULARY_SIZE = 2_000
@@ -138,3 +139,12 @@ def news_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """The stored articles in eight topics, so that a newsletter can draw on different subjects."""
     news = read_for_parsing(spark, data_dir, "news")
     return find_topics(news, out or work_folder(spark, "topics"))
+
+
+def newsletter_topic_mix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each request's seven leading articles, no two of them on the same topic."""
+    topics = news_topics(spark, data_dir, out).where("topic IS NOT NULL").select("id", "topic")
+    news = read_input(spark, data_dir, "news").select("id", "title", "resume", "collected_at")
+    requests = read_input(spark, data_dir, "newsletter_requests")
+    chosen = leading_articles(requests, news.join(topics, "id"), one_of_each("topic"))
+    return chosen.selectExpr("request_id", "place", "id AS news_id", "topic", "title")

@@ -2,8 +2,8 @@
 
 A graph is a table of `url` and `targets`, its distinct outgoing links. A page's size bounds that
 array, so joining on the source is never skewed; the many links into a hub are only aggregated.
-The graph is read in every iteration and should be materialized. Iterations end in reliable
-checkpoints, so a lost executor costs little work.
+The graph is partitioned once and stays in place, so an iteration shuffles only what is sent along
+the links. Iterations end in reliable checkpoints, so a lost executor costs little work.
 """
 
 from __future__ import annotations
@@ -14,23 +14,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.joins import broadcast_if_small, having_keys, size_in_bytes
-from broadsheet.operators.skew import with_group_totals
-from broadsheet.session import materialize
+from broadsheet.operators.skew import lookup, with_group_totals
+from broadsheet.session import fixed_partitioning, materialize
 
-# Once the labels found so far are this large, and this many times the size of a wave, they are
-# no longer all shuffled for that wave's sake.
-SHUFFLE_KNOWN_BYTES = 1 << 30
-SMALL_WAVE_RATIO = 100
 WAVES_BEFORE_MERGE = 16
-STEPS_PER_CHECKPOINT = 5
 
 
 def least_labels(
     graph: DataFrame,
     seeds: DataFrame,
     advance: Mapping[str, Column],
-    goes_on: Column | None = None,
+    goes_on: Column | str = "true",
 ) -> DataFrame:
     """Spread labels from `seeds` along links until no URL's label can be lowered.
 
@@ -38,34 +32,28 @@ def least_labels(
     each becomes across a link. Only rows for which `goes_on` holds are followed. Further seed
     columns are carried along and keep walks apart. Returns the least label of each URL and walk.
     """
-    keys = [name for name in seeds.columns if name not in advance]
+    walk = [name for name in seeds.columns if name not in ("url", *advance)]
 
     def least(rows: DataFrame, *tie_break: str) -> DataFrame:
         label = F.min(F.struct(*advance, *tie_break)).alias("_label")
-        return rows.groupBy(*keys).agg(label).select(*keys, "_label.*")
-
-    graph = graph.select("url", "targets")
-    waves, walked_bytes = [materialize(least(seeds))], 0
-    while True:
-        active = waves[-1] if goes_on is None else waves[-1].where(goes_on)
-        active_bytes = size_in_bytes(active)
-        if not active_bytes:
-            return least(_union(waves))
-        walked_bytes += active_bytes
-        offers = (
-            graph.join(broadcast_if_small(active, active_bytes), "url")
-            .withColumns(dict(advance))
-            .withColumn("url", F.explode("targets"))
-            .select(*seeds.columns)
-        )
-        if len(waves) >= WAVES_BEFORE_MERGE:
-            waves = [materialize(least(_union(waves)))]
-        known = _union(waves)
-        if walked_bytes > max(SHUFFLE_KNOWN_BYTES, SMALL_WAVE_RATIO * active_bytes):
-            offers = materialize(least(offers))
-            known = having_keys(known, offers.select(*keys))
-        contest = [known.withColumn("_new", F.lit(False)), offers.withColumn("_new", F.lit(True))]
-        waves.append(materialize(least(_union(contest), "_new").where("_new").drop("_new")))
+        return rows.groupBy("url", *walk).agg(label).select("url", *walk, "_label.*")
+
+    def offers_from(active: DataFrame) -> DataFrame:
+        links = graph.select("url", "targets")
+        # Only separate walks can stand on the same URL at once.
+        leaving = lookup(active, links, ["url"], walk) if walk else active.join(links, "url")
+        return least(leaving.withColumns(dict(advance)).withColumn("url", F.explode("targets")))
+
+    with fixed_partitioning(graph):
+        waves = [materialize(least(seeds))]
+        while not (active := waves[-1].where(goes_on)).isEmpty():
+            if len(waves) >= WAVES_BEFORE_MERGE:
+                waves = [materialize(least(_union(waves)))]
+            known = [wave.withColumn("_new", F.lit(False)) for wave in waves]
+            offers = offers_from(active).withColumn("_new", F.lit(True))
+            lowered = least(_union([*known, offers]), "_new").where("_new").drop("_new")
+            waves.append(materialize(lowered))
+    return least(_union(waves))
 
 
 def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -76,21 +64,8 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     stop the job after each step. The update is linear, so it is enough to push the all-ones vector
     along the links step by step and to take a weighted sum of the steps at the end.
     """
-    linking = nodes.where(F.size("targets") > 0).select("node", "targets")
-    flow = nodes.select("node", F.lit(1.0).alias("mass"))
-    history = [flow.withColumn("step", F.lit(0))]
-    share = (F.col("mass") * damping / F.size("targets")).alias("mass")
-    for first in range(1, iterations + 1, STEPS_PER_CHECKPOINT):
-        steps = []
-        for step in range(first, min(first + STEPS_PER_CHECKPOINT, iterations + 1)):
-            sent = linking.join(flow.hint("shuffle_hash"), "node")
-            sent = sent.select(F.explode("targets").alias("node"), share)
-            flow = sent.where("node IS NOT NULL").groupBy("node").agg(F.sum("mass").alias("mass"))
-            steps.append(flow.withColumn("step", F.lit(step)))
-        history.append(materialize(_union(steps)))
-        flow = history[-1].where(F.col("step") == step).drop("step")
-
-    flows = _union(history)
+    with fixed_partitioning(nodes):
+        flows = _push_along_links(nodes, iterations, damping)
     masses = dict(flows.groupBy("step").sum("mass").collect())
     weights = [1.0]
     for _ in range(iterations):
@@ -100,6 +75,21 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     return flows.groupBy("node").agg(score.alias("score"))
 
 
+def _push_along_links(nodes: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The `mass` on each `node` after each `step`, starting with one on every node at step 0."""
+    linking = nodes.where(F.size("targets") > 0).select("node", "targets")
+    share = F.col("mass") * damping / F.size("targets")
+    flows = [nodes.select("node", F.lit(1.0).alias("mass"))]
+    for _ in range(steps):
+        sent = (
+            linking.join(flows[-1].hint("shuffle_hash"), "node")
+            .withColumn("mass", share)
+            .select(F.explode("targets").alias("node"), "mass")
+        )
+        flows.append(materialize(sent.groupBy("node").agg(F.sum("mass").alias("mass"))))
+    return _union([flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows)])
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the edges `node` - `root`, whose ends may be of any ordered type.
 
@@ -118,20 +108,25 @@ def components(edges: DataFrame) -> DataFrame:
     def with_least_neighbour(rows: DataFrame) -> DataFrame:
         return with_group_totals(rows, ["node"], ["root"], least=(F.min, F.least(node, root)))
 
-    edges = edges.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
-    while True:
-        edges = materialize(edges.where(node != root).distinct())
+    def are_all_stars(rows: DataFrame) -> bool:
         unsettled = (F.bool_or(root < node) & (F.count("*") > 1)).alias("unsettled")
-        if both_ways(edges).groupBy("node").agg(unsettled).where("unsettled").isEmpty():
-            return edges
-        large_stars = (
-            with_least_neighbour(both_ways(edges))
-            .where(root > node)
-            .select(root.alias("node"), least.alias("root"))
-            .distinct()
-        )
-        small_stars = F.inline(F.array(edge(node, least), edge(root, least)))
-        edges = with_least_neighbour(large_stars).select(small_stars)
+        return both_ways(rows).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+
+    def large_stars(rows: DataFrame) -> DataFrame:
+        greater_ends = with_least_neighbour(both_ways(rows)).where(root > node)
+        return greater_ends.select(root.alias("node"), least.alias("root")).distinct()
+
+    def small_stars(rows: DataFrame) -> DataFrame:
+        both_ends = F.inline(F.array(edge(node, least), edge(root, least)))
+        return with_least_neighbour(rows).select(both_ends)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialize(rows.where(node != root).distinct())
+
+    edges = stored(edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
+    while not are_all_stars(edges):
+        edges = stored(small_stars(large_stars(edges)))
+    return edges
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

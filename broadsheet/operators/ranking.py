@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +17,19 @@ _POSITION_MASK = (1 << 33) - 1
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The greatest row by `order` of each key, nulls least. Each map task keeps one per key."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The least row by `order` of each key; the counterpart of `latest`."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
+    winner = pick(F.struct(*others), F.struct(*order)).alias("_row")
     return rows.groupBy(*keys).agg(winner).select(*keys, "_row.*")
 
 

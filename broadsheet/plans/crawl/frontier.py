@@ -9,7 +9,7 @@ from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article
 from broadsheet.operators.graph import least_labels
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.skew import lookup
-from broadsheet.plans.crawl.links import link_graph, links
+from broadsheet.plans.crawl.links import links, stored_link_graph
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.inputs import read_for_parsing, read_input
 from broadsheet.sources.tables import Table
@@ -33,7 +33,7 @@ def reached_urls(starts: DataFrame, graph: DataFrame) -> DataFrame:
     # The walk keeps the least label, so budgets go in negated.
     seeds = walking.selectExpr("url", "-budget AS debt", "start_id")
     advance = {"debt": F.col("debt") + 1, "start_id": F.col("start_id")}
-    reached = least_labels(graph, seeds, advance, goes_on=F.col("debt") < -1)
+    reached = least_labels(graph, seeds, advance, goes_on="debt < -1")
     return reached.selectExpr("url", "-debt AS budget", "start_id").join(graph, "url", "left")
 
 
@@ -59,7 +59,7 @@ def yield_per_start(
         .agg(F.count("*").alias("walkers"))
         .withColumns({"url": F.col("start_url"), "spent": F.lit(1)})
     )
-    reached = least_labels(graph, seeds, {"spent": F.col("spent") + 1}, F.expr("spent < depth"))
+    reached = least_labels(graph, seeds, {"spent": F.col("spent") + 1}, goes_on="spent < depth")
     visits = materialize(lookup(reached, graph.select("url"), ["url"], walk, "semi"))
     article = is_article("url", pattern)
     totals = visits.groupBy(*walk).agg(
@@ -97,8 +97,8 @@ def next_queue(fetches: DataFrame, per_host: int = 20, pattern: str = ARTICLE_PA
 
 
 def _starts_and_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    graph = link_graph(read_for_parsing(spark, data_dir, "page_fetches"))
-    return read_input(spark, data_dir, "crawl_starts"), materialize(graph.select("url", "targets"))
+    graph = stored_link_graph(read_for_parsing(spark, data_dir, "page_fetches"))
+    return read_input(spark, data_dir, "crawl_starts"), graph
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

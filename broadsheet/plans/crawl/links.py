@@ -15,7 +15,7 @@ from broadsheet.functions.markup import attribute_values
 from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article, is_web_address, resolve
 from broadsheet.operators.ranking import latest
 from broadsheet.operators.skew import lookup
-from broadsheet.session import materialize
+from broadsheet.session import fixed_partitioning, materialize
 from broadsheet.sources.inputs import read_for_parsing
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -60,6 +60,12 @@ def link_graph(fetches: DataFrame, *carried: Column | str, repeats: bool = False
     return latest(pages, ["url"], FETCH_ORDER)
 
 
+def stored_link_graph(fetches: DataFrame, *carried: Column | str) -> DataFrame:
+    """`link_graph`, computed now and partitioned by `url`, ready to be walked."""
+    with fixed_partitioning(fetches):
+        return materialize(link_graph(fetches, *carried))
+
+
 def resolve_links(fetches: DataFrame) -> DataFrame:
     """Each link target with its popularity and fate: 'fetched', 'failed' or 'unknown'."""
     mentions = (

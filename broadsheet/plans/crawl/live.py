@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import utc_now
-from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article
+from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article, without_fragment
 from broadsheet.operators.joins import having_keys
 from broadsheet.operators.ranking import latest, number_rows
 from broadsheet.plans.crawl.frontier import with_budget
@@ -37,15 +37,19 @@ class LiveCrawl:
         self.fetches = Table(spark, path, f"{SCHEMAS['page_fetches']}, budget int")
         self._fetch = fetch
 
-    def run(self, starts: DataFrame) -> None:
-        """Request every URL within the depth of one of `starts`."""
+    def run(self, starts: DataFrame, drop_fragments: bool = False) -> None:
+        """Request every URL within the depth of one of `starts`.
+
+        Links that differ after a '#' are different URLs, unless `drop_fragments` is given.
+        """
         seeds = with_budget(starts).where("budget >= 1")
+        target = without_fragment("target") if drop_fragments else F.col("target")
         budget = seeds.agg(F.max("budget")).first()[0]
         while budget:
-            pages_above = self.fetches.read().where(F.col("budget") == budget + 1)
-            wanted = seeds.where(F.col("budget") == budget).select("url")
-            self._request(wanted.union(links(pages_above).select("target")), budget)
-            if self.fetches.read().where(F.col("budget") == budget).isEmpty():
+            starting = seeds.where(F.col("budget") == budget).select("url")
+            linked = links(self._level(budget + 1)).select(target)
+            self._request(starting.union(linked), budget)
+            if self._level(budget).isEmpty():
                 budget = seeds.where(F.col("budget") < budget).agg(F.max("budget")).first()[0]
             else:
                 budget -= 1
@@ -69,6 +73,9 @@ class LiveCrawl:
             )
         )
 
+    def _level(self, budget: int) -> DataFrame:
+        return self.fetches.read().where(F.col("budget") == budget)
+
     def _request(self, urls: DataFrame, budget: int) -> None:
         earlier = self.fetches.read()
         responses = materialize(self._fetch(urls.distinct().join(earlier, "url", "anti")))

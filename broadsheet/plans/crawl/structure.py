@@ -10,7 +10,7 @@ from broadsheet.functions.urls import ARTICLE_PATTERN, without_fragment
 from broadsheet.operators.graph import components, page_rank
 from broadsheet.operators.skew import lookup, with_group_totals
 from broadsheet.plans.crawl.links import article_fetches, link_graph
-from broadsheet.session import materialize
+from broadsheet.session import fixed_partitioning, materialize
 from broadsheet.sources.inputs import read_for_parsing, read_input
 
 
@@ -27,7 +27,7 @@ def rank_pages(fetches: DataFrame, iterations: int = 20, damping: float = 0.85)
     ends = edges.where("node <> target").selectExpr(
         "stack(2, node, target, 0, target, CAST(NULL AS bigint), 1) AS (node, target, arriving)"
     )
-    nodes = materialize(
+    nodes = (
         ends.unionByName(pages.selectExpr("node", "url", "0 AS arriving"), allowMissingColumns=True)
         .groupBy("node")
         .agg(
@@ -37,6 +37,8 @@ def rank_pages(fetches: DataFrame, iterations: int = 20, damping: float = 0.85)
             F.collect_list("target").alias("targets"),
         )
     )
+    with fixed_partitioning(pages):
+        nodes = materialize(nodes)
     scores = page_rank(nodes, iterations, damping)
     return nodes.join(scores, "node").select("url", "in_links", "out_links", "score")
 

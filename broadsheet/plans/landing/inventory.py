@@ -9,6 +9,7 @@ from broadsheet.functions import keys
 from broadsheet.functions.keys import ARCHIVED, PAGE_GLOB, PAGE_SUFFIX, WAITING
 from broadsheet.functions.text import lines, sha256, strict_utf8
 from broadsheet.operators.skew import with_group_totals
+from broadsheet.plans.monitor.messages import totals_json
 from broadsheet.session import work_folder
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.inputs import read_for_parsing, read_input
@@ -52,6 +53,16 @@ def count_lines(objects: DataFrame) -> DataFrame:
     )
 
 
+def folder_totals(objects: DataFrame) -> DataFrame:
+    """Files and lines per folder and, under a null folder, in all; also as a topic message."""
+    return (
+        count_lines(objects)
+        .rollup("folder")
+        .agg(F.count("*").alias("files_read"), F.sum("line_count").alias("lines_read"))
+        .withColumn("msg_value", totals_json())
+    )
+
+
 def audit_pages(objects: DataFrame) -> DataFrame:
     """Whether each page file still matches its name and is UTF-8, and how many have its bytes."""
     landed = keys.is_under(WAITING) | keys.is_under(ARCHIVED)
@@ -89,6 +100,11 @@ def lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_lines(read_input(spark, data_dir, "bucket_objects"))
 
 
+def ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that a counting job on each folder of the bucket should have published."""
+    return folder_totals(read_input(spark, data_dir, "bucket_objects"))
+
+
 def landing_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damaged and the doubled among the landed files."""
     return audit_pages(read_input(spark, data_dir, "bucket_objects"))
@@ -108,6 +124,12 @@ SELECT object_key, folder, line_count,
 FROM ({VISIBLE_FILES_SQL}) WHERE octet_length(body) > 0
 """
 
+INGESTION_STATS_SQL = f"""
+SELECT folder, count(*) AS files_read, CAST(sum(line_count) AS BIGINT) AS lines_read,
+       CAST(json_object('files_read', files_read, 'lines_read', lines_read) AS VARCHAR) AS msg_value
+FROM ({LINES_PER_FILE_SQL}) GROUP BY ROLLUP (folder) HAVING files_read > 0
+"""
+
 FILE_MANIFEST_SQL = """
 SELECT object_key, split_part(object_key, '/', -1) AS file_name, octet_length(body) AS size_bytes,
        regexp_full_match(object_key, 'unprocessed/[^._/][^/]*') AS stream_reads,

@@ -9,7 +9,7 @@ from broadsheet.functions.keys import ARCHIVED, WAITING, file_name, is_under, ke
 from broadsheet.functions.urls import ARTICLE_PATTERN, is_article
 from broadsheet.operators.joins import having_keys
 from broadsheet.plans.crawl.frontier import reached_urls
-from broadsheet.plans.crawl.links import FETCH_ORDER, article_fetches, link_graph
+from broadsheet.plans.crawl.links import FETCH_ORDER, article_fetches, stored_link_graph
 from broadsheet.plans.landing.inventory import working_copy
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.bucket import Bucket
@@ -46,7 +46,7 @@ def crawl(
     Reached URLs without a page are recorded in `unfetched`. Returns a row per landed body, with
     the number of its `urls`, the least of them, and that one's `host` and `fetched_at`.
     """
-    graph = materialize(link_graph(fetches, "host", *as_object()))
+    graph = stored_link_graph(fetches, "host", *as_object())
     reached = materialize(reached_urls(starts, graph).drop("targets"))
     unfetched.replace(reached.where("fetch_id IS NULL"))
     first = F.min(F.struct(F.col("url").alias("first_url"), "host", *FETCH_ORDER))

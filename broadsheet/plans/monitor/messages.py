@@ -21,10 +21,14 @@ _COUNT = "(0|[1-9][0-9]{0,17})"
 _PLAIN_METRIC = rf'\A\{{"files_read":{_COUNT},"lines_read":{_COUNT}\}}\z'
 
 
+def totals_json() -> Column:
+    """A row's two totals as the JSON object that is sent to the topic."""
+    return F.to_json(F.struct(*TOTALS))
+
+
 def as_message(totals: DataFrame) -> DataFrame:
     """Running totals as they go to the topic: a null `key` and a JSON `value`."""
-    value = F.to_json(F.struct(*TOTALS))
-    return totals.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return totals.select(F.lit(None).cast("string").alias("key"), totals_json().alias("value"))
 
 
 def with_value(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ One partition can hold most of the topic, so it is never sorted as a whole but i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.times import hour_start
@@ -25,18 +25,23 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
     """Files and lines added per partition and hour, from the differences of the running totals.
 
     Fewer lines than before mean that the counter restarted from zero. The file total is only an
-    estimate, so its dips are kept as they are.
+    estimate, so its dips are kept as they are. An hour whose sum exceeds 64 bits gets null.
     """
     metrics = decode(messages(records)).where("kind = 'metric'")
     steps = _with_previous_record(metrics, *TOTALS)
+
+    def added(total: str) -> Column:
+        before = F.when(~F.col("restart"), F.col("previous")[total]).otherwise(0)
+        return F.sum(F.col(total).cast("decimal(19,0)") - before).try_cast("bigint")
+
     return (
         steps.withColumn("restart", F.expr("lines_read < previous.lines_read"))
         .groupBy("partition_no", hour_start("sent_at").alias("hour_start"))
         .agg(
             F.count("*").alias("metrics"),
             F.count_if("restart").alias("restarts"),
-            F.expr("sum(files_read - if(NOT restart, previous.files_read, 0)) AS files_added"),
-            F.expr("sum(lines_read - if(NOT restart, previous.lines_read, 0)) AS lines_added"),
+            added("files_read").alias("files_added"),
+            added("lines_read").alias("lines_added"),
         )
     )
 

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import outlet
 from broadsheet.functions.times import day, moment
-from broadsheet.operators.day_ranges import DEFAULT_DAYS_BACK, in_range
+from broadsheet.operators.day_ranges import DEFAULT_DAYS_BACK
 from broadsheet.operators.ranking import number_in_order
 from broadsheet.operators.skew import lookup, with_group_totals
 from broadsheet.sources.inputs import read_input
 
 
-def articles_between(news: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The articles from 00:00:00 on the first day to 23:59:59 on the last, under readers' names."""
-    chosen = news.where(in_range(F.col("collected_at"), moment(first_day), moment(last_day)))
+def articles_between(
+    news: DataFrame, first_day: date, last_day: date, until_midnight: bool = False
+) -> DataFrame:
+    """The articles from 00:00:00 on the first day to 23:59:59 on the last, under readers' names.
+
+    With `until_midnight` the fraction of a second after that counts too.
+    """
+    end = time.max if until_midnight else time(23, 59, 59)
+    bounds = moment(first_day), moment(datetime.combine(last_day, end))
+    chosen = news.where(F.col("collected_at").between(*bounds))
     return chosen.selectExpr(
         "id", "title", "origin", "resume AS description", "transcription", "collected_at AS date"
     )

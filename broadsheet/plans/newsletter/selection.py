@@ -32,6 +32,12 @@ def by_order(order: Sequence[Column | str] = (), size: int = ITEMS_PER_ISSUE) ->
     return lambda articles, keys: top_k(articles, keys, [*order, "id"], size)
 
 
+def one_of_each(kind: str, size: int = ITEMS_PER_ISSUE) -> Chooser:
+    """Choose as `by_order` does, but no two articles with the same value in the column `kind`."""
+    first, leading = by_order(size=1), by_order(size=size)
+    return lambda articles, keys: leading(first(articles, [*keys, kind]), keys)
+
+
 def one_request(
     spark: SparkSession, today: date, start: date | None, end: date | None, request_id: int = 0
 ) -> DataFrame:

@@ -53,6 +53,22 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def fixed_partitioning(sized_for: DataFrame) -> Iterator[None]:
+    """Give all shuffles in a `with` block one width, fit for the scan or checkpoint `sized_for`.
+
+    Checkpoints made in the block remember how they are partitioned, which they cannot under
+    adaptive execution, so an iteration can join them again and again without shuffling them.
+    """
+    spark = sized_for.sparkSession
+    static = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overriding(spark, static):
+        splits = sized_for.select("*").rdd.getNumPartitions()
+        width = min(max(splits, parallelism(spark)), shuffle_width(spark))
+        with overriding(spark, {"spark.sql.shuffle.partitions": width}):
+            yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -19,6 +19,9 @@ from broadsheet.operators.skew import lookup
 from broadsheet.session import materialize, parallelism
 from broadsheet.sources.tables import KeyedTable
 
+# A lost task's questions are asked, and paid for, again.
+QUESTIONS_PER_TASK = 1_000
+
 
 @dataclass(frozen=True)
 class Question:
@@ -115,11 +118,12 @@ class HostedModel:
         """
         key = sha256(F.concat(sha256(F.lit(question.instructions)), text))
         rows = materialize(rows.withColumn("question_key", key))
+        tasks = max(parallelism(rows.sparkSession), rows.count() // QUESTIONS_PER_TASK)
         unanswered = (
             rows.select("question_key", text)
             .distinct()
             .join(self.replies.read().where("usable"), "question_key", "anti")
-            .repartition(parallelism(rows.sparkSession), "question_key")
+            .repartition(tasks, "question_key")
         )
         client, retries, calls_per_task = self.client, self.retries, self.calls_per_task
 

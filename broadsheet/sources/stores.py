@@ -70,7 +70,8 @@ class Store:
 
     def write(self, key: str, body: bytes) -> None:
         """Make a file appear whole. An upload does so by itself; a real folder needs a draft."""
-        draft = DRAFTS + uuid.uuid4().hex if self._has_folders else key
+        name = uuid.uuid4().hex
+        draft = f"{DRAFTS}{name[0]}/{name}" if self._has_folders else key
         target = self._prepared(key)
         with self._system.open_output_stream(self._prepared(draft), compression=None) as stream:
             stream.write(body)

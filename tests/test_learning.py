@@ -113,6 +113,19 @@ def test_topics_are_coherent_and_independent_of_partitioning(spark, large, out):
     assert Table(spark, f"{out}/words", "topic int").read().count() == 8 * topics.TELLING_WORDS
 
 
+def test_a_mixed_newsletter_has_the_leading_article_of_each_topic(spark, data, out):
+    found = topics.newsletter_topic_mix(spark, data.dir, out)
+    topic = dict(Table(spark, f"{out}/topics", "id bigint, topic int").read().collect())
+    in_order = data.sql(f"SELECT request_id, id, title FROM ({ELIGIBLE_NEWS_SQL}) ORDER BY place")
+    expected = []
+    for request_id, eligible in grouped(in_order, lambda row: row[0]).items():
+        by_topic = grouped(eligible, lambda row: topic.get(row[1]))
+        leaders = [rows[0] for number, rows in by_topic.items() if number is not None]
+        for place, (_, news_id, title) in enumerate(leaders[:7], 1):
+            expected.append((request_id, place, news_id, topic[news_id], title))
+    assert_rows(found, expected)
+
+
 def test_summaries_follow_the_habit_of_the_stored_ones(spark, out):
     chance, rows = random.Random(4), [article("empty", None, resume="", transcription="")]
     for n in range(200):

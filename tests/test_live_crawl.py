@@ -71,6 +71,14 @@ def test_each_url_is_requested_once_even_if_the_crawl_is_stopped(spark, out, tmp
     assert set(read_files(f"{out}/bucket")) == landed
 
 
+def test_fragments_can_be_dropped(spark, out):
+    page = {"html": anchors("#top", "other#a", "other#b")}
+    crawl = live.LiveCrawl(spark, out, web.over_http(lambda url: page))
+    starts = frame(spark, "crawl_starts", [{"url": f"{SITE}/", "max_depth": 2}])
+    crawl.run(starts, drop_fragments=True)
+    assert_rows(crawl.fetches.read().select("url"), [(f"{SITE}/",), (f"{SITE}/other",)])
+
+
 def test_a_host_gets_no_more_connections_than_allowed(spark):
     urls = spark.range(200).selectExpr(f"'{SITE}/' || id AS url")
     fetched = web.over_http(lambda url: {"html": ""}, connections_per_host=2)(urls)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.plans.extraction.extractors import by_headings
 from broadsheet.plans.extraction.replies import judged_calls
-from broadsheet.plans.news import rebuild, upkeep
+from broadsheet.plans.news import reading, rebuild, upkeep
 from broadsheet.plans.news.load import NewsLoad, batch_news_load
 from broadsheet.plans.news.store import NewsTable, RejectedFiles
 from broadsheet.sources.bucket import Bucket
@@ -86,6 +86,14 @@ def test_overlapping_batches_add_each_article_once(spark, out):
     assert news.read().selectExpr("count(DISTINCT id)", "count(collected_at)").first() == (5, 3)
 
 
+@pytest.mark.parametrize(("until_midnight", "count"), [(False, 2), (True, 3)])
+def test_a_range_ends_with_its_last_second_or_at_midnight(spark, until_midnight, count):
+    times = ["02 23:59:59.9", "03 00:00:00", "03 23:59:59", "03 23:59:59.999999", "04 00:00:00"]
+    news = frame(spark, "news", [article("t", f"2025-03-{time}") for time in times])
+    monday = date(2025, 3, 3)
+    assert reading.articles_between(news, monday, monday, until_midnight).count() == count
+
+
 def test_backfill(spark, data):
     expected = []
     for page in by_hand.page_files(data["bucket_objects"], "processed"):

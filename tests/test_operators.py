@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from broadsheet.operators import day_ranges, graph, joins, ranking, sequences, skew
-from broadsheet.session import overriding
+from broadsheet.session import fixed_partitioning, materialize, overriding
 from tests.by_hand import grouped
 from tests.support import assert_rows, at, physical_plan
 
@@ -123,10 +123,7 @@ def test_every_short_range_is_covered_exactly(spark):
     assert_rows(totals.join(distinct, list(day_ranges.RANGE), "full"), expected)
 
 
-def test_walks_take_the_same_course_when_nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 40)
-    monkeypatch.setattr(graph, "SMALL_WAVE_RATIO", 2)
-    monkeypatch.setattr(graph, "SHUFFLE_KNOWN_BYTES", 0)
+def test_a_walk_lowers_labels_that_it_has_already_given(spark, monkeypatch):
     monkeypatch.setattr(graph, "WAVES_BEFORE_MERGE", 2)
     links = [("a", ["b", "a"]), ("b", ["c"]), ("c", ["d", "a"])]
     pages = spark.createDataFrame(links, "url string, targets array<string>")
@@ -135,6 +132,14 @@ def test_walks_take_the_same_course_when_nothing_is_small(spark, monkeypatch):
     assert_rows(reached, [("a", 0), ("b", 1), ("c", 2), ("d", 3)])
 
 
+def test_checkpoints_keep_a_fixed_partitioning_and_the_session_its_settings(spark, log):
+    with fixed_partitioning(log):
+        counts = materialize(log.groupBy("key").count())
+        sums = materialize(log.groupBy("key").sum("value"))
+        assert "Exchange" not in physical_plan(counts.join(sums, "key"))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(3).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((600, leaf) for leaf in range(500, 600)), (700, 700)]
