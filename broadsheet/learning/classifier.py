@@ -1,4 +1,8 @@
-"""A linear classifier over sets of terms, saved as a table and applied with a join."""
+"""A linear classifier over sets of terms, saved as a table and applied with a join.
+
+It is a linear discriminant, which is solved from counts in one pass. Logistic regression takes a
+pass per iteration, and its floating-point sums make reruns disagree on rows near a boundary.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +11,25 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.learning.counting import occurrences, total_counts
 from broadsheet.session import materialize
 from broadsheet.sources.tables import Table
 
 # Bounds the model, and so what is broadcast: one 8-byte hash and one weight per class for each.
-MAX_TERMS = 4_096
+MAX_TERMS = 1_024
 # How many standard deviations from chance a term's spread over the classes must be.
 SIGNIFICANCE = 3.5
+# Added to each term's variance, so that rare terms get no extreme weights.
 REGULARISATION = 0.003
-MAX_ITERATIONS = 30
-# Weights are saved as whole multiples of this. That hides the noise of distributed floating-point
-# sums, in training and in scoring, so a rerun gives the very same scores.
-WEIGHT_UNIT = 1e-3
+# Weights are saved as whole multiples of this, so that they add up exactly in any order.
+WEIGHT_UNIT = 1e-4
 
 _ALWAYS = ""
-_NEVER_SEEN = -30.0
+# The intercept of a class without examples, which rules it out.
+_NEVER_SEEN = -1e9
 
 
 def tagged(tag: str, terms: Column) -> Column:
@@ -45,7 +48,7 @@ def magnitude(text: Column | str) -> Column:
 
 
 class TermClassifier:
-    """Logistic regression on each row's most telling `terms`, for classes numbered from 0."""
+    """Tells `classes` classes, numbered from 0, apart by each row's most telling `terms`."""
 
     def __init__(self, spark: SparkSession, path: str, classes: int = 2):
         self.classes = classes
@@ -65,7 +68,7 @@ class TermClassifier:
         weights = np.zeros((len(terms) + 1, self.classes))
         if terms:
             weights[0] = _NEVER_SEEN
-            weights[:, list(sizes)] = _regress(examples, terms, sizes, balanced)
+            weights[:, list(sizes)] = _discriminant(examples, terms, sizes, balanced)
         else:
             weights[0] = np.log([sizes.get(label, 0) + 1 for label in range(self.classes)])
         units = np.rint(weights / WEIGHT_UNIT).astype(np.int64)
@@ -118,22 +121,27 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int]) -> list[int]:
     return [row.term for row in best.collect()]
 
 
-def _regress(
+def _discriminant(
     examples: DataFrame, terms: Sequence[int], sizes: dict[int, int], balanced: bool
 ) -> np.ndarray:
     """The intercepts, then one row of weights per term; a column for each class in `sizes`."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, terms)), "terms", "features")
-    index = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1
-    importance = [max(sizes.values()) / size if balanced else 1.0 for size in sizes.values()]
-    training = vectorizer.transform(
-        examples.select(
-            index.alias("label"),
-            F.lit(importance)[index].alias("weight"),
-            F.col("terms").cast("array<string>"),
-        )
-    )
-    regression = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS
-    )
-    model = regression.setTol(1e-4).fit(training)
-    return np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
+    together, per_class = np.hsplit(_co_occurrences(examples, terms, list(sizes)), [len(terms)])
+    class_sizes = np.array(list(sizes.values()))
+    means = per_class / class_sizes
+    covariance = (together - means @ per_class.T) / class_sizes.sum()
+    weights = np.linalg.solve(covariance + REGULARISATION * np.eye(len(terms)), means)
+    priors = 0 if balanced else np.log(class_sizes / class_sizes.sum())
+    return np.vstack([priors - (means * weights).sum(axis=0) / 2, weights])
+
+
+def _co_occurrences(examples: DataFrame, terms: Sequence[int], labels: Sequence[int]) -> np.ndarray:
+    """For each term, how many examples have it together with each term, then with each label."""
+    vocabulary = pa.array(terms, pa.int64())
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        has_term = np.zeros((len(batch), len(terms)), np.float32)
+        has_term[occurrences(batch["terms"], vocabulary)] = 1
+        has_label = batch["label"].to_numpy()[:, None] == labels
+        return np.hstack([has_term.T @ has_term, has_term.T @ has_label]).astype(np.int64)
+
+    return total_counts(examples, (len(terms), len(terms) + len(labels)), count)

@@ -1,0 +1,37 @@
+"""Tables of counts, of a fixed size, taken over any number of rows.
+
+Whole numbers add up to the same in any order, which floating-point numbers don't. So a model that
+is fitted from counts alone doesn't depend on how its data is partitioned or which task ends first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import compute
+from pyspark.sql import DataFrame
+
+
+def total_counts(
+    rows: DataFrame, shape: tuple[int, int], count: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """The sum of `count`, a table of `shape`, over all batches of `rows`."""
+
+    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = sum(map(count, batches), np.zeros(shape, np.int64)).ravel()
+        yield pa.record_batch({"cell": cells.nonzero()[0], "times": cells[cells > 0]})
+
+    per_task = rows.mapInArrow(count_partition, "cell bigint, times bigint")
+    cells, times = per_task.groupBy("cell").sum("times").toArrow().columns
+    totals = np.zeros(shape, np.int64)
+    totals.flat[cells.to_numpy()] = times.to_numpy()
+    return totals
+
+
+def occurrences(lists: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of `lists` that is in `vocabulary`, the number of its list and its own."""
+    item_nos = compute.index_in(lists.flatten(), vocabulary)
+    list_nos = compute.list_parent_indices(lists).filter(item_nos.is_valid())
+    return list_nos.to_numpy(), item_nos.drop_null().to_numpy()

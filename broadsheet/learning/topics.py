@@ -8,15 +8,15 @@ ever adds up whole numbers the result doesn't depend on how the data is partitio
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import words
+from broadsheet.learning.counting import occurrences, total_counts
 from broadsheet.learning.evaluation import save
 from broadsheet.plans.newsletter.selection import leading_articles, one_of_each
 from broadsheet.session import materialize, work_folder
@@ -51,7 +51,7 @@ def find_topics(news: DataFrame, path: str, topics: int = 8) -> DataFrame:
 
     @F.arrow_udf("int")
     def topic_of(word_lists: pa.Array) -> pa.Array:
-        text_nos, word_nos = _encode(word_lists, vocabulary)
+        text_nos, word_nos = occurrences(word_lists, vocabulary)
         return pa.array(_likeliest(counts, len(word_lists), text_nos, word_nos), pa.int32())
 
     topic = F.when(F.col("has_text"), topic_of("words")).alias("topic")
@@ -77,38 +77,22 @@ def _fit(texts: DataFrame, vocabulary: pa.Array, topics: int) -> np.ndarray:
     shape = (topics, len(vocabulary))
     seeded = texts.withColumn("topic", F.pmod(F.xxhash64("words"), F.lit(topics)))
 
-    def count_words(earlier: np.ndarray | None) -> np.ndarray:
-        def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = np.zeros(shape, np.int64).ravel()
-            for batch in batches:
-                text_nos, word_nos = _encode(batch["words"], vocabulary)
-                topic = batch["topic"].to_numpy()
-                if earlier is not None:
-                    topic = _likeliest(earlier, len(batch), text_nos, word_nos)
-                cells += np.bincount(topic[text_nos] * shape[1] + word_nos, minlength=len(cells))
-            yield pa.record_batch({"cell": cells.nonzero()[0], "texts": cells[cells > 0]})
-
-        partial = seeded.mapInArrow(count_partition, "cell bigint, texts bigint")
-        cells, totals = partial.groupBy("cell").sum("texts").toArrow().columns
-        counted = np.zeros(shape, np.int64)
-        counted.flat[cells.to_numpy()] = totals.to_numpy()
-        return counted
-
-    counts = count_words(None)
+    def count_words(earlier: np.ndarray | None, batch: pa.RecordBatch) -> np.ndarray:
+        text_nos, word_nos = occurrences(batch["words"], vocabulary)
+        topic = batch["topic"].to_numpy()
+        if earlier is not None:
+            topic = _likeliest(earlier, len(batch), text_nos, word_nos)
+        cells = topic[text_nos] * len(vocabulary) + word_nos
+        return np.bincount(cells, minlength=topics * len(vocabulary)).reshape(shape)
+
+    counts = total_counts(seeded, shape, partial(count_words, None))
     for _ in range(MAX_ITERATIONS):
-        earlier, counts = counts, count_words(counts)
+        earlier, counts = counts, total_counts(seeded, shape, partial(count_words, counts))
         if np.abs(counts - earlier).sum() <= 2 * SETTLED_SHARE * counts.sum():
             break
     return counts
 
 
-def _encode(word_lists: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a vocabulary word, the number of its text and of the word."""
-    word_nos = compute.index_in(word_lists.flatten(), vocabulary)
-    text_nos = compute.list_parent_indices(word_lists).filter(word_nos.is_valid())
-    return text_nos.to_numpy(), word_nos.drop_null().to_numpy()
-
-
 def _word_chances(counts: np.ndarray) -> np.ndarray:
     return (counts + 1) / (counts + 1).sum(axis=-1, keepdims=True)
 

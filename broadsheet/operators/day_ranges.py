@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import day, moment
+from broadsheet.functions.times import day
 
 RANGE = ("first_day", "last_day")
 # A range for which no start is given begins this many days before its reader's today.
@@ -70,10 +70,9 @@ def cover(ranges: DataFrame) -> DataFrame:
 
 def within_any(ranges: DataFrame, rows: DataFrame, time: str) -> DataFrame:
     """The rows between the earliest and the latest day asked for, by a filter that scans apply."""
-    first, last = ranges.agg(F.min("first_day"), F.max("last_day")).first()
-    if first is None:
-        return rows.limit(0)
-    return rows.where(in_range(F.col(time), moment(first), moment(last)))
+    day_numbers = ranges.agg(F.unix_date(F.min("first_day")), F.unix_date(F.max("last_day")))
+    first, last = (F.date_from_unix_date(F.lit(number)) for number in day_numbers.first())
+    return rows.where(in_range(F.col(time), first, last))
 
 
 def best_per_range(ranges: DataFrame, rows: DataFrame, time: str, choose: Chooser) -> DataFrame:

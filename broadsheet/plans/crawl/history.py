@@ -43,7 +43,8 @@ class PageHistory:
         More fetches never leave a URL with fewer versions, so an upsert replaces all its old rows.
         """
         good = answered(fetches).where("http_status = 200")
-        added = self._sightings.append(good.withColumn("content_key", sha256("html")))
+        sightings = good.select("url", *FETCH_ORDER, sha256("html").alias("content_key"))
+        added = self._sightings.append(sightings.distinct())
         urls = added.select("url").distinct()
         concerned = lookup(self._sightings.read(), urls, ["url"], ["fetch_id"], "semi").distinct()
         versions = runs(concerned, ["url"], FETCH_ORDER, hour_start("fetched_at"), "content_key")

@@ -1,7 +1,7 @@
 """The links in fetched pages, and reports on where they lead.
 
 The fetch log may hold a row several times. Copies are dropped after a page has been reduced to its
-links, so no shuffle ever carries HTML.
+links, so that shuffle carries no HTML.
 """
 
 from __future__ import annotations
@@ -74,8 +74,10 @@ def resolve_links(fetches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("mentions"), F.count_distinct("url").alias("referrers"))
     )
     recency = F.when(F.col("html").isNotNull(), F.struct(*FETCH_ORDER))
-    tried = fetches.groupBy("url").agg(
-        F.max_by(F.struct("fetch_id", "http_status"), recency).alias("page")
+    tried = (
+        fetches.withColumn("recency", recency)
+        .groupBy("url")
+        .agg(F.max_by(F.struct("fetch_id", "http_status"), "recency").alias("page"))
     )
     outcome = (
         F.when(F.col("page").isNotNull(), "fetched")

@@ -20,9 +20,9 @@ from broadsheet.sources.tables import KeyedTable
 QUANTILE_ACCURACY = 1_000
 
 
-def _sketch(name: str) -> Column:
+def _hashed(name: str) -> Column:
     # Sketches skip empty strings, and the hash of null isn't null.
-    return F.theta_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)))
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name)
 
 
 def _estimate(sketch: Column | str) -> Column:
@@ -32,10 +32,14 @@ def _estimate(sketch: Column | str) -> Column:
 
 def host_reach(fetches: DataFrame) -> DataFrame:
     """Rows, distinct URLs and distinct bodies per host, and over all hosts under a null host."""
-    per_host = fetches.groupBy("host").agg(
-        F.count("*").alias("delivered_rows"),
-        _sketch("url").alias("urls"),
-        _sketch("html").alias("bodies"),
+    per_host = (
+        fetches.select("host", _hashed("url"), _hashed("html"))
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("delivered_rows"),
+            F.theta_sketch_agg("url").alias("urls"),
+            F.theta_sketch_agg("html").alias("bodies"),
+        )
     )
     overall = per_host.agg(
         F.zeroifnull(F.sum("delivered_rows")).alias("delivered_rows"),
@@ -57,8 +61,9 @@ class LandedSketches:
 
     def add(self, fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> None:
         """Take in more fetches; those already added change nothing."""
-        by_day = article_fetches(fetches, pattern).groupBy(day("fetched_at").alias("fetch_day"))
-        self.days.upsert(by_day.agg(_sketch("html").alias("sketch")))
+        articles = article_fetches(fetches, pattern).withColumn("fetch_day", day("fetched_at"))
+        by_day = articles.select("fetch_day", _hashed("html")).groupBy("fetch_day")
+        self.days.upsert(by_day.agg(F.theta_sketch_agg("html").alias("sketch")))
 
     def rolling_counts(self, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
         """Distinct bodies per day, per trailing range and so far, from one stored row per day."""
@@ -75,7 +80,8 @@ class LandedSketches:
 def page_size_quantiles(fetches: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile and maximum of page bytes per host."""
     sizes = answered(fetches).selectExpr("fetch_id", "host", "bigint(octet_length(html)) AS size")
-    summary = sizes.distinct().groupBy("host").agg(
+    by_host = sizes.distinct().groupBy("host")
+    summary = by_host.agg(
         F.count("*").alias("page_count"),
         F.percentile_approx("size", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
         F.max("size").alias("max_bytes"),

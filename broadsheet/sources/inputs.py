@@ -52,13 +52,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan too small to keep every core busy. A large one is never shuffled.
-
-    Spark cuts a small input into about one split per core, but a row group cannot be cut, so most
-    of those splits come out empty.
-    """
+    """Deal out a scan too small to keep half the cores busy. A larger one is never shuffled."""
     cores = parallelism(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # Spark cuts a modest input once per core, but a split without a row group stays empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if splits > cores / 2 else scan.repartition(cores)
 
 
 def stream_input(

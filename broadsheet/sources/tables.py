@@ -23,7 +23,8 @@ from broadsheet.session import materialize, overriding, parallelism
 from broadsheet.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-UPSERTS_BEFORE_COMPACTION = 64
+# Every so many writes are merged into one, and every so many of those again, and so on.
+WRITES_PER_MERGE = 32
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -66,15 +67,16 @@ class Table:
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; of a divided table, only `days`."""
-        return self._scan(self._folders(days)).select(*self.columns)
+        return self._rows_in(self._folders(days))
 
-    def matching(self, keys: DataFrame) -> DataFrame:
+    def matching(self, keys: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
         """The rows that agree with a row of `keys`. For a small batch no stored row is shuffled."""
-        return having_keys(self.read(), keys) if self._folders() else self.read()
+        return having_keys(self.read(days), keys) if self._folders(days) else self.read(days)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._scan(self._write(rows, (), batch_id)).select(*self.columns)
+        self._merge_recent_writes()
+        return self._rows_in(self._write(rows, (), batch_id))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -108,8 +110,23 @@ class Table:
         self._commit(_Commit(before.number + 1, [], before.last_batch))
 
     def compact(self) -> None:
-        """Rewrite the many small files that a stream leaves as few large ones."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the whole table as few large files."""
+        self._merge(self._folders())
+
+    def _merge_recent_writes(self) -> None:
+        """Keep a stream's folders few, while rewriting each row only logarithmically often."""
+        number, writes = self._current().number + 1, 1
+        while number % (writes * WRITES_PER_MERGE) == 0:
+            writes *= WRITES_PER_MERGE
+        if writes > 1:
+            oldest = _folder_prefix(number - writes + 1)
+            self._merge([folder for folder in self._folders() if folder >= oldest])
+
+    def _merge(self, folders: Sequence[str]) -> None:
+        self._write(self._rows_in(folders).hint("rebalance"), folders, batch_id=None)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).select(*self.columns)
 
     def _current(self) -> _Commit:
         # Commits are numbered without gaps, so a galloping search finds the last without a listing.
@@ -145,7 +162,7 @@ class Table:
         if self.has_batch(batch_id):
             return []
         before = self._current()
-        folder = f"write={before.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        folder = _folder_prefix(before.number + 1) + uuid.uuid4().hex[:8]
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self._types.items()))
         if self.divided_by:
             # Rebalancing gives a small day one file and cuts a large day into several.
@@ -169,9 +186,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per `key`, whose upserts cost as much as the change, not the table.
 
-    Changed rows are written beside the old ones and merged when read; every so often the merged
-    rows are written back. The newest row of a key wins, unless `combine` says how to reduce a
-    key's rows to one, which it must do whatever their order and batching.
+    Changed rows are written beside the old ones and merged when read. The newest row of a key
+    wins, unless `combine` says how to reduce a key's rows to one, which it must do whatever their
+    order and batching.
     """
 
     def __init__(
@@ -185,18 +202,17 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self._combine = combine or (lambda rows: latest(rows, key, ["write"]))
 
-    def read(self, days: None = None) -> DataFrame:
-        """The current row of each key."""
-        folders = self._folders(days)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge in `rows`, which hold each key at most once, and return them as stored."""
+        return self.append(rows, batch_id)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
         rows = self._scan(folders)
         return (self._combine(rows) if len(folders) > 1 else rows).select(*self.columns)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Merge in `rows`, which hold each key at most once, and return them as stored."""
-        changes = self.append(rows, batch_id)
-        if len(self._folders()) > UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return changes
+
+def _folder_prefix(commit_number: int) -> str:
+    return f"write={commit_number:010d}-"
 
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:

@@ -53,13 +53,12 @@ class FollowUps(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._events.has_batch(batch_id):
             return
-        batch = materialize(batch)
+        batch = materialize(batch.distinct())
         opening_days = self._widen(self._events.days_of(batch), -1)
-        concerned = batch.select(self.key).distinct()
-        earlier = self._events.read(opening_days).where("opens").join(concerned, self.key, "semi")
-        openings = batch.where("opens").unionByName(earlier).distinct()
-        follow_ups = batch.unionByName(self._events.read(self._widen(opening_days, +1)))
-        results = self.summarise(openings, self._timely(openings, follow_ups.where("NOT opens")))
+        keys = batch.select(self.key).distinct()
+        events = batch.unionByName(self._events.matching(keys, self._widen(opening_days, +1)))
+        openings = events.where(F.col("opens") & F.col("event_day").isin(opening_days)).distinct()
+        results = self.summarise(openings, self._timely(openings, events.where("NOT opens")))
         self.results.upsert(results, batch_id)
         self._events.append(batch, batch_id)
 

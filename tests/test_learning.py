@@ -9,6 +9,7 @@ from statistics import mean
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.learning import origins, relevance, summaries, topics, transcription
 from broadsheet.learning.classifier import TermClassifier
@@ -40,6 +41,18 @@ def test_a_classifier_with_nothing_to_learn_from_still_scores(spark, out, exampl
     assert sum(chances) == pytest.approx(1) and 0.5 <= chances[1] < 1
 
 
+def test_a_classifier_is_the_same_however_its_examples_are_partitioned(spark, out):
+    terms = "transform(sequence(1, 30), n -> string(hash(id, n) % (40 + 9 * (id % 5)))) AS terms"
+    examples = spark.range(20_000).selectExpr("id", "id % 5 AS label", terms)
+    results = []
+    for partitions in (1, 7):
+        model = TermClassifier(spark, out, classes=5)
+        model.fit(examples.repartition(partitions))
+        results.append(sorted(model.predict(examples).collect()))
+    assert results[0] == results[1]
+    assert mean(np.argmax(row.chances) == row.label for row in results[0]) > 0.7
+
+
 def test_relevance_is_accurate_and_blind_to_held_out_labels(spark, large, out):
     rows = relevance.relevance_model(spark, large, out).collect()
     ones, zeros = (np.array([r.score for r in rows if r.held_out and r.label == n]) for n in (1, 0))
@@ -71,12 +84,17 @@ def test_learned_lists_hold_the_best_scored_eligible_articles(spark, data, out):
     assert_rows(found, expected)
 
 
-def test_origins_are_recognised_from_wording(spark, large):
+def test_origins_are_recognised_from_wording_and_blind_to_held_out_ones(spark, large, out):
     rows = origins.origin_classifier(spark, large).collect()
     assert {row.predicted for row in rows} <= {row.label for row in rows} - {None}
     assert len({row.label for row in rows}) == 12
     assert mean_recall(row for row in rows if row.held_out) >= 0.6
 
+    renamed = F.expr("if(collected_at < TIMESTAMP_NTZ '2025-04-14', origin, 'changed')")
+    news = read_input(spark, large, "news").withColumn("origin", renamed).repartition(3)
+    again = origins.classify_origins(news, out).select("id", "predicted")
+    assert_rows(again, [(row.id, row.predicted) for row in rows])
+
 
 def test_transcriptions_are_learned_from_archived_pages(spark, data, out):
     rows = transcription.learned_transcription(spark, data.dir, out).collect()

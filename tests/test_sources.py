@@ -66,12 +66,24 @@ def test_replacing_days_leaves_the_others_and_filters_skip_them(spark, out):
 
 
 def test_upserts_survive_compaction(spark, out, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 3)
     table = KeyedTable(spark, out, "id bigint, version int", ["id"])
-    for version in range(4):
-        table.upsert(spark.range(4 - version).withColumn("version", F.lit(version)))
-    assert_rows(table.read(), [(0, 3), (1, 2), (2, 1), (3, 0)])
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    folder_counts = []
+    for version in range(7):
+        table.upsert(spark.range(7 - version).withColumn("version", F.lit(version)))
+        assert_rows(table.read(), [(key, min(version, 6 - key)) for key in range(7)])
+        folder_counts.append(len({Path(name).parent for name in table.read().inputFiles()}))
+    assert folder_counts == [1, 2, 2, 3, 3, 4, 2]
+
+
+def test_merging_a_streams_writes_keeps_its_days_and_its_place(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 3)
+    table = Table(spark, out, "id int, day date", divided_by="day")
+    rows = [(0, MONDAY), (1, None), (2, MONDAY)]
+    for batch_id in (0, 1, 1, 2):
+        table.append(spark.createDataFrame([rows[batch_id]], "id int, day date"), batch_id)
+    assert_rows(table.read(), rows)
+    assert_rows(table.read([None]), [rows[1]])
 
 
 def test_a_published_file_is_never_replaced(spark, out):
