@@ -8,7 +8,7 @@ import os
 import pkgutil
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +48,7 @@ _OPTIONS = {
     "every": {"help": "keep running, with a batch so often ('5 seconds'), instead of catching up"},
     "news": {"help": "folder of a news table that `load` has written"},
     "start": {"type": date.fromisoformat, "help": "first day; by default a week ago"},
-    "end": {"type": date.fromisoformat, "help": "last day; by default today"},
+    "end": {"type": date.fromisoformat, "help": "last day; by default today, in UTC"},
     "request-id": {"type": int, "default": 0, "help": "what the newsletter is stored under"},
     "edition": {"default": "first", "help": "the same edition resumes, a new one crawls again"},
     "function": {"help": "a ready-made run, such as plans.crawl.health.fetch_health_daily"},
@@ -121,7 +121,8 @@ def clear_monitor(spark: SparkSession, args: Namespace) -> None:
 
 def newsletter(spark: SparkSession, args: Namespace) -> None:
     """Write, store and print the newsletter of one date range."""
-    request = selection.one_request(spark, date.today(), args.start, args.end, args.request_id)
+    today = datetime.now(UTC).date()
+    request = selection.one_request(spark, today, args.start, args.end, args.request_id)
     model = _hosted_model(spark, args)
     staff = (hosted.by_hosted_editor(model), hosted.by_hosted_writer(model)) if model else ()
     newsletters = writing.Newsletters(spark, f"{args.out}/newsletters")
@@ -174,6 +175,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for option in further.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    if "model" in args and bool(args.model) != bool(args.model_url):
+        parser.error("--model-url and --model go together")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("broadsheet").setLevel(logging.INFO)
     args.run(spark or build_session(), args)

@@ -8,7 +8,7 @@ the links. Iterations end in reliable checkpoints, so a lost executor costs litt
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from broadsheet.operators.skew import lookup, with_group_totals
 from broadsheet.session import fixed_partitioning, materialize
 
-WAVES_BEFORE_MERGE = 16
-
 
 def least_labels(
     graph: DataFrame,
@@ -34,8 +32,9 @@ def least_labels(
     """
     walk = [name for name in seeds.columns if name not in ("url", *advance)]
 
-    def least(rows: DataFrame, *tie_break: str) -> DataFrame:
-        label = F.min(F.struct(*advance, *tie_break)).alias("_label")
+    def least(rows: DataFrame) -> DataFrame:
+        # An offer that merely equals the known label loses to it, and so is not `_new`.
+        label = F.min(F.struct(*advance, "_new")).alias("_label")
         return rows.groupBy("url", *walk).agg(label).select("url", *walk, "_label.*")
 
     def offers_from(active: DataFrame) -> DataFrame:
@@ -45,15 +44,11 @@ def least_labels(
         return least(leaving.withColumns(dict(advance)).withColumn("url", F.explode("targets")))
 
     with fixed_partitioning(graph):
-        waves = [materialize(least(seeds))]
-        while not (active := waves[-1].where(goes_on)).isEmpty():
-            if len(waves) >= WAVES_BEFORE_MERGE:
-                waves = [materialize(least(_union(waves)))]
-            known = [wave.withColumn("_new", F.lit(False)) for wave in waves]
-            offers = offers_from(active).withColumn("_new", F.lit(True))
-            lowered = least(_union([*known, offers]), "_new").where("_new").drop("_new")
-            waves.append(materialize(lowered))
-    return least(_union(waves))
+        labels = materialize(least(seeds.withColumn("_new", F.lit(True))))
+        while not (active := labels.where("_new").where(goes_on)).isEmpty():
+            known = labels.withColumn("_new", F.lit(False))
+            labels = materialize(least(known.unionByName(offers_from(active))))
+    return labels.drop("_new")
 
 
 def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -87,7 +82,8 @@ def _push_along_links(nodes: DataFrame, steps: int, damping: float) -> DataFrame
             .select(F.explode("targets").alias("node"), "mass")
         )
         flows.append(materialize(sent.groupBy("node").agg(F.sum("mass").alias("mass"))))
-    return _union([flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows)])
+    numbered = (flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows))
+    return reduce(DataFrame.unionByName, numbered)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -127,7 +123,3 @@ def components(edges: DataFrame) -> DataFrame:
     while not are_all_stars(edges):
         edges = stored(small_stars(large_stars(edges)))
     return edges
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,18 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame, known_bytes: int | None = None) -> DataFrame:
-    """`rows`, marked for broadcast only if they are measured to be small."""
-    size = size_in_bytes(rows) if known_bytes is None else known_bytes
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
-
-
-def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+def having_keys(
+    table: DataFrame, keys: DataFrame, per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The rows of `table` that agree with some row of `keys`, which should be cheap to read.
 
-    Few keys filter the table where it is scanned; many meet it in an ordinary shuffled join.
+    Few keys are broadcast and filter the table where it is scanned; many meet it in a shuffled
+    join. `per_key` reduces each key's rows: after the filter, or else before the join, so that a
+    hot key cannot skew it.
     """
-    return table.join(broadcast_if_small(keys), keys.columns, "semi")
+    if size_in_bytes(keys) <= BROADCAST_BYTES:
+        return per_key(table.join(F.broadcast(keys), keys.columns, "semi"))
+    return per_key(table).join(keys, keys.columns, "semi")
 
 
 def of_unknown_size(rows: DataFrame) -> DataFrame:

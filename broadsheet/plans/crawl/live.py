@@ -86,16 +86,19 @@ class LiveCrawl:
 
 def from_log(fetches: DataFrame) -> Fetcher:
     """Answer each URL with its latest recorded page, and as a failed request if there is none."""
-    pages = latest(answered(fetches), ["url"], FETCH_ORDER).drop("fetch_id")
+
+    def latest_pages(rows: DataFrame) -> DataFrame:
+        return latest(rows, ["url"], FETCH_ORDER).drop("fetch_id")
 
     def fetch(urls: DataFrame) -> DataFrame:
         urls = materialize(urls)
+        pages = having_keys(answered(fetches), urls, latest_pages)
         outcome = {
             "host": host_of("url"),
             "fetched_at": F.coalesce("fetched_at", utc_now()),
             "fetch_error": F.when(F.col("html").isNull(), NOT_RECORDED),
         }
-        return urls.join(having_keys(pages, urls), "url", "left").withColumns(outcome)
+        return urls.join(pages, "url", "left").withColumns(outcome)
 
     return fetch
 

@@ -56,8 +56,9 @@ def crawl(
         .agg(F.count("*").alias("urls"), first.alias("first"))
         .select("object_key", "size_bytes", "urls", "first.*")
     )
-    bodies = distinct_bodies(article_fetches(fetches, pattern))
-    bucket.put(having_keys(bodies, landed.select("object_key")))
+    pages = article_fetches(fetches, pattern).select("fetch_id", "html")
+    chosen = having_keys(pages, landed.select("fetch_id"), lambda p: p.dropDuplicates(["fetch_id"]))
+    bucket.put(chosen.select(*as_object(), F.col("html").alias("body")))
     return landed
 
 

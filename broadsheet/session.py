@@ -61,7 +61,11 @@ def fixed_partitioning(sized_for: DataFrame) -> Iterator[None]:
     adaptive execution, so an iteration can join them again and again without shuffling them.
     """
     spark = sized_for.sparkSession
-    static = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    static = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    }
     with overriding(spark, static):
         splits = sized_for.select("*").rdd.getNumPartitions()
         width = min(max(splits, parallelism(spark)), shuffle_width(spark))

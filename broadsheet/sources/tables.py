@@ -70,8 +70,10 @@ class Table:
         return self._rows_in(self._folders(days))
 
     def matching(self, keys: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
-        """The rows that agree with a row of `keys`. For a small batch no stored row is shuffled."""
-        return having_keys(self.read(days), keys) if self._folders(days) else self.read(days)
+        """The rows that agree with a row of `keys`. A small batch shuffles no other stored row."""
+        if not (folders := self._folders(days)):
+            return self._rows_in(folders)
+        return having_keys(self._scan(folders), keys, self._current_rows).select(*self.columns)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
@@ -126,7 +128,11 @@ class Table:
         self._write(self._rows_in(folders).hint("rebalance"), folders, batch_id=None)
 
     def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).select(*self.columns)
+        rows = self._scan(folders)
+        return (self._current_rows(rows) if len(folders) > 1 else rows).select(*self.columns)
+
+    def _current_rows(self, rows_of_several_writes: DataFrame) -> DataFrame:
+        return rows_of_several_writes
 
     def _current(self) -> _Commit:
         # Commits are numbered without gaps, so a galloping search finds the last without a listing.
@@ -206,9 +212,8 @@ class KeyedTable(Table):
         """Merge in `rows`, which hold each key at most once, and return them as stored."""
         return self.append(rows, batch_id)
 
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(folders)
-        return (self._combine(rows) if len(folders) > 1 else rows).select(*self.columns)
+    def _current_rows(self, rows_of_several_writes: DataFrame) -> DataFrame:
+        return self._combine(rows_of_several_writes)
 
 
 def _folder_prefix(commit_number: int) -> str:

@@ -50,7 +50,7 @@ def test_a_classifier_is_the_same_however_its_examples_are_partitioned(spark, ou
         model.fit(examples.repartition(partitions))
         results.append(sorted(model.predict(examples).collect()))
     assert results[0] == results[1]
-    assert mean(np.argmax(row.chances) == row.label for row in results[0]) > 0.7
+    assert np.mean([np.argmax(row.chances) == row.label for row in results[0]]) > 0.7
 
 
 def test_relevance_is_accurate_and_blind_to_held_out_labels(spark, large, out):

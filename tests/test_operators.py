@@ -55,9 +55,10 @@ def test_lookup_spreads_a_hot_key_and_null_keys_over_the_tasks(spark):
 def test_keys_are_broadcast_only_below_the_size_limit(spark, log, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     with overriding(spark, UNMERGED_SHUFFLES):
-        found = joins.having_keys(log, spark.range(20).selectExpr("int(id % 10) AS key"))
+        keys = spark.range(20).selectExpr("int(id % 10) AS key")
+        found = joins.having_keys(log, keys, lambda rows: rows.groupBy("key").count())
         assert ("BroadcastHashJoin" in physical_plan(found)) == is_broadcast
-        assert_rows(found, log.where("key < 10").collect())
+        assert_rows(found, log.where("key < 10").groupBy("key").count().collect())
 
 
 def test_group_totals_equal_a_window_but_are_spread_out(spark, log):
@@ -123,8 +124,7 @@ def test_every_short_range_is_covered_exactly(spark):
     assert_rows(totals.join(distinct, list(day_ranges.RANGE), "full"), expected)
 
 
-def test_a_walk_lowers_labels_that_it_has_already_given(spark, monkeypatch):
-    monkeypatch.setattr(graph, "WAVES_BEFORE_MERGE", 2)
+def test_a_walk_lowers_labels_that_it_has_already_given(spark):
     links = [("a", ["b", "a"]), ("b", ["c"]), ("c", ["d", "a"])]
     pages = spark.createDataFrame(links, "url string, targets array<string>")
     seeds = spark.createDataFrame([("a", 0), ("c", 5)], "url string, hops int")

@@ -76,6 +76,16 @@ def test_upserts_survive_compaction(spark, out, monkeypatch):
     assert folder_counts == [1, 2, 2, 3, 3, 4, 2]
 
 
+def test_a_few_keys_are_looked_up_before_the_table_is_shuffled(spark, out):
+    table = KeyedTable(spark, out, "id bigint, version int", ["id"])
+    for version in range(2):
+        table.upsert(spark.range(5 - version).withColumn("version", F.lit(version)))
+    found = table.matching(spark.range(3, 9))
+    plan = physical_plan(found)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert_rows(found, [(3, 1), (4, 0)])
+
+
 def test_merging_a_streams_writes_keeps_its_days_and_its_place(spark, out, monkeypatch):
     monkeypatch.setattr(tables, "WRITES_PER_MERGE", 3)
     table = Table(spark, out, "id int, day date", divided_by="day")
