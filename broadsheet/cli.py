@@ -82,9 +82,6 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Extract, store and archive the waiting pages, and pass new articles on to the database."""
     job = _news_load(spark, args)
     job.run()
-    if database := _database(spark, args):
-        database.create()
-        database.catch_up(job.news.read())
     job.preview().show()
 
 
@@ -149,7 +146,7 @@ _COMMANDS = {
     fetch: ("url|data bucket out", "depth pattern edition"),
     crawl: ("data bucket out", "pattern"),
     load: ("bucket out", "data model-url model jdbc-url"),
-    stream_load: ("bucket out", "data model-url model brokers topic every"),
+    stream_load: ("bucket out", "data model-url model jdbc-url brokers topic every"),
     stats: ("bucket out", "brokers topic every"),
     sweep: ("bucket", ""),
     monitor: ("brokers|data out", "topic every"),
@@ -189,7 +186,9 @@ def _news_load(spark: SparkSession, args: Namespace) -> NewsLoad:
         extractor = extractors.by_recorded_calls(judged_calls(spark, args.data))
     else:
         extractor = extractors.by_headings
-    return NewsLoad.into(args.out, Bucket(spark, args.bucket), extractor)
+    if database := _database(spark, args):
+        database.create()
+    return NewsLoad.into(args.out, Bucket(spark, args.bucket), extractor, database)
 
 
 def _stored_news(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Unicode white space, the no-break space included; U+3000 is the last such character.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
+_LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 
 
 def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:

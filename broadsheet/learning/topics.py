@@ -38,11 +38,14 @@ def find_topics(news: DataFrame, path: str, topics: int = 8) -> DataFrame:
     Copies of a text count once in the fitting, so a much repeated article cannot claim a topic's
     vocabulary. Each topic's most telling words are saved under `path`.
     """
-    text = F.lower(F.concat_ws("\n", "title", "transcription"))
-    articles = news.select(
-        "id",
-        F.expr("title <> '' OR transcription <> '' AS has_text"),
-        F.array_distinct(words(F.upper(text))).alias("words"),
+    # Going through both cases also equates spellings like 'ß' and 'SS'.
+    text = F.upper(F.lower(F.concat_ws("\n", "title", "transcription")))
+    articles = materialize(
+        news.select(
+            "id",
+            F.expr("title <> '' OR transcription <> '' AS has_text"),
+            F.array_distinct(words(text)).alias("words"),
+        )
     )
     texts = materialize(articles.select("words").distinct())
     vocabulary = _vocabulary(texts)

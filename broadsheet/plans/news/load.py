@@ -23,6 +23,7 @@ from broadsheet.plans.landing.inventory import working_copy
 from broadsheet.plans.news.store import NewsTable, RejectedFiles
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.bucket import Bucket, decode_pages
+from broadsheet.sources.database import NewsDatabase
 from broadsheet.sources.inputs import TEXTS
 
 PREVIEW_ROWS = 20
@@ -42,18 +43,23 @@ class NewsLoad:
 
     One list of files, taken at the start, directs every step, so a file that arrives meanwhile is
     neither loaded nor archived. Each step may be repeated: after a stop, just run again.
+    If there is a `database`, new articles are passed on to it before their files are archived.
     """
 
     bucket: Bucket
     news: NewsTable
     rejected: RejectedFiles
     extractor: Extractor
+    database: NewsDatabase | None = None
 
     @classmethod
-    def into(cls, out: str, bucket: Bucket, extractor: Extractor) -> NewsLoad:
+    def into(
+        cls, out: str, bucket: Bucket, extractor: Extractor, database: NewsDatabase | None = None
+    ) -> NewsLoad:
         """A load whose tables are `<out>/news` and `<out>/rejected`."""
         news = NewsTable(bucket.spark, f"{out}/news")
-        return cls(bucket, news, RejectedFiles(bucket.spark, f"{out}/rejected"), extractor)
+        rejected = RejectedFiles(bucket.spark, f"{out}/rejected")
+        return cls(bucket, news, rejected, extractor, database)
 
     def run(self, manifest: DataFrame | None = None) -> DataFrame:
         """Scan, extract, store and archive. Returns the records of the files that were read."""
@@ -82,6 +88,8 @@ class NewsLoad:
             self.news.add(records.where("accepted"))
         if False in counts:
             self.rejected.record(records.where("NOT accepted"))
+        if self.database:
+            self.database.catch_up(self.news.read())
 
     def archive(self, pending: DataFrame) -> None:
         """Move to the archive those pending files that the news table has, and no others."""

@@ -14,7 +14,8 @@ from broadsheet.plans.newsletter.selection import (
     requested_ranges,
 )
 from broadsheet.plans.newsletter.writing import HEADER_MARK, ITEM_MARK, SEPARATOR
-from broadsheet.sources.inputs import read_input
+from broadsheet.session import materialize
+from broadsheet.sources.inputs import read_for_parsing, read_input
 
 # What the layout forbids: list bullets, and labels in front of an item's fields.
 BULLET = r"\A[*+-] "
@@ -57,13 +58,13 @@ def trace_items(issues: DataFrame, requests: DataFrame, news: DataFrame) -> Data
     The news is first reduced to each title's least id per day, so a title that is frequent on both
     sides never pairs its items with its articles.
     """
-    ranged = lookup(issues, requested_ranges(requests), ["request_id"], ["issue_id"], "left")
     title_lines = F.filter(_lines(), lambda line: line.startswith(ITEM_MARK))
-    items = (
-        ranged.select("*", F.posexplode(title_lines).alias("n", "line"))
-        .withColumn("title", F.substr("line", F.lit(len(ITEM_MARK) + 1)))
+    titles = materialize(
+        issues.select("issue_id", "request_id", F.posexplode(title_lines).alias("n", "title"))
+        .withColumn("title", F.substr("title", F.lit(len(ITEM_MARK) + 1)))
         .withColumn("story", comparable("title"))
     )
+    items = lookup(titles, requested_ranges(requests), ["request_id"], ["issue_id"], "left")
     stories = (
         news.groupBy(comparable("title").alias("story"), slot(F.col("collected_at")).alias("slot"))
         .agg(F.min("id").alias("id"))
@@ -87,13 +88,14 @@ def trace_items(issues: DataFrame, requests: DataFrame, news: DataFrame) -> Data
 
 def issue_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-written newsletters checked against the layout that their prompt demands."""
-    return check_layout(read_input(spark, data_dir, "newsletter_issues"))
+    return check_layout(read_for_parsing(spark, data_dir, "newsletter_issues"))
 
 
 def issue_item_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item of a model-written newsletter traced to a stored article of the requested range."""
-    names = ("newsletter_issues", "newsletter_requests", "news")
-    return trace_items(*(read_input(spark, data_dir, name) for name in names))
+    issues = read_for_parsing(spark, data_dir, "newsletter_issues")
+    requests, news = (read_input(spark, data_dir, name) for name in ("newsletter_requests", "news"))
+    return trace_items(issues, requests, news)
 
 
 _ISSUE_LINES_SQL = r"""

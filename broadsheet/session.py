@@ -36,10 +36,15 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks should share work that is dealt out by key."""
+    """The most tasks that should share work which is dealt out by key."""
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """`wanted` tasks, but at least one per core and at most `shuffle_width`."""
+    return min(max(wanted, parallelism(spark)), shuffle_width(spark))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a `with` block."""
@@ -67,8 +72,7 @@ def fixed_partitioning(sized_for: DataFrame) -> Iterator[None]:
         "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
     }
     with overriding(spark, static):
-        splits = sized_for.select("*").rdd.getNumPartitions()
-        width = min(max(splits, parallelism(spark)), shuffle_width(spark))
+        width = task_count(spark, sized_for.select("*").rdd.getNumPartitions())
         with overriding(spark, {"spark.sql.shuffle.partitions": width}):
             yield
 

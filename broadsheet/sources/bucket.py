@@ -25,12 +25,13 @@ from broadsheet.functions.keys import (
 )
 from broadsheet.functions.text import lenient_utf8, lines
 from broadsheet.operators.joins import of_unknown_size
-from broadsheet.session import parallelism, shuffle_width
+from broadsheet.session import parallelism, shuffle_width, task_count
 from broadsheet.sources.folders import Folder, hadoop_settings
 from broadsheet.sources.inputs import BYTES_PER_BATCH
 from broadsheet.sources.stores import DRAFTS, KeyRange, Store, open_store
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
+FILES_PER_TASK = 10_000
 ENTRIES_IN_MEMORY = 10_000
 FILES_IN_MEMORY = 256
 
@@ -50,6 +51,8 @@ class Bucket:
 
         No file is opened. Each task lists one range of keys.
         """
+        if prefix and not prefix.endswith("/"):
+            raise ValueError(f"The prefix {prefix!r} must end with a slash.")
         store = self._store
         ranges = _key_ranges(prefix, min(parallelism(self.spark), store.listing_tasks))
 
@@ -121,8 +124,11 @@ class Bucket:
         return self.watch(prefix).select("object_key", numbered)
 
     def _deal(self, keys: DataFrame) -> DataFrame:
-        # A row of keys stands for far more work than its bytes suggest, so the count is explicit.
-        return keys.repartition(shuffle_width(self.spark), "object_key")
+        # A key stands for far more work than its bytes suggest, so Spark can't size these tasks.
+        tasks = parallelism(self.spark)
+        if tasks < shuffle_width(self.spark):
+            tasks = task_count(self.spark, keys.count() // FILES_PER_TASK)
+        return keys.repartition(tasks, "object_key")
 
     def _apply(self, action: Callable[..., None], rows: DataFrame) -> int:
         store = self._store

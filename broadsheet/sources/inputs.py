@@ -52,13 +52,18 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan too small to keep half the cores busy. A larger one is never shuffled."""
-    cores = parallelism(scan.sparkSession)
-    splits = scan.rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
-        # Spark cuts a modest input once per core, but a split without a row group stays empty.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if splits > cores / 2 else scan.repartition(cores)
+    """Deal out a scan if one task would get over twice a core's share of its rows.
+
+    That happens to a small input, and to one where many copies were compressed into one split.
+    Parquet's footers tell, and any other input is left unshuffled.
+    """
+    cores, splits = parallelism(scan.sparkSession), scan.rdd.getNumPartitions()
+    if splits >= cores / 2:
+        sizes = scan.groupBy(F.spark_partition_id()).count()
+        largest_share = sizes.selectExpr("max(count) / sum(count)").first()[0] or 0
+        if largest_share <= 2 / cores:
+            return scan
+    return scan.repartition(max(cores, splits))
 
 
 def stream_input(

@@ -13,6 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyarrow import fs
 
@@ -151,7 +152,7 @@ def open_store(uri: str, hadoop_setting: Callable[[str], str | None]) -> Store:
     """The store at `uri`. For S3, the session's `fs.s3a` endpoint and credentials apply."""
     scheme, _, root = uri.partition("://")
     if scheme in ("s3", "s3a"):
-        return _open_s3(root, lambda name: hadoop_setting(f"fs.s3a.{name}") or None)
+        return _open_s3(unquote(root), lambda name: hadoop_setting(f"fs.s3a.{name}") or None)
     system, root = fs.FileSystem.from_uri(uri)
     return MountedStore(system, root) if system.type_name == "local" else Store(system, root)
 

@@ -73,6 +73,8 @@ class HourlyIngestion(StreamJob):
     """Keeps exact hourly counts of landed files, lines and bytes; late files correct their hour."""
 
     output_mode = "update"
+    # The state is one row per hour, and each of its partitions writes a file in every batch.
+    settings = {"spark.sql.shuffle.partitions": 4}
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

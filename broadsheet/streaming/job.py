@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,8 @@ class StreamJob(ABC):
     """A stream that keeps its progress and tables in the folder `path`, and resumes from there."""
 
     output_mode = "append"
+    # Session settings for this stream alone.
+    settings: Mapping[str, object] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,14 +34,15 @@ class StreamJob(ABC):
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a batch `every` so often ("5 seconds"), or by default run until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(*sources)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/progress")
-            .trigger(**trigger)
-            .foreachBatch(self.store)
-            .start()
-        )
+        with overriding(self.spark, self.settings):
+            return (
+                self.transform(*sources)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.path}/progress")
+                .trigger(**trigger)
+                .foreachBatch(self.store)
+                .start()
+            )
 
     def run(self, *sources: DataFrame, every: str | None = None) -> None:
         """`start`, and wait for the stream to end. Its failure is raised."""

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from broadsheet.cli import main
+from broadsheet import cli
 from broadsheet.plans.newsletter.writing import NewsUnavailable
 from broadsheet.sources.database import NewsDatabase
+from broadsheet.sources.web import over_http
+from broadsheet.streaming.ingestion import MessageLog
 from tests.odd_rows import SITE, fetch, record
 from tests.support import read_files
 
@@ -17,7 +19,7 @@ from tests.support import read_files
 def command(spark, capsys):
     def run(name, **options):
         flags = (f"--{option.replace('_', '-')}={value}" for option, value in options.items())
-        main([name, *flags], spark)
+        cli.main([name, *flags], spark)
         return capsys.readouterr().out
 
     return run
@@ -35,6 +37,31 @@ def test_from_a_crawl_through_the_database_to_a_newsletter(spark, inputs, out, c
     assert command("newsletter", jdbc_url=database, out=out, end=tomorrow).startswith("## Headline")
 
 
+def test_from_the_web_through_both_streams_to_the_database(spark, out, command, monkeypatch):
+    # The site is made up for the test; nothing is sent.
+    site = {
+        f"{SITE}/": "<a href=noticia-1><a href=noticia-2>",
+        f"{SITE}/noticia-1": "<h1>Headline</h1>\n<p>Lead",
+        f"{SITE}/noticia-2": "no article",
+    }
+    monkeypatch.setattr(cli, "over_http", lambda: over_http(lambda url: {"html": site[url]}))
+    bucket, database = f"{out}/bucket", NewsDatabase.embedded(spark)
+
+    command("fetch", url=f"{SITE}/", bucket=bucket, out=out)
+    command("stats", bucket=bucket, out=f"{out}/stats")
+    assert MessageLog(spark, f"{out}/stats/info-news").last_totals().first()[2:] == (2, 3)
+    command("stream-load", bucket=bucket, out=out, jdbc_url=database.url)
+    assert [row.title for row in database.read().collect()] == ["Headline"]
+    command("sweep", bucket=bucket)
+    assert [key.split("/")[0] for key in read_files(bucket)] == ["processed", "processed"]
+
+
+@pytest.mark.parametrize("arguments", ["monitor --out=o", "load --bucket=b --out=o --model=m"])
+def test_incomplete_options_are_refused(arguments):
+    with pytest.raises(SystemExit):
+        cli.main(arguments.split())
+
+
 def test_a_newsletter_needs_a_news_table(out, command):
     with pytest.raises(NewsUnavailable):
         command("newsletter", news=out, out=out)

@@ -18,7 +18,7 @@ from broadsheet.sources import tables
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.database import DatabaseError, NewsDatabase
 from broadsheet.sources.folders import Folder
-from broadsheet.sources.inputs import TEXTS
+from broadsheet.sources.inputs import TEXTS, spread
 from broadsheet.sources.stores import KeyRange, Store, open_store
 from broadsheet.sources.tables import KeyedTable, Table
 from broadsheet.sources.topic import Topic, as_records
@@ -29,6 +29,15 @@ from tests.support import assert_rows, frame, physical_plan, read_files, write_f
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
 
+def test_only_a_lopsided_scan_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr("broadsheet.sources.inputs.parallelism", lambda _: 8)
+    even = spark.range(1_600, numPartitions=16)
+    assert spread(even) is even
+    lopsided = even.union(spark.range(800, numPartitions=1))
+    sizes = spread(lopsided).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count") < 200, F.sum("count")).first() == (True, 2_400)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
     table = Table(spark, out, "id bigint")
     assert_rows(table.read(), [])
