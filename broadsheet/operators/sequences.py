@@ -1,8 +1,9 @@
 """Order-dependent work on logs in which one key may hold a large share of all rows.
 
-A plain window sorts all of a key's rows in one task. These operators cut each key's sequence into
-slices, work on the slices in parallel and then mend the seams from a row or two per slice.
-`slice_by` is any non-null expression that never decreases along `order`, such as a time's hour.
+A plain window sorts all of a key's rows in one task. These operators sort the log across the
+cluster, cut it into slices of equal size, work on the slices in parallel and mend the seams from a
+row per slice. `order` must tell a key's rows apart. The sorted rows are stored, so select only the
+columns that are needed.
 """
 
 from __future__ import annotations
@@ -12,42 +13,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from broadsheet.operators.ranking import number_in_order
+
+ROWS_PER_SLICE = 4_096
+
+
+def _slice_of(row_number: str) -> Column:
+    return F.expr(f"({row_number}) DIV {ROWS_PER_SLICE}")
+
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    columns: Sequence[str],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add `previous`, a struct of `columns` from the key's preceding row; null for its first."""
-    values = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    is_inner = F.col("previous").isNotNull() & F.lead("_slice").over(in_slice).isNotNull()
-    # The first and last rows of all slices meet; inner rows stay with their own slice.
-    at_seams = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
+    # A slice's last row also visits the next slice, to be seen by the first row there.
+    slices = F.sequence(_slice_of("_row"), _slice_of("_row + 1"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_row")
     return (
-        rows.withColumn("_slice", slice_by)
-        .withColumn("previous", F.lag(values).over(in_slice))
-        .withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(at_seams)))
-        .drop("_slice", "_inner_slice")
+        number_in_order(rows, "_row", [*keys, *order])
+        .withColumn("_slice", F.explode(slices))
+        .withColumn("previous", F.lag(F.struct(*columns)).over(in_slice))
+        .where(F.col("_slice") == _slice_of("_row"))
+        .drop("_row", "_slice")
     )
 
 
-def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, state: str
-) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with an equal, non-null `state`.
 
     Gives the keys, `run_no` from 1, the state, the run's `length`, and the `order` columns as
     structs `first`, `last` and `next`; `next` is where the following run starts, or null.
     """
     position = F.struct(*order)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_row")
     changes = ~F.col(state).eqNullSafe(F.lag(state).over(in_slice))
     pieces = (
-        rows.withColumn("_slice", slice_by)
+        number_in_order(rows, "_row", [*keys, *order])
+        .withColumn("_slice", _slice_of("_row"))
         .withColumns({"_changes": changes.cast("int"), "_next": F.lead(position).over(in_slice)})
         .withColumn("_piece", F.sum("_changes").over(in_slice))
     )

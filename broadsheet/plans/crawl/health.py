@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import day, hour_start
+from broadsheet.functions.times import day
 from broadsheet.functions.urls import ARTICLE_PATTERN, is_article
 from broadsheet.operators.sequences import runs
 from broadsheet.plans.crawl.links import FETCH_ORDER
@@ -66,7 +66,7 @@ def daily_health(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFram
 def failure_streaks(fetches: DataFrame) -> DataFrame:
     """Each run of consecutive failed fetches of a URL, and when the crawler got through again."""
     attempts = fetches.select("url", *FETCH_ORDER, F.col("html").isNull().alias("failed"))
-    streaks = runs(attempts.distinct(), ["url"], FETCH_ORDER, hour_start("fetched_at"), "failed")
+    streaks = runs(attempts.distinct(), ["url"], FETCH_ORDER, "failed")
     return streaks.where("failed").selectExpr(
         "first.fetch_id AS first_fetch_id",
         "url",

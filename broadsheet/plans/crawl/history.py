@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.blocks import headline_and_lead, nested_blocks
 from broadsheet.functions.text import sha256
-from broadsheet.functions.times import hour_start
 from broadsheet.functions.urls import ARTICLE_PATTERN
 from broadsheet.operators.sequences import runs, with_previous
 from broadsheet.operators.skew import lookup
@@ -47,7 +46,7 @@ class PageHistory:
         added = self._sightings.append(sightings.distinct())
         urls = added.select("url").distinct()
         concerned = lookup(self._sightings.read(), urls, ["url"], ["fetch_id"], "semi").distinct()
-        versions = runs(concerned, ["url"], FETCH_ORDER, hour_start("fetched_at"), "content_key")
+        versions = runs(concerned, ["url"], FETCH_ORDER, "content_key")
         self.versions.upsert(
             versions.selectExpr(
                 "url",
@@ -70,7 +69,7 @@ def changed_headlines(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> Dat
         .where("headline IS NOT NULL")
         .distinct()
     )
-    paired = with_previous(headlines, ["url"], FETCH_ORDER, hour_start("fetched_at"), ["headline"])
+    paired = with_previous(headlines, ["url"], FETCH_ORDER, ["headline"])
     return paired.where("headline <> previous.headline").selectExpr(
         "fetch_id",
         "url",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import fingerprint
-from broadsheet.functions.times import hour_start, micros_between
+from broadsheet.functions.times import micros_between
 from broadsheet.operators.sequences import with_previous
 from broadsheet.plans.crawl.links import FETCH_ORDER, answered
 from broadsheet.sources.inputs import read_input
@@ -27,7 +27,7 @@ def revisit_times(fetches: DataFrame) -> DataFrame:
     """
     good = answered(fetches).where("http_status = 200")
     visits = good.select("url", *FETCH_ORDER, fingerprint("html").alias("content")).distinct()
-    compared = with_previous(visits, ["url"], FETCH_ORDER, hour_start("fetched_at"), ["content"])
+    compared = with_previous(visits, ["url"], FETCH_ORDER, ["content"])
     history = compared.groupBy("url").agg(
         F.count("*").alias("visits"),
         F.count_if(F.col("content") != F.col("previous.content")).alias("changes"),

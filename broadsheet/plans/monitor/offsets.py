@@ -1,7 +1,4 @@
-"""What follows from each topic partition's records in offset order.
-
-One partition can hold most of the topic, so it is never sorted as a whole but in slices of offsets.
-"""
+"""What follows from each topic partition's records in offset order."""
 
 from __future__ import annotations
 
@@ -13,12 +10,9 @@ from broadsheet.operators.sequences import with_previous
 from broadsheet.plans.monitor.messages import MESSAGE_DECODE_SQL, TOTALS, decode, messages
 from broadsheet.sources.inputs import read_input
 
-OFFSETS_PER_SLICE = 4_096
-
 
 def _with_previous_record(records: DataFrame, *columns: str) -> DataFrame:
-    slice_no = F.expr(f"msg_offset DIV {OFFSETS_PER_SLICE}")
-    return with_previous(records, ["partition_no"], ["msg_offset"], slice_no, columns)
+    return with_previous(records, ["partition_no"], ["msg_offset"], columns)
 
 
 def hourly_throughput(records: DataFrame) -> DataFrame:
@@ -28,7 +22,8 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
     estimate, so its dips are kept as they are. An hour whose sum exceeds 64 bits gets null.
     """
     metrics = decode(messages(records)).where("kind = 'metric'")
-    steps = _with_previous_record(metrics, *TOTALS)
+    totals = metrics.select("partition_no", "msg_offset", "sent_at", *TOTALS)
+    steps = _with_previous_record(totals, *TOTALS)
 
     def added(total: str) -> Column:
         before = F.when(~F.col("restart"), F.col("previous")[total]).otherwise(0)

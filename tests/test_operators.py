@@ -70,21 +70,26 @@ def test_group_totals_equal_a_window_but_are_spread_out(spark, log):
         assert largest_share(totals.where("min >= 0")) < 0.3
 
 
-def test_previous_rows_are_found_across_slices(log):
+@pytest.mark.parametrize("slice_size", [1, 10])
+def test_previous_rows_are_found_across_slices(spark, log, monkeypatch, slice_size):
+    monkeypatch.setattr(sequences, "ROWS_PER_SLICE", slice_size)
     plain = log.select("n", F.lag("n").over(Window.partitionBy("key").orderBy("n")))
-    paired = sequences.with_previous(log, ["key"], ["n"], F.expr("n DIV 10"), ["n"])
+    paired = sequences.with_previous(log, ["key"], ["n"], ["n"])
     assert_rows(paired.select("n", "previous.n"), plain.collect())
+    with overriding(spark, UNMERGED_SHUFFLES):
+        assert largest_share(paired.where("previous.n >= 0")) < 0.3
 
 
 @pytest.mark.parametrize("slice_size", [1, 7, 10_000])
-def test_runs_are_mended_across_slices(log, slice_size):
+def test_runs_are_mended_across_slices(log, monkeypatch, slice_size):
+    monkeypatch.setattr(sequences, "ROWS_PER_SLICE", slice_size)
     expected = []
     for key, rows in grouped(log.collect(), lambda row: row.key).items():
         runs = [list(run) for _, run in groupby(rows, lambda row: row.value)]
         starts = [run[0].n for run in runs] + [None]
         for no, run in enumerate(runs, 1):
             expected.append((key, no, run[0].value, len(run), run[0].n, run[-1].n, starts[no]))
-    found = sequences.runs(log, ["key"], ["n"], F.expr(f"n DIV {slice_size}"), "value")
+    found = sequences.runs(log, ["key"], ["n"], "value")
     columns = ("key", "run_no", "value", "length", "first.n", "last.n", "next.n")
     assert_rows(found.select(*columns), expected)
 
