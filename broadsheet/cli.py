@@ -6,6 +6,7 @@ import argparse
 import logging
 import os
 import pkgutil
+import re
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -205,7 +206,8 @@ def _stored_news(spark: SparkSession, args: Namespace) -> DataFrame:
 def _hosted_model(spark: SparkSession, args: Namespace) -> HostedModel | None:
     if not args.model_url:
         return None
-    return HostedModel(spark, ChatEndpoint(args.model_url, args.model), f"{args.out}/replies")
+    saved_replies = f"{args.out}/replies/" + re.sub(r"\W", "-", args.model)
+    return HostedModel(spark, ChatEndpoint(args.model_url, args.model), saved_replies)
 
 
 def _database(spark: SparkSession, args: Namespace) -> NewsDatabase | None:

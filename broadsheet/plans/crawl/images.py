@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.urls import ARTICLE_PATTERN
-from broadsheet.plans.crawl.links import addresses, article_fetches, web_only
+from broadsheet.functions.markup import attribute_values
+from broadsheet.functions.urls import ARTICLE_PATTERN, resolve
+from broadsheet.plans.crawl.links import article_fetches, web_only
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.inputs import read_for_parsing
 from broadsheet.sources.tables import Table
@@ -18,9 +19,10 @@ IMAGE_SCHEMA = "fetch_id bigint, image_url string, uses bigint, fits boolean"
 
 def page_images(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
     """Each article fetch's picture addresses, how often it `uses` them and whether each `fits`."""
+    sources = F.array_remove(attribute_values("html", "img", "src"), "")
     return (
         article_fetches(fetches, pattern)
-        .select("fetch_id", web_only(addresses("img", "src")).alias("images"))
+        .select("fetch_id", web_only(resolve(F.col("url"), sources)).alias("images"))
         .distinct()
         .select("fetch_id", F.explode_outer("images").alias("image_url"))
         .where("image_url IS NOT NULL")

@@ -32,9 +32,9 @@ def article_fetches(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataF
 
 
 @cache
-def addresses(tag: str = "a", attribute: str = "href") -> Column:
-    """What a row's `html` gives as `attribute` of each `tag`, resolved against its `url`."""
-    return resolve(F.col("url"), attribute_values("html", tag, attribute))
+def addresses() -> Column:
+    """Where each anchor in a row's `html` leads, resolved against the row's `url`."""
+    return resolve(F.col("url"), attribute_values("html", "a", "href"))
 
 
 def web_only(urls: Column) -> Column:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import socket
 import string
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from http.client import HTTPException
+from ipaddress import ip_address
 from itertools import batched
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,14 +44,24 @@ _RESPONSES = pa.schema(
 )
 
 
+class _PublicWebOnly(urllib.request.BaseHandler):
+    """Keeps a stranger's link or redirect from leading into the cluster's own network or files."""
+
+    def default_open(self, request: urllib.request.Request) -> None:
+        if request.type not in ("http", "https"):
+            raise ValueError("Only web addresses can be fetched.")
+        resolved = socket.getaddrinfo(urlsplit(request.full_url).hostname, None)
+        if not all(ip_address(address[0]).is_global for *_, address in resolved):
+            raise PermissionError("Only public addresses can be fetched.")
+
+
 def http_get(url: str) -> dict:
     """A page's `http_status`, `content_type` and `html`. An error page is a page like any other."""
-    if not url.startswith(("http://", "https://")):
-        raise ValueError("Only web addresses can be fetched.")
     address = quote(url, safe=string.punctuation)
     request = urllib.request.Request(address, headers={"User-Agent": USER_AGENT})
+    opener = urllib.request.build_opener(_PublicWebOnly)
     try:
-        response = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
+        response = opener.open(request, timeout=TIMEOUT_SECONDS)
     except HTTPError as error_page:
         response = error_page
     with response:

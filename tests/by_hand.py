@@ -127,8 +127,13 @@ def resolve(base, href):
     return f"{base_scheme}:{authority or base_authority}{path}{query or ''}{fragment or ''}"
 
 
-def links(fetch, tag="a", attribute="href"):
-    targets = [resolve(fetch["url"], v) for v in attribute_values(fetch["html"], tag, attribute)]
+def pictures(fetch):
+    sources = filter(None, attribute_values(fetch["html"], "img", "src"))
+    return [url for src in sources if (url := resolve(fetch["url"], src)).startswith("http")]
+
+
+def links(fetch):
+    targets = [resolve(fetch["url"], v) for v in attribute_values(fetch["html"], "a", "href")]
     return [(pos, target) for pos, target in enumerate(targets, 1) if target.startswith("http")]
 
 

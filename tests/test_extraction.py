@@ -7,6 +7,8 @@ import json
 import urllib.request
 import uuid
 
+import pytest
+
 from broadsheet.plans.extraction import dead_letter, extractors, page_text, quality, replies
 from broadsheet.sources.hosted_model import ChatEndpoint, HostedModel, Retries
 from broadsheet.sources.tables import Table
@@ -62,6 +64,31 @@ def test_offline_extraction_stores_accepted_and_rejected_apart(spark, data, out)
     assert_rows(Table(spark, f"{out}/rejected", "fetch_id bigint, reason string").read(), reasons)
 
 
+@pytest.mark.parametrize(
+    ("reply", "verdict", "title"),
+    [
+        ('\r\n\t {"title":" \\u00e9\\n",REST,"more":[1]} ', "valid", " é\n"),
+        ('{"title":1,"title":"",REST}', "valid", ""),
+        ('{"title":{"a":1,"a":2},"title":"last",REST}', "valid", "last"),
+        ('{"title":"T",REST,"more":1e999,"end":5}', "valid", "T"),
+        ('{"title":"T","title":null,REST}', "bad_field", None),
+        ('{"Title":"T",REST}', "bad_field", None),
+        ('{"inner":{"title":"T"},REST}', "bad_field", None),
+        ('[{"title":"T",REST}]', "not_object", None),
+        ("null", "not_object", None),
+        ('{"title":"T",REST,}', "not_json", None),
+        ('{"title":"T",REST}{}', "not_json", None),
+        ('{"title":"raw\nline",REST}', "not_json", None),
+        ("", "not_json", None),
+    ],
+)
+def test_replies_are_judged_by_the_letter(spark, reply, verdict, title):
+    # The replies are made up for the test, their damage included.
+    text = reply.replace("REST", '"news_origin":"O","resume":"R","transcription":"X"')
+    calls = spark.sql("SELECT ? AS reply, string(NULL) AS call_error, true AS complete", [text])
+    assert replies.judge(calls).select("verdict", "title").first() == (verdict, title)
+
+
 def test_a_page_that_makes_the_extractor_raise_is_rejected(spark):
     def read_article(text):
         title = {"good\n": "T", "numeric\n": 5}[text]

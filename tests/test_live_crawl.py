@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import io
+import socket
 import urllib.request
 import uuid
 from email import message_from_string
-from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
@@ -85,23 +85,47 @@ def test_a_host_gets_no_more_connections_than_allowed(spark):
     assert fetched.select(F.spark_partition_id()).distinct().count() <= 2
 
 
+@pytest.fixture
+def serve(monkeypatch):
+    """Makes the test site public, and has it answer every request alike."""
+
+    def look_up(host, port):
+        return [(None, None, None, "", ("1.2.3.4" if host == "odd.example" else host, 0))]
+
+    def answer_with(status, headers):
+        def respond(_, request):
+            requested.append(request.full_url)
+            body = io.BytesIO(b"ol\xe1")
+            response = addinfourl(body, message_from_string(headers), request.full_url, status)
+            response.msg = ""
+            return response
+
+        requested = []
+        monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", respond)
+        monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", respond)
+        return requested
+
+    monkeypatch.setattr(socket, "getaddrinfo", look_up)
+    return answer_with
+
+
 @pytest.mark.parametrize(
     ("status", "charset", "html"), [(200, "latin-1", "olá"), (404, "nonsense", "ol\ufffd")]
 )
-def test_pages_and_error_pages_are_decoded_by_their_charset(monkeypatch, status, charset, html):
-    headers = message_from_string(f"Content-Type: text/html; charset={charset}")
-
-    def urlopen(request, timeout):
-        assert request.full_url == f"{SITE}/%C3%A9%20%2F?a=b"
-        if status >= 400:
-            raise HTTPError(request.full_url, status, "", headers, io.BytesIO(b"ol\xe1"))
-        return addinfourl(io.BytesIO(b"ol\xe1"), headers, request.full_url, status)
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+def test_pages_and_error_pages_are_decoded_by_their_charset(serve, status, charset, html):
+    requested = serve(status, f"Content-Type: text/html; charset={charset}")
     response = web.http_get(f"{SITE}/é %2F?a=b")
     assert (response["http_status"], response["html"]) == (status, html)
+    assert requested == [f"{SITE}/%C3%A9%20%2F?a=b"]
 
 
 def test_local_files_are_never_fetched():
     with pytest.raises(ValueError, match="web addresses"):
         web.http_get("file:///etc/hostname")
+
+
+def test_a_redirect_cannot_lead_into_a_private_network(serve):
+    requested = serve(302, "Location: http://10.0.0.1/")
+    with pytest.raises(PermissionError, match="public addresses"):
+        web.http_get(f"{SITE}/")
+    assert requested == [f"{SITE}/"]

@@ -155,6 +155,23 @@ def test_a_continuous_load_counts_and_stores_once_wherever_it_dies(
     assert set(read_files(root)) == {"processed/a b.html", "unprocessed/bad.html"}
 
 
+def test_a_continuous_load_resumes_though_its_batchs_files_are_archived(spark, out, monkeypatch):
+    def archive_then_die(load, pending):
+        archive(load, pending)
+        raise RuntimeError("power cut")
+
+    root, archive = f"{out}/bucket", NewsLoad.archive
+    job = news.ContinuousLoad(spark, out, NewsLoad.into(out, Bucket(spark, root), by_headings))
+    write_files(root, {"unprocessed/a.html": b"<h1>T</h1>\n<p>r"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(NewsLoad, "archive", archive_then_die)
+        job.run(job.load.bucket.watch())
+    write_files(root, {"unprocessed/b.html": b"<h1>T</h1><p>r"})
+    job.run(job.load.bucket.watch())
+    assert_rows(job.files().select("file_name", "stored"), [("a.html", True), ("b.html", True)])
+    assert job.destination.last_totals().first()[2:] == (2, 3)
+
+
 def test_daily_leaders(spark, data, out, feed):
     job = feed(lambda: news.DailyLeaders(spark, out), "news")
     lists = job.lists.read().drop("collected_at", "resume_length")
