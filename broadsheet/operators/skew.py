@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from broadsheet.session import shuffle_width
+from broadsheet.session import parallelism, shuffle_width
 
 # A key is hot if it has this many rows and also this share of all rows.
 HOT_ROWS = 5_000
@@ -67,5 +67,7 @@ def _salt_count(spark: SparkSession) -> int:
 
 def _hot_keys(keys: DataFrame) -> list[int]:
     most = int(1 / HOT_SHARE)
+    # One task merges all the sketches, so there is one per core rather than one per split.
+    keys = keys.coalesce(parallelism(keys.sparkSession))
     total, leaders = keys.selectExpr("count(*)", f"approx_top_k(key, {most}, {4 * most})").first()
     return [key for key, count in leaders if count >= max(HOT_ROWS, HOT_SHARE * total)]

@@ -40,13 +40,16 @@ class PackedArchive(Table):
         super().__init__(spark, path, f"{SCHEMAS['bucket_objects']}, landed_day date", "landed_day")
 
     def pack(self, objects: DataFrame) -> None:
-        """Replace the days on which `objects` landed, then verify their counts and hashes."""
+        """Replace the days on which `objects` landed, if their counts and hashes read back."""
         dated = objects.withColumn("landed_day", day("modified_at"))
         expected = _digest_per_day(dated)
-        self.replace_days(dated, expected)
-        found = _digest_per_day(self.read(expected))
-        if wrong := sorted(str(day) for day in expected if found.get(day) != expected[day]):
-            raise PackingError(f"The packed archive differs from its source on {', '.join(wrong)}.")
+
+        def verify(written: DataFrame) -> None:
+            found = _digest_per_day(written)
+            if wrong := sorted(str(one) for one in expected if found.get(one) != expected[one]):
+                raise PackingError(f"What was packed differs from its source: {', '.join(wrong)}.")
+
+        self.replace_days(dated, expected, check=verify)
 
 
 def _digest_per_day(objects: DataFrame) -> dict:

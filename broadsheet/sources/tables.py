@@ -27,6 +27,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITES_PER_MERGE = 32
 
 Combine = Callable[[DataFrame], DataFrame]
+# Is given a write's rows as stored, and raises to keep them out of the table.
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -85,10 +87,14 @@ class Table:
         self._write(rows, self._folders(), batch_id)
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[date | None], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[date | None],
+        batch_id: int | None = None,
+        check: Check | None = None,
     ) -> None:
         """Make `rows` the content of `days`, and leave the other days' files alone."""
-        self._write(rows, self._folders(days), batch_id)
+        self._write(rows, self._folders(days), batch_id, check)
 
     def merge_days(self, rows: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Rewrite the days that `rows` touch as `combine` of their stored rows and `rows`."""
@@ -163,7 +169,11 @@ class Table:
             return reader.option("basePath", self.path).parquet(*paths)
 
     def _write(
-        self, rows: DataFrame, superseded: Collection[str], batch_id: int | None
+        self,
+        rows: DataFrame,
+        superseded: Collection[str],
+        batch_id: int | None,
+        check: Check | None = None,
     ) -> list[str]:
         if self.has_batch(batch_id):
             return []
@@ -179,6 +189,8 @@ class Table:
         else:
             rows.write.parquet(f"{self.path}/{folder}")
             added = [folder]
+        if check:
+            check(self._scan(added))
         folders = sorted({*before.folders, *added}.difference(superseded))
         last_batch = before.last_batch if batch_id is None else batch_id
         self._commit(_Commit(before.number + 1, folders, last_batch))

@@ -21,6 +21,7 @@ def spark():
         # A zone whose clocks jump in the middle of the data, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

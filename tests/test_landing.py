@@ -47,11 +47,16 @@ def test_packing_a_day_again_leaves_other_days_files_alone(spark, out):
     assert first_files < set(packed.read().inputFiles())
 
 
-def test_packing_notices_damage(spark, out, monkeypatch):
+def test_damaged_packing_does_not_replace_a_good_day(spark, out, monkeypatch):
+    objects = frame(spark, "bucket_objects", [stored("processed/a", b"1", "2025-03-03")])
     packed = archive.PackedArchive(spark, out)
+    packed.pack(objects)
     write = packed.replace_days
-    monkeypatch.setattr(
-        packed, "replace_days", lambda rows, days: write(rows.withColumn("body", F.lit(b"2")), days)
-    )
+
+    def write_damaged(rows, days, check):
+        write(rows.withColumn("body", F.lit(b"2")), days, check=check)
+
+    monkeypatch.setattr(packed, "replace_days", write_damaged)
     with pytest.raises(archive.PackingError, match="2025-03-03"):
-        packed.pack(frame(spark, "bucket_objects", [stored("processed/a", b"1", "2025-03-03")]))
+        packed.pack(objects)
+    assert_rows(packed.read().select("body"), [(b"1",)])

@@ -215,6 +215,12 @@ def test_a_failed_and_repeated_append_adds_its_rows_once(spark, database):
     assert database.read().count() == len(good)
 
 
+def test_many_tasks_can_append_at_once(spark, database):
+    articles = spark.range(8_000, numPartitions=8).withColumns(dict.fromkeys(TEXTS, F.lit("text")))
+    database.append(articles, "load")
+    assert database.read().count() == 8_000
+
+
 def test_a_task_that_commits_twice_doubles_nothing(spark, database, monkeypatch):
     stage = NewsDatabase._stage
     monkeypatch.setattr(NewsDatabase, "_stage", lambda *args: [stage(*args), stage(*args)])
