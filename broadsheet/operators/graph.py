@@ -14,9 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import lookup, with_group_totals
+from broadsheet.operators.skew import lookup
 from broadsheet.session import fixed_partitioning, materialize
 
+# The labels of so many hops are stored as one, and so many of those again, to keep plans small.
+HOPS_PER_MERGE = 32
+
 
 def least_labels(
     graph: DataFrame,
@@ -29,6 +32,7 @@ def least_labels(
     A label is the columns named in `advance`, compared in that order; `advance` also says what
     each becomes across a link. Only rows for which `goes_on` holds are followed. Further seed
     columns are carried along and keep walks apart. Returns the least label of each URL and walk.
+    A hop stores only the labels that it lowered.
     """
     walk = [name for name in seeds.columns if name not in ("url", *advance)]
 
@@ -43,12 +47,21 @@ def least_labels(
         leaving = lookup(active, links, ["url"], walk) if walk else active.join(links, "url")
         return least(leaving.withColumns(dict(advance)).withColumn("url", F.explode("targets")))
 
+    def known(parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts).withColumn("_new", F.lit(False))
+
     with fixed_partitioning(graph):
-        labels = materialize(least(seeds.withColumn("_new", F.lit(True))))
-        while not (active := labels.where("_new").where(goes_on)).isEmpty():
-            known = labels.withColumn("_new", F.lit(False))
-            labels = materialize(least(known.unionByName(offers_from(active))))
-    return labels.drop("_new")
+        lowered = materialize(least(seeds.withColumn("_new", F.lit(True))))
+        stored, hops = [lowered], 1
+        while not (active := lowered.where(goes_on)).isEmpty():
+            contest = known(stored).unionByName(offers_from(active))
+            lowered = materialize(least(contest).where("_new"))
+            stored.append(lowered)
+            hops = unmerged = hops + 1
+            while unmerged % HOPS_PER_MERGE == 0:
+                stored[-HOPS_PER_MERGE:] = [materialize(least(known(stored[-HOPS_PER_MERGE:])))]
+                unmerged //= HOPS_PER_MERGE
+    return least(known(stored)).drop("_new")
 
 
 def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -102,7 +115,8 @@ def components(edges: DataFrame) -> DataFrame:
         return rows.select(F.inline(F.array(edge(node, root), edge(root, node))))
 
     def with_least_neighbour(rows: DataFrame) -> DataFrame:
-        return with_group_totals(rows, ["node"], ["root"], least=(F.min, F.least(node, root)))
+        minima = rows.groupBy("node").agg(F.min(F.least(node, root)).alias("least"))
+        return lookup(rows, minima, ["node"], ["root"])
 
     def are_all_stars(rows: DataFrame) -> bool:
         unsettled = (F.bool_or(root < node) & (F.count("*") > 1)).alias("unsettled")
@@ -110,7 +124,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     def large_stars(rows: DataFrame) -> DataFrame:
         greater_ends = with_least_neighbour(both_ways(rows)).where(root > node)
-        return greater_ends.select(root.alias("node"), least.alias("root")).distinct()
+        return greater_ends.select(root.alias("node"), least.alias("root"))
 
     def small_stars(rows: DataFrame) -> DataFrame:
         both_ends = F.inline(F.array(edge(node, least), edge(root, least)))
@@ -121,5 +135,5 @@ def components(edges: DataFrame) -> DataFrame:
 
     edges = stored(edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
     while not are_all_stars(edges):
-        edges = stored(small_stars(large_stars(edges)))
+        edges = stored(small_stars(stored(large_stars(edges))))
     return edges

@@ -3,19 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
+BITMAP_WORDS = 1 << 20
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """About how much memory rows of numbers, times, texts and bytes take. Runs a job."""
-    of_any_length = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    lengths = (f"zeroifnull(octet_length({name}))" for name in of_any_length)
-    row_bytes = " + ".join([str(16 * len(rows.columns)), *lengths])
-    return rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    """About how much memory rows take; nested values count as their JSON. Runs a job."""
+    row_bytes = F.lit(16 * len(rows.columns)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(name) if "<" in kind else name))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are measured to be few enough to broadcast."""
+    return size_in_bytes(rows) <= BROADCAST_BYTES
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may agree with a row of `keys`, and those that surely do not, unshuffled.
+
+    The keys are set in a Bloom filter of at most `BITMAP_WORDS` words, which is broadcast. It lets
+    few other rows pass for up to some millions of keys, and ever more beyond, but misses none.
+    """
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(key, F.lit(BITMAP_WORDS))
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
 
 
 def having_keys(
@@ -23,13 +47,14 @@ def having_keys(
 ) -> DataFrame:
     """The rows of `table` that agree with some row of `keys`, which should be cheap to read.
 
-    Few keys are broadcast and filter the table where it is scanned; many meet it in a shuffled
-    join. `per_key` reduces each key's rows: after the filter, or else before the join, so that a
-    hot key cannot skew it.
+    Few keys are broadcast and filter the table where it is scanned. Of many, only a bitmap is, and
+    the rows that pass it meet the keys in a shuffled join. `per_key` reduces each key's rows: after
+    the filter, or else before the join, so that a hot key cannot skew it.
     """
-    if size_in_bytes(keys) <= BROADCAST_BYTES:
+    if is_small(keys):
         return per_key(table.join(F.broadcast(keys), keys.columns, "semi"))
-    return per_key(table).join(keys, keys.columns, "semi")
+    candidates, _ = split_by_keys(table, keys)
+    return per_key(candidates).join(keys, keys.columns, "semi")
 
 
 def of_unknown_size(rows: DataFrame) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.session import parallelism, shuffle_width
+from broadsheet.operators.joins import is_small
+from broadsheet.session import materialize, parallelism, shuffle_width
 
-# A key is hot if it has this many rows and also this share of all rows.
+# A key is hot if it has this many rows, and also this share of what one shuffle partition gets.
 HOT_ROWS = 5_000
-HOT_SHARE = 0.001
+HOT_SHARE_OF_PARTITION = 0.25
+# A hot key is cut into parts of about this share of a partition.
+PART_SHARE_OF_PARTITION = 0.05
+# The most items that Spark's frequent-items sketch can track.
+_SKETCH_CAPACITY = 1_000_000
 
 
 def lookup(
@@ -28,15 +34,25 @@ def lookup(
     their rows are dealt out by `spread_by`, and only their entries in `table` are repeated.
     """
     key = F.xxhash64(*on)
-    hot_keys = _hot_keys(rows.select(key.alias("key")))
-    if not hot_keys:
+    parts = _parts_of_hot_keys(rows.select(key.alias("key")))
+    if not parts:
         return rows.join(table, list(on), how)
-    salts = F.when(key.isin(hot_keys), _salt_count(rows.sparkSession)).otherwise(1)
+    parts_of = F.from_json(F.lit(json.dumps(parts)), "map<string, int>")
+    salts = F.when(key.isin(list(parts)), parts_of[key.cast("string")]).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def attach(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """As `lookup`, but `rows` are not shuffled if the stored `table` is measured to be small."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on))
+    return lookup(rows, table, on, spread_by)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,29 +61,28 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's group, given as `name=(F.sum | F.min | F.max, value)`.
 
-    The same as a window over `keys`, but a group is never sorted in one task: it is totalled in
-    salted parts, one delegate row per part meets the others, and each takes the result back.
-    `identity` tells a group's rows apart. The input is read once.
+    The same as a window over `keys`, but a group is never sorted in one task: it is totalled by
+    a partial aggregate, and the rows are shuffled once to meet their totals. `identity` tells a
+    group's rows apart. The input is computed once, now.
     """
-    part = Window.partitionBy(*keys, "_salt")
-    delegates = Window.partitionBy(*keys, F.when(~F.col("_delegate"), F.col("_salt")))
-    return (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), _salt_count(rows.sparkSession)))
-        .withColumn("_delegate", F.row_number().over(part.orderBy(*identity)) == 1)
-        .withColumns({name: merge(value).over(part) for name, (merge, value) in totals.items()})
-        .withColumns({name: merge(name).over(delegates) for name, (merge, _) in totals.items()})
-        .withColumns({name: F.max_by(name, "_delegate").over(part) for name in totals})
-        .drop("_salt", "_delegate")
-    )
-
-
-def _salt_count(spark: SparkSession) -> int:
-    return 4 * shuffle_width(spark)
+    # Joined as a struct, null keys form a group like any other.
+    stored = materialize(rows).withColumn("_group", F.struct(*keys))
+    merged = (merge(value).alias(name) for name, (merge, value) in totals.items())
+    groups = stored.groupBy("_group").agg(*merged)
+    return lookup(stored, groups, ["_group"], identity).drop("_group")
 
 
-def _hot_keys(keys: DataFrame) -> list[int]:
-    most = int(1 / HOT_SHARE)
+def _parts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+    """Into how many parts each hot key must be cut."""
+    width = shuffle_width(keys.sparkSession)
+    most = min(int(width / HOT_SHARE_OF_PARTITION), _SKETCH_CAPACITY)
+    tracked = min(max(8 * most, 4_000), _SKETCH_CAPACITY)
     # One task merges all the sketches, so there is one per core rather than one per split.
     keys = keys.coalesce(parallelism(keys.sparkSession))
-    total, leaders = keys.selectExpr("count(*)", f"approx_top_k(key, {most}, {4 * most})").first()
-    return [key for key, count in leaders if count >= max(HOT_ROWS, HOT_SHARE * total)]
+    total, leaders = keys.selectExpr("count(*)", f"approx_top_k(key, {most}, {tracked})").first()
+    per_partition = total / width
+    return {
+        key: int(count / (PART_SHARE_OF_PARTITION * per_partition))
+        for key, count in leaders
+        if count >= max(HOT_ROWS, HOT_SHARE_OF_PARTITION * per_partition)
+    }

@@ -57,17 +57,39 @@ def test_keys_are_broadcast_only_below_the_size_limit(spark, log, monkeypatch, l
     with overriding(spark, UNMERGED_SHUFFLES):
         keys = spark.range(20).selectExpr("int(id % 10) AS key")
         found = joins.having_keys(log, keys, lambda rows: rows.groupBy("key").count())
-        assert ("BroadcastHashJoin" in physical_plan(found)) == is_broadcast
+        assert ("SortMergeJoin" not in physical_plan(found)) == is_broadcast
         assert_rows(found, log.where("key < 10").groupBy("key").count().collect())
 
 
-def test_group_totals_equal_a_window_but_are_spread_out(spark, log):
+@pytest.mark.parametrize(("words", "most_passing"), [(joins.BITMAP_WORDS, 1_010), (2, 20_000)])
+def test_a_bitmap_misses_no_key_however_full(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    keys = spark.range(1_000).selectExpr("int(nullif(id, 0)) AS key")
+    possible, others = joins.split_by_keys(rows, keys)
+    assert others.where("key IS NULL OR key < 1000").isEmpty()
+    assert possible.count() == 20_000 - others.count() <= most_passing
+
+
+def test_the_more_partitions_the_smaller_a_share_makes_a_key_hot(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    rows = spark.range(100_000).selectExpr("id", "if(id < 50, 0, id) AS key")
+    for partitions, is_salted in ((8, False), (4_000, True)):
+        with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+            joined = skew.lookup(rows, rows.select("key").distinct(), ["key"], ["id"])
+            assert ("_salt" in physical_plan(joined)) == is_salted
+
+
+def test_group_totals_equal_a_window_but_are_spread_out(spark, log, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    log = log.withColumn("key", F.nullif("key", F.lit(3)))
     group = Window.partitionBy("key")
     plain = log.select("*", F.sum("value").over(group), F.min("n").over(group))
     totals = skew.with_group_totals(log, ["key"], ["n"], sum=(F.sum, "value"), min=(F.min, "n"))
     assert_rows(totals, plain.collect())
     with overriding(spark, UNMERGED_SHUFFLES):
         assert largest_share(totals.where("min >= 0")) < 0.3
+        assert physical_plan(totals.select("*")).count("Exchange hashpartitioning") == 3
 
 
 @pytest.mark.parametrize("slice_size", [1, 10])
@@ -137,6 +159,22 @@ def test_a_walk_lowers_labels_that_it_has_already_given(spark):
     assert_rows(reached, [("a", 0), ("b", 1), ("c", 2), ("d", 3)])
 
 
+def test_a_walk_along_a_chain_does_not_store_all_labels_at_each_hop(spark, monkeypatch):
+    written = []
+
+    def counting(rows):
+        written.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    monkeypatch.setattr(graph, "HOPS_PER_MERGE", 5)
+    pages = spark.range(12).selectExpr("id AS url", "array(id + 1, 0) AS targets")
+    seeds = spark.range(1).selectExpr("id AS url", "0 AS hops")
+    reached = graph.least_labels(pages, seeds, {"hops": F.col("hops") + 1})
+    assert_rows(reached, [(n, n) for n in range(13)])
+    assert sum(written) <= 2 * 13
+
+
 def test_checkpoints_keep_a_fixed_partitioning_and_the_session_its_settings(spark, log):
     with fixed_partitioning(log):
         counts = materialize(log.groupBy("key").count())
