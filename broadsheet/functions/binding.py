@@ -13,6 +13,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(items: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each item of a non-empty array, the associative `merge` of all items up to it.
+
+    Appending to an array copies it, so this takes logarithmically many whole passes instead.
+    """
+
+    def reach_further_back(merged: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(
+            merged,
+            lambda own, at: F.when(at < reach, own).otherwise(merge(merged[at - reach], own)),
+        )
+
+    def all_passes(values: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+        return F.aggregate(steps, values, reach_further_back)
+
+    return let(items, all_passes)
+
+
 def once(value: Column) -> Column:
     """`value` as a select item that later filters read instead of computing it again.
 

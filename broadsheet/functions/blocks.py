@@ -1,7 +1,7 @@
 """A page's paragraphs and headings, as an array of (tag, text) in start-tag order.
 
-Sloppy pages leave paragraphs unclosed, and there are two ways to read them. `nested_blocks` lets
-an unclosed paragraph contain what follows, which is what the extraction model is given;
+Sloppy pages leave paragraphs unclosed, and there are two ways to read them. `with_nested_blocks`
+lets an unclosed paragraph contain what follows, which is what the extraction model is given;
 `flat_blocks` ends it at the next block, so that no text appears twice.
 """
 
@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from broadsheet.functions import markup
 from broadsheet.functions.entities import decode_entities
@@ -28,7 +29,10 @@ CONTAINER_TAGS = ("article", "body", "div", "footer")
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# How much parsed text a task holds before it hands the rows on.
+OUTPUT_CHARS = 16 << 20
 
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BLOCKS = pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string())]))
 # Text, then the name of an end tag, or the name and any self-closing slash of a start tag.
 _TEXT_THEN_TAG = re.compile(
@@ -41,17 +45,43 @@ _TEXT_THEN_TAG = re.compile(
 )
 
 
-def nested_blocks(html: Column | str, tags: Collection[str] = BLOCK_TAGS) -> Column:
-    """Blocks with all their descendants' text. Matching end tags takes a stack, hence Python."""
+def with_nested_blocks(
+    pages: DataFrame, tags: Collection[str] = BLOCK_TAGS, tolerant: bool = False
+) -> DataFrame:
+    """Replace `html` by `blocks` with all their descendants' text, which takes a stack in Python.
+
+    Unclosed paragraphs can make a page's blocks far larger than the page, so rows leave in batches
+    of about `OUTPUT_CHARS`. With `tolerant`, a page that cannot be parsed has null blocks instead
+    of ending the job. All other columns pass through Python, so select only those that are needed.
+    """
+
+    def parse(page: str | None) -> list[tuple[str, str]] | None:
+        try:
+            return parse_blocks(page or "", tags)
+        except Exception:
+            if tolerant:
+                return None
+            raise
+
+    def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, parsed, known, chars = batch.drop_columns("html"), [], {}, 0
+            for end, page in enumerate(batch["html"].to_pylist(), 1):
+                blocks = known[page] = known[page] if page in known else parse(page)
+                parsed.append(blocks)
+                chars += sum(len(text) for _, text in blocks or ())
+                if chars >= OUTPUT_CHARS or end == len(batch):
+                    rows = others.slice(end - len(parsed), len(parsed))
+                    yield rows.append_column("blocks", pa.array(parsed, _BLOCKS))
+                    parsed, known, chars = [], {}, 0
+
+    blocks_field = StructType.fromDDL("blocks array<struct<tag: string, text: string>>")
+    return pages.mapInArrow(parse_batches, StructType([*pages.drop("html").schema, *blocks_field]))
 
-    @F.arrow_udf("array<struct<tag: string, text: string>>")
-    def blocks(pages: pa.Array) -> pa.Array:
-        distinct = pages.fill_null("").dictionary_encode()
-        parsed = [parse_blocks(page, tags) for page in distinct.dictionary.to_pylist()]
-        return pa.array(parsed, _BLOCKS).take(distinct.indices)
 
-    # The result is deterministic; the mark keeps Catalyst from parsing again for every filter.
-    return blocks.asNondeterministic()(html)
+def _decoded(text: str) -> str:
+    # Python refuses to read very long numbers, and eight digits are already beyond Unicode.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def parse_blocks(html: str, tags: Collection[str] = BLOCK_TAGS) -> list[tuple[str, str]]:
@@ -64,7 +94,7 @@ def parse_blocks(html: str, tags: Collection[str] = BLOCK_TAGS) -> list[tuple[st
     texts, blocks, stack, open_count = [], [], [], defaultdict(int)
     for text, ended, started, self_closed in _TEXT_THEN_TAG.findall(html):
         if text and not open_count["template"]:
-            texts.append(unescape(text) if "&" in text else text)
+            texts.append(_decoded(text) if "&" in text else text)
         if started:
             name = started.lower()
             element = [name, len(texts), None]
@@ -85,23 +115,23 @@ def parse_blocks(html: str, tags: Collection[str] = BLOCK_TAGS) -> list[tuple[st
     return [(name, "".join(texts[start:end]).strip()) for name, start, end in blocks]
 
 
-def flat_blocks(html: Column | str, tags: Collection[str] = BLOCK_TAGS) -> Column:
+def flat_blocks(html: Column, tags: Collection[str] = BLOCK_TAGS) -> Column:
     """Blocks that end at the next block, at a block's or container's end tag, or with the page."""
     opening = markup.named(*tags)
     boundary = f"{opening}|/{markup.named(*tags, *CONTAINER_TAGS)}"
-    skipped = f"{markup.TEMPLATE}|{markup.MARKUP}"
     next_block = (
-        rf"(?is)\G{markup.tokens_until(opening, skipped)}"
-        rf"(<{opening}{markup.ASSIGNMENTS}[^>]*+>{markup.tokens_until(boundary, skipped)})"
+        rf"(?is)\G{markup.tokens_until(opening)}"
+        rf"(<{opening}{markup.ASSIGNMENTS}[^>]*+>{markup.tokens_until(boundary)})"
     )
-    next_text = rf"(?is)(?:<(?:{skipped}))*+(<?[^<]*+)"
+    next_text = rf"(?is)(?:<(?:{markup.MARKUP}))*+(<?[^<]*+)"
 
     def read_block(source: Column) -> Column:
         tag = F.lower(F.regexp_extract(source, rf"(?i)<({markup.TAG_NAME})", 1))
         texts = F.transform(F.regexp_extract_all(source, F.lit(next_text), 1), decode_entities)
         return F.struct(tag.alias("tag"), strip(F.concat_ws("", texts)).alias("text"))
 
-    return F.transform(F.regexp_extract_all(html, F.lit(next_block), 1), read_block)
+    sources = F.regexp_extract_all(markup.without_templates(html), F.lit(next_block), 1)
+    return F.transform(sources, read_block)
 
 
 def page_text(blocks: Column) -> Column:

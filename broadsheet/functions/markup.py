@@ -7,9 +7,12 @@ script or tag that is cut off ends with the page. Each describes what follows a
 
 from __future__ import annotations
 
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from broadsheet.functions.binding import let, running
 from broadsheet.functions.entities import decode_entities
 
 _VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
@@ -51,14 +54,24 @@ def tokens_until(stop: str, token: str = MARKUP) -> str:
     return rf"{_TEXT}(?:<(?!{stop})(?:{token}|){_TEXT})*+"
 
 
-def _template(nesting: int) -> str:
+def without_templates(html: Column) -> Column:
+    """`html` with an ignored token in place of each template, however deeply they are nested."""
     name = named("template")
-    token = f"{_template(nesting - 1)}|{MARKUP}" if nesting > 1 else MARKUP
-    return rf"{name}{ASSIGNMENTS}(?:[^>]++(?<!/))?+>{tokens_until('/' + name, token)}[^>]*+>?"
+    tag = rf"{name}{ASSIGNMENTS}(?:[^>]++(?<!/))?+>|/{name}{TAG_REST}"
+    tag_then_stretch = F.lit(rf"(?is)\G(<(?:{tag})|)({tokens_until(tag)})")
+    tags, stretches = (F.regexp_extract_all(html, tag_then_stretch, group) for group in (1, 2))
+
+    def step(found: Column) -> Column:
+        return F.when(found == "", 0).when(found.startswith("</"), -1).otherwise(1)
 
+    def outside(balances: Column) -> Column:
+        # Stray end tags are ignored, so no template is open where the balance is at its lowest yet.
+        lowest = running(balances, F.least)
+        depths = F.zip_with(balances, lowest, lambda now, low: now - F.least(low, F.lit(0)))
+        return F.zip_with(depths, stretches, lambda depth, stretch: F.when(depth == 0, stretch))
 
-# A template element with its content, which may hold templates up to eight deep.
-TEMPLATE = _template(nesting=8)
+    stripped = F.array_join(let(running(F.transform(tags, step), add), outside), "<!>")
+    return F.when(html.rlike("(?i)<template"), stripped).otherwise(html)
 
 
 def attribute_values(html: Column | str, tag: str, attribute: str) -> Column:

@@ -1,31 +1,85 @@
 """JSON read by the letter of RFC 8259.
 
 Spark's JSON functions are forgiving: they take single quotes and NaN, ignore text after the first
-value and turn numbers into strings. Replies and messages must be judged without that kindness.
+value and turn numbers into strings. Yet they give up on deep nesting and long numbers. So texts are
+checked by their tokens here, and Spark's parser only ever sees flat objects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from broadsheet.functions.binding import let, running
 
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LITERAL = r"true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# No literal that is longer can be a 64-bit integer.
+_LONGEST_LITERAL = 20
+# No key that is longer can be a member's name, even with every character escaped.
+_LONGEST_KEY = 2_000
+# The next token; or an empty one, with all the rest, where the text stops being made of tokens.
+_TOKEN = rf"(?s)\G{_SPACE}(?:({_STRING}|{_LITERAL}|[\[\]{{}}:,])|.+)"
 
-def _parses_between(before: str, text: Column, after: str) -> Column:
-    document = F.concat(F.lit('{"value":' + before), text, F.lit(after + ',"end":true}'))
-    return F.from_json(document, "end boolean", _STRICT)["end"].isNotNull()
+# The usual text, which needs no second look: an object of short keys, strings and short literals.
+_PLAIN_VALUE = rf"(?:{_STRING}|true|false|null|-?(?:0|[1-9][0-9]{{0,18}}))"
+_PLAIN_MEMBER = rf'{_SPACE}"\w{{0,99}}"{_SPACE}:{_SPACE}{_PLAIN_VALUE}{_SPACE}'
+_PLAIN_OBJECT = rf"\A{_SPACE}\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}{_SPACE}\z"
+# One value and then flat containers, where 's' is a string and 'v' any other value.
+_OUTLINE = r"\A[sv](?:\[(?:[sv](?:,[sv])*+)?+\]|\{(?:s:[sv](?:,s:[sv])*+)?+\})*+\z"
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one JSON value, with nothing but white space around it.
+def _with_tokens(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of a text's tokens and of the depth after each; null if it has none."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def with_depths(tokens: Column) -> Column:
+        return F.when(F.size(tokens) > 0, body(tokens, running(F.transform(tokens, step), add)))
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 1), with_depths)
+
+
+def _outline(tokens: Column, depths: Column) -> Column:
+    """The tokens' kinds level by level, each container standing as a value in the level above."""
+
+    def placed(depth: Column, at: Column) -> Column:
+        first = F.rpad(tokens[at], 1, "?")
+        kind = F.translate(F.regexp_replace(first, r"[\w-]", "v"), '"', "s")
+        level = depth + first.isin("]", "}").cast("int")
+        own = F.struct(level.alias("level"), at.alias("at"), kind.alias("kind"))
+        above = F.struct((depth - 1).alias("level"), at.alias("at"), F.lit("v").alias("kind"))
+        return F.when(first.isin("[", "{"), F.array(own, above)).otherwise(F.array(own))
+
+    return F.array_join(F.sort_array(F.flatten(F.transform(depths, placed)))["kind"], "")
 
-    Only such a text is valid both as an object's member and as an array's content: whatever could
-    follow a value in one place is a syntax error in the other.
-    """
-    return _parses_between("", text, "") & _parses_between("[", text, "]")
+
+def _flattened(tokens: Column, depths: Column) -> Column:
+    """A container without what is nested in it, long numbers or long keys."""
+
+    def kept(depth: Column, at: Column) -> Column:
+        token = tokens[at]
+        is_long_key = (F.get(tokens, at + 1) == ":") & (F.length(token) > _LONGEST_KEY)
+        return (
+            F.when(token.isin("]", "}"), F.when(depth == 0, token).when(depth == 1, "null"))
+            .when(depth != 1, None)
+            .when(token.startswith('"'), F.when(is_long_key, '""').otherwise(token))
+            .when(F.length(token) > _LONGEST_LITERAL, "null")
+            .otherwise(token)
+        )
+
+    return F.array_join(F.transform(depths, kept), "")
+
+
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value, with nothing but white space around it."""
+    has_sound_outline = _with_tokens(text, _outline).rlike(_OUTLINE).eqNullSafe(True)
+    return F.when(text.rlike(_PLAIN_OBJECT), True).otherwise(has_sound_outline)
 
 
 def is_object(text: Column) -> Column:
@@ -34,8 +88,12 @@ def is_object(text: Column) -> Column:
 
 
 def members(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level members as variants; the last of a repeated key wins."""
-    return F.from_json(text, ", ".join(f"{name} variant" for name in names), _STRICT)
+    """A struct of the named top-level members of valid JSON, as variants.
+
+    The last of a repeated key wins. Containers and numbers beyond 64 bits may count as null.
+    """
+    flat = F.when(text.rlike(_PLAIN_OBJECT), text).otherwise(_with_tokens(text, _flattened))
+    return F.from_json(flat, ", ".join(f"{name} variant" for name in names))
 
 
 def as_string(member: Column) -> Column:

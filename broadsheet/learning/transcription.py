@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.blocks import nested_blocks
+from broadsheet.functions.blocks import with_nested_blocks
 from broadsheet.functions.keys import ARCHIVED, WAITING, file_name, is_page_file, is_under
-from broadsheet.functions.text import filled_lines
+from broadsheet.functions.text import filled_lines, words
 from broadsheet.learning.classifier import TermClassifier, magnitude, traits
 from broadsheet.learning.evaluation import save
 from broadsheet.operators.ranking import latest
@@ -21,10 +21,10 @@ _NEAR = 5
 
 
 def _describe(block: Column, index: Column) -> Column:
-    """A block with its label and with what it looks like among the page's `blocks`."""
+    """A block with its label, its words, and what it looks like among the page's `blocks`."""
     text = block["text"]
     before, after = F.get("blocks", index - 1), F.get("blocks", index + 1)
-    terms = traits(
+    looks = traits(
         tag=block["tag"],
         size=magnitude(text),
         opening=F.substring_index(text, " ", 1),
@@ -41,7 +41,7 @@ def _describe(block: Column, index: Column) -> Column:
         (index + 1).alias("pos"),
         (text != "").alias("filled"),
         F.array_contains("recorded_lines", text).alias("label"),
-        terms.alias("terms"),
+        F.concat(words(text), looks).alias("terms"),
     )
 
 
@@ -78,13 +78,10 @@ def transcribe(objects: DataFrame, judged: DataFrame, path: str) -> DataFrame:
     recorded transcription; `label` says the same of waiting pages that have a record. The model,
     the predictions and each waiting file's transcription are saved under `path`.
     """
-    pages = materialize(
-        decode_pages(objects.where(is_page_file(WAITING, ARCHIVED))).select(
-            file_name().alias("file_name"),
-            is_under(WAITING).alias("waiting"),
-            nested_blocks("html").alias("blocks"),
-        )
+    files = decode_pages(objects.where(is_page_file(WAITING, ARCHIVED))).select(
+        file_name().alias("file_name"), is_under(WAITING).alias("waiting"), "html"
     )
+    pages = materialize(with_nested_blocks(files))
     records = materialize(_recorded_lines(judged))
     waiting = pages.where("waiting")
     archived_only = pages.where("NOT waiting").join(waiting, "file_name", "anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.blocks import headline_and_lead, nested_blocks
+from broadsheet.functions.blocks import headline_and_lead, with_nested_blocks
 from broadsheet.functions.text import sha256
 from broadsheet.functions.urls import ARTICLE_PATTERN
 from broadsheet.operators.sequences import runs, with_previous
@@ -61,10 +61,9 @@ class PageHistory:
 
 def changed_headlines(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataFrame:
     """Each fetch of an article whose first non-empty h1 differs from the URL's previous one."""
+    good = article_fetches(fetches, pattern).where("http_status = 200")
     headlines = (
-        article_fetches(fetches, pattern)
-        .where("http_status = 200")
-        .withColumn("blocks", nested_blocks("html", tags=["h1"]))
+        with_nested_blocks(good.select("url", *FETCH_ORDER, "html"), tags=["h1"])
         .select("url", *FETCH_ORDER, headline_and_lead(F.col("blocks"))[0].alias("headline"))
         .where("headline IS NOT NULL")
         .distinct()

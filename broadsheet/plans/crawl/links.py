@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.markup import attribute_values
 from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article, is_web_address, resolve
+from broadsheet.operators.joins import split_by_keys
 from broadsheet.operators.ranking import latest
 from broadsheet.operators.skew import lookup
 from broadsheet.session import fixed_partitioning, materialize
@@ -31,6 +32,16 @@ def article_fetches(fetches: DataFrame, pattern: str = ARTICLE_PATTERN) -> DataF
     return answered(fetches).where(is_article("url", pattern))
 
 
+def each_once(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """`pages`, which come from the fetch log `log`, without the repeats of a row.
+
+    Repeated ids are found in the log's id column alone. Only their pages are shuffled.
+    """
+    repeated = log.groupBy("fetch_id").count().where("count > 1").select("fetch_id")
+    doubtful, single = split_by_keys(pages, repeated)
+    return single.union(doubtful.distinct())
+
+
 @cache
 def addresses() -> Column:
     """Where each anchor in a row's `html` leads, resolved against the row's `url`."""

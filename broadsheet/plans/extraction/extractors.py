@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.blocks import headline_and_lead, nested_blocks, page_text
+from broadsheet.functions.blocks import headline_and_lead, page_text, with_nested_blocks
 from broadsheet.functions.text import total_length
-from broadsheet.plans.crawl.links import article_fetches
+from broadsheet.plans.crawl.links import article_fetches, each_once
 from broadsheet.plans.extraction.replies import (
     CALL_ORDER,
     REPLY_KEYS,
@@ -21,7 +21,7 @@ from broadsheet.plans.extraction.replies import (
 )
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.hosted_model import HostedModel, Question, Retries
-from broadsheet.sources.inputs import TEXT_COLUMNS, TEXTS, read_input
+from broadsheet.sources.inputs import TEXT_COLUMNS, TEXTS, read_input, spread
 from broadsheet.sources.tables import Table
 
 # Takes pages with `blocks`, `model_input`, `host` and whatever identifies them, and returns the
@@ -40,18 +40,17 @@ def extract(pages: DataFrame, extractor: Extractor) -> DataFrame:
     the length of the text that the extractor was given.
     """
     prepared = (
-        _with_defaults(pages, host=UNKNOWN_HOST)
-        .withColumn("blocks", nested_blocks("html"))
+        with_nested_blocks(_with_defaults(pages, host=UNKNOWN_HOST), tolerant=True)
+        .withColumn("_failure", F.when(F.col("blocks").isNull(), "unparsable"))
         .withColumn("model_input", page_text(F.col("blocks")))
         .withColumn("input_chars", total_length("model_input"))
-        .drop("html")
     )
     records = _with_defaults(extractor(prepared), reason=None, raw_reply=None)
     missing = (F.when(F.col(name).isNull(), f"no_{name}") for name in TEXTS)
     return (
-        records.withColumn("reason", F.coalesce("reason", *missing))
+        records.withColumn("reason", F.coalesce("_failure", "reason", *missing))
         .withColumn("accepted", F.col("reason").isNull())
-        .drop("blocks", "model_input")
+        .drop("blocks", "model_input", "_failure")
     )
 
 
@@ -64,14 +63,22 @@ def by_headings(pages: DataFrame) -> DataFrame:
 
 def by_recorded_calls(judged_calls: DataFrame) -> Extractor:
     """Answer each page, by its `file_name`, with what the model replied in earlier calls."""
-    answers = decisive_calls(
-        with_failure(judged_calls).select("file_name", "verdict", *CALL_ORDER, *_RECORD)
-    )
+    answers = _deciding_answers(judged_calls)
+    return lambda pages: _answered_by(pages, answers)
+
+
+def by_stored_calls(judged_calls: DataFrame, path: str) -> Extractor:
+    """As `by_recorded_calls`, but for many batches: each file's answer is worked out once, now.
+
+    The answers are stored at `path`, and a batch shuffles only those for its own files.
+    """
+    schema = ", ".join(f"{name} string" for name in ("file_name", "verdict", *_RECORD))
+    answers = Table(judged_calls.sparkSession, path, schema)
+    answers.replace(_deciding_answers(judged_calls))
 
     def extractor(pages: DataFrame) -> DataFrame:
-        answered = pages.join(answers, "file_name", "left")
-        reason = F.when(F.col("verdict").isNull(), NO_CALL).otherwise(F.col("reason"))
-        return answered.withColumn("reason", reason).select(*pages.columns, *_RECORD)
+        pages = materialize(pages.drop("blocks", "model_input"))
+        return _answered_by(pages, answers.matching(pages.select("file_name")))
 
     return extractor
 
@@ -104,9 +111,9 @@ def by_function(read_article: Callable[[str], Mapping[str, str]]) -> Extractor:
     return extractor
 
 
-def _is_record(reply: str) -> bool:
+def _is_record(reply: str, _text: str) -> bool:
     try:
-        record = json.loads(reply)
+        record = json.loads(reply, parse_int=float)
         return all(isinstance(record[key], str) for key in REPLY_KEYS.values())
     except (ValueError, TypeError, KeyError, RecursionError):
         return False
@@ -128,6 +135,17 @@ EXTRACTION = Question(
 _RECORD = (*TEXTS, "reason", "raw_reply")
 
 
+def _deciding_answers(judged_calls: DataFrame) -> DataFrame:
+    answers = with_failure(judged_calls).select("file_name", "verdict", *CALL_ORDER, *_RECORD)
+    return decisive_calls(answers)
+
+
+def _answered_by(pages: DataFrame, answers: DataFrame) -> DataFrame:
+    answered = pages.join(answers, "file_name", "left")
+    reason = F.when(F.col("verdict").isNull(), NO_CALL).otherwise(F.col("reason"))
+    return answered.withColumn("reason", reason).select(*pages.columns, *_RECORD)
+
+
 def _judge_answers(answers: DataFrame) -> DataFrame:
     records = with_failure(judge(answers.withColumn("complete", F.lit(True))))
     return records.drop("reply", "call_error", "usable", "complete", "verdict")
@@ -143,8 +161,9 @@ def article_extract_offline(
 ) -> DataFrame:
     """Extract every fetched article page, and store accepted and rejected records apart."""
     out = out or work_folder(spark, "articles")
-    fetches = article_fetches(read_input(spark, data_dir, "page_fetches"))
-    records = materialize(extract(fetches.select("fetch_id", "host", "html").distinct(), extractor))
+    fetches = read_input(spark, data_dir, "page_fetches")
+    pages = article_fetches(spread(fetches)).select("fetch_id", "host", "html")
+    records = materialize(extract(each_once(pages, fetches), extractor))
     schema = f"fetch_id bigint, accepted boolean, {TEXT_COLUMNS}"
     accepted = Table(spark, f"{out}/accepted", schema)
     rejected = Table(spark, f"{out}/rejected", f"{schema}, reason string, raw_reply string")

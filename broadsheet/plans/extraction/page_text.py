@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.blocks import flat_blocks, nested_blocks, page_text
+from broadsheet.functions.blocks import flat_blocks, page_text, with_nested_blocks
 from broadsheet.functions.keys import ARCHIVED, WAITING, is_page_file, is_under
 from broadsheet.functions.text import sha256, total_length
-from broadsheet.plans.crawl.links import answered
+from broadsheet.plans.crawl.links import answered, each_once
 from broadsheet.sources.bucket import decode_pages
-from broadsheet.sources.inputs import read_for_parsing, read_input
+from broadsheet.sources.inputs import read_for_parsing, read_input, spread
 
 
 def block_rows(pages: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -22,14 +22,14 @@ def block_rows(pages: DataFrame, key: str, blocks: Column) -> DataFrame:
 
 def fetched_blocks(fetches: DataFrame) -> DataFrame:
     """Each answered `fetch_id` once, with its nested `blocks`."""
-    pages = answered(fetches).select("fetch_id", "html").distinct()
-    return pages.select("fetch_id", nested_blocks("html").alias("blocks"))
+    pages = answered(spread(fetches)).select("fetch_id", "html")
+    return with_nested_blocks(each_once(pages, fetches))
 
 
 def with_model_input(objects: DataFrame) -> DataFrame:
     """Replace a file's `body` by `model_input`, the text that the extraction model would get."""
-    parsed = decode_pages(objects).withColumn("blocks", nested_blocks("html"))
-    return parsed.withColumn("model_input", page_text(F.col("blocks"))).drop("html", "blocks")
+    parsed = with_nested_blocks(decode_pages(objects))
+    return parsed.withColumn("model_input", page_text(F.col("blocks"))).drop("blocks")
 
 
 def group_by_model_input(objects: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def html_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_blocks_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block texts of sloppy web pages, without repeating those of unclosed paragraphs."""
-    return block_rows(read_for_parsing(spark, data_dir, "pages"), "page_id", flat_blocks("html"))
+    pages = read_for_parsing(spark, data_dir, "pages")
+    return block_rows(pages, "page_id", flat_blocks(F.col("html")))
 
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:

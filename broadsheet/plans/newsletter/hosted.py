@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.text import total_length
 from broadsheet.operators.day_ranges import Chooser
 from broadsheet.operators.skew import with_group_totals
 from broadsheet.plans.newsletter import writing
@@ -17,9 +18,7 @@ from broadsheet.session import materialize
 from broadsheet.sources.hosted_model import HostedModel, Question
 from broadsheet.sources.inputs import TEXTS
 
-ARTICLES_PER_HEAT = 200
-
-_ID_LIST = re.compile(r'\s*\{\s*"ids"\s*:\s*\[[-\d,\s]+\]\s*\}\s*')
+CHARS_PER_HEAT = 400_000
 
 
 class ModelUnavailable(RuntimeError):
@@ -27,15 +26,23 @@ class ModelUnavailable(RuntimeError):
 
 
 def by_hosted_editor(
-    model: HostedModel, size: int = ITEMS_PER_ISSUE, heat_size: int = ARTICLES_PER_HEAT
+    model: HostedModel, size: int = ITEMS_PER_ISSUE, heat_chars: int = CHARS_PER_HEAT
 ) -> Chooser:
     """Let the model choose. No prompt could hold a whole range, so the choice is a tournament.
 
-    Articles are dealt into heats of about `heat_size`, and each heat's best `size` go on until a
-    group has one heat left. The model sees every article's title and summary.
+    Whole articles are dealt into heats of about `heat_chars` characters, or of twice `size`
+    articles if those are longer. Each heat's best `size` go on until a group has one heat left.
+    A reply that leaves a place empty is asked for again.
     """
-    if heat_size < 2 * size:
-        raise ValueError("A heat must hold at least twice as many articles as it lets through.")
+
+    def fills_all_places(reply: str, ballot: str) -> bool:
+        field = {article["id"] for article in json.loads(ballot)}
+        try:
+            named = {number for number in json.loads(reply)["ids"] if type(number) is int}
+        except (ValueError, TypeError, KeyError, RecursionError):
+            return False
+        return len(named & field) >= min(size, len(field))
+
     question = Question(
         f"The next message lists news articles. Reply with the ids of the {size} most relevant and"
         ' striking ones, the best first, as the JSON object {"ids": [...]}.',
@@ -44,11 +51,11 @@ def by_hosted_editor(
             "properties": {"ids": {"type": "array", "items": {"type": "integer"}}},
             "required": ["ids"],
         },
-        accepts=lambda reply: bool(_ID_LIST.fullmatch(reply)),
+        accepts=fills_all_places,
     )
 
     def run_heats(articles: DataFrame, keys: Sequence[str], stage: int) -> DataFrame:
-        heats = _deal_heats(articles, keys, heat_size, stage)
+        heats = _deal_heats(articles, keys, heat_chars, 2 * size, stage)
         return materialize(_winners(_answered(model, heats, question, "ballot"), keys, size))
 
     def choose(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,24 +67,27 @@ def by_hosted_editor(
     return choose
 
 
-def _deal_heats(articles: DataFrame, keys: Sequence[str], heat_size: int, stage: int) -> DataFrame:
+def _deal_heats(
+    articles: DataFrame, keys: Sequence[str], heat_chars: int, fewest: int, stage: int
+) -> DataFrame:
     """One row per heat: its `field`, the `ballot` to show, and whether it's its group's `final`."""
-    counted = with_group_totals(articles, keys, ["id"], rivals=(F.sum, F.lit(1)))
-    heats = F.ceil(F.col("rivals") / heat_size)
+    sizes = {"rivals": (F.sum, F.lit(1)), "chars": (F.sum, total_length(*TEXTS))}
+    counted = with_group_totals(articles, keys, ["id"], **sizes)
+    heats = F.expr(f"greatest(1, least(ceil(chars / {heat_chars}), rivals DIV {fewest}))")
     heat = F.pmod(F.xxhash64("id", F.lit(stage)), heats)
     field = F.collect_list(F.struct("collected_at", "id", *TEXTS))
-    ballot = "transform(field, a -> struct(a.id AS id, a.title AS title, a.resume AS summary))"
+    ballot = F.transform("field", lambda article: article.dropFields("collected_at"))
     return (
         counted.groupBy(*keys, (heats == 1).alias("final"), heat.alias("heat"))
         .agg(F.sort_array(field, asc=False).alias("field"))
-        .withColumn("ballot", F.to_json(F.expr(ballot)))
+        .withColumn("ballot", F.to_json(ballot))
     )
 
 
 def _winners(judged_heats: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Each heat's best. Ids the model made up are dropped, and empty places go to the newest."""
-    replied = F.coalesce(F.from_json("reply", "ids array<bigint>")["ids"], F.array())
-    ranking = F.array_union(F.array_intersect(replied, "field.id"), "field.id")
+    """Each heat's best. Ids that the model made up are dropped."""
+    replied = F.from_json("reply", "ids array<string>")["ids"].try_cast("array<bigint>")
+    ranking = F.array_intersect(replied, "field.id")
     return (
         judged_heats.select("*", F.posexplode(F.slice(ranking, 1, size)).alias("index", "id"))
         .withColumn("winner", F.expr("element_at(field, int(array_position(field.id, id)))"))
@@ -88,7 +98,8 @@ def _winners(judged_heats: DataFrame, keys: Sequence[str], size: int) -> DataFra
 def by_hosted_writer(model: HostedModel) -> writing.Writer:
     """Let the model write each issue; a reply that doesn't open with the header is asked again."""
     question = Question(
-        writing.instructions(), accepts=lambda reply: reply.lstrip().startswith(writing.HEADER_MARK)
+        writing.instructions(),
+        accepts=lambda reply, _text: reply.lstrip().startswith(writing.HEADER_MARK),
     )
 
     def write(issues: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import total_length
-from broadsheet.operators.day_ranges import Chooser
+from broadsheet.operators.day_ranges import RANGE, Chooser, best_per_range
+from broadsheet.operators.joins import having_keys
 from broadsheet.plans.newsletter.selection import (
     ITEMS_PER_ISSUE,
+    as_items,
     by_order,
     per_request,
     requested_ranges,
     shortlists,
 )
-from broadsheet.session import work_folder
+from broadsheet.session import materialize, work_folder
 from broadsheet.sources.inputs import TEXTS, read_input
 from broadsheet.sources.tables import KeyedTable
 
@@ -66,7 +68,7 @@ def instructions(size: int = ITEMS_PER_ISSUE) -> str:
 def payload() -> Column:
     """The `items` as a JSON array. '<' is escaped, so no article can close the prompt's tag."""
     articles = F.expr(
-        "transform(coalesce(items, array()), a -> struct(a.id AS id, a.title AS title,"
+        "transform(items, a -> struct(a.id AS id, a.title AS title,"
         " a.origin AS origin, a.resume AS description, a.transcription AS transcription,"
         " a.collected_at AS date))"
     )
@@ -80,17 +82,26 @@ def tagged(articles: Column | str) -> Column:
 
 
 def prompts(requests: DataFrame, news: DataFrame, size: int = ITEMS_PER_ISSUE) -> DataFrame:
-    """Each request's shortlist of `size` articles as `payload`, and the `prompt` around it."""
+    """Each request's shortlist of `size` articles as `payload`, and the `prompt` around it.
+
+    Articles are ranked without their texts, and a payload is built once per distinct range.
+    """
     ranges = requested_ranges(requests)
-    all_texts = (F.concat_ws("", f"items.{name}") for name in TEXTS)
+    ranks = news.select("id", "collected_at", F.length("resume").alias("resume_length"))
+    choose = by_order([F.desc("collected_at"), F.desc("resume_length")], size)
+    chosen = best_per_range(ranges, ranks, "collected_at", choose)
+    winners = materialize(chosen.select(*RANGE, "place", "id"))
+    articles = winners.join(having_keys(news, winners.select("id")), "id")
+    payloads = as_items(articles, RANGE).select(
+        *RANGE,
+        F.size("items").alias("item_count"),
+        total_length(*(F.concat_ws("", f"items.{name}") for name in TEXTS)).alias("text_chars"),
+        payload().alias("payload"),
+    )
     return (
-        per_request(ranges, shortlists(ranges, news, by_order(size=size)))
-        .select(
-            "request_id",
-            F.zeroifnull(F.array_size("items")).alias("item_count"),
-            total_length(*all_texts).alias("text_chars"),
-            payload().alias("payload"),
-        )
+        per_request(ranges, payloads)
+        .drop(*RANGE)
+        .fillna({"item_count": 0, "text_chars": 0, "payload": "[]"})
         .withColumn("prompt", F.concat(F.lit(instructions()), tagged("payload")))
     )
 
@@ -115,6 +126,8 @@ class Newsletters(KeyedTable):
 
         Requests for the same range share one piece of writing; a range without news has no text.
         """
+        if choose is None and write is by_template:
+            news = news.drop("transcription")
         ranges = requested_ranges(requests)
         summary = {
             "item_count": F.size("items"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import sha256
 from broadsheet.operators.skew import lookup
-from broadsheet.session import materialize, parallelism
+from broadsheet.session import materialize, parallelism, work_folder
 from broadsheet.sources.tables import KeyedTable
 
 # A lost task's questions are asked, and paid for, again.
@@ -25,17 +25,21 @@ QUESTIONS_PER_TASK = 1_000
 
 @dataclass(frozen=True)
 class Question:
-    """What is asked about each text, the JSON schema of a reply, and which replies will do."""
+    """What is asked about each text, a reply's JSON schema, and which reply to a text will do."""
 
     instructions: str
     reply_schema: dict | None = None
-    accepts: Callable[[str], bool] = bool
+    accepts: Callable[[str, str], bool] = lambda reply, _text: bool(reply)
 
 
 # Sends a question and one text to a model, and yields the reply piece by piece.
 Client = Callable[[Question, str], Iterable[str]]
 
 
+class ReplyCutOff(RuntimeError):
+    """The model did not finish its reply: it ran out of tokens, was stopped, or hung up."""
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A client for the widely offered streaming chat-completions protocol.
@@ -62,12 +66,16 @@ class ChatEndpoint:
         if key := os.environ.get(self.key_variable):
             headers["Authorization"] = f"Bearer {key}"
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+        ending = None
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             for line in response:
                 event = line.removeprefix(b"data:").strip()
                 if event.startswith(b"{"):
                     for choice in json.loads(event)["choices"]:
+                        ending = choice.get("finish_reason") or ending
                         yield choice["delta"].get("content") or ""
+        if ending != "stop":
+            raise ReplyCutOff(ending or "the stream ended early")
 
 
 @dataclass(frozen=True)
@@ -87,7 +95,7 @@ class Retries:
                 reply = "".join(client(question, text)).encode(errors="replace").decode()
             except Exception as failure:
                 error = type(failure).__name__
-            if usable := error is None and question.accepts(reply):
+            if usable := error is None and question.accepts(reply, text):
                 break
         return {"reply": reply, "call_error": error, "usable": usable}
 
@@ -114,17 +122,30 @@ class HostedModel:
         """Replace the column `text` by the model's `reply`, any `call_error`, and `usable`.
 
         Equal texts are asked once, and a text with a saved usable reply is not asked again.
-        The replies are saved before they are returned, so using the result calls nothing.
+        Replies are saved in instalments of one task per core, so a job that fails keeps most of
+        what it paid for, and using the result calls nothing.
         """
         key = sha256(F.concat(sha256(F.lit(question.instructions)), text))
         rows = materialize(rows.withColumn("question_key", key))
-        tasks = max(parallelism(rows.sparkSession), rows.count() // QUESTIONS_PER_TASK)
-        unanswered = (
+        spark, tasks = rows.sparkSession, parallelism(rows.sparkSession)
+        unanswered = materialize(
             rows.select("question_key", text)
             .distinct()
             .join(self.replies.read().where("usable"), "question_key", "anti")
-            .repartition(tasks, "question_key")
         )
+        count = -(-unanswered.count() // (tasks * QUESTIONS_PER_TASK))
+        queue = work_folder(spark, "questions")
+        dealt = unanswered.withColumn("instalment", F.pmod(F.hash("question_key"), F.lit(count)))
+        dealt.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(queue)
+        queued = spark.read.schema(dealt.schema).parquet(queue)
+        for instalment in range(count):
+            due = queued.where(F.col("instalment") == instalment).repartition(tasks)
+            self.replies.upsert(self._call(due, question, text))
+        asked = rows.drop(text)
+        answered = lookup(asked, self.replies.read(), ["question_key"], asked.columns)
+        return answered.drop("question_key")
+
+    def _call(self, questions: DataFrame, question: Question, text: str) -> DataFrame:
         client, retries, calls_per_task = self.client, self.retries, self.calls_per_task
 
         def call(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +157,4 @@ class HostedModel:
                     answered = pa.RecordBatch.from_pylist(list(answers), schema)
                     yield answered.add_column(0, "question_key", batch["question_key"])
 
-        self.replies.upsert(unanswered.mapInArrow(call, self._SCHEMA))
-        asked = rows.drop(text)
-        answered = lookup(asked, self.replies.read(), ["question_key"], asked.columns)
-        return answered.drop("question_key")
+        return questions.mapInArrow(call, self._SCHEMA)

@@ -9,8 +9,11 @@ import uuid
 
 import pytest
 
+from broadsheet.functions import blocks
 from broadsheet.plans.extraction import dead_letter, extractors, page_text, quality, replies
-from broadsheet.sources.hosted_model import ChatEndpoint, HostedModel, Retries
+from broadsheet.session import parallelism
+from broadsheet.sources import hosted_model
+from broadsheet.sources.hosted_model import ChatEndpoint, HostedModel, Question, Retries
 from broadsheet.sources.tables import Table
 from tests import by_hand
 from tests.by_hand import grouped
@@ -72,6 +75,8 @@ def test_offline_extraction_stores_accepted_and_rejected_apart(spark, data, out)
         ('{"title":{"a":1,"a":2},"title":"last",REST}', "valid", "last"),
         ('{"title":"T",REST,"more":1e999,"end":5}', "valid", "T"),
         ('{"title":"T","title":null,REST}', "bad_field", None),
+        ('{"title":"T",REST,"title":{"a":1,"a":2}}', "bad_field", None),
+        pytest.param('{"title":"T",REST,"more":' + "9" * 1_200 + "}", "valid", "T", id="long"),
         ('{"Title":"T",REST}', "bad_field", None),
         ('{"inner":{"title":"T"},REST}', "bad_field", None),
         ('[{"title":"T",REST}]', "not_object", None),
@@ -125,6 +130,7 @@ def test_a_hosted_model_is_retried_and_paid_once_per_text(spark, out, tmp_path):
 def test_the_chat_client_asks_for_json_and_joins_the_stream(monkeypatch):
     # The key, the address and the reply are made up for the test; nothing is sent.
     events = [{"choices": [{"delta": delta}]} for delta in ({}, {"content": "{"}, {"content": "}"})]
+    events.append({"choices": [{"delta": {}, "finish_reason": "stop"}]})
     stream = "".join(f"data: {json.dumps(event)}\n\n" for event in events) + "data: [DONE]\n"
     sent = []
 
@@ -142,6 +148,46 @@ def test_the_chat_client_asks_for_json_and_joins_the_stream(monkeypatch):
     assert body["response_format"]["json_schema"]["schema"] == extractors.EXTRACTION.reply_schema
 
 
+@pytest.mark.parametrize("ending", ["length", None])
+def test_a_cut_off_reply_is_asked_again_and_never_counts(monkeypatch, ending):
+    # The address and the reply are made up for the test; nothing is sent.
+    event = {"choices": [{"delta": {"content": "## Half an iss"}, "finish_reason": ending}]}
+    streams = [io.BytesIO(f"data: {json.dumps(event)}\n".encode()) for _ in range(2)]
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: streams.pop())
+    answer = Retries(2, 0).ask(ChatEndpoint("https://model.example", "m"), Question("Write."), "")
+    assert (answer["usable"], answer["call_error"], streams) == (False, "ReplyCutOff", [])
+
+
+def test_a_job_that_fails_midway_keeps_its_earlier_replies(spark, out, monkeypatch):
+    def save_once(table, rows):
+        assert not table.exists(), "power cut"
+        return table.append(rows)
+
+    monkeypatch.setattr(hosted_model, "QUESTIONS_PER_TASK", 10)
+    monkeypatch.setattr(hosted_model.KeyedTable, "upsert", save_once)
+    texts = spark.range(20 * parallelism(spark)).selectExpr("string(id) AS text")
+    model = HostedModel(spark, lambda _, text: [text], out)
+    with pytest.raises(AssertionError, match="power cut"):
+        model.ask(texts, Question("Repeat."), "text")
+    assert 0 < model.replies.read().where("usable").count() < texts.count()
+
+
+def test_a_page_that_cannot_be_parsed_is_rejected(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "parse_blocks", lambda page, _: {"good": [("h1", "T")] * 2}[page])
+    pages = spark.createDataFrame([("good",), ("bad",)], "html string")
+    records = extractors.extract(pages, extractors.by_headings)
+    assert_rows(records.select("title", "reason"), [("T", None), (None, "unparsable")])
+
+
+def test_only_repeated_pages_are_shuffled_to_be_parsed(spark):
+    ids = spark.range(3_200, numPartitions=4 * parallelism(spark))
+    fetches = ids.selectExpr("greatest(id, 2) AS fetch_id", "'<p>' || greatest(id, 2) AS html")
+    parsed = page_text.fetched_blocks(fetches)
+    assert parsed.count() == 3_198
+    moved = parsed.where(f"spark_partition_id() >= {4 * parallelism(spark)}")
+    assert_rows(moved.select("fetch_id"), [(2,)])
+
+
 def test_dead_letters_take_late_and_repeated_calls(spark, data, out):
     judged, failed = replies.judged_calls(spark, data.dir), dead_letter.FailedCalls(spark, out)
     for instalment in ("verdict = 'valid' OR hash(call_id) > 0", "verdict <> 'valid'"):

@@ -8,6 +8,7 @@ from functools import partial
 from html.entities import html5
 from urllib.parse import urljoin
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def test_block_parser_takes_any_text(page):
 
 def test_an_unclosed_paragraph_repeats_its_followers_only_in_the_nested_reading(spark):
     page = ["<div><p>a<p>b</div><p>c"]
-    assert evaluate(spark, blocks.nested_blocks, page) == [[("p", "ab"), ("p", "b"), ("p", "c")]]
+    nested = blocks.with_nested_blocks(spark.createDataFrame([page], "html string"))
+    assert nested.first().blocks == [("p", "ab"), ("p", "b"), ("p", "c")]
     assert evaluate(spark, blocks.flat_blocks, page) == [[("p", "a"), ("p", "b"), ("p", "c")]]
 
 
@@ -63,6 +65,28 @@ def test_flat_blocks(spark):
     assert_agrees(spark, blocks.flat_blocks, by_hand.flat_blocks, soup(MARKUP_PIECES, 3_000, 30))
 
 
+def test_templates_hide_their_content_at_any_depth(spark):
+    pages = [
+        "</template><p>a" + "<template>" * depth + "LEAK<p>ghost</template>" * depth + "b"
+        for depth in (9, 50, 5_000)
+    ]
+    assert evaluate(spark, blocks.flat_blocks, pages) == [[("p", "ab")]] * 3
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"<p>&#{'9' * 5_000};&#{'0' * 5_000}65;&#{'0' * 5_000}"
+    assert blocks.parse_blocks(page) == [("p", "\ufffdA\ufffd")]
+
+
+def test_parsed_pages_leave_in_batches_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "OUTPUT_CHARS", 10_000)
+    pages = spark.createDataFrame([], "id bigint, html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda _, work, schema: work)
+    batch = pa.record_batch({"id": range(5), "html": ["<p>x" * 100] * 5})
+    parsed = list(blocks.with_nested_blocks(pages)([batch]))
+    assert [part["id"].to_pylist() for part in parsed] == [[0, 1], [2, 3], [4]]
+
+
 def test_attribute_values(spark):
     assert_agrees(
         spark,
@@ -117,7 +141,15 @@ def test_strict_json(spark):
 
     pieces = [*"{}[],: \n1-.0e'\"\\\t\x0c", '"a"', '"a":', "null", "NaN", '{"a":1}', ',"end":true}']
     tricks = ['1,"end":true}', '1],"end":true}', "﻿1", '"\\u00e9"', '"\\x"', "1e999", "/**/1"]
-    assert_agrees(spark, strict_json.is_json, is_json, tricks + soup(pieces, 6_000, 5))
+    nested = soup(["[", "]", "[1]", "{", "}", '{"a":', ",", "[]", '"b":2'], 6_000, 7)
+    assert_agrees(spark, strict_json.is_json, is_json, tricks + nested + soup(pieces, 6_000, 5))
+
+
+def test_json_may_be_of_any_depth_and_length(spark):
+    deep = '[{"a":' * 20_000 + "1" + "}]" * 20_000
+    long_key = '{"' + "k" * 60_000 + '":1}'
+    cases = {deep: True, deep[:-2] + "]}": False, "9" * 1_200: True, long_key: True}
+    assert_agrees(spark, strict_json.is_json, cases.get, list(cases))
 
 
 def test_json_members_keep_their_types_and_the_last_repeat_wins(spark):
@@ -130,6 +162,9 @@ def test_json_members_keep_their_types_and_the_last_repeat_wins(spark):
         '{"a":"x","a":-9223372036854775808}': (None, -(2**63)),
         '{"a":"x","a":null}': (None, None),
         '{"b":{"a":1,"a":2},"\\u0061":"7"}': ("7", None),
+        '{"a":1,"a":{"b":1,"b":2}}': (None, None),
+        '{"a":1,"a":' + "9" * 1_200 + "}": (None, None),
+        '{"' + "k" * 60_000 + '":' + "[" * 1_100 + "]" * 1_100 + ',"a":-5}': (None, -5),
         '{"a":1e2}': (None, None),
         '{"A":1}': (None, None),
         '[{"a":1}]': (None, None),
