@@ -1,32 +1,28 @@
-"""A linear classifier over sets of terms, saved as a table and applied with a join.
+"""A naive Bayes classifier over sets of terms, saved as a table and applied with a join.
 
-It is a linear discriminant, which is solved from counts in one pass. Logistic regression takes a
-pass per iteration, and its floating-point sums make reruns disagree on rows near a boundary.
+Its weights follow from counts in one pass, term by term, so there may be any number of terms. Only
+whole numbers are added up, so neither partitioning nor task order changes a prediction.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.learning.counting import occurrences, total_counts
+from broadsheet.operators.skew import attach
 from broadsheet.session import materialize
 from broadsheet.sources.tables import Table
 
-# Bounds the model, and so what is broadcast: one 8-byte hash and one weight per class for each.
-MAX_TERMS = 1_024
 # How many standard deviations from chance a term's spread over the classes must be.
 SIGNIFICANCE = 3.5
-# Added to each term's variance, so that rare terms get no extreme weights.
-REGULARISATION = 0.003
+# Each class is given so many more examples, which have a term as often as all examples do.
+PRIOR_EXAMPLES = 20
 # Weights are saved as whole multiples of this, so that they add up exactly in any order.
-WEIGHT_UNIT = 1e-4
+WEIGHT_UNIT = 1e-9
 
+# The term that every row has, whose weights are the intercepts.
 _ALWAYS = ""
 # The intercept of a class without examples, which rules it out.
 _NEVER_SEEN = -1e9
@@ -48,7 +44,7 @@ def magnitude(text: Column | str) -> Column:
 
 
 class TermClassifier:
-    """Tells `classes` classes, numbered from 0, apart by each row's most telling `terms`."""
+    """Tells `classes` classes, numbered from 0, apart by all of a row's telling `terms`."""
 
     def __init__(self, spark: SparkSession, path: str, classes: int = 2):
         self.classes = classes
@@ -60,21 +56,24 @@ class TermClassifier:
         With `balanced` every class counts the same however rare it is. With too little to learn
         from, the model just gives the classes' frequencies.
         """
-        hashes = F.array_distinct(F.transform("terms", lambda term: F.xxhash64(term)))
-        examples = materialize(examples.select(F.col("label").cast("int"), hashes.alias("terms")))
-        sizes = dict(sorted(examples.groupBy("label").count().collect()))
-        terms = _telling_terms(examples, sizes) if len(sizes) > 1 else []
-
-        weights = np.zeros((len(terms) + 1, self.classes))
-        if terms:
-            weights[0] = _NEVER_SEEN
-            weights[:, list(sizes)] = _discriminant(examples, terms, sizes, balanced)
+        labels = range(self.classes)
+        per_class = (F.expr(f"count_if(label = {label}) AS in_{label}") for label in labels)
+        uses = _with_each_term(examples, F.col("label").cast("int"))
+        counts = materialize(uses.groupBy("term").agg(F.count("*").alias("uses"), *per_class))
+        always = F.xxhash64(F.lit(_ALWAYS))
+        totals = counts.where(F.col("term") == always).first()
+        sizes = list(totals[2:]) if totals else [0] * self.classes
+
+        telling = materialize(_weights_of_telling_terms(counts, sizes))
+        absences = (F.expr(f"sum(if_absent[{label}])") for label in labels)
+        without_any = telling.agg(*absences).first()
+        if without_any[0] is None:
+            intercepts = [math.log(size + 1) / WEIGHT_UNIT for size in sizes]
         else:
-            weights[0] = np.log([sizes.get(label, 0) + 1 for label in range(self.classes)])
-        units = np.rint(weights / WEIGHT_UNIT).astype(np.int64)
-        model = pa.table({"term": pa.array([None, *terms], pa.int64()), "weights": units.tolist()})
-        always = F.coalesce("term", F.xxhash64(F.lit(_ALWAYS)))
-        self._weights.replace(self._weights.spark.createDataFrame(model).withColumn("term", always))
+            priors = (math.log(1 if balanced else size) if size else _NEVER_SEEN for size in sizes)
+            intercepts = [prior / WEIGHT_UNIT + rest for prior, rest in zip(priors, without_any)]
+        intercept = examples.sparkSession.range(1).select(always, F.lit([*map(round, intercepts)]))
+        self._weights.replace(telling.select("term", "weights").union(intercept))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `terms` by `chances`, one per class, using the saved model.
@@ -82,13 +81,10 @@ class TermClassifier:
         The other columns must tell the rows apart.
         """
         kept = [name for name in rows.columns if name != "terms"]
-        present = F.explode(F.array_union("terms", F.array(F.lit(_ALWAYS))))
         sums = ", ".join(f"sum(weights[{label}])" for label in range(self.classes))
-        odds = f"transform(sums, s -> exp((s - array_max(sums)) * {WEIGHT_UNIT}D))"
+        odds = f"transform(sums, s -> exp((s - array_max(sums)) * {WEIGHT_UNIT:e}))"
         return (
-            rows.select(*kept, present.alias("term"))
-            .withColumn("term", F.xxhash64("term"))
-            .join(F.broadcast(self._weights.read()), "term")
+            attach(_with_each_term(rows, *kept), self._weights.read(), ["term"], kept)
             .groupBy(*kept)
             .agg(F.expr(f"array({sums}) AS sums"))
             .selectExpr(*kept, f"{odds} AS odds")
@@ -97,51 +93,35 @@ class TermClassifier:
         )
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[int, int]) -> list[int]:
-    """The terms whose presence depends most clearly on the class, by the G-test."""
-    total, freedom = sum(sizes.values()), len(sizes) - 1
+def _with_each_term(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    present = F.explode(F.array_union("terms", F.array(F.lit(_ALWAYS))))
+    return rows.select(*kept, present.alias("term")).withColumn("term", F.xxhash64("term"))
+
+
+def _weights_of_telling_terms(counts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every term whose presence clearly depends on the class, by the G-test.
+
+    Per class, `if_absent` is the log chance that a row lacks the term, and `weights` what having it
+    adds to that.
+    """
+    total, freedom = max(1, sum(sizes)), max(1, sum(map(bool, sizes)) - 1)
     # The chi-square quantile, by the approximation of Wilson and Hilferty.
     threshold = freedom * (1 - 2 / (9 * freedom) + SIGNIFICANCE * math.sqrt(2 / (9 * freedom))) ** 3
     cells = [
         f"if({seen} > 0, ({seen}) * ln(({seen}) / (({among}) * {size / total:e})), 0)"
-        for label, size in sizes.items()
-        for seen, among in (
-            (f"count_if(label = {label})", "count(*)"),
-            (f"{size} - count_if(label = {label})", f"{total} - count(*)"),
-        )
+        for label, size in enumerate(sizes)
+        for seen, among in ((f"in_{label}", "uses"), (f"{size} - in_{label}", f"{total} - uses"))
     ]
-    best = (
-        examples.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.expr(f"2 * ({' + '.join(cells)}) AS g"))
-        .where(F.col("g") >= threshold)
-        .orderBy(F.desc("g"), "term")
-        .limit(MAX_TERMS)
+    chances = (
+        f"(in_{label} + {PRIOR_EXAMPLES} * uses / {total}) / {size + PRIOR_EXAMPLES}"
+        for label, size in enumerate(sizes)
+    )
+    return (
+        counts.where(f"uses < {total} AND 2 * ({' + '.join(cells)}) >= {threshold:e}")
+        .selectExpr("term", f"array({', '.join(chances)}) AS chances")
+        .selectExpr(
+            "term",
+            f"transform(chances, p -> bigint(rint(ln(p / (1 - p)) / {WEIGHT_UNIT:e}))) AS weights",
+            f"transform(chances, p -> bigint(rint(log1p(-p) / {WEIGHT_UNIT:e}))) AS if_absent",
+        )
     )
-    return [row.term for row in best.collect()]
-
-
-def _discriminant(
-    examples: DataFrame, terms: Sequence[int], sizes: dict[int, int], balanced: bool
-) -> np.ndarray:
-    """The intercepts, then one row of weights per term; a column for each class in `sizes`."""
-    together, per_class = np.hsplit(_co_occurrences(examples, terms, list(sizes)), [len(terms)])
-    class_sizes = np.array(list(sizes.values()))
-    means = per_class / class_sizes
-    covariance = (together - means @ per_class.T) / class_sizes.sum()
-    weights = np.linalg.solve(covariance + REGULARISATION * np.eye(len(terms)), means)
-    priors = 0 if balanced else np.log(class_sizes / class_sizes.sum())
-    return np.vstack([priors - (means * weights).sum(axis=0) / 2, weights])
-
-
-def _co_occurrences(examples: DataFrame, terms: Sequence[int], labels: Sequence[int]) -> np.ndarray:
-    """For each term, how many examples have it together with each term, then with each label."""
-    vocabulary = pa.array(terms, pa.int64())
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        has_term = np.zeros((len(batch), len(terms)), np.float32)
-        has_term[occurrences(batch["terms"], vocabulary)] = 1
-        has_label = batch["label"].to_numpy()[:, None] == labels
-        return np.hstack([has_term.T @ has_term, has_term.T @ has_label]).astype(np.int64)
-
-    return total_counts(examples, (len(terms), len(terms) + len(labels)), count)

@@ -1,42 +1,41 @@
-"""Grouping articles into topics by the words they use.
+"""Grouping articles into topics by all the words they use.
 
 The model is a mixture of word distributions, fitted by hard expectation maximisation: count the
-words of each topic, move every article to the topic that explains it best, and repeat. Unlike
-k-means on such sparse data it doesn't waste topics on single odd articles, and because it only
-ever adds up whole numbers the result doesn't depend on how the data is partitioned.
+words of each topic, move every text to the topic that the other texts make likeliest for it, and
+repeat. The counts are a table with a row per word, to which the texts are joined. Only whole
+numbers are ever added up, so the result doesn't depend on how the data is partitioned.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import words
-from broadsheet.learning.counting import occurrences, total_counts
 from broadsheet.learning.evaluation import save
+from broadsheet.operators.ranking import top_k
+from broadsheet.operators.skew import attach, lookup
 from broadsheet.plans.newsletter.selection import leading_articles, one_of_each
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.inputs import read_for_parsing, read_input
 
-# Bounds the model: topics times this many counts.
-VOCABULARY_SIZE = 2_000
-# Words in a greater share of the articles are taken for function words.
-MAX_ARTICLE_SHARE = 0.3
-MAX_ITERATIONS = 12
-# Fitting stops once less than this share of the counted words changes topic.
-SETTLED_SHARE = 0.005
+# The fit has settled once at most this share of the texts would rather be in another topic.
+SETTLED_SHARE = 0.01
+# A move must gain this log likelihood times the squared iteration, so that every fit settles.
+INERTIA = 0.01
 TELLING_WORDS = 15
+# Log likelihoods are added up as whole multiples of this.
+_UNIT = 1e-4
 
 
 def find_topics(news: DataFrame, path: str, topics: int = 8) -> DataFrame:
     """Each article's `topic` and that topic's size; null for one with neither title nor text.
 
     Copies of a text count once in the fitting, so a much repeated article cannot claim a topic's
-    vocabulary. Each topic's most telling words are saved under `path`.
+    vocabulary. A text that shares no word with another gets a topic by its hash. Each topic's most
+    telling words are saved under `path`.
     """
     # Going through both cases also equates spellings like 'ß' and 'SS'.
     text = F.upper(F.lower(F.concat_ws("\n", "title", "transcription")))
@@ -45,81 +44,91 @@ def find_topics(news: DataFrame, path: str, topics: int = 8) -> DataFrame:
             "id",
             F.expr("title <> '' OR transcription <> '' AS has_text"),
             F.array_distinct(words(text)).alias("words"),
-        )
+        ).withColumn("text", F.xxhash64("words"))
     )
-    texts = materialize(articles.select("words").distinct())
-    vocabulary = _vocabulary(texts)
-    counts = _fit(texts, vocabulary, topics)
-    save(news.sparkSession.createDataFrame(_telling_words(counts, vocabulary)), f"{path}/words")
-
-    @F.arrow_udf("int")
-    def topic_of(word_lists: pa.Array) -> pa.Array:
-        text_nos, word_nos = occurrences(word_lists, vocabulary)
-        return pa.array(_likeliest(counts, len(word_lists), text_nos, word_nos), pa.int32())
-
-    topic = F.when(F.col("has_text"), topic_of("words")).alias("topic")
-    assigned = save(articles.select("id", topic), f"{path}/topics")
+    fitted = _fit(articles.select("text", "words").dropDuplicates(["text"]), topics)
+    save(_telling_words(fitted, topics), f"{path}/words")
+
+    placed = lookup(articles, fitted.select("text", "topic"), ["text"], ["id"])
+    assigned = save(placed.selectExpr("id", "if(has_text, topic, NULL) AS topic"), f"{path}/topics")
     sizes = dict(assigned.groupBy("topic").count().collect())
     size = F.get(F.lit([sizes.get(number, 0) for number in range(topics)]), "topic")
     return assigned.withColumn("topic_size", size.cast("bigint"))
 
 
-def _vocabulary(texts: DataFrame) -> pa.Array:
-    frequent = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") <= max(MAX_ARTICLE_SHARE * texts.count(), 2))
-        .orderBy(F.desc("count"), "word")
-    )
-    return pa.array([row.word for row in frequent.take(VOCABULARY_SIZE)], pa.string())
+def _fit(texts: DataFrame, topics: int) -> DataFrame:
+    """Add each text's `topic`. An empty topic gets half of the largest, as long as that helps."""
+    by_hash = F.pmod("text", F.lit(topics)).cast("int")
+    fitted, used = _settled(texts.withColumn("topic", by_hash), topics), 0
+    while used < len(sizes := _word_totals(fitted)) < topics:
+        used, largest = len(sizes), max(sorted(sizes), key=sizes.get)
+        empty = min(set(range(topics)) - sizes.keys())
+        split = F.expr(f"if(topic = {largest} AND xxhash64(text) > 0, {empty}, topic)")
+        fitted = _settled(fitted.withColumn("topic", split), topics)
+    return fitted
+
+
+def _settled(texts: DataFrame, topics: int) -> DataFrame:
+    texts = materialize(texts)
+    for iteration in count():
+        judged = materialize(texts.join(_likeliest(texts, topics, iteration), "text", "left"))
+        restless = judged.selectExpr("avg(int(likeliest <> topic))").first()[0] or 0
+        if restless <= SETTLED_SHARE:
+            return judged.selectExpr("text", "words", "coalesce(likeliest, topic) AS topic")
+        # A quarter of the texts wait, lest two groups swap topics for ever.
+        moved = f"if(pmod(xxhash64(text, {iteration}), 4) > 0, likeliest, NULL)"
+        texts = judged.selectExpr("text", "words", f"coalesce({moved}, topic) AS topic")
 
 
-def _fit(texts: DataFrame, vocabulary: pa.Array, topics: int) -> np.ndarray:
-    """How many of each topic's texts have each word. Texts start in a topic given by their hash."""
-    shape = (topics, len(vocabulary))
-    seeded = texts.withColumn("topic", F.pmod(F.xxhash64("words"), F.lit(topics)))
+def _word_totals(texts: DataFrame) -> dict[int, int]:
+    return dict(texts.groupBy("topic").agg(F.sum(F.size("words"))).collect())
 
-    def count_words(earlier: np.ndarray | None, batch: pa.RecordBatch) -> np.ndarray:
-        text_nos, word_nos = occurrences(batch["words"], vocabulary)
-        topic = batch["topic"].to_numpy()
-        if earlier is not None:
-            topic = _likeliest(earlier, len(batch), text_nos, word_nos)
-        cells = topic[text_nos] * len(vocabulary) + word_nos
-        return np.bincount(cells, minlength=topics * len(vocabulary)).reshape(shape)
 
-    counts = total_counts(seeded, shape, partial(count_words, None))
-    for _ in range(MAX_ITERATIONS):
-        earlier, counts = counts, total_counts(seeded, shape, partial(count_words, counts))
-        if np.abs(counts - earlier).sum() <= 2 * SETTLED_SHARE * counts.sum():
-            break
-    return counts
+def _uses(texts: DataFrame) -> DataFrame:
+    return texts.select("text", "topic", F.explode("words").alias("word"))
 
 
-def _word_chances(counts: np.ndarray) -> np.ndarray:
-    return (counts + 1) / (counts + 1).sum(axis=-1, keepdims=True)
+def _word_counts(texts: DataFrame, topics: int) -> DataFrame:
+    """For each word, how many `texts` have it, and how many of each topic's as `in_0` and so on."""
+    per_topic = (F.expr(f"count_if(topic = {topic}) AS in_{topic}") for topic in range(topics))
+    return _uses(texts).groupBy("word").agg(F.count("*").alias("texts"), *per_topic)
 
 
-def _likeliest(
-    counts: np.ndarray, texts: int, text_nos: np.ndarray, word_nos: np.ndarray
-) -> np.ndarray:
-    """For each of the `texts`, the topic under which its words are most probable."""
-    log_chances = np.log(_word_chances(counts))
-    fits = [np.bincount(text_nos, of_topic[word_nos], texts) for of_topic in log_chances]
-    return np.argmax(fits, axis=0)
+def _likeliest(texts: DataFrame, topics: int, iteration: int) -> DataFrame:
+    """For each text with words, the topic under which the other texts make them most probable.
 
+    The more of all texts have a word, the less it counts.
+    """
+    sizes = (f"1 + sum(if(topic = {topic}, size(words), 0))" for topic in range(topics))
+    text_count, *totals = (number or 1 for number in texts.selectExpr("count(*)", *sizes).first())
+    inertia = 1 + round(INERTIA * iteration**2 / _UNIT)
+
+    def fit(topic: int) -> str:
+        lift = f"(in_{topic} - int(topic = {topic})) * {sum(totals) / totals[topic]:e} + {topics}"
+        evidence = f"bigint((1 - texts / {text_count}) * ln({lift}) / {_UNIT:e})"
+        return f"sum({evidence}) + if(topic = {topic}, {inertia}, 0)"
+
+    return (
+        attach(_uses(texts), materialize(_word_counts(texts, topics)), ["word"], ["text"])
+        .groupBy("text", "topic")
+        .agg(F.expr(f"array({', '.join(map(fit, range(topics)))}) AS fits"))
+        .selectExpr("text", "int(array_position(fits, array_max(fits)) - 1) AS likeliest")
+    )
 
-def _telling_words(counts: np.ndarray, vocabulary: pa.Array) -> pa.Table:
+
+def _telling_words(texts: DataFrame, topics: int) -> DataFrame:
     """Per topic, the words that add most to its divergence from the whole collection."""
-    chances = _word_chances(counts)
-    weights = chances * np.log(chances / _word_chances(counts.sum(axis=0)))
-    rows = [
-        {"topic": topic, "place": place, "word": vocabulary[word].as_py(), "weight": row[word]}
-        for topic, row in enumerate(weights)
-        for place, word in enumerate(np.argsort(-row, kind="stable")[:TELLING_WORDS], 1)
-    ]
-    schema = pa.schema({"topic": "int32", "place": "int32", "word": "string", "weight": "double"})
-    return pa.Table.from_pylist(rows, schema)
+    totals = _word_totals(texts)
+    counts = F.posexplode(F.array(*(f"in_{topic}" for topic in range(topics))))
+    chance = F.col("uses") / F.get(F.lit([totals.get(n, 0) for n in range(topics)]), "topic")
+    weighed = (
+        _word_counts(texts, topics)
+        .select("word", "texts", counts.alias("topic", "uses"))
+        .where("uses > 0")
+        .withColumn("weight", chance * F.log(chance * sum(totals.values()) / F.col("texts")))
+    )
+    leading = top_k(weighed, ["topic"], [F.desc("weight"), "word"], TELLING_WORDS)
+    return leading.select("topic", "place", "word", "weight")
 
 
 def news_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

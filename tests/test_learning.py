@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.learning import origins, relevance, summaries, topics, transcription
 from broadsheet.learning.classifier import TermClassifier
+from broadsheet.operators import joins
 from broadsheet.plans.newsletter.selection import ELIGIBLE_NEWS_SQL
 from broadsheet.sources.inputs import read_input
 from broadsheet.sources.tables import Table
@@ -53,6 +54,16 @@ def test_a_classifier_is_the_same_however_its_examples_are_partitioned(spark, ou
     assert np.mean([np.argmax(row.chances) == row.label for row in results[0]]) > 0.7
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_classifier_uses_every_telling_term(spark, out, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    columns = ("id", "id % 2 AS label", "array(string(id % 3000)) AS terms")
+    model = TermClassifier(spark, out)
+    model.fit(spark.range(60_000).selectExpr(*columns))
+    predicted = model.predict(spark.range(6_000).selectExpr(*columns))
+    assert predicted.where("chances[int(label)] > 0.9").count() == 6_000
+
+
 def test_relevance_is_accurate_and_blind_to_held_out_labels(spark, large, out):
     rows = relevance.relevance_model(spark, large, out).collect()
     ones, zeros = (np.array([r.score for r in rows if r.held_out and r.label == n]) for n in (1, 0))
@@ -131,6 +142,14 @@ def test_topics_are_coherent_and_independent_of_partitioning(spark, large, out):
     assert Table(spark, f"{out}/words", "topic int").read().count() == 8 * topics.TELLING_WORDS
 
 
+def test_subjects_with_rare_words_get_topics_of_their_own(spark, out):
+    word = "concat('s', id % 8, 'w', pmod(hash(id, n), if(id % 8 < 4, 600, 1500)))"
+    text = f"array_join(transform(sequence(1, 30), n -> {word}), ' ') AS transcription"
+    found = topics.find_topics(spark.range(3_200).selectExpr("id", "'' AS title", text), out)
+    homes = found.groupBy("topic", F.col("id") % 8).count().where("count > 360")
+    assert sorted(row.topic for row in homes.collect()) == list(range(8))
+
+
 def test_a_mixed_newsletter_has_the_leading_article_of_each_topic(spark, data, out):
     found = topics.newsletter_topic_mix(spark, data.dir, out)
     topic = dict(Table(spark, f"{out}/topics", "id bigint, topic int").read().collect())
