@@ -26,16 +26,16 @@ from broadsheet.session import build_session
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.database import NewsDatabase
 from broadsheet.sources.hosted_model import ChatEndpoint, HostedModel
-from broadsheet.sources.inputs import SCHEMAS, read_for_parsing, read_input, stream_input
+from broadsheet.sources.inputs import SCHEMAS, read_for_parsing, read_input
 from broadsheet.sources.tables import Table
-from broadsheet.sources.topic import DEFAULT_TOPIC, Topic
+from broadsheet.sources.topic import DEFAULT_TOPIC, Topic, stream_records
 from broadsheet.sources.web import over_http
-from broadsheet.streaming.ingestion import IngestionStats
+from broadsheet.streaming.ingestion import IngestionStats, MessageLog
 from broadsheet.streaming.news import ContinuousLoad
 from broadsheet.streaming.topic import Monitor
 
 _OPTIONS = {
-    "data": {"help": "folder of the input tables"},
+    "data": {"help": "folder of the input tables, or the --out of `fetch` and `load`"},
     "bucket": {"help": "root of the bucket that holds the page files"},
     "out": {"help": "folder for the job's tables and saved progress"},
     "pattern": {"default": ARTICLE_PATTERN, "help": "regular expression that marks article URLs"},
@@ -46,6 +46,8 @@ _OPTIONS = {
     "jdbc-url": {"help": "the news database; NEWS_DB_USER and NEWS_DB_PASSWORD are read"},
     "brokers": {"help": "Kafka brokers; without them a table takes the topic's place"},
     "topic": {"default": DEFAULT_TOPIC},
+    "stats": {"help": "the --out of a `stats` or `stream-load` that runs without brokers"},
+    "batch-size": {"type": int, "default": 1_000_000, "help": "the most records in one batch"},
     "every": {"help": "keep running, with a batch so often ('5 seconds'), instead of catching up"},
     "news": {"help": "folder of a news table that `load` has written"},
     "start": {"type": date.fromisoformat, "help": "first day; by default a week ago"},
@@ -65,6 +67,7 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     job = LiveCrawl(spark, f"{args.out}/fetches/{args.edition}", over_http())
     job.run(starts)
     job.land(Bucket(spark, args.bucket), args.pattern)
+    job.add_to(Table(spark, f"{args.out}/page_fetches", SCHEMAS["page_fetches"]))
     job.levels(args.pattern).show()
 
 
@@ -89,13 +92,13 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def stream_load(spark: SparkSession, args: Namespace) -> None:
     """Extract, store and archive pages as they arrive, and publish their counts."""
     job = ContinuousLoad(spark, args.out, _news_load(spark, args), _topic(args))
-    job.run(job.load.bucket.watch(), every=args.every)
+    job.follow(args.every)
 
 
 def stats(spark: SparkSession, args: Namespace) -> None:
     """Publish running totals of the files and lines that arrive in the bucket."""
     job = IngestionStats(spark, args.out, _topic(args))
-    job.run(Bucket(spark, args.bucket).watch_lines(), every=args.every)
+    job.follow(Bucket(spark, args.bucket), args.every)
 
 
 def sweep(spark: SparkSession, args: Namespace) -> None:
@@ -105,9 +108,18 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Consume the statistics topic, then show the latest totals and messages."""
-    job, topic = Monitor(spark, args.out), _topic(args)
-    source = topic.stream(spark) if topic else stream_input(spark, args.data, "topic_messages")
-    job.run(source, every=args.every)
+    if args.data:
+        source = stream_records(spark, f"{args.data}/topic_messages.parquet", args.batch_size)
+    else:
+        topic = _topic(args) or MessageLog(spark, f"{args.stats}/{args.topic}")
+        source = topic.stream(spark, args.batch_size)
+    Monitor(spark, args.out).run(source, every=args.every)
+    show_monitor(spark, args)
+
+
+def show_monitor(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest totals and messages of a monitor, which may be running."""
+    job = Monitor(spark, args.out)
     job.status().show()
     job.recent().show(truncate=80)
 
@@ -150,7 +162,8 @@ _COMMANDS = {
     stream_load: ("bucket out", "data model-url model jdbc-url brokers topic every"),
     stats: ("bucket out", "brokers topic every"),
     sweep: ("bucket", ""),
-    monitor: ("brokers|data out", "topic every"),
+    monitor: ("brokers|stats|data out", "topic every batch-size"),
+    show_monitor: ("out", ""),
     clear_monitor: ("out", ""),
     newsletter: ("news|jdbc-url|data out", "start end request-id model-url model"),
     run_all: ("data out", "edition"),

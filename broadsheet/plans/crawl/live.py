@@ -7,21 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import utc_now
 from broadsheet.functions.urls import ARTICLE_PATTERN, host_of, is_article, without_fragment
-from broadsheet.operators.joins import having_keys
-from broadsheet.operators.ranking import latest, number_rows
-from broadsheet.plans.crawl.frontier import with_budget
-from broadsheet.plans.crawl.links import FETCH_ORDER, answered, article_fetches, links
+from broadsheet.operators.ranking import number_rows
+from broadsheet.plans.crawl.frontier import reached_urls, with_budget
+from broadsheet.plans.crawl.links import article_fetches, links, stored_link_graph
 from broadsheet.plans.landing.land import distinct_bodies
-from broadsheet.session import materialize, work_folder
+from broadsheet.session import materialize
 from broadsheet.sources.bucket import Bucket
-from broadsheet.sources.inputs import SCHEMAS, read_input
-from broadsheet.sources.tables import Table
+from broadsheet.sources.inputs import SCHEMAS, read_for_parsing, read_input
+from broadsheet.sources.tables import BatchId, Table
 from broadsheet.sources.web import Fetcher
 
-NOT_RECORDED = "not_recorded"
-
 log = logging.getLogger(__name__)
 
 
@@ -58,20 +54,17 @@ class LiveCrawl:
         """Put each distinct article body into `bucket`. Returns their number."""
         return bucket.put(distinct_bodies(article_fetches(self.fetches.read(), pattern)))
 
+    def add_to(self, history: Table) -> None:
+        """Append this finished crawl to the fetch log of all crawls, once, under new ids."""
+        this_crawl = BatchId(self.fetches.path, 0)
+        if not history.has_batch(this_crawl):
+            renumbered = F.col("fetch_id") + history.read().count()
+            history.append(self.fetches.read().withColumn("fetch_id", renumbered), this_crawl)
+
     def levels(self, pattern: str = ARTICLE_PATTERN) -> DataFrame:
         """What each level of the crawl cost and brought."""
-        has_page = F.col("html").isNotNull()
-        return (
-            self.fetches.read()
-            .groupBy("budget")
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_distinct("host").alias("hosts"),
-                F.count_if(~has_page).alias("failed"),
-                F.count_if(has_page & is_article("url", pattern)).alias("article_pages"),
-                F.sum(F.zeroifnull(F.octet_length("html"))).alias("html_bytes"),
-            )
-        )
+        sized = self.fetches.read().withColumn("html_bytes", F.octet_length("html"))
+        return _per_level(sized, pattern)
 
     def _level(self, budget: int) -> DataFrame:
         return self.fetches.read().where(F.col("budget") == budget)
@@ -84,28 +77,22 @@ class LiveCrawl:
         log.info("Fetched the level with budget %d", budget)
 
 
-def from_log(fetches: DataFrame) -> Fetcher:
-    """Answer each URL with its latest recorded page, and as a failed request if there is none."""
-
-    def latest_pages(rows: DataFrame) -> DataFrame:
-        return latest(rows, ["url"], FETCH_ORDER).drop("fetch_id")
-
-    def fetch(urls: DataFrame) -> DataFrame:
-        urls = materialize(urls)
-        pages = having_keys(answered(fetches), urls, latest_pages)
-        outcome = {
-            "host": host_of("url"),
-            "fetched_at": F.coalesce("fetched_at", utc_now()),
-            "fetch_error": F.when(F.col("html").isNull(), NOT_RECORDED),
-        }
-        return urls.join(pages, "url", "left").withColumns(outcome)
-
-    return fetch
-
-
-def crawl_rehearsal(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the crawler against the recorded pages, to see what its start list would cost."""
-    recorded = from_log(read_input(spark, data_dir, "page_fetches"))
-    crawl = LiveCrawl(spark, out or work_folder(spark, "rehearsal"), recorded)
-    crawl.run(read_input(spark, data_dir, "crawl_starts"))
-    return crawl.levels()
+def _per_level(requests: DataFrame, pattern: str) -> DataFrame:
+    has_page = F.col("html_bytes").isNotNull()
+    return requests.groupBy("budget").agg(
+        F.count("*").alias("requests"),
+        F.count_distinct("host").alias("hosts"),
+        F.count_if(~has_page).alias("failed"),
+        F.count_if(has_page & is_article("url", pattern)).alias("article_pages"),
+        F.sum(F.zeroifnull("html_bytes")).alias("html_bytes"),
+    )
+
+
+def crawl_rehearsal(
+    spark: SparkSession, data_dir: str, pattern: str = ARTICLE_PATTERN
+) -> DataFrame:
+    """What each level of a crawl from the start list would cost, going by the recorded pages."""
+    fetches = read_for_parsing(spark, data_dir, "page_fetches")
+    graph = stored_link_graph(fetches, F.octet_length("html").alias("html_bytes"))
+    reached = reached_urls(read_input(spark, data_dir, "crawl_starts"), graph)
+    return _per_level(reached.withColumn("host", host_of("url")), pattern)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.keys import file_name
-from broadsheet.functions.times import week_start
+from broadsheet.functions.times import moment, week_start
 from broadsheet.functions.urls import ARTICLE_PATTERN
 from broadsheet.plans.extraction.extractors import Extractor, by_headings
 from broadsheet.plans.landing.land import UNFETCHED_SCHEMA, crawl
@@ -19,7 +20,7 @@ from broadsheet.session import work_folder
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.folders import Folder
 from broadsheet.sources.inputs import TEXT_COLUMNS, TEXTS, read_for_parsing, read_input
-from broadsheet.sources.tables import Table
+from broadsheet.sources.tables import KeyedTable, Table
 
 WEEKLY_SCHEMA = (
     "week_start date, week_articles bigint, markdown string, items array<struct<place int,"
@@ -34,7 +35,8 @@ class NewsDesk:
 
     Each finished stage leaves a mark under the `edition`'s name. The first failure ends the run,
     and running the same edition again continues after the last mark. A new edition crawls anew
-    and adds to the same news table.
+    and adds to the same news table, and rewrites the newsletters of the weeks that it landed pages
+    for.
     """
 
     def __init__(
@@ -47,7 +49,7 @@ class NewsDesk:
     ):
         own = f"{path}/editions/{edition}"
         self.load = NewsLoad.into(path, Bucket(spark, f"{path}/bucket"), extractor)
-        self.newsletters = Table(spark, f"{path}/newsletters", WEEKLY_SCHEMA)
+        self.newsletters = KeyedTable(spark, f"{path}/newsletters", WEEKLY_SCHEMA, ["week_start"])
         self.unfetched = Table(spark, f"{own}/unfetched", UNFETCHED_SCHEMA)
         self._landed = Table(
             spark,
@@ -61,8 +63,8 @@ class NewsDesk:
         """Run the stages that this edition has not finished."""
         stages = {
             "crawl": lambda: self._crawl(starts, fetches, pattern),
-            "load": lambda: self.load.store(self.load.extract(self._landed.read())),
-            "archive": lambda: self.load.archive(self._landed.read()),
+            "load": lambda: self.load.store(self.load.extract(self._pending())),
+            "archive": lambda: self.load.archive(self._pending()),
             "newsletters": self._write_weekly_newsletters,
         }
         for name, stage in stages.items():
@@ -71,14 +73,21 @@ class NewsDesk:
                 stage()
                 self._finished.publish(name, "")
 
+    def _pending(self) -> DataFrame:
+        return self.load.mark_loaded(self._landed.read())
+
     def _crawl(self, starts: DataFrame, fetches: DataFrame, pattern: str) -> None:
         landed = crawl(starts, fetches, self.load.bucket, self.unfetched, pattern)
         details = {"file_name": file_name(), "collected_at": F.col("fetched_at")}
         self._landed.replace(landed.withColumns(details))
 
     def _write_weekly_newsletters(self) -> None:
-        news = self.load.news.loaded_files().select(
-            week_start("collected_at").alias("week_start"),
+        week = week_start("collected_at")
+        weeks = [row[0] for row in self._landed.read().select(week).distinct().collect()]
+        since = F.col("collected_at") >= moment(min(weeks, default=date.max))
+        touched = self.load.news.loaded_files().where(since & week.isin(weeks))
+        news = touched.select(
+            week.alias("week_start"),
             "id",
             F.substring_index("file_name", ".", 1).alias("content_key"),
             *TEXTS,
@@ -88,7 +97,7 @@ class NewsDesk:
         choose = by_order([F.desc("collected_at"), F.length("resume").desc(), "content_key"])
         issues = self._write(as_items(choose(news, ["week_start"]), ["week_start"]))
         sizes = news.groupBy("week_start").agg(F.count("*").alias("week_articles"))
-        self.newsletters.replace(issues.join(sizes, "week_start"))
+        self.newsletters.upsert(issues.join(sizes, "week_start"))
 
 
 def crawl_to_newsletter(

@@ -9,12 +9,11 @@ from broadsheet.operators.skew import lookup
 from broadsheet.plans.extraction.replies import (
     CALL_ORDER,
     JUDGED_CALLS_SQL,
-    assemble,
-    judge,
+    judged_calls,
     with_failure,
 )
 from broadsheet.session import materialize, work_folder
-from broadsheet.sources.inputs import instalments, read_input
+from broadsheet.sources.inputs import instalments
 from broadsheet.sources.tables import KeyedTable, Table
 
 
@@ -71,9 +70,11 @@ def article_dead_letter(
 ) -> DataFrame:
     """Merge the recorded calls into the dead-letter table, in `steps` instalments."""
     dead_letters = FailedCalls(spark, out or work_folder(spark, "failed-calls"))
-    chunks = read_input(spark, data_dir, "reply_chunks")
-    for calls in instalments(read_input(spark, data_dir, "model_calls"), "called_at", steps):
-        dead_letters.merge(judge(assemble(calls, chunks)))
+    verdicts = with_failure(judged_calls(spark, data_dir)).selectExpr(
+        "file_name", *CALL_ORDER, "verdict", "raw_reply AS reply"
+    )
+    for calls in instalments(materialize(verdicts), "called_at", steps):
+        dead_letters.merge(calls)
     return dead_letters.entries.read()
 
 

@@ -67,17 +67,25 @@ class NewsLoad:
         records = self.extract(pending)
         if not pending.isEmpty():
             self.store(records.where(~F.col("reason").eqNullSafe(NO_CALL)))
-            self.archive(pending)
+            self.archive(pending, records)
         return records
 
     def scan(self, manifest: DataFrame | None = None) -> DataFrame:
         """Fix the list of waiting page files: those of `manifest`, or else all in the bucket."""
         listed = self.bucket.list(WAITING, recursive=False) if manifest is None else manifest
-        return materialize(listed.where(is_page_file(WAITING)).withColumn("file_name", file_name()))
+        files = listed.where(is_page_file(WAITING)).withColumn("file_name", file_name())
+        pending = self.mark_loaded(materialize(files))
+        return materialize(pending) if self.news.exists() else pending
+
+    def mark_loaded(self, files: DataFrame) -> DataFrame:
+        """Say of each stored `file_name` whether it is `loaded`: the news table has it."""
+        known = self.news.matching(files.select("file_name"))
+        marks = known.select("file_name", F.lit(True).alias("loaded")).distinct()
+        return files.join(marks, "file_name", "left").fillna({"loaded": False})
 
     def extract(self, pending: DataFrame) -> DataFrame:
-        """Read and extract, exactly once, the pending files that the news table doesn't have."""
-        new = pending.join(self._already_loaded(pending), "file_name", "anti")
+        """Read and extract, exactly once, the pending files that are not `loaded`."""
+        new = pending.where("NOT loaded").drop("loaded")
         return materialize(extract_files(self.bucket.read(new), self.extractor))
 
     def store(self, records: DataFrame) -> None:
@@ -91,9 +99,13 @@ class NewsLoad:
         if self.database:
             self.database.catch_up(self.news.read())
 
-    def archive(self, pending: DataFrame) -> None:
-        """Move to the archive those pending files that the news table has, and no others."""
-        moves = self._already_loaded(pending).select(
+    def archive(self, pending: DataFrame, stored: DataFrame | None = None) -> None:
+        """Archive the files that were `loaded` or `stored` since; resolve their dead letters."""
+        names = pending.where("loaded").select("file_name")
+        if stored is not None:
+            names = names.union(stored.where("accepted").select("file_name"))
+        self.rejected.resolve(names)
+        moves = names.select(
             key_under(WAITING).alias("source_key"), key_under(ARCHIVED).alias("object_key")
         )
         log.info("%d files archived", self.bucket.move(moves))
@@ -130,9 +142,6 @@ class NewsLoad:
             .select("file_name", "input_chars", "outcome", *TEXTS, final_key.alias("final_key"))
         )
 
-    def _already_loaded(self, pending: DataFrame) -> DataFrame:
-        return self.news.matching(pending.select("file_name")).select("file_name")
-
 
 def batch_news_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load a copy of the landing folder, with the recorded replies answering for the model."""

@@ -50,6 +50,7 @@ class Backfill:
         records = materialize(extract_files(files, extractor))
         replaced = [stored for stored in self.news.days() if first_day <= stored <= last_day]
         self.news.replace_days(records.where("accepted"), replaced)
+        self.rejected.resolve(records.where("accepted"))
         self.rejected.record(records.where("NOT accepted"))
 
 

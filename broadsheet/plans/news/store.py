@@ -24,6 +24,7 @@ class NewsTable(Table):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{SCHEMAS['news']}, {_SOURCE_FILE}")
+        self._last_id_by_version = {0: 0}
 
     def adopt(self, news: DataFrame) -> None:
         """Append rows that have their ids already, such as those of an earlier system."""
@@ -31,12 +32,18 @@ class NewsTable(Table):
         self.append(news.withColumns(dict.fromkeys(absent, F.lit(None))))
 
     def add(self, articles: DataFrame) -> None:
-        """Append materialized articles under new ids; `collected_at`, unless given, is now."""
+        """Append materialized articles under new ids; `collected_at`, unless given, is now.
+
+        The stored ids are scanned only if the table was last written by someone else.
+        """
         if "collected_at" not in articles.columns:
             articles = articles.withColumn("collected_at", utc_now())
-        last_id = self.read().agg(F.max("id")).first()[0] if self.exists() else None
+        last_id = self._last_id_by_version.get(self.version())
+        if last_id is None:
+            last_id = self.read().selectExpr("greatest(max(id), 0)").first()[0]
         kept = [name for name in self.columns if name in articles.columns]
-        self.adopt(number_rows(articles.select(*kept), "id", first=max(last_id or 0, 0) + 1))
+        self.adopt(number_rows(articles.select(*kept), "id", first=last_id + 1))
+        self._last_id_by_version = {self.version(): last_id + articles.count()}
 
     def add_missing(self, articles: DataFrame) -> None:
         """Add, once each, the articles whose four texts the table lacks.
@@ -61,9 +68,23 @@ class RejectedFiles(KeyedTable):
     """The dead-letter table of a load: why each file was last rejected, and what the model said."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_SOURCE_FILE}, reason string, raw_reply string, rejected_at timestamp_ntz"
+        schema = (
+            f"{_SOURCE_FILE}, reason string, raw_reply string, rejected_at timestamp_ntz,"
+            " resolved_at timestamp_ntz"
+        )
         super().__init__(spark, path, schema, key=["file_name"])
 
     def record(self, rejected: DataFrame) -> None:
         """Enter the files as rejected now, in place of any earlier entry."""
-        self.upsert(rejected.withColumn("rejected_at", utc_now()))
+        self.upsert(rejected.withColumns({"rejected_at": utc_now(), "resolved_at": F.lit(None)}))
+
+    def resolve(self, loaded: DataFrame) -> None:
+        """Mark the entries of these files, if they have any, as resolved now."""
+        if self.exists():
+            entries = self.matching(loaded.select("file_name")).where("resolved_at IS NULL")
+            if not entries.isEmpty():
+                self.upsert(entries.withColumn("resolved_at", utc_now()))
+
+    def unresolved(self) -> DataFrame:
+        """The entries of files that have not been loaded since."""
+        return self.read().where("resolved_at IS NULL")

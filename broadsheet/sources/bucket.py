@@ -15,20 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.keys import (
-    ARCHIVED,
-    PAGE_GLOB,
-    WAITING,
-    file_name,
-    is_visible_file,
-    key_under,
-)
-from broadsheet.functions.text import lenient_utf8, lines
+from broadsheet.functions.keys import ARCHIVED, PAGE_GLOB, WAITING, is_visible_file
+from broadsheet.functions.text import lenient_utf8
 from broadsheet.operators.joins import of_unknown_size
 from broadsheet.session import parallelism, shuffle_width, task_count
 from broadsheet.sources.folders import Folder, hadoop_settings
-from broadsheet.sources.inputs import BYTES_PER_BATCH
-from broadsheet.sources.stores import DRAFTS, KeyRange, Store, open_store
+from broadsheet.sources.stores import DRAFT_KEY, KeyRange, Store, open_store
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 FILES_PER_TASK = 10_000
@@ -64,10 +56,10 @@ class Bucket:
 
         tasks = self.spark.range(len(ranges), numPartitions=len(ranges))
         listed = tasks.mapInArrow(list_ranges, LISTING_SCHEMA)
-        return of_unknown_size(listed.where(~F.col("object_key").startswith(DRAFTS)))
+        return of_unknown_size(listed.where(~F.col("object_key").rlike(DRAFT_KEY)))
 
     def read(self, manifest: DataFrame) -> DataFrame:
-        """Add each listed file's bytes as `body`, null for a file that is gone."""
+        """Add each listed file's bytes as `body`, null for a file that is gone. Takes streams."""
         store = self._store
 
         def read_bodies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +70,8 @@ class Bucket:
                     yield part.append_column("body", pa.array(bodies, pa.binary()))
 
         schema = f"{manifest.schema.toDDL()}, body binary"
-        return of_unknown_size(self._deal(manifest).mapInArrow(read_bodies, schema))
+        files = self._deal(manifest).mapInArrow(read_bodies, schema)
+        return files if files.isStreaming else of_unknown_size(files)
 
     def read_pages(self, prefix: str = WAITING, name_glob: str = PAGE_GLOB) -> DataFrame:
         """The visible files directly under `prefix` that match `name_glob`, decoded as `html`."""
@@ -101,32 +94,10 @@ class Bucket:
         by_target = self._deal(moves.select("object_key", "source_key")).groupBy("object_key")
         return self._apply(Store.move, by_target.agg(F.sort_array(F.collect_set("source_key"))))
 
-    def watch(self, prefix: str = WAITING) -> DataFrame:
-        """A stream of the non-empty, visible files directly under `prefix`: `object_key`, `body`.
-
-        A path comes in one batch only, but may come repeatedly in it: Spark reads a batch's files
-        more than once if any of their names has a glob character such as '['.
-        """
-        Folder(self.spark, f"{self.root}/{prefix}").create()
-        return (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
-            .load(f"{self.root}/{prefix}")
-            .withColumn("object_key", key_under(prefix, file_name("path")))
-            .where(is_visible_file(prefix))
-            .selectExpr("object_key", "content AS body")
-        )
-
-    def watch_lines(self, prefix: str = WAITING) -> DataFrame:
-        """`watch` as one row per `line`, with its file's `object_key` and its `line_no` from 0."""
-        numbered = F.posexplode(lines(F.col("body"))).alias("line_no", "line")
-        return self.watch(prefix).select("object_key", numbered)
-
     def _deal(self, keys: DataFrame) -> DataFrame:
         # A key stands for far more work than its bytes suggest, so Spark can't size these tasks.
         tasks = parallelism(self.spark)
-        if tasks < shuffle_width(self.spark):
+        if tasks < shuffle_width(self.spark) and not keys.isStreaming:
             tasks = task_count(self.spark, keys.count() // FILES_PER_TASK)
         return keys.repartition(tasks, "object_key")
 

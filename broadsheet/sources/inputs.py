@@ -1,13 +1,18 @@
-"""The raw input tables: `<data_dir>/<name>.parquet`, each a file or a folder of files."""
+"""The raw input tables: `<data_dir>/<name>.parquet`, each a file or a folder of files.
+
+Batch jobs also read a table that another job has written at `<data_dir>/<name>`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.session import parallelism
+from broadsheet.sources.tables import Table
 
 # The four texts of an article, all required.
 TEXTS = ("title", "origin", "resume", "transcription")
@@ -43,7 +48,12 @@ BYTES_PER_BATCH = 256 << 30
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException:
+        if (written := Table(spark, f"{data_dir}/{name}", SCHEMAS[name])).exists():
+            return written.read()
+        raise
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,17 +80,31 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, from the earliest."""
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet file at `path`, or all files under it, as a stream."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.options(**limit or {"maxBytesPerTrigger": BYTES_PER_BATCH})
     # The file source refuses a plain path to a single file, but takes a pattern that matches one.
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}[.]parquet")
+    path = path.rstrip("/")
+    return reader.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]", recursiveFileLookup=True)
+
+
+def instalments(log: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
+    """All of `log` as `count` consecutive stretches of days, for catching up in bounded steps.
+
+    The stretches are cut by filters that a scan can apply, so a step skips the others' files.
+    """
 
+    def midnight(day_no: int) -> Column:
+        return F.date_from_unix_date(F.lit(day_no)).cast("timestamp_ntz")
 
-def instalments(log: DataFrame, time: Column | str, count: int) -> Iterator[DataFrame]:
-    """All of `log` as `count` consecutive stretches of days, for catching up in bounded steps."""
-    day_no = F.unix_date(F.to_date(time))
-    first, last = log.agg(F.min(day_no), F.max(day_no)).first()
+    first, last = log.agg(*(F.unix_date(F.to_date(end(time))) for end in (F.min, F.max))).first()
     if first is not None:
         days = -(-(last - first + 1) // count)
         for start in range(first, last + 1, days):
-            yield log.where(day_no.between(start, start + days - 1))
+            yield log.where((log[time] >= midnight(start)) & (log[time] < midnight(start + days)))

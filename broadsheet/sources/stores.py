@@ -13,12 +13,13 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
 
-# Half-written files lie under this prefix, which is no part of the bucket's content.
+# Half-written files have keys of this form, and are no part of the bucket's content.
 DRAFTS = "_drafts/"
+DRAFT_KEY = rf"\A{DRAFTS}([0-9a-f])/\1[0-9a-f]{{31}}\z"
 
 # A file's key, size in bytes and time of modification.
 Entry = tuple[str, int, datetime]
@@ -149,7 +150,7 @@ class S3Store(Store):
 
 
 def open_store(uri: str, hadoop_setting: Callable[[str], str | None]) -> Store:
-    """The store at `uri`. For S3, the session's `fs.s3a` endpoint and credentials apply."""
+    """The store at `uri`. S3 needs `boto3`, and follows the session's `fs.s3a` settings."""
     scheme, _, root = uri.partition("://")
     if scheme in ("s3", "s3a"):
         return _open_s3(unquote(root), lambda name: hadoop_setting(f"fs.s3a.{name}") or None)
@@ -158,21 +159,23 @@ def open_store(uri: str, hadoop_setting: Callable[[str], str | None]) -> Store:
 
 
 def _open_s3(root: str, setting: Callable[[str], str | None]) -> Store:
-    endpoint = setting("endpoint")
+    from boto3 import client
+    from botocore.config import Config
+
+    endpoint, proxy = setting("endpoint"), _proxy_url(setting)
     if endpoint and "://" not in endpoint:
         scheme = "http" if setting("connection.ssl.enabled") == "false" else "https"
         endpoint = f"{scheme}://{endpoint}"
+    by_path = setting("path.style.access") == "true"
     system = fs.S3FileSystem(
         access_key=setting("access.key"),
         secret_key=setting("secret.key"),
         session_token=setting("session.token"),
         region=setting("endpoint.region"),
         endpoint_override=endpoint,
+        proxy_options=proxy,
+        force_virtual_addressing=not by_path,
     )
-    try:
-        from boto3 import client
-    except ImportError:
-        return Store(system, root)
     connect = partial(
         client,
         "s3",
@@ -181,5 +184,18 @@ def _open_s3(root: str, setting: Callable[[str], str | None]) -> Store:
         aws_session_token=setting("session.token"),
         region_name=setting("endpoint.region"),
         endpoint_url=endpoint,
+        config=Config(
+            proxies=proxy and {"http": proxy, "https": proxy},
+            s3={"addressing_style": "path" if by_path else "virtual"},
+        ),
     )
     return S3Store(system, root, connect)
+
+
+def _proxy_url(setting: Callable[[str], str | None]) -> str | None:
+    if not (host := setting("proxy.host")):
+        return None
+    scheme, usual_port = ("https", 443) if setting("proxy.ssl.enabled") == "true" else ("http", 80)
+    user, password = setting("proxy.username"), setting("proxy.password") or ""
+    login = f"{quote(user, safe='')}:{quote(password, safe='')}@" if user else ""
+    return f"{scheme}://{login}{host}:{setting('proxy.port') or usual_port}"

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,11 +32,18 @@ Combine = Callable[[DataFrame], DataFrame]
 Check = Callable[[DataFrame], None]
 
 
+class BatchId(NamedTuple):
+    """A batch of a stream. Every stream numbers its batches from 0."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    last_batch: int = -1
+    last_batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -59,13 +67,19 @@ class Table:
         """The column names, in order."""
         return list(self._types)
 
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._current().number
+
     def exists(self) -> bool:
         """Whether anything was ever written, be it no rows."""
-        return self._current().number > 0
+        return self.version() > 0
 
-    def has_batch(self, batch_id: int | None) -> bool:
+    def has_batch(self, batch_id: BatchId | None) -> bool:
         """Whether the stream's batch `batch_id` is already in the table."""
-        return batch_id is not None and batch_id <= self._current().last_batch
+        if batch_id is None:
+            return False
+        return batch_id.number <= self._current().last_batches.get(batch_id.stream, -1)
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; of a divided table, only `days`."""
@@ -77,12 +91,12 @@ class Table:
             return self._rows_in(folders)
         return having_keys(self._scan(folders), keys, self._current_rows).select(*self.columns)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: BatchId | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
         self._merge_recent_writes()
         return self._rows_in(self._write(rows, (), batch_id))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: BatchId | None = None) -> None:
         """Make `rows` the whole table."""
         self._write(rows, self._folders(), batch_id)
 
@@ -90,13 +104,15 @@ class Table:
         self,
         rows: DataFrame,
         days: Iterable[date | None],
-        batch_id: int | None = None,
+        batch_id: BatchId | None = None,
         check: Check | None = None,
     ) -> None:
         """Make `rows` the content of `days`, and leave the other days' files alone."""
         self._write(rows, self._folders(days), batch_id, check)
 
-    def merge_days(self, rows: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+    def merge_days(
+        self, rows: DataFrame, combine: Combine, batch_id: BatchId | None = None
+    ) -> None:
         """Rewrite the days that `rows` touch as `combine` of their stored rows and `rows`."""
         if not self.has_batch(batch_id):
             rows = materialize(rows.select(*self.columns))
@@ -112,11 +128,6 @@ class Table:
         """The days that `rows` belong to; the calendar bounds their number."""
         return [row[0] for row in rows.select(self.divided_by).distinct().collect()]
 
-    def clear(self) -> None:
-        """Make the table empty."""
-        before = self._current()
-        self._commit(_Commit(before.number + 1, [], before.last_batch))
-
     def compact(self) -> None:
         """Rewrite the whole table as few large files."""
         self._merge(self._folders())
@@ -172,7 +183,7 @@ class Table:
         self,
         rows: DataFrame,
         superseded: Collection[str],
-        batch_id: int | None,
+        batch_id: BatchId | None,
         check: Check | None = None,
     ) -> list[str]:
         if self.has_batch(batch_id):
@@ -192,8 +203,8 @@ class Table:
         if check:
             check(self._scan(added))
         folders = sorted({*before.folders, *added}.difference(superseded))
-        last_batch = before.last_batch if batch_id is None else batch_id
-        self._commit(_Commit(before.number + 1, folders, last_batch))
+        last_batches = before.last_batches | dict([batch_id] if batch_id else [])
+        self._commit(_Commit(before.number + 1, folders, last_batches))
         return added
 
     def _commit(self, commit: _Commit) -> None:
@@ -220,7 +231,7 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self._combine = combine or (lambda rows: latest(rows, key, ["write"]))
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch_id: BatchId | None = None) -> DataFrame:
         """Merge in `rows`, which hold each key at most once, and return them as stored."""
         return self.append(rows, batch_id)
 

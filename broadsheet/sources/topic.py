@@ -1,10 +1,14 @@
-"""The statistics topic on Kafka. Needs Spark's Kafka connector on the class path."""
+"""The statistics topic: on Kafka, which needs Spark's Kafka connector, or recorded in files."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from broadsheet.sources.inputs import SCHEMAS, stream_files
+from broadsheet.sources.tables import BatchId
 
 DEFAULT_TOPIC = "info-news"
 
@@ -21,7 +25,7 @@ class Topic:
         options = self.source_options(records_per_batch)
         return as_records(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, batch_id: BatchId) -> None:
         """Send `key` and `value`. A repeated batch is sent again, which running totals can bear."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         messages.select("key", "value").write.format("kafka").options(**options).save()
@@ -37,6 +41,22 @@ class Topic:
         }
 
 
+def stream_records(
+    spark: SparkSession, path: str, records_per_batch: int | None = None
+) -> DataFrame:
+    """The records in the Parquet files at `path`, from the earliest file on.
+
+    A batch is as many whole files as keep it within `records_per_batch`, by the largest file so
+    far. A file with more records than that is a batch of its own.
+    """
+    schema, files_per_batch = SCHEMAS["topic_messages"], None
+    if records_per_batch:
+        records = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        largest = records.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+        files_per_batch = max(1, records_per_batch // (largest or 1))
+    return stream_files(spark, path, schema, files_per_batch)
+
+
 def as_records(kafka_rows: DataFrame) -> DataFrame:
     """The connector's columns under the names and types of the `topic_messages` input."""
     return kafka_rows.selectExpr(

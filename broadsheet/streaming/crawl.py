@@ -12,7 +12,7 @@ from broadsheet.plans.landing.land import distinct_bodies
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.inputs import spread, stream_input
-from broadsheet.sources.tables import KeyedTable, Table
+from broadsheet.sources.tables import BatchId, KeyedTable, Table
 from broadsheet.streaming.job import StreamJob
 
 
@@ -30,7 +30,7 @@ class Landing(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return article_fetches(source, self.pattern).select("fetch_id", "html")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         bodies = materialize(distinct_bodies(batch))
         new = bodies.join(self.landed.matching(bodies.select("object_key")), "object_key", "anti")
         self.bucket.put(new)
@@ -55,7 +55,7 @@ class LinkDiscovery(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return answered(source).select("fetch_id", "url", "fetched_at", "html")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         # A page tells of itself, at position 0, and of everything that it links to.
         mentioned = F.posexplode(F.array_prepend(web_only(addresses()), F.col("url")))
         sightings = (

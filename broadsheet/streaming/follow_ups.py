@@ -15,7 +15,7 @@ from broadsheet.plans.extraction.replies import join_chunks
 from broadsheet.plans.landing.inventory import VISIBLE_FILES_SQL
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.inputs import stream_input
-from broadsheet.sources.tables import KeyedTable, Table
+from broadsheet.sources.tables import BatchId, KeyedTable, Table
 from broadsheet.streaming.job import StreamJob
 
 
@@ -50,7 +50,7 @@ class FollowUps(StreamJob):
         )
         return events.withColumn("event_day", day("event_at"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         if self._events.has_batch(batch_id):
             return
         batch = materialize(batch.distinct())

@@ -11,39 +11,48 @@ from broadsheet.functions.times import hour_start
 from broadsheet.plans.landing.inventory import VISIBLE_FILES_SQL, working_copy
 from broadsheet.plans.monitor.messages import TOTALS, as_message
 from broadsheet.session import work_folder
-from broadsheet.sources.inputs import stream_input
-from broadsheet.sources.tables import KeyedTable, Table
-from broadsheet.sources.topic import DEFAULT_TOPIC, Topic
+from broadsheet.sources.arrivals import Arrivals
+from broadsheet.sources.bucket import Bucket
+from broadsheet.sources.folders import Folder
+from broadsheet.sources.inputs import SCHEMAS, stream_input
+from broadsheet.sources.tables import BatchId, KeyedTable, Table
+from broadsheet.sources.topic import DEFAULT_TOPIC, Topic, stream_records
 from broadsheet.streaming.job import StreamJob
 
 TOTALS_SCHEMA = ", ".join(f"{name} bigint" for name in TOTALS)
 
 
 class MessageLog(Table):
-    """A table that takes the topic's place where there is no broker."""
+    """A table that takes the place of a topic with one partition, where there is no broker."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "key string, value string, batch_id bigint")
+        super().__init__(spark, path, SCHEMAS["topic_messages"])
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Add a batch's messages, once."""
-        self.append(messages.withColumn("batch_id", F.lit(batch_id)), batch_id)
+    def publish(self, messages: DataFrame, batch_id: BatchId) -> None:
+        """Add a batch's one message, once."""
+        position = (f"{self.version()} AS msg_offset", "0 AS partition_no")
+        content = ("unix_millis(now()) AS timestamp_ms", "key AS msg_key", "value AS msg_value")
+        self.append(messages.selectExpr(*position, *content), batch_id)
+
+    def stream(self, spark: SparkSession, records_per_batch: int | None = None) -> DataFrame:
+        """The records from the earliest on. As from a broker, one may be delivered again."""
+        Folder(spark, self.path).create()
+        return stream_records(spark, self.path, records_per_batch)
 
     def last_totals(self) -> DataFrame:
         """The last message published with its two numbers; zeros before the first."""
         zeros = F.to_json(F.struct(*(F.lit(0).alias(name) for name in TOTALS)))
-        last = self.read().agg(
-            F.max_by("key", "batch_id").alias("msg_key"),
-            F.coalesce(F.max_by("value", "batch_id"), zeros).alias("msg_value"),
-        )
+        key = F.max_by("msg_key", "msg_offset").cast("string")
+        value = F.max_by("msg_value", "msg_offset").cast("string")
+        last = self.read().agg(key.alias("msg_key"), F.coalesce(value, zeros).alias("msg_value"))
         return last.select("*", F.inline(F.array(F.from_json("msg_value", TOTALS_SCHEMA))))
 
 
 class CountingJob(StreamJob):
     """A stream that publishes running totals of files and lines to `destination`.
 
-    The file source gives each path to one batch only, whether it is later rewritten or archived.
-    So the batches' counts simply add up, and both totals are exact without a sketch.
+    Each path is counted in one batch only, whether it is later rewritten or archived. So the
+    batches' counts simply add up, and both totals are exact without a sketch.
     """
 
     def __init__(
@@ -51,22 +60,30 @@ class CountingJob(StreamJob):
     ):
         super().__init__(spark, path)
         self.destination = destination or MessageLog(spark, f"{path}/{DEFAULT_TOPIC}")
-        self._totals = Table(spark, f"{path}/totals", TOTALS_SCHEMA)
 
-    def count(self, files: DataFrame, batch_id: int) -> None:
+    def count(self, files: DataFrame, batch_id: BatchId) -> None:
         """Add a batch's `files`, each with its `line_count`, and publish the new totals."""
+        totals = Table(self.spark, f"{self.path}/totals/{batch_id.stream}", TOTALS_SCHEMA)
         counts = files.selectExpr("least(line_count, 1) AS files_read", "line_count AS lines_read")
         sums = (f"zeroifnull(sum({name})) AS {name}" for name in TOTALS)
-        self._totals.replace(counts.unionByName(self._totals.read()).selectExpr(*sums), batch_id)
-        self.destination.publish(as_message(self._totals.read()), batch_id)
+        totals.replace(counts.unionByName(totals.read()).selectExpr(*sums), batch_id)
+        self.destination.publish(as_message(totals.read()), batch_id)
 
 
 class IngestionStats(CountingJob):
-    """Counts the lines of `Bucket.watch_lines` and their files."""
+    """Counts the lines and files in a stream of `object_key` and `body`."""
+
+    def follow(self, bucket: Bucket, every: str | None = None) -> None:
+        """`run` on the files that arrive in the bucket's landing folder."""
+        arrivals = Arrivals(bucket, f"{self.path}/arrivals")
+        self.run(arrivals.files(), every=every, feed=arrivals.poll)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        present = source.where("body IS NOT NULL")
+        return present.select("object_key", lines(F.col("body")).alias("lines"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.groupBy("object_key").agg(F.expr("max(line_no) + 1 AS line_count"))
-        self.count(files, batch_id)
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.count(batch.select(F.size("lines").alias("line_count")), batch_id)
 
 
 class HourlyIngestion(StreamJob):
@@ -92,14 +109,14 @@ class HourlyIngestion(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         self.hours.upsert(batch)
 
 
 def ingestion_stats_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count the files and lines of a copy of the landing folder; gives the last message sent."""
     stats = IngestionStats(spark, out or work_folder(spark, "ingestion-stats"))
-    stats.run(working_copy(spark, data_dir, WAITING).watch_lines())
+    stats.follow(working_copy(spark, data_dir, WAITING))
     return stats.destination.last_totals()
 
 

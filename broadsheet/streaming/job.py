@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.session import overriding
-from broadsheet.sources.tables import listing_settings
+from broadsheet.sources.folders import Folder
+from broadsheet.sources.tables import BatchId, listing_settings
 
 
 class StreamJob(ABC):
@@ -28,7 +30,7 @@ class StreamJob(ABC):
         return source
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Make one batch durable. After a failure the same batch comes again, under the same id."""
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,15 +42,31 @@ class StreamJob(ABC):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.path}/progress")
                 .trigger(**trigger)
-                .foreachBatch(self.store)
+                .foreachBatch(self._store_batch)
                 .start()
             )
 
-    def run(self, *sources: DataFrame, every: str | None = None) -> None:
-        """`start`, and wait for the stream to end. Its failure is raised."""
+    def run(
+        self, *sources: DataFrame, every: str | None = None, feed: Callable[[], None] | None = None
+    ) -> None:
+        """`start`, and wait for the stream to end. Its failure is raised.
+
+        `feed` brings a source up to date. It is called beforehand, and then `every` so often.
+        """
         with overriding(self.spark, listing_settings(self.spark)):
+            if feed:
+                feed()
             query = self.start(*sources, every=every)
             try:
+                while feed and every and not query.awaitTermination(self._seconds(every)):
+                    feed()
                 query.awaitTermination()
             finally:
                 query.stop()
+
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
+        stream = json.loads(Folder(self.spark, f"{self.path}/progress").read("metadata"))["id"]
+        self.store(batch, BatchId(stream, number))
+
+    def _seconds(self, interval: str) -> float:
+        return self.spark.sql(f"SELECT INTERVAL {interval}").first()[0].total_seconds()

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from broadsheet.functions.keys import WAITING, is_page_file
+from broadsheet.functions.keys import WAITING, is_page_file, key_under
 from broadsheet.functions.times import day
 from broadsheet.operators.ranking import top_k
-from broadsheet.plans.extraction.extractors import by_recorded_calls
+from broadsheet.plans.extraction.extractors import by_stored_calls
 from broadsheet.plans.extraction.replies import judged_calls
 from broadsheet.plans.landing.inventory import working_copy
 from broadsheet.plans.news.load import NewsLoad
 from broadsheet.plans.newsletter.selection import ITEMS_PER_ISSUE
 from broadsheet.session import work_folder
+from broadsheet.sources.arrivals import Arrivals
 from broadsheet.sources.inputs import TEXTS, stream_input
-from broadsheet.sources.tables import Table
+from broadsheet.sources.tables import BatchId, Table
 from broadsheet.sources.topic import Topic
 from broadsheet.streaming.ingestion import CountingJob, MessageLog
 from broadsheet.streaming.job import StreamJob
@@ -24,8 +29,9 @@ from broadsheet.streaming.job import StreamJob
 class ContinuousLoad(CountingJob):
     """Runs `load` on each batch of arriving files, and publishes counts of the same files.
 
-    The source only announces files by `object_key`: the store's notifications, or `Bucket.watch`.
-    Counting and archiving belong to one stream, so no file is moved before it was counted.
+    The source only announces files by `object_key`: the store's notifications, or see `follow`.
+    Counting and archiving belong to one stream, so no file is moved before it was counted. Files
+    whose call to the model failed are tried again at each start, and with a batch now and then.
     """
 
     def __init__(
@@ -34,21 +40,42 @@ class ContinuousLoad(CountingJob):
         path: str,
         load: NewsLoad,
         destination: Topic | MessageLog | None = None,
+        retry_every: timedelta = timedelta(minutes=10),
     ):
         super().__init__(spark, path, destination)
         self.load = load
+        self.retry_every = retry_every
+        self._last_retry = time.monotonic()
+
+    def follow(self, every: str | None = None) -> None:
+        """`run` on the files that land in the load's bucket, or land there again."""
+        arrivals = Arrivals(self.load.bucket, f"{self.path}/arrivals", rewrites=True)
+        self.run(arrivals.keys(), every=every, feed=arrivals.poll)
+
+    def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.retry()
+        return super().start(*sources, every=every)
+
+    def retry(self) -> None:
+        """Load again the files whose call failed. They have been counted already."""
+        self._last_retry = time.monotonic()
+        if self.load.rejected.exists():
+            failed = self.load.rejected.unresolved().where("reason = 'call_failed'")
+            self.load.run(failed.select(key_under(WAITING).alias("object_key")))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select("object_key").where(is_page_file(WAITING))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         pending = self.load.scan(batch.distinct())
         rejected = self.load.rejected.matching(pending.select("file_name"))
         records = self.load.extract(pending.join(rejected, "file_name", "anti"))
         # The totals go first: once files are stored, a repeated batch no longer reads them.
         self.count(records, batch_id)
         self.load.store(records)
-        self.load.archive(pending)
+        self.load.archive(pending, records)
+        if time.monotonic() - self._last_retry >= self.retry_every.total_seconds():
+            self.retry()
 
     def files(self) -> DataFrame:
         """Every file that arrived: `stored` with its texts, or else from the dead-letter table."""
@@ -83,7 +110,7 @@ class DailyLeaders(StreamJob):
             F.length("resume").alias("resume_length"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         self.lists.merge_days(batch, self._combine, batch_id)
 
     def _combine(self, lists: DataFrame) -> DataFrame:
@@ -97,7 +124,7 @@ class DailyLeaders(StreamJob):
 def stream_news_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load a copy of the landing folder as its files are announced, by the recorded replies."""
     out = out or work_folder(spark, "continuous-load")
-    extractor = by_recorded_calls(judged_calls(spark, data_dir))
+    extractor = by_stored_calls(judged_calls(spark, data_dir), f"{out}/answers")
     load = NewsLoad.into(out, working_copy(spark, data_dir, WAITING), extractor)
     job = ContinuousLoad(spark, out, load)
     job.run(stream_input(spark, data_dir, "bucket_objects"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,12 +12,15 @@ from broadsheet.functions.times import HOUR_MS, from_epoch_ms
 from broadsheet.plans.monitor import messages
 from broadsheet.plans.monitor.messages import MESSAGE_DECODE_SQL, SENDING_ORDER, TOTALS
 from broadsheet.session import materialize, work_folder
+from broadsheet.sources.folders import Folder
 from broadsheet.sources.inputs import stream_input
-from broadsheet.sources.tables import KeyedTable, Table
+from broadsheet.sources.tables import BatchId, KeyedTable, Table
 from broadsheet.streaming.ingestion import TOTALS_SCHEMA
 from broadsheet.streaming.job import StreamJob
 
 _POSITION = "timestamp_ms bigint, partition_no int, msg_offset bigint"
+_MESSAGE = f"{_POSITION}, msg_value binary"
+_RECORD = ["partition_no", "msg_offset"]
 _BLOCK = ["partition_no", "block"]
 
 
@@ -33,17 +36,17 @@ class Consumer(StreamJob):
         self._seen = KeyedTable(spark, f"{path}/seen", schema, _BLOCK, _unite_bits)
 
     @abstractmethod
-    def consume(self, records: DataFrame, batch_id: int) -> None:
+    def consume(self, records: DataFrame, batch_id: BatchId) -> None:
         """Store what follows from records that no earlier batch had."""
 
     def transform(self, source: DataFrame) -> DataFrame:
         return messages.with_value(source)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         if self._seen.has_batch(batch_id):
             return
         in_block = ("msg_offset >> 6 AS block", "1L << int(msg_offset & 63) AS bit")
-        records = materialize(batch.distinct().selectExpr("*", *in_block))
+        records = materialize(batch.dropDuplicates(_RECORD).selectExpr("*", *in_block))
         seen = self._seen.matching(records.select(*_BLOCK).distinct())
         fresh = records.join(seen, _BLOCK, "left").where("zeroifnull(bits) & bit = 0")
         self.consume(fresh.select(*batch.columns), batch_id)
@@ -59,46 +62,55 @@ class MessageArchive(Consumer):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.history = Table(spark, f"{path}/history", f"{_POSITION}, msg_value binary")
+        self.history = Table(spark, f"{path}/history", _MESSAGE)
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
+    def consume(self, records: DataFrame, batch_id: BatchId) -> None:
         self.history.append(records, batch_id)
 
     def read(self) -> DataFrame:
         """The stored messages with their time, size and text."""
-        return messages.with_text(self.history.read()).selectExpr(
-            "partition_no",
-            "msg_offset",
-            "sent_at",
-            "bigint(length(msg_value)) AS value_bytes",
-            "raw_text",
-        )
+        return _described(self.history.read())
+
 
+def _described(history: DataFrame) -> DataFrame:
+    size = "bigint(length(msg_value)) AS value_bytes"
+    return messages.with_text(history).selectExpr(*_RECORD, "sent_at", size, "raw_text")
 
-class Monitor(MessageArchive):
-    """The live view: the messages received, their number, and the latest totals among them."""
+
+class Monitor(Consumer):
+    """The live view: the messages received, their number, and the latest totals among them.
+
+    Any process may read or clear it while it runs. A clear only publishes a mark; stored rows say
+    how many `clears` came before them, and readers ignore those from before the last one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"received bigint, last struct<{_POSITION}, {TOTALS_SCHEMA}>"
-        self._summary = Table(spark, f"{path}/summary", schema)
-        self._writing = threading.Lock()
+        summary = f"received bigint, last struct<{_POSITION}, {TOTALS_SCHEMA}>, clears int"
+        self._summary = Table(spark, f"{path}/summary", summary)
+        self._history = Table(spark, f"{path}/history", f"{_MESSAGE}, clears int")
+        self._marks = Folder(spark, f"{path}/clears")
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
+    def consume(self, records: DataFrame, batch_id: BatchId) -> None:
+        clears = self._clears()
         gained = messages.decode(records).agg(F.count("*"), messages.latest_totals())
-        with self._writing:
-            super().consume(records, batch_id)
-            self._summary.replace(self._add_up(self._summary.read().union(gained)), batch_id)
+        totals = self._add_up(self._since(clears, self._summary).union(gained))
+        self._summary.replace(totals.withColumn("clears", F.lit(clears)), batch_id)
+        # A batch that is repeated after a clear must stay on the same side of it in both tables.
+        as_counted = self._summary.read().select("clears").scalar()
+        self._history.append(records.withColumn("clears", as_counted), batch_id)
 
     def clear(self) -> None:
         """Forget the messages and totals, but not the place in the topic: they don't come back."""
-        with self._writing:
-            for table in (self.history, self._summary):
-                table.clear()
+        self._marks.publish(f"{uuid.uuid4().hex}.mark", "")
+
+    def read(self) -> DataFrame:
+        """The messages since the last clear, with their time, size and text."""
+        return _described(self._since(self._clears(), self._history))
 
     def status(self) -> DataFrame:
         """One row: the messages received, and the latest metric's totals and time."""
-        return self._add_up(self._summary.read()).select(
+        return self._add_up(self._since(self._clears(), self._summary)).select(
             F.zeroifnull("received").alias("messages_received"),
             *(F.zeroifnull(f"last.{name}").alias(name) for name in TOTALS),
             from_epoch_ms("last.timestamp_ms").alias("updated_at"),
@@ -106,7 +118,14 @@ class Monitor(MessageArchive):
 
     def recent(self, count: int = messages.RECENT_MESSAGES) -> DataFrame:
         """The most recent messages since the last clear."""
-        return messages.most_recent(self.history.read(), count)
+        return messages.most_recent(self._since(self._clears(), self._history), count)
+
+    def _clears(self) -> int:
+        return len(self._marks.names("*.mark"))
+
+    @staticmethod
+    def _since(clears: int, table: Table) -> DataFrame:
+        return table.read().where(F.col("clears") == clears).drop("clears")
 
     @staticmethod
     def _add_up(summaries: DataFrame) -> DataFrame:
@@ -129,7 +148,7 @@ class FeedSessions(Consumer):
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select(*SENDING_ORDER)
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
+    def consume(self, records: DataFrame, batch_id: BatchId) -> None:
         moments = records.selectExpr(
             "partition_no",
             "timestamp_ms AS start_ms",

@@ -139,6 +139,7 @@ ODD_ROWS = {
         stored("unprocessed/x/unprocessed/same", b"greater key"),
         stored("unprocessed/x/processed/same", b"lesser key"),
         stored("unprocessed-not/a.html", b"elsewhere"),
+        stored("_drafts/keep", b"not half-written"),
         stored(landing_key("<h1>Two</h1>"), b"<h1>Tw"),
         stored(landing_key("<h1>Three</h1>").removeprefix("un"), b"<h1>Three</h1>"),
     ],

@@ -50,8 +50,16 @@ def test_from_the_web_through_both_streams_to_the_database(spark, out, command,
     command("fetch", url=f"{SITE}/", bucket=bucket, out=out)
     command("stats", bucket=bucket, out=f"{out}/stats")
     assert MessageLog(spark, f"{out}/stats/info-news").last_totals().first()[2:] == (2, 3)
+    command("monitor", stats=f"{out}/stats", out=f"{out}/monitor", batch_size=10)
+    assert '{"files_read":2,"lines_read":3}' in command("show-monitor", out=f"{out}/monitor")
     command("stream-load", bucket=bucket, out=out, jdbc_url=database.url)
     assert [row.title for row in database.read().collect()] == ["Headline"]
+    reports = {
+        "crawl.health.fetch_health_daily": "odd.example",
+        "news.reading.news_daily_by_origin": "unknown",
+    }
+    for function, expected in reports.items():
+        assert expected in command("report", function=f"plans.{function}", data=out)
     command("sweep", bucket=bucket)
     assert [key.split("/")[0] for key in read_files(bucket)] == ["processed", "processed"]
 

@@ -70,6 +70,14 @@ def test_a_failing_load_raises_and_archives_nothing(spark, out):
     assert read_files(out) == {"unprocessed/a.html": PAGE}
 
 
+def test_a_page_with_an_endless_number_stops_no_load(spark, out):
+    # The page is made up for the test.
+    endless = b"<p>&#" + b"9" * 5_000 + b";"
+    write_files(f"{out}/bucket", {"unprocessed/a.html": PAGE, "unprocessed/bad.html": endless})
+    NewsLoad.into(out, Bucket(spark, f"{out}/bucket"), by_headings).run()
+    assert set(read_files(f"{out}/bucket")) == {"processed/a.html", "unprocessed/bad.html"}
+
+
 def test_an_empty_folder_changes_nothing(spark, out):
     assert NewsLoad.into(out, Bucket(spark, out), by_headings).run().isEmpty()
     assert read_files(out) == {}
@@ -116,6 +124,8 @@ def test_a_backfill_replaces_its_days_even_with_nothing(spark, out):
     titles = backfill.news.read().select("file_name", "title")
     assert_rows(titles, [("3.html", "Title"), ("4.html", "New")])
     assert_rows(backfill.rejected.read().select("file_name", "reason"), [("5.html", "no_title")])
+    backfill.rebuild(objects)
+    assert backfill.rejected.unresolved().isEmpty()
 
 
 def test_cleaning_moves_pictures_and_cleaning_again_changes_nothing(spark, out):

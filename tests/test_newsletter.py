@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.plans.end_to_end import NewsDesk, crawl_to_newsletter
@@ -14,7 +16,7 @@ from broadsheet.sources.hosted_model import HostedModel, Retries
 from broadsheet.sources.inputs import read_input
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.odd_rows import article, request
+from tests.odd_rows import article, fetch, request
 from tests.support import assert_rows, frame, physical_plan, read_files
 
 TODAY = date(2025, 3, 9)
@@ -92,7 +94,7 @@ def test_a_tournament_of_small_prompts_finds_the_models_favourites(spark, out):
         if not question.reply_schema:
             return ["## ", "written"]
         field = sorted(json.loads(text), key=lambda entry: entry["title"])
-        assert len(field) <= 40
+        assert len(field) <= 40 and all(entry["transcription"] == "t" for entry in field)
         return [json.dumps({"ids": [-1, *(entry["id"] for entry in field)]})]
 
     rows = [article(f"{n * 37 % 61:02}", f"2025-03-0{3 + n // 55}", id=n) for n in range(1, 61)]
@@ -100,13 +102,37 @@ def test_a_tournament_of_small_prompts_finds_the_models_favourites(spark, out):
     issues = writing.Newsletters(spark, f"{out}/newsletters").build(
         frame(spark, "newsletter_requests", [request("2025-03-01", "2025-03-09")]),
         frame(spark, "news", rows),
-        hosted.by_hosted_editor(model, size=3, heat_size=20),
+        hosted.by_hosted_editor(model, size=3, heat_chars=140),
         hosted.by_hosted_writer(model),
     )
     best = ",".join(str(row["id"]) for row in sorted(rows, key=lambda row: row["title"])[:3])
     assert_rows(issues.select("news_ids", "markdown"), [(best, "## written")])
 
 
+def test_a_choice_that_leaves_places_empty_is_not_filled_up(spark, out):
+    model = HostedModel(spark, lambda *_: ['{"ids": [1, 1, 99]}'], out, Retries(2, 0))
+    news = frame(spark, "news", [article("a", "2025-03-08", id=n) for n in (1, 2, 3)])
+    with pytest.raises(hosted.ModelUnavailable):
+        hosted.by_hosted_editor(model, size=2)(news.withColumn("group", F.lit(0)), ["group"])
+
+
+def test_the_template_does_not_read_the_full_texts(spark, out):
+    news = frame(spark, "news", [article("a", "2025-03-08")]).repartition(2)
+    unreadable = news.withColumn("transcription", F.raise_error("title").cast("string"))
+    wanted = selection.one_request(spark, TODAY, None, None)
+    assert writing.Newsletters(spark, out).build(wanted, unreadable).first().header == "## a"
+
+
+def test_a_new_edition_rewrites_only_its_own_weeks(spark, out):
+    for edition in ("2025-03-03", "2025-03-10"):
+        page = fetch(f"/noticia/{edition}", f"<h1>{edition}</h1><p>r", edition)
+        signed = partial(DataFrame.withColumn, colName="markdown", col=F.lit(edition))
+        desk = NewsDesk(spark, out, edition, write=signed)
+        starts = frame(spark, "crawl_starts", [{"start_id": 1, "url": page["url"]}])
+        desk.run(starts, frame(spark, "page_fetches", [page]))
+    assert desk.newsletters.read().where("markdown = string(week_start)").count() == 2
+
+
 def test_nothing_is_stored_if_the_writing_model_refuses(spark, out):
     model = HostedModel(spark, lambda *_: ["No."], f"{out}/replies", Retries(2, 0))
     newsletters = writing.Newsletters(spark, f"{out}/newsletters")

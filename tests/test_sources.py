@@ -18,9 +18,9 @@ from broadsheet.sources import tables
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.database import DatabaseError, NewsDatabase
 from broadsheet.sources.folders import Folder
-from broadsheet.sources.inputs import TEXTS, spread
+from broadsheet.sources.inputs import TEXTS, instalments, read_input, spread
 from broadsheet.sources.stores import KeyRange, Store, open_store
-from broadsheet.sources.tables import KeyedTable, Table
+from broadsheet.sources.tables import BatchId, KeyedTable, Table
 from broadsheet.sources.topic import Topic, as_records
 from tests.by_hand import landing_key
 from tests.odd_rows import article
@@ -54,13 +54,18 @@ def test_a_table_can_replace_itself_and_earlier_readers_keep_their_rows(spark, o
     assert_rows(table.read().union(before), [(0,), (1,), (5,), (6,)])
 
 
-def test_a_batch_is_written_once_even_across_a_clear(spark, out):
-    table = Table(spark, out, "id bigint")
-    table.append(spark.range(1), batch_id=0)
-    table.clear()
-    for batch_id in (0, 1, 1):
-        Table(spark, out, "id bigint").append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert_rows(table.read(), [(1,)])
+def test_each_batch_of_each_stream_is_written_once(spark, out):
+    schema = "stream string, number int"
+    for stream, number in [("a", 0), ("a", 1), ("a", 1), ("b", 0), ("a", 1), ("b", 0)]:
+        row = spark.createDataFrame([(stream, number)], schema)
+        Table(spark, out, schema).append(row, BatchId(stream, number))
+    assert_rows(Table(spark, out, schema).read(), [("a", 0), ("a", 1), ("b", 0)])
+
+
+def test_instalments_cover_the_log_by_filters_that_the_scan_applies(spark, data):
+    steps = list(instalments(read_input(spark, data.dir, "page_fetches"), "fetched_at", 3))
+    assert sum(step.count() for step in steps) == len(data["page_fetches"])
+    assert "GreaterThanOrEqual(fetched_at,2025-03-03" in physical_plan(steps[0])
 
 
 def test_replacing_days_leaves_the_others_and_filters_skip_them(spark, out):
@@ -99,8 +104,8 @@ def test_merging_a_streams_writes_keeps_its_days_and_its_place(spark, out, monke
     monkeypatch.setattr(tables, "WRITES_PER_MERGE", 3)
     table = Table(spark, out, "id int, day date", divided_by="day")
     rows = [(0, MONDAY), (1, None), (2, MONDAY)]
-    for batch_id in (0, 1, 1, 2):
-        table.append(spark.createDataFrame([rows[batch_id]], "id int, day date"), batch_id)
+    for n in (0, 1, 1, 2):
+        table.append(spark.createDataFrame([rows[n]], "id int, day date"), BatchId("stream", n))
     assert_rows(table.read(), rows)
     assert_rows(table.read([None]), [rows[1]])
 
@@ -123,7 +128,8 @@ def test_every_byte_and_name_survives_the_bucket(spark, data, out):
 def test_tasks_share_a_listing_and_miss_no_key_at_their_borders(spark, out):
     borders = [f"unprocessed/{n:x}000{rest}" for n in range(16) for rest in (".", "0/a", "/x/y")]
     keys = [*map(landing_key, map(str, range(400))), *borders, "processed/8000", "top", "zz/é"]
-    write_files(out, dict.fromkeys([*keys, "_drafts/half-written"], b""))
+    keys.append("_drafts/keep")
+    write_files(out, dict.fromkeys([*keys, "_drafts/a/" + "a0" * 16], b""))
     bucket = Bucket(spark, out)
     assert_rows(bucket.list().select("object_key"), [(key,) for key in keys])
     direct = bucket.list("unprocessed/", recursive=False)
@@ -161,18 +167,32 @@ def test_s3_is_listed_by_key_range_with_the_sessions_settings(monkeypatch):
         return SimpleNamespace(get_paginator=lambda _: SimpleNamespace(paginate=paginate))
 
     monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=client))
+    monkeypatch.setitem(sys.modules, "botocore.config", SimpleNamespace(Config=dict))
     settings = {
         "fs.s3a.endpoint": "store.example:9000",
         "fs.s3a.endpoint.region": "us-east-1",
         "fs.s3a.connection.ssl.enabled": "false",
         "fs.s3a.access.key": "made-up",
         "fs.s3a.secret.key": "made-up",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.proxy.host": "proxy.example",
+        "fs.s3a.proxy.port": "3128",
     }
     store = open_store("s3a://news/lake", settings.get)
     found = store.entries("in/", KeyRange("in/1", "in/4"), deep=False)
     assert [entry[0] for entry in found] == ["in/2", "in/4"]
     assert served == stored[1:6]
     assert connections[0]["endpoint_url"] == "http://store.example:9000"
+    assert connections[0]["config"] == {
+        "proxies": dict.fromkeys(["http", "https"], "http://proxy.example:3128"),
+        "s3": {"addressing_style": "path"},
+    }
+
+
+def test_s3_is_refused_without_the_client_that_lists_it_in_pages(monkeypatch):
+    monkeypatch.setitem(sys.modules, "boto3", None)
+    with pytest.raises(ImportError):
+        open_store("s3a://news/lake", {}.get)
 
 
 def test_keys_cannot_leave_the_bucket(spark, out):

@@ -7,17 +7,21 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from broadsheet.plans.extraction.extractors import by_headings
+from broadsheet.plans.extraction.extractors import by_function, by_headings, by_stored_calls
+from broadsheet.plans.extraction.replies import judged_calls
 from broadsheet.plans.monitor.messages import MESSAGE_DECODE_SQL, RECENT_MESSAGES_SQL
 from broadsheet.plans.news.load import NewsLoad
+from broadsheet.sources.arrivals import Arrivals
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.inputs import stream_input
 from broadsheet.sources.tables import Table
+from broadsheet.sources.topic import stream_records
 from broadsheet.streaming import crawl, follow_ups, ingestion, news, topic
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.odd_rows import record
+from tests.odd_rows import record, reply
 from tests.support import assert_rows, at, read_files, write_files
 
 
@@ -75,7 +79,7 @@ def test_ingestion_totals(spark, data):
 def test_totals_go_on_across_restarts_and_count_each_path_once(spark, out, crash):
     def totals():
         job = ingestion.IngestionStats(spark, f"{out}/job")
-        job.run(Bucket(spark, out).watch_lines())
+        job.follow(Bucket(spark, out))
         return job.destination.last_totals().first()[2:]
 
     assert totals() == (0, 0)
@@ -84,19 +88,31 @@ def test_totals_go_on_across_restarts_and_count_each_path_once(spark, out, crash
     assert totals() == (1, 2)
     write_files(out, {"unprocessed/a": b"rewritten", "unprocessed/b": b"\r\r\n\n"})
     assert totals() == (2, 5)
+    write_files(out, {"unprocessed/x._COPYING_": b"1\n2", "unprocessed/a:b.html": b"1"})
+    assert totals() == (4, 8)
+
+
+def test_two_streams_can_publish_to_one_log(spark, out):
+    log = ingestion.MessageLog(spark, f"{out}/log")
+    for name, body in (("first", b"1"), ("second", b"1\n2")):
+        write_files(f"{out}/{name}", {"unprocessed/a": body})
+        job = ingestion.IngestionStats(spark, f"{out}/{name}/job", log)
+        job.follow(Bucket(spark, f"{out}/{name}"))
+    assert log.read().count() == 2 and log.last_totals().first()[2:] == (1, 2)
 
 
 def test_a_running_stream_picks_up_new_files(spark, out):
     job = ingestion.IngestionStats(spark, f"{out}/job")
-    bucket = Bucket(spark, out)
-    query = job.start(bucket.watch_lines(), every="1 second")
-    try:
-        bucket.put(spark.sql("SELECT 'unprocessed/a' AS object_key, 'line' AS body"))
-        deadline = time.monotonic() + 120
-        while not job.destination.exists() and time.monotonic() < deadline:
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    arrivals, deadline = Arrivals(Bucket(spark, out), f"{out}/log"), time.monotonic() + 120
+
+    def poll_then_land():
+        if job.destination.exists() or time.monotonic() > deadline:
+            raise InterruptedError
+        arrivals.poll()
+        arrivals.bucket.put(spark.sql("SELECT 'unprocessed/a' AS object_key, 'line' AS body"))
+
+    with pytest.raises(InterruptedError):
+        job.run(arrivals.files(), every="1 second", feed=poll_then_land)
     assert job.destination.last_totals().first()[2:] == (1, 1)
 
 
@@ -146,9 +162,9 @@ def test_a_continuous_load_counts_and_stores_once_wherever_it_dies(
     root = f"{out}/bucket"
     job = news.ContinuousLoad(spark, out, NewsLoad.into(out, Bucket(spark, root), by_headings))
     write_files(root, {"unprocessed/a b.html": b"<h1>T</h1>\n<p>r", "unprocessed/bad.html": b"?"})
-    crash(lambda: job.run(job.load.bucket.watch()), commits)
+    crash(job.follow, commits)
     assert job.load.news.read().count() == appended
-    job.run(job.load.bucket.watch())
+    job.follow()
     outcomes = job.files().select("file_name", "stored")
     assert_rows(outcomes, [("a b.html", True), ("bad.html", False)])
     assert job.destination.last_totals().first()[2:] == (2, 3)
@@ -156,8 +172,8 @@ def test_a_continuous_load_counts_and_stores_once_wherever_it_dies(
 
 
 def test_a_continuous_load_resumes_though_its_batchs_files_are_archived(spark, out, monkeypatch):
-    def archive_then_die(load, pending):
-        archive(load, pending)
+    def archive_then_die(*arguments):
+        archive(*arguments)
         raise RuntimeError("power cut")
 
     root, archive = f"{out}/bucket", NewsLoad.archive
@@ -165,13 +181,54 @@ def test_a_continuous_load_resumes_though_its_batchs_files_are_archived(spark, o
     write_files(root, {"unprocessed/a.html": b"<h1>T</h1>\n<p>r"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(NewsLoad, "archive", archive_then_die)
-        job.run(job.load.bucket.watch())
+        job.follow()
     write_files(root, {"unprocessed/b.html": b"<h1>T</h1><p>r"})
-    job.run(job.load.bucket.watch())
+    job.follow()
     assert_rows(job.files().select("file_name", "stored"), [("a.html", True), ("b.html", True)])
     assert job.destination.last_totals().first()[2:] == (2, 3)
 
 
+def test_a_continuous_load_takes_empty_files_and_bodies_that_land_again(spark, out):
+    root, page = f"{out}/bucket", {"unprocessed/a.html": b"<h1>T</h1>\n<p>r"}
+    job = news.ContinuousLoad(spark, out, NewsLoad.into(out, Bucket(spark, root), by_headings))
+    for files in (page | {"unprocessed/empty.html": b""}, page):
+        write_files(root, files)
+        job.follow()
+    outcomes = job.files().select("file_name", "stored")
+    assert_rows(outcomes, [("a.html", True), ("empty.html", False)])
+    assert job.destination.last_totals().first()[2:] == (1, 2)
+    assert set(read_files(root)) == {"processed/a.html", "unprocessed/empty.html"}
+
+
+def test_a_file_is_loaded_once_the_model_is_back(spark, out):
+    root, keys = f"{out}/bucket", ["title", "news_origin", "resume", "transcription"]
+    write_files(root, {"unprocessed/a.html": b"<p>text"})
+    for model, open_letters in ((lambda text: 1 / 0, 1), (lambda t: dict.fromkeys(keys, t), 0)):
+        load = NewsLoad.into(out, Bucket(spark, root), by_function(model))
+        job = news.ContinuousLoad(spark, out, load)
+        job.follow()
+        assert load.rejected.unresolved().count() == open_letters
+    assert set(read_files(root)) == {"processed/a.html"}
+    assert job.destination.last_totals().first()[2:] == (1, 1)
+
+
+def test_three_batches_judge_each_recorded_reply_once(spark, inputs, out):
+    for n in range(3):
+        inputs.deliver("model_calls", [{"call_id": n, "file_name": f"{n}.html"}])
+        inputs.deliver("reply_chunks", [{"call_id": n, "chunk_no": 0, "chunk_text": reply()}])
+        inputs.deliver("bucket_objects", [{"object_key": f"unprocessed/{n}.html"}])
+        write_files(f"{out}/bucket", {f"unprocessed/{n}.html": b"<p>"})
+    judgements = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda verdict: judgements.add(1) or verdict).asNondeterministic()
+    judged = judged_calls(spark, inputs.dir).withColumn("verdict", counted("verdict"))
+    extractor = by_stored_calls(judged, f"{out}/answers")
+    load = NewsLoad.into(out, Bucket(spark, f"{out}/bucket"), extractor)
+    job = news.ContinuousLoad(spark, out, load)
+    job.run(stream_input(spark, inputs.dir, "bucket_objects", files_per_batch=1))
+    assert_rows(load.news.read().select("id"), [(1,), (2,), (3,)])
+    assert job.destination.read().count() == judgements.value == 3
+
+
 def test_daily_leaders(spark, data, out, feed):
     job = feed(lambda: news.DailyLeaders(spark, out), "news")
     lists = job.lists.read().drop("collected_at", "resume_length")
@@ -223,3 +280,32 @@ def test_cleared_messages_do_not_return_when_they_are_delivered_again(spark, inp
     inputs.deliver("topic_messages", [metric])
     inputs.deliver("topic_messages", [record(2, "2025-03-02", b"?")])
     assert topic.realtime_monitor(spark, inputs.dir, out).first() == (1, 0, 0, None)
+
+
+def test_a_clear_from_elsewhere_during_a_batch_neither_ends_the_stream_nor_is_lost(
+    spark, inputs, out, monkeypatch
+):
+    commit, other, seen = Table._commit, topic.Monitor(spark, out), []
+
+    def clear_then_commit(table, new):
+        if table.path.endswith("history"):
+            seen.append(other.status().first().messages_received)
+            other.clear()
+        commit(table, new)
+
+    inputs.deliver("topic_messages", [record(1, "2025-03-03", b"before")])
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_commit", clear_then_commit)
+        assert topic.realtime_monitor(spark, inputs.dir, out).first()[0] == 0 and seen == [1]
+    inputs.deliver("topic_messages", [record(2, "2025-03-02", b"after")])
+    assert topic.realtime_monitor(spark, inputs.dir, out).first()[0] == 1
+    assert_rows(other.recent().select("message_no", "raw_text"), [(1, "after")])
+
+
+def test_no_batch_has_more_records_than_allowed(spark, inputs, out, monkeypatch):
+    for first in range(0, 15, 3):
+        inputs.deliver("topic_messages", [record(first + n, "2025-03-03", b"x") for n in range(3)])
+    archive, sizes = topic.MessageArchive(spark, out), []
+    monkeypatch.setattr(archive, "consume", lambda records, _: sizes.append(records.count()))
+    archive.run(stream_records(spark, f"{inputs.dir}/topic_messages.parquet", 7))
+    assert sizes == [6, 6, 3]
