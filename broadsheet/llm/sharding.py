@@ -3,13 +3,17 @@
 How many rows each partition sends to each target is drawn from the law that a uniform permutation
 would give, the multivariate hypergeometric. Partitions permute their rows, send those counts, and
 targets permute what they receive (Gustedt, "Efficient Sampling of Random Permutations", 2008).
-A shard may be far larger than a task, so the targets are cells: stretches of a shard's slots.
+
+A partition is a stretch of a stored file, and so stays the same however Spark divides the scan
+among whichever executors are alive. A shard may be far larger than a task, so the targets are
+cells: stretches of a shard's slots.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,8 @@ from broadsheet.llm.corpus import boxed, read_documents, unboxed, whole_text
 from broadsheet.session import materialize, shuffle_width
 
 SHARDS = 8
-# monotonically_increasing_id has the partition above so many bits of position within it.
-_POSITION_BITS = 33
+# The most rows in a partition or a cell. A power of two, so that it divides Spark's row ids evenly.
+PARTITION_ROWS = 1 << 16
 
 
 def draw_without_replacement(
@@ -76,36 +80,39 @@ class CommunicationMatrix:
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int = SHARDS, seed: int = 0, is_stored: bool = False
+    rows: DataFrame, shards: int = SHARDS, seed: int = 0, from_files: bool = False
 ) -> DataFrame:
     """Add `shard` and `slot`, both gapless from 0. Shards differ by at most one row.
 
     Values are never looked at, so nulls and repeated rows are dealt like any others. The rows are
-    read twice and must lie in the same places both times: they are checkpointed first, unless
-    `is_stored` says that they come straight from files. The same seed and partitions give the same
-    result, also when tasks are run again. Each partition of the result is in slot order.
+    checkpointed to fix their places, unless `from_files` says that they are all the rows of some
+    Parquet files. The same files and seed then give the same result on any cluster. Each partition
+    of the result is in slot order.
     """
-    placed = boxed(rows if is_stored else materialize(rows))
-    counts = dict(placed.groupBy(F.spark_partition_id()).count().collect())
-    sizes = np.array([counts.get(part, 0) for part in range(max(counts, default=0) + 1)])
-    cells_per_shard = -(-max(len(counts), shuffle_width(rows.sparkSession)) // shards)
-    cells = _even_parts(_even_parts(sizes.sum(keepdims=True), shards)[0], cells_per_shard)
+    placed = _placed(rows, from_files)
+    names, sizes = _partitions(placed)
+    total = sizes.sum(keepdims=True)
+    wanted_cells = max(shuffle_width(rows.sparkSession), -(-total.item() // PARTITION_ROWS))
+    cells_per_shard = -(-wanted_cells // shards)
+    cells = _even_parts(_even_parts(total, shards)[0], cells_per_shard)
     first_slots = (cells.cumsum(axis=1) - cells).ravel()
-    matrix = CommunicationMatrix(sizes, cells.ravel(), seed)
-
-    @F.arrow_udf("cell int, first_slot bigint")
-    def target(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        dealt = None
-        for origins in batches:
-            partitions, positions = np.divmod(origins.to_numpy(), 1 << _POSITION_BITS)
-            dealt = matrix.cells_of(int(partitions[0])) if dealt is None else dealt
-            chosen = dealt[positions]
-            yield pa.StructArray.from_arrays([chosen, first_slots[chosen]], ["cell", "first_slot"])
+    matrix, by_name = CommunicationMatrix(sizes, cells.ravel(), seed), np.argsort(names)
+
+    @F.arrow_udf("cell int, first_slot bigint, origin bigint")
+    def target(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cells_of = lru_cache(maxsize=4)(matrix.cells_of)
+        for own_names, positions in (map(np.asarray, batch) for batch in batches):
+            partitions = by_name[np.searchsorted(names, own_names, sorter=by_name)]
+            chosen = np.empty(len(positions), np.int32)
+            for partition in np.unique(partitions).tolist():
+                members = partitions == partition
+                chosen[members] = cells_of(partition)[positions[members]]
+            fields = [chosen, first_slots[chosen], partitions * PARTITION_ROWS + positions]
+            yield pa.StructArray.from_arrays(fields, ["cell", "first_slot", "origin"])
 
     exchanged = (
-        placed.withColumn("origin", F.monotonically_increasing_id())
-        .withColumn("target", target("origin"))
-        .select("row", "origin", "target.*")
+        placed.withColumn("target", target("partition", "position"))
+        .select("row", "target.*")
         .repartitionById(cells.size, "cell")
     )
     permuted = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "origin"), "origin")
@@ -116,6 +123,36 @@ def shuffle_into_shards(
     )
 
 
+def _placed(rows: DataFrame, from_files: bool) -> DataFrame:
+    """Each `row` with its `file`, the `stretch` there, a hash of both, and its `position` in it."""
+    if from_files:
+        lineage = rows.metadataColumn("_metadata")
+        file, number = lineage["file_path"], lineage["row_index"]
+    else:
+        rows, file, number = materialize(rows), F.lit(""), F.monotonically_increasing_id()
+    return (
+        boxed(rows, file.alias("file"), number.alias("number"))
+        .withColumn("stretch", F.expr(f"number DIV {PARTITION_ROWS}"))
+        .withColumn("position", F.col("number") % PARTITION_ROWS)
+        .withColumn("partition", F.xxhash64("file", "stretch"))
+    )
+
+
+def _partitions(placed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and sizes of the partitions, in the order of the files."""
+    names, sizes, extents = (
+        placed.groupBy("file", "stretch", "partition")
+        .agg(F.count("*"), F.max("position") + 1)
+        .orderBy("file", "stretch")
+        .drop("file", "stretch")
+        .toArrow()
+        .columns
+    )
+    if not sizes.equals(extents):
+        raise ValueError("These are not all the rows of their files.")
+    return names.to_numpy(), sizes.to_numpy()
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Store the result of `shuffle_into_shards` in a new folder, with one subfolder per shard."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
@@ -129,7 +166,7 @@ def shard_assignments(
     The size counts one byte to end the text. The `law` is that of even row counts, under which no
     row has a fixed `grown_shard` for the time when a shard is added.
     """
-    sharded = shuffle_into_shards(read_documents(spark, data_dir), shards, seed, is_stored=True)
+    sharded = shuffle_into_shards(read_documents(spark, data_dir), shards, seed, from_files=True)
     return sharded.select(
         "doc_id",
         (F.octet_length(whole_text()).cast("bigint") + 1).alias("size"),

@@ -15,7 +15,7 @@ SCHEMA = "doc_id bigint, text string, source string"
 # Names that the operators use for their own working columns.
 CLASHING = (
     "row identity size draw group cell origin target item block path edits reading before after"
-    " digest locator parts copies epochs place filled _salt _word _bits"
+    " digest locator parts copies epochs place filled _salt _word _bits _group _metadata"
 ).split()
 
 

@@ -7,10 +7,12 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from broadsheet.llm import sharding
+from broadsheet.session import overriding
 from tests.llm.corpora import ODD_ROWS, corpus, has_clashing_columns, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
@@ -45,6 +47,20 @@ def test_every_document_arrives_once_by_one_exchange(spark, rows, corpus_dir):
     assert_rows(sharding.shard_assignments(spark, corpus_dir), found.collect())
 
 
+def test_the_result_stands_if_the_scan_is_divided_anew_after_counting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "PARTITION_ROWS", 256)
+    pq.write_table(pa.table({"id": range(3_000)}), tmp_path / "a.parquet", row_group_size=100)
+    pq.write_table(pa.table({"id": range(-9, 0)}), tmp_path / "b.parquet")
+    numbers = spark.read.parquet(str(tmp_path))
+    first, second = (sharding.shuffle_into_shards(numbers, from_files=True) for _ in range(2))
+    expected = first.collect()
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": 3_000}):
+        assert_rows(second, expected)
+    assert sorted(row[1:] for row in expected) == even_places(3_009, 8)
+    with pytest.raises(ValueError, match="not all the rows"):
+        sharding.shuffle_into_shards(numbers.where("id <> 5"), from_files=True)
+
+
 def test_places_do_not_follow_the_input_order_but_the_seed(spark):
     numbers = spark.range(6_000, numPartitions=5)
     first, second = (
