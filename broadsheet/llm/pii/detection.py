@@ -9,10 +9,14 @@ import regex
 
 from broadsheet.llm.pii.names import SCRIPTS, SURNAME, TITLES
 
+# The kinds whose punctuation is part of their value.
+ADDRESSES = ("email", "ip_address", "ipv6_address")
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_GROUP = r"[0-9A-Fa-f]{1,4}"
 # Each kind's format. The group named after the kind is replaced, so a dialling code stays.
 _FORMATS = (
-    r"(?<![%+.-])(?P<email>\w[\w%+.-]*+@(?:[\w-]++\.)+\p{L}{2,})",
+    r"(?<![%+.-])[%+.-]*+(?P<email>\w[\w%+.-]*+@(?:[\w-]++\.){1,126}\p{L}{2,})",
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)",
     r"\+(?:[17]|[0-9]{3}(?=[ .(-])|[0-9]{2})[ .-]?(?P<phone>(?:\([0-9]{3}\)|[0-9]{3})"
     r"[ .-]?[0-9]{3}[.-][0-9]{4}|\(?[0-9](?:\)?[ .-]?[0-9]){6,10})",
@@ -20,12 +24,13 @@ _FORMATS = (
     r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})",
     r"(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})",
     rf"(?<![0-9]\.)(?P<ip_address>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.[0-9])",
+    rf"(?P<ipv6_address>{_GROUP}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{1,5}}:(?::{_GROUP}){{1,5}}))",
 )
 _FORMATTED = regex.compile(rf"(?<!\w)(?:{'|'.join(_FORMATS)})(?!\w)")
 _FORMAT_SIGNS = "@0123456789"
 _USUAL_CARD_DIGITS = 16
 
-_NAME = r"\p{Lu}\p{Ll}+(?:['’-]?\p{Lu}\p{Ll}+)*"
+_NAME = r"\p{Lu}\p{Ll}++(?:['’-]?\p{Lu}\p{Ll}++){0,4}"
 _ANY_NAME = regex.compile(rf"(?<!\w){_NAME}(?!\w)")
 _NAMES_AFTER = regex.compile(rf"(\.)?(?: ({_NAME})(?!\w)){{1,3}}")
 _CAPITALISED = regex.compile(r"\p{Lu}\w+")
@@ -73,8 +78,7 @@ def _formatted(text: str) -> Iterator[Mention]:
         return
     for found in _FORMATTED.finditer(text):
         kind, written = found.lastgroup, found[found.lastgroup]
-        keeps_marks = kind in ("email", "ip_address")
-        value = written.lower() if keeps_marks else "".join(filter(str.isalnum, written))
+        value = written.lower() if kind in ADDRESSES else "".join(filter(str.isalnum, written))
         if _is_plausible(kind, value):
             yield Mention(*found.span(kind), kind, value)
 

@@ -1,6 +1,6 @@
 """Giving every entity in a corpus one surrogate of its own, and rewriting the texts with them.
 
-Entities are names, e-mail and IPv4 addresses, and phone, card, account and social security numbers.
+Entities are names, e-mail and IP addresses, and phone, card, account and social security numbers.
 An entity has the same surrogate wherever and however it is written. No two entities share one, and
 no surrogate is a value that really occurs in the corpus.
 """
@@ -27,7 +27,7 @@ _ENTITY = ["kind", "value"]
 _MENTION = "start int, end int, kind string, value string"
 # After the first attempt, an entity makes so many at once.
 _ATTEMPTS_PER_PASS = ATTEMPTS_PER_LENGTH // 2
-# Only IPv4 addresses cannot grow longer, so only a corpus with most of them gets this far.
+# Only IP addresses cannot grow longer, so only a corpus with most of them gets this far.
 _LAST_ATTEMPT = 64 * ATTEMPTS_PER_LENGTH
 
 

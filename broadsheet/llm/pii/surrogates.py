@@ -7,7 +7,7 @@ import string
 from collections.abc import Iterable
 from random import Random
 
-from broadsheet.llm.pii.detection import iban_remainder, luhn_remainder
+from broadsheet.llm.pii.detection import ADDRESSES, iban_remainder, luhn_remainder
 from broadsheet.llm.pii.names import FEMALE, MALE, SURNAME, script_of
 
 # After each so many attempts a surrogate grows longer, so that a full format cannot block it.
@@ -24,6 +24,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "ip_address":
         ranges = (range(256) if extra else _OCTETS[len(octet) - 1] for octet in value.split("."))
         return ".".join(str(chance.choice(octets)) for octets in ranges)
+    if kind == "ipv6_address":
+        lengths = (4 if group and extra else len(group) for group in value.split(":"))
+        return ":".join(chance.randbytes(2).hex()[:length] for length in lengths)
     if kind == "email":
         # The host is keyed on its own, so that colleagues stay colleagues.
         mailbox, _, domain = value.partition("@")
@@ -79,7 +82,7 @@ def _name(kind: str, value: str, extra: int, chance: Random) -> str:
 def _written_like(original: str, kind: str, surrogate: str) -> str:
     if kind in (FEMALE, MALE, SURNAME):
         return surrogate.capitalize()
-    if kind in ("email", "ip_address"):
+    if kind in ADDRESSES:
         cases = original.ljust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(cases, surrogate))
     signs = iter(surrogate)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -51,8 +53,15 @@ def test_a_surrogate_has_the_format_and_checksum_of_its_kind(written, kind):
         assert find_mentions(rewritten) == [(start, end, kind, surrogate)]
 
 
+@pytest.mark.parametrize("written", ["2001:db8::1", "2001:0DB8:0:0:8:800:200C:417A"])
+def test_an_ipv6_address_keeps_its_groups(written):
+    [(start, end, kind, value)] = find_mentions(f"{written} at 12:30:45")
+    surrogate = rewrite(written, [(start, end, kind, propose(KEY, kind, value, 0))])
+    assert IPv6Address(surrogate) != IPv6Address(written) and len(surrogate) == len(written)
+
+
 def test_entities_next_to_each_other_are_told_apart():
-    text = "+1 (212) 555-0123 4111111111111111 192.0.2.15 +1 (212) 555-0124 1.0.2.3 a.1@example.com"
+    text = "+1 (212) 555-0123 4111111111111111 192.0.2.15 +1 (212) 555-0124 1.0.2.3 -a1@example.com"
     kinds = ["phone", "card", "ip_address", "phone", "ip_address", "email"]
     assert [mention.kind for mention in find_mentions(text)] == kinds
 
@@ -65,6 +74,13 @@ def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+def test_endless_look_alikes_take_no_longer_than_prose():
+    started = time.process_time()
+    for text in ("a@" + "b." * 200_000 + "1", "Mary " + "Ab" * 200_000 + "1"):
+        assert find_mentions(text) == []
+    assert time.process_time() - started < 5
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Mary Quill met Mr. Quill and Mary.", "Herr Odo Quill", "Ольга Петрова, Иван Петров"]
     first, second, third = (re.findall(r"\w+", text) for text in replaced(spark, texts))
