@@ -84,14 +84,14 @@ def stream_input(
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: bool
 ) -> DataFrame:
-    """The Parquet file at `path`, or all files under it, as a stream."""
+    """The Parquet file or folder at `path` as a stream, read with Spark's `options`."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.options(**limit or {"maxBytesPerTrigger": BYTES_PER_BATCH})
     # The file source refuses a plain path to a single file, but takes a pattern that matches one.
     path = path.rstrip("/")
-    return reader.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]", recursiveFileLookup=True)
+    return reader.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]", **options)
 
 
 def instalments(log: DataFrame, time: str, count: int) -> Iterator[DataFrame]:

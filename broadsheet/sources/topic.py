@@ -54,7 +54,7 @@ def stream_records(
         records = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
         largest = records.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
         files_per_batch = max(1, records_per_batch // (largest or 1))
-    return stream_files(spark, path, schema, files_per_batch)
+    return stream_files(spark, path, schema, files_per_batch, recursiveFileLookup=True)
 
 
 def as_records(kafka_rows: DataFrame) -> DataFrame:
