@@ -16,14 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from broadsheet.llm.gray_pages import PageTree, unite
 from broadsheet.operators.ranking import number_in_order
-from broadsheet.session import materialize, task_count
+from broadsheet.session import materialize
 
 PAGE_SIZE = 1 << 14
 FANOUT = 16
@@ -37,56 +35,50 @@ _SUMMARY = (
 
 
 def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges `node` - `root` that connect exactly what the links between `prints` connect.
+    """Edges `node` - `root` that connect exactly the fingerprints that links connect.
 
-    `prints` has one row per distinct `fingerprint`, named by a `node` of any ordered type. Only a
-    spanning forest leaves a task, so a crowd of similar fingerprints does not give all its pairs.
+    `prints` has one stored row per distinct `fingerprint`. Only a spanning forest leaves a task, so
+    a crowd of similar fingerprints does not give all its pairs.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
-    pages = _pages(_entries(prints, max_distance + 1))
-    page_count = pages.count()
-    pairs = _close_pages(pages.drop("entries"), page_count, max_distance)
+    width = min(64 // (max_distance + 1), 32)
+    pages = _pages(prints, max_distance + 1, width)
     work = (
-        pairs.join(pages.selectExpr("number AS left", "entries AS probes"), "left")
-        .join(pages.selectExpr("number AS right", "entries"), "right")
-        .select("probes", "entries")
-        .repartition(task_count(prints.sparkSession, page_count))
+        _close_pages(pages.drop("turn", "ranks"), pages.count(), max_distance)
+        .join(pages.selectExpr("number AS left", "ranks AS probes"), "left")
+        .join(pages.selectExpr("number AS right", "ranks", "turn"), "right")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for probes, entries in zip(batch["probes"], batch["entries"]):
-                yield _forest(probes.values, entries.values, max_distance)
+            for probes, ranks, turn in zip(*batch.columns):
+                pair = probes.values.to_numpy(), ranks.values.to_numpy()
+                forest = _turned_back(_forest(*pair, width, max_distance), turn.as_py())
+                yield pa.record_batch(list(forest), ["node", "root"])
 
-    node_type = prints.schema["node"].dataType
-    return work.mapInArrow(search, StructType().add("node", node_type).add("root", node_type))
+    return work.select("probes", "ranks", "turn").mapInArrow(search, "node bigint, root bigint")
 
 
-def _entries(prints: DataFrame, blocks: int) -> DataFrame:
-    """Each fingerprint's rotated `bits`, their Gray `rank`, and a `key` for the leading block."""
-    width = min(64 // blocks, 32)
-    entries = (
-        prints.withColumn("turn", F.explode(F.lit([block * width for block in range(blocks)])))
-        .withColumn("bits", F.expr("(fingerprint << turn) | (fingerprint >>> (64 - turn))"))
-        .withColumn("rank", F.col("bits"))
-    )
+def _pages(prints: DataFrame, blocks: int, width: int) -> DataFrame:
+    """One stored row per page: its `number`, its `turn`, its Gray `ranks`, and their summary."""
+    count = max(1, prints.count())
+    entries = prints.withColumn("turn", F.explode(F.lit([n * width for n in range(blocks)])))
+    entries = entries.selectExpr("turn", "(fingerprint << turn) | (fingerprint >>> -turn) AS rank")
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.expr(f"rank ^ (rank >>> {shift})"))
-    key = f"(bigint(turn) << 32) | (rank >>> {64 - width}) AS key"
-    return entries.selectExpr(key, "rank", "bits", "node")
-
-
-def _pages(entries: DataFrame) -> DataFrame:
-    """One stored row per page: its `number`, its `entries` in order, and their summary."""
-    leaves = number_in_order(entries, "place", ["key", "rank"]).selectExpr(
-        f"(place - 1) DIV {PAGE_SIZE} AS number",
-        "struct(key, rank, bits, node) AS entry",
-        *(f"bits AS {name}" for name in ("all_ones", "any_ones")),
-        *(f"key AS {name}" for name in ("first_key", "last_key")),
+    # Every turn has all fingerprints, and starts a new page.
+    first_page = f"((place - 1) DIV {count}) * {-(-count // PAGE_SIZE)}"
+    bits, key = "rank ^ (rank >>> 1)", f"(bigint(turn) << 32) + (rank >> {64 - width})"
+    leaves = number_in_order(entries, "place", ["turn", "rank"]).selectExpr(
+        f"{first_page} + ((place - 1) % {count}) DIV {PAGE_SIZE} AS number",
+        "turn",
+        "rank",
+        *(f"{bits} AS {name}" for name in ("all_ones", "any_ones")),
+        *(f"{key} AS {name}" for name in ("first_key", "last_key")),
     )
-    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
-    return materialize(leaves.groupBy("number").agg(in_order, *map(F.expr, _SUMMARY)))
+    in_order = F.sort_array(F.collect_list("rank")).alias("ranks")
+    return materialize(leaves.groupBy("number", "turn").agg(in_order, *map(F.expr, _SUMMARY)))
 
 
 def _close_pages(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
@@ -115,19 +107,18 @@ def _close_pages(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
     )
 
 
-def _forest(probes: pa.StructArray, entries: pa.StructArray, max_distance: int) -> pa.RecordBatch:
-    """Each linked node of two pages, with the least node that their links lead it to."""
+def _forest(probes: np.ndarray, ranks: np.ndarray, width: int, max_distance: int) -> np.ndarray:
+    """Two rows of bits: each linked entry of two pages, over the first that links lead it to."""
+    distinct, places = np.unique(np.concatenate([probes, ranks]), return_inverse=True)
+    keys, unsigned = distinct >> (64 - width), distinct.view(np.uint64)
+    bits, roots = unsigned ^ (unsigned >> 1), np.arange(len(distinct))
+    asking, indexed = np.split(places, [len(probes)])
+    tree = PageTree(keys[indexed], bits[indexed])
+    for probe, entry in tree.search(keys[asking], bits[asking], max_distance):
+        roots = unite(roots, asking[probe], indexed[entry])
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return bits[np.stack([linked, roots[linked]])]
 
-    def keys_and_bits(page: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        return page.field("key").to_numpy(), page.field("bits").to_numpy().view(np.uint64)
 
-    nodes = pa.concat_arrays([probes.field("node"), entries.field("node")])
-    order = pc.array_sort_indices(nodes).to_numpy()
-    places, roots = np.argsort(order), np.arange(len(nodes))
-    (probe_keys, probe_bits), (keys, bits) = keys_and_bits(probes), keys_and_bits(entries)
-    for probe, entry in PageTree(keys, bits).search(probe_keys, probe_bits, max_distance):
-        roots = unite(roots, places[probe], places[len(probes) + entry])
-    sorted_bits = np.concatenate([probe_bits, bits])[order]
-    linked = np.flatnonzero(sorted_bits != sorted_bits[roots])
-    ends = nodes.take(order[linked]), nodes.take(order[roots[linked]])
-    return pa.record_batch(list(ends), ["node", "root"])
+def _turned_back(bits: np.ndarray, turn: int) -> np.ndarray:
+    return ((bits >> turn) | (bits << (-turn % 64))).view(np.int64)

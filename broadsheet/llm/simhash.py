@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from broadsheet.llm.corpus import identity, read_documents, survivors, whole_text
 from broadsheet.llm.gray_index import spanning_links
 from broadsheet.operators.graph import components
-from broadsheet.operators.skew import lookup
+from broadsheet.operators.skew import lookup, with_group_totals
 from broadsheet.session import materialize
 from broadsheet.sources.inputs import spread
 
@@ -57,10 +57,13 @@ def group_near_copies(
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(documents.select(identity(), fingerprint))
-    prints = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("node")))
-    roots = prints.join(components(spanning_links(prints, max_distance)), "node", "left")
-    named = roots.select("fingerprint", F.coalesce("root", "node").alias("root"))
-    return lookup(rows, named, ["fingerprint"], ["identity"]).selectExpr(
+    prints = materialize(rows.select("fingerprint").distinct())
+    roots = components(spanning_links(prints, max_distance)).toDF("fingerprint", "component")
+    members = lookup(rows, roots, ["fingerprint"], ["identity"], "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    named = with_group_totals(members, ["component"], ["identity"], root=(F.min, "identity"))
+    return named.selectExpr(
         "identity.doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
         "root.doc_id AS component_id",

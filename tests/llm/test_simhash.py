@@ -65,10 +65,10 @@ def test_a_page_gives_exactly_the_close_pairs_in_bounded_instalments(monkeypatch
 def test_the_index_loses_no_link_between_pages(spark, monkeypatch, distance, page_size):
     monkeypatch.setattr(gray_index, "PAGE_SIZE", page_size)
     monkeypatch.setattr(gray_index, "FANOUT", 5)
-    prints = clustered_prints()
-    signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    table = spark.createDataFrame(list(enumerate(signed)), "node int, fingerprint bigint")
-    expected = [(n, root) for n, root in enumerate(groups_by_hand(prints, distance)) if n != root]
+    signed = np.sort(np.array(clustered_prints(), np.uint64).view(np.int64))
+    table = spark.createDataFrame([(value,) for value in signed.tolist()], "fingerprint bigint")
+    roots = signed[groups_by_hand(signed.view(np.uint64).tolist(), distance)]
+    expected = [(node, root) for node, root in zip(signed.tolist(), roots.tolist()) if node != root]
     assert_rows(components(gray_index.spanning_links(table, distance)), expected)
 
 
