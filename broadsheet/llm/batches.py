@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # How much text a task expands into words or tokens at a time.
 SLICE_BYTES = 8 << 20
+# How much a task remembers of the words that it has seen.
+MEMORY_BYTES = 48 << 20
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -28,7 +30,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
+def _offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -41,7 +43,7 @@ class Words:
     either end of a text may be empty.
     """
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -50,10 +52,29 @@ class Words:
         """Split texts, none of which is null."""
         split = pc.ascii_split_whitespace(texts)
         encoded = split.flatten().dictionary_encode()
-        bounds = offsets_of(split.value_lengths().to_numpy())
-        return cls(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), bounds)
+        bounds = _offsets_of(split.value_lengths().to_numpy())
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
-    def totals(self, of_distinct: Iterable[int]) -> np.ndarray:
+    def totals(self, of_distinct: pa.Array) -> np.ndarray:
         """For each text, the sum over its words of a number that is given per distinct word."""
-        values = np.fromiter(of_distinct, np.int32, len(self.distinct))
-        return np.diff(offsets_of(values[self.codes])[self.bounds])
+        return np.diff(_offsets_of(of_distinct.to_numpy()[self.codes])[self.bounds])
+
+
+class PerWord:
+    """Applies a function to arrays of words, calling it once per word that it has not yet seen."""
+
+    def __init__(self, function: Callable[[str], object], result_type: pa.DataType):
+        self._function = function
+        self._words = pa.array([], pa.large_string())
+        self._results = pa.array([], result_type)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._results.nbytes > MEMORY_BYTES:
+            self._words, self._results = self._words[:0], self._results[:0]
+        known = len(self._words)
+        # A dictionary lists words as they first occur, so the known ones keep their places.
+        encoded = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
+        new = map(self._function, encoded.dictionary[known:].to_pylist())
+        self._results = pa.concat_arrays([self._results, pa.array(new, self._results.type)])
+        self._words = encoded.dictionary
+        return self._results.take(encoded.indices[known:])

@@ -60,7 +60,7 @@ def cut_into_pieces(
         tokenizer = WordTokenizer(definition.value)
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             words = Words.of(rows["text"])
-            of_word = pa.array(map(tokenizer.encode, words.distinct), pa.large_binary())
+            of_word = tokenizer.encode(words.distinct)
             of_text = pa.LargeListArray.from_arrays(words.bounds, of_word.take(words.codes))
             encoded = pc.binary_join(of_text, pa.scalar(b"", pa.large_binary()))
             yield pa.record_batch(list(zip(*pieces_of(rows["doc_id"], encoded))), schema=schema)
@@ -88,7 +88,8 @@ class Archipelago:
         if misfits:
             raise ValueError(f"{misfits} pieces do not have a length from 1 to {capacity}.")
         block_count = max(1, -(-count // self.block_size))
-        items = number_in_order(stored, "item", [F.desc("length"), F.xxhash64("row")])
+        longest_first = [F.desc("length"), F.xxhash64(F.col("row").cast("string"))]
+        items = number_in_order(stored, "item", longest_first)
         blocks = items.groupBy(((F.col("item") - 1) % block_count).alias("block")).agg(
             F.sort_array(F.collect_list("length"), asc=False).alias("lengths")
         )

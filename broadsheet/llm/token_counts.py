@@ -30,7 +30,7 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str | None = None) -
         tokenizer = WordTokenizer(definition.value)
         for texts in batches:
             split = (Words.of(texts[part]) for part in slices(texts))
-            counts = [words.totals(map(tokenizer.count, words.distinct)) for words in split]
+            counts = [words.totals(tokenizer.count(words.distinct)) for words in split]
             yield pa.array(np.concatenate(counts))
 
     return documents.withColumn("n_tokens", count_tokens(whole_text()))

@@ -1,7 +1,7 @@
 """A byte-pair tokenizer file of the `tokenizers` library, applied word by word inside a task.
 
-The tokenizer must drop white space and mark the ends of words, so that a word's tokens do not
-depend on its neighbours and each distinct word needs to be looked at only once.
+The tokenizer must ignore case, drop white space and mark the ends of words, so that a word's
+tokens do not depend on its neighbours and each distinct word needs to be looked at only once.
 """
 
 from __future__ import annotations
@@ -10,24 +10,27 @@ import heapq
 import json
 import os
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from broadsheet.llm.batches import PerWord
+
 DEFAULT_FILE = "word_bpe_49k.json"
-# How many words' results a task remembers.
-CACHED_WORDS = 1 << 18
 
 # Latin-1 letters, perhaps before one punctuation mark: the form of most words.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -71,7 +74,7 @@ def count_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) ->
 
 
 class WordTokenizer:
-    """Counts or encodes single words. Special strings in a word are tokens of their own."""
+    """Counts or encodes arrays of words. Special strings in a word are tokens of their own."""
 
     def __init__(self, definition: str):
         self._library = Tokenizer.from_str(definition)
@@ -82,24 +85,39 @@ class WordTokenizer:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         if not (self._word_end and self._splits_words() and self._has_all_bytes()):
-            raise ValueError("Expected byte-level BPE that drops white space and marks word ends.")
+            raise ValueError("Expected caseless byte-level BPE that drops spaces and marks ends.")
         self._spelling = {ord(letter): "".join(self._pre_tokens(letter)) for letter in _LETTERS}
-        self._count_piece = lru_cache(CACHED_WORDS)(self._count_piece)
-        self._encode_piece = lru_cache(CACHED_WORDS)(self._encode_piece)
-
-    def count(self, word: str) -> int:
-        """The number of a word's tokens: its initial symbols less the merges. No id is made."""
+        self._counts = PerWord(self._count_word, pa.int32())
+        self._ids = PerWord(self._encode_word, pa.large_binary())
+
+    def count(self, words: pa.Array) -> pa.Array:
+        """The number of each word's tokens: its initial symbols less the merges. No id is made."""
+        return pc.add(*self._in_two_parts(words, self._counts))
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids that the library gives each word, as little-endian unsigned 32-bit numbers."""
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(*self._in_two_parts(words, self._ids), nothing)
+
+    @staticmethod
+    def _in_two_parts(words: pa.Array, results_of: PerWord) -> tuple[pa.Array, pa.Array]:
+        """The results for plain words' lower-cased letters and for their marks; others go whole."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        results = results_of(pa.concat_arrays([stems, marks]))
+        return results[: len(words)], results[len(words) :]
+
+    def _count_word(self, word: str) -> int:
         return sum(map(self._count_piece, self._pieces(word)))
 
-    def encode(self, word: str) -> bytes:
-        """The ids that the library gives a word, as little-endian unsigned 32-bit numbers."""
+    def _encode_word(self, word: str) -> bytes:
         return b"".join(map(self._encode_piece, self._pieces(word)))
 
     def _pieces(self, word: str) -> list[str | int]:
         """The stretches that are merged separately, as byte symbols, and special tokens' ids."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            letters = plain[1].translate(self._spelling)
-            return [letters, plain[2]] if plain[2] else [letters]
+        if _ONLY_LETTERS.fullmatch(word):
+            return [word.lower() if word.isascii() else word.translate(self._spelling)]
         pieces = []
         for place, part in enumerate(self._special.split(word)):
             pieces += [self._special_ids[part]] if place % 2 else self._pre_tokens(part)
@@ -132,9 +150,10 @@ class WordTokenizer:
         return {(left, right): rank for rank, (left, right) in enumerate(pairs)}
 
     def _splits_words(self) -> bool:
-        """Whether white space is dropped, and a plain word is cut only before its mark."""
+        """Whether case and white space are dropped, and a plain word is cut only at its mark."""
+        letters = "".join(self._pre_tokens(_LETTERS.lower()))
         probes = ((mark, self._pre_tokens(f" \t{_LETTERS}{mark}\r\n")) for mark in _MARKS)
-        return all(pieces[1:] == [mark] for mark, pieces in probes)
+        return all(pieces == [letters, mark] for mark, pieces in probes)
 
     def _has_all_bytes(self) -> bool:
         symbols = (byte + end for byte in ByteLevel.alphabet() for end in ("", self._word_end))

@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.batches import Words, arrow_schema, slices
+from broadsheet.llm.batches import PerWord, Words, arrow_schema, slices
 from broadsheet.llm.toxicity.automaton import TermAutomaton
 from broadsheet.llm.toxicity.lexicon import WORD, Lexicon
 
@@ -63,13 +63,15 @@ def read_closely(text: str, matches: Mapping[str, Match]) -> tuple[list[tuple],
 def reading(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
     """The struct of `read_closely` for a non-null text, with places in code points.
 
-    The automaton reads each distinct word of a batch once. Only texts with a match are then read
+    The automaton reads each distinct word of a task once. Only texts with a match are then read
     word by word.
     """
     shared, reading_type = spark.sparkContext.broadcast(lexicon), pa.struct(arrow_schema(_READING))
 
-    def read(texts: pa.Array, automaton: TermAutomaton) -> Iterator[tuple]:
+    @F.arrow_udf(_READING)
+    def readings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, matches = shared.value, {}
+        automaton = TermAutomaton(term for term, _ in weights)
 
         def match_count(spaced_word: str) -> int:
             count = 0
@@ -78,15 +80,14 @@ def reading(spark: SparkSession, text: Column, lexicon: Lexicon) -> Column:
                     matches[word], count = (*match, weights[match]), count + 1
             return count
 
-        words = Words.of(texts)
-        for row, count in enumerate(words.totals(map(match_count, words.distinct))):
-            yield read_closely(texts[row].as_py(), matches) if count else ([], 0.0, 0.0)
+        def read(texts: pa.Array) -> Iterator[tuple]:
+            words = Words.of(texts)
+            for row, count in enumerate(words.totals(match_counts(words.distinct))):
+                yield read_closely(texts[row].as_py(), matches) if count else ([], 0.0, 0.0)
 
-    @F.arrow_udf(_READING)
-    def readings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = TermAutomaton(term for term, _ in shared.value)
+        match_counts = PerWord(match_count, pa.int32())
         for texts in batches:
-            rows = [row for part in slices(texts) for row in read(texts[part], automaton)]
+            rows = [row for part in slices(texts) for row in read(texts[part])]
             yield pa.array(rows, reading_type)
 
     return readings(text)

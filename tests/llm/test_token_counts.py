@@ -29,8 +29,8 @@ TEXTS = st.lists(
 def test_words_give_the_count_and_the_ids_of_the_whole_text(text):
     expected = LIBRARY.encode(text, add_special_tokens=False).ids
     words = batches.Words.of(pa.array([text]))
-    assert words.totals(map(TOKENIZER.count, words.distinct)) == [len(expected)]
-    encoded = b"".join(TOKENIZER.encode(words.distinct[code]) for code in words.codes)
+    assert words.totals(TOKENIZER.count(words.distinct)) == [len(expected)]
+    encoded = b"".join(TOKENIZER.encode(words.distinct).take(words.codes).to_pylist())
     assert list(array("I", encoded)) == expected
 
 
@@ -43,6 +43,7 @@ def test_the_lowest_rank_is_merged_first_and_ties_from_the_left():
 
 def test_every_document_is_counted_whole(spark, rows, corpus_dir, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10_000)
+    monkeypatch.setattr(batches, "MEMORY_BYTES", 100_000)
     expected = []
     for doc_id, text, _ in rows:
         count = len(LIBRARY.encode(text or "", add_special_tokens=False))
