@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # How much text a task expands into words or tokens at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # How much a task remembers of the words that it has seen.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 32 << 20
+_OBJECTS_AT_ONCE = 4_096
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -24,10 +25,16 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of `texts`, each of at most `SLICE_BYTES` plus one whole text."""
+    """Consecutive stretches of `texts`, each of at most `SLICE_BYTES` plus one whole text.
+
+    Arrow would keep the memory that a stretch needed for as long as the worker lives, so it is
+    given back after each.
+    """
     stretch = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    for start, end in pairwise(cuts):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def _offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,6 +66,11 @@ class Words:
         """For each text, the sum over its words of a number that is given per distinct word."""
         return np.diff(_offsets_of(of_distinct.to_numpy()[self.codes])[self.bounds])
 
+    def joined(self, of_distinct: pa.Array) -> pa.Array:
+        """For each text, the bytes that are given per distinct word, end to end."""
+        of_text = pa.LargeListArray.from_arrays(self.bounds, of_distinct.take(self.codes))
+        return pc.binary_join(of_text, pa.scalar(b"", of_distinct.type))
+
 
 class PerWord:
     """Applies a function to arrays of words, calling it once per word that it has not yet seen."""
@@ -71,10 +83,18 @@ class PerWord:
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._results.nbytes > MEMORY_BYTES:
             self._words, self._results = self._words[:0], self._results[:0]
-        known = len(self._words)
-        # A dictionary lists words as they first occur, so the known ones keep their places.
-        encoded = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
-        new = map(self._function, encoded.dictionary[known:].to_pylist())
-        self._results = pa.concat_arrays([self._results, pa.array(new, self._results.type)])
-        self._words = encoded.dictionary
-        return self._results.take(encoded.indices[known:])
+        # The words in hand are hashed, not the far more numerous known ones.
+        wanted = words.cast(pa.large_string()).dictionary_encode()
+        met = pc.index_in(self._words, wanted.dictionary)
+        places = np.full(len(wanted.dictionary), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = wanted.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._results = pa.concat_arrays([self._results, *self._results_of(new)])
+        return self._results.take(places[wanted.indices.to_numpy()])
+
+    def _results_of(self, words: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(words), _OBJECTS_AT_ONCE):
+            some = words[start : start + _OBJECTS_AT_ONCE].to_pylist()
+            yield pa.array(map(self._function, some), self._results.type)

@@ -15,7 +15,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,12 +56,10 @@ def cut_into_pieces(
                 yield doc_id, piece, start, len(own) // _ID_BYTES, own
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        encode = WordTokenizer(definition.value).encoder()
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             words = Words.of(rows["text"])
-            of_word = tokenizer.encode(words.distinct)
-            of_text = pa.LargeListArray.from_arrays(words.bounds, of_word.take(words.codes))
-            encoded = pc.binary_join(of_text, pa.scalar(b"", pa.large_binary()))
+            encoded = words.joined(encode(words.distinct))
             yield pa.record_batch(list(zip(*pieces_of(rows["doc_id"], encoded))), schema=schema)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

@@ -27,10 +27,10 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str | None = None) -
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = WordTokenizer(definition.value)
+        count = WordTokenizer(definition.value).counter()
         for texts in batches:
             split = (Words.of(texts[part]) for part in slices(texts))
-            counts = [words.totals(tokenizer.count(words.distinct)) for words in split]
+            counts = [words.totals(count(words.distinct)) for words in split]
             yield pa.array(np.concatenate(counts))
 
     return documents.withColumn("n_tokens", count_tokens(whole_text()))

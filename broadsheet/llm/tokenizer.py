@@ -10,6 +10,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -73,6 +74,15 @@ def count_after_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) ->
     return count
 
 
+def _in_two_parts(words: pa.Array, results_of: PerWord) -> tuple[pa.Array, pa.Array]:
+    """The results for plain words' lower-cased letters and for their marks; others go whole."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+    results = results_of(pa.concat_arrays([stems, marks]))
+    return results[: len(words)], results[len(words) :]
+
+
 class WordTokenizer:
     """Counts or encodes arrays of words. Special strings in a word are tokens of their own."""
 
@@ -87,26 +97,17 @@ class WordTokenizer:
         if not (self._word_end and self._splits_words() and self._has_all_bytes()):
             raise ValueError("Expected caseless byte-level BPE that drops spaces and marks ends.")
         self._spelling = {ord(letter): "".join(self._pre_tokens(letter)) for letter in _LETTERS}
-        self._counts = PerWord(self._count_word, pa.int32())
-        self._ids = PerWord(self._encode_word, pa.large_binary())
 
-    def count(self, words: pa.Array) -> pa.Array:
-        """The number of each word's tokens: its initial symbols less the merges. No id is made."""
-        return pc.add(*self._in_two_parts(words, self._counts))
+    def counter(self) -> Callable[[pa.Array], pa.Array]:
+        """Gives the number of each word's tokens: initial symbols less merges. No id is made."""
+        counts = PerWord(self._count_word, pa.int32())
+        return lambda words: pc.add(*_in_two_parts(words, counts))
 
-    def encode(self, words: pa.Array) -> pa.Array:
-        """The ids that the library gives each word, as little-endian unsigned 32-bit numbers."""
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """Gives the library's ids for each word, as little-endian unsigned 32-bit numbers."""
+        ids = PerWord(self._encode_word, pa.large_binary())
         nothing = pa.scalar(b"", pa.large_binary())
-        return pc.binary_join_element_wise(*self._in_two_parts(words, self._ids), nothing)
-
-    @staticmethod
-    def _in_two_parts(words: pa.Array, results_of: PerWord) -> tuple[pa.Array, pa.Array]:
-        """The results for plain words' lower-cased letters and for their marks; others go whole."""
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
-        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
-        results = results_of(pa.concat_arrays([stems, marks]))
-        return results[: len(words)], results[len(words) :]
+        return lambda words: pc.binary_join_element_wise(*_in_two_parts(words, ids), nothing)
 
     def _count_word(self, word: str) -> int:
         return sum(map(self._count_piece, self._pieces(word)))

@@ -18,6 +18,7 @@ from tests.support import assert_rows
 
 LIBRARY = library_tokenizer()
 TOKENIZER = WordTokenizer(LIBRARY.to_str())
+COUNT, ENCODE = TOKENIZER.counter(), TOKENIZER.encoder()
 FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "'S", "'ll", "Σ", "́", "aaa", " ", "\n"]
 TEXTS = st.lists(
     st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0xFF)) | st.text(max_size=4)
@@ -29,8 +30,8 @@ TEXTS = st.lists(
 def test_words_give_the_count_and_the_ids_of_the_whole_text(text):
     expected = LIBRARY.encode(text, add_special_tokens=False).ids
     words = batches.Words.of(pa.array([text]))
-    assert words.totals(TOKENIZER.count(words.distinct)) == [len(expected)]
-    encoded = b"".join(TOKENIZER.encode(words.distinct).take(words.codes).to_pylist())
+    assert words.totals(COUNT(words.distinct)) == [len(expected)]
+    encoded = b"".join(ENCODE(words.distinct).take(words.codes).to_pylist())
     assert list(array("I", encoded)) == expected
 
 
