@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions import strict_json
@@ -56,6 +58,15 @@ def judge(replies: DataFrame) -> DataFrame:
     The verdict is the first that applies of 'call_failed', 'incomplete', 'not_json', 'not_object'
     and 'bad_field' (a key is missing or not a string), otherwise 'valid'.
     """
+    texts, verdict = _texts_and_verdict()
+    valid_texts = F.when(F.col("verdict") == "valid", F.col("_texts"))
+    fields = {name: valid_texts[number] for number, name in enumerate(TEXTS)}
+    judged = replies.withColumn("_texts", texts).withColumn("verdict", once(verdict))
+    return judged.withColumns(fields).drop("_texts")
+
+
+@cache
+def _texts_and_verdict() -> tuple[Column, Column]:
     reply = F.col("reply")
     texts = let(
         strict_json.members(reply, REPLY_KEYS.values()),
@@ -69,10 +80,7 @@ def judge(replies: DataFrame) -> DataFrame:
         .when(F.exists("_texts", F.isnull), "bad_field")
         .otherwise("valid")
     )
-    valid_texts = F.when(F.col("verdict") == "valid", F.col("_texts"))
-    fields = {name: valid_texts[number] for number, name in enumerate(TEXTS)}
-    judged = replies.withColumn("_texts", texts).withColumn("verdict", once(verdict))
-    return judged.withColumns(fields).drop("_texts")
+    return texts, verdict
 
 
 def with_failure(judged: DataFrame) -> DataFrame:

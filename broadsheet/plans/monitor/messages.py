@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,15 @@ def decode(records: DataFrame) -> DataFrame:
     A metric is a JSON object with both totals as integers. The other kinds are 'undecodable',
     'text' (not JSON) and 'other_json'.
     """
+    totals, kind = _totals_and_kind()
+    metric_totals = F.when(F.col("kind") == "metric", F.col("_totals"))
+    typed = {name: metric_totals[number] for number, name in enumerate(TOTALS)}
+    judged = with_text(records).withColumn("_totals", totals).withColumn("kind", once(kind))
+    return judged.withColumns(typed).drop("_totals")
+
+
+@cache
+def _totals_and_kind() -> tuple[Column, Column]:
     text = F.col("raw_text")
     is_plain = text.rlike(_PLAIN_METRIC)
     plain = F.array(*(F.regexp_extract(text, _PLAIN_METRIC, n).try_cast("bigint") for n in (1, 2)))
@@ -69,10 +80,7 @@ def decode(records: DataFrame) -> DataFrame:
         .when(F.exists("_totals", F.isnull), "other_json")
         .otherwise("metric")
     )
-    metric_totals = F.when(F.col("kind") == "metric", F.col("_totals"))
-    typed = {name: metric_totals[number] for number, name in enumerate(TOTALS)}
-    judged = with_text(records).withColumn("_totals", totals).withColumn("kind", once(kind))
-    return judged.withColumns(typed).drop("_totals")
+    return totals, kind
 
 
 def latest_totals() -> Column:
@@ -96,12 +104,17 @@ def daily_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def most_recent(distinct_messages: DataFrame, count: int = RECENT_MESSAGES) -> DataFrame:
-    """The last `count` messages sent. Their running numbers count back from the total."""
-    newest = distinct_messages.orderBy(*map(F.desc, SENDING_ORDER)).limit(count)
-    listed = F.sort_array(F.collect_list(F.struct(*SENDING_ORDER, "msg_value")), asc=False)
+def most_recent(records: DataFrame, count: int = RECENT_MESSAGES) -> DataFrame:
+    """The last `count` messages sent. Their running numbers count back from the total.
+
+    Messages are counted and ranked without their values, which only the last ones then fetch.
+    """
+    positions = with_value(records).select(*SENDING_ORDER).distinct()
+    last = positions.orderBy(*map(F.desc, SENDING_ORDER)).limit(count)
+    newest = with_value(records).join(F.broadcast(last), list(SENDING_ORDER))
+    listed = F.sort_array(F.collect_set(F.struct(*SENDING_ORDER, "msg_value")), asc=False)
     ranked = newest.agg(listed.alias("listed")).selectExpr("posexplode(listed) AS (age, message)")
-    total = distinct_messages.agg(F.count("*")).scalar()
+    total = positions.agg(F.count("*")).scalar()
     return with_text(ranked.select("age", "message.*")).select(
         (total - F.col("age")).alias("message_no"),
         "partition_no",
@@ -125,7 +138,7 @@ def latest_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent messages, with their running number and clock time."""
-    return most_recent(messages(read_input(spark, data_dir, "topic_messages")))
+    return most_recent(read_input(spark, data_dir, "topic_messages"))
 
 
 # DuckDB's JSON reader allows NaN and trailing commas, and takes the first of a repeated key, so

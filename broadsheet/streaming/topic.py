@@ -92,13 +92,15 @@ class Monitor(Consumer):
         self._marks = Folder(spark, f"{path}/clears")
 
     def consume(self, records: DataFrame, batch_id: BatchId) -> None:
-        clears = self._clears()
-        gained = messages.decode(records).agg(F.count("*"), messages.latest_totals())
-        totals = self._add_up(self._since(clears, self._summary).union(gained))
-        self._summary.replace(totals.withColumn("clears", F.lit(clears)), batch_id)
-        # A batch that is repeated after a clear must stay on the same side of it in both tables.
-        as_counted = self._summary.read().select("clears").scalar()
-        self._history.append(records.withColumn("clears", as_counted), batch_id)
+        if self._summary.has_batch(batch_id):
+            # A batch that is repeated after a clear stays on the same side of it in both tables.
+            clears = self._summary.read().first().clears
+        else:
+            clears = self._clears()
+            gained = messages.decode(records).agg(F.count("*"), messages.latest_totals())
+            totals = self._add_up(self._since(clears, self._summary).union(gained))
+            self._summary.replace(totals.withColumn("clears", F.lit(clears)), batch_id)
+        self._history.append(records.withColumn("clears", F.lit(clears)), batch_id)
 
     def clear(self) -> None:
         """Forget the messages and totals, but not the place in the topic: they don't come back."""
