@@ -18,13 +18,14 @@ from broadsheet.learning.evaluation import save
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.skew import attach, lookup
 from broadsheet.plans.newsletter.selection import leading_articles, one_of_each
-from broadsheet.session import materialize, work_folder
+from broadsheet.session import materialize, work_folder, written
 from broadsheet.sources.inputs import read_for_parsing, read_input
 
 # The fit has settled once at most this share of the texts would rather be in another topic.
 SETTLED_SHARE = 0.01
-# A move must gain this log likelihood times the squared iteration, so that every fit settles.
+# The log likelihood that a move must gain. It grows with each iteration, so every fit soon settles.
 INERTIA = 0.01
+INERTIA_GROWTH = 3
 TELLING_WORDS = 15
 # Log likelihoods are added up as whole multiples of this.
 _UNIT = 1e-4
@@ -71,7 +72,7 @@ def _fit(texts: DataFrame, topics: int) -> DataFrame:
 def _settled(texts: DataFrame, topics: int) -> DataFrame:
     texts = materialize(texts)
     for iteration in count():
-        judged = materialize(texts.join(_likeliest(texts, topics, iteration), "text", "left"))
+        judged = written(texts.join(_likeliest(texts, topics, iteration), "text", "left"))
         restless = judged.selectExpr("avg(int(likeliest <> topic))").first()[0] or 0
         if restless <= SETTLED_SHARE:
             return judged.selectExpr("text", "words", "coalesce(likeliest, topic) AS topic")
@@ -101,7 +102,7 @@ def _likeliest(texts: DataFrame, topics: int, iteration: int) -> DataFrame:
     """
     sizes = (f"1 + sum(if(topic = {topic}, size(words), 0))" for topic in range(topics))
     text_count, *totals = (number or 1 for number in texts.selectExpr("count(*)", *sizes).first())
-    inertia = 1 + round(INERTIA * iteration**2 / _UNIT)
+    inertia = 1 + round(INERTIA * INERTIA_GROWTH**iteration / _UNIT)
 
     def fit(topic: int) -> str:
         lift = f"(in_{topic} - int(topic = {topic})) * {sum(totals) / totals[topic]:e} + {topics}"

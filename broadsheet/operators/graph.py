@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.skew import lookup
-from broadsheet.session import fixed_partitioning, materialize
+from broadsheet.session import fixed_partitioning, materialize, written
 
 # The labels of so many hops are stored as one, and so many of those again, to keep plans small.
 HOPS_PER_MERGE = 32
@@ -131,7 +131,7 @@ def components(edges: DataFrame) -> DataFrame:
         return with_least_neighbour(rows).select(both_ends)
 
     def stored(rows: DataFrame) -> DataFrame:
-        return materialize(rows.where(node != root).distinct())
+        return written(rows.where(node != root).distinct())
 
     edges = stored(edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
     while not are_all_stars(edges):

@@ -97,3 +97,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, into a reliable checkpoint that survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """As `materialize`, but as Parquet, for an iteration that joins its rows with themselves.
+
+    A checkpoint inherits its plan's estimated size. Each such join would square that number, until
+    planning alone never ends; files have a true size.
+    """
+    path = work_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
