@@ -11,13 +11,19 @@ from broadsheet.functions.text import sha256
 
 WAITING = "unprocessed/"
 ARCHIVED = "processed/"
+QUARANTINED = "quarantine/"
 PAGE_SUFFIX = ".html"
 PAGE_GLOB = "*" + PAGE_SUFFIX
 
 
+def content_name(page: Column | str) -> Column:
+    """The name of the file that holds a page, which may be given as text or as bytes."""
+    return F.concat(sha256(page), F.lit(PAGE_SUFFIX))
+
+
 def landing_key(html: Column | str) -> Column:
     """Where a page lands. Equal bodies share a key, so they overwrite each other."""
-    return F.concat(F.lit(WAITING), sha256(html), F.lit(PAGE_SUFFIX))
+    return key_under(WAITING, content_name(html))
 
 
 def file_name(object_key: Column | str = "object_key") -> Column:
@@ -35,6 +41,11 @@ def is_under(prefix: str) -> Column:
     return F.col("object_key").startswith(prefix)
 
 
+def is_named_by_hash() -> Column:
+    """Whether `object_key` ends in a name that `content_name` could have given."""
+    return file_name().rlike(rf"\A[0-9a-f]{{64}}{re.escape(PAGE_SUFFIX)}\z")
+
+
 def is_visible_file(*prefixes: str, name_glob: str = "*") -> Column:
     """Whether `object_key` lies directly under a prefix, matches `name_glob` and isn't hidden.
 
