@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,18 @@ def outlet(origin: Column | str) -> Column:
     return F.lower(F.trim(origin))
 
 
+def composed(text: Column | str) -> Column:
+    """`text` in Unicode form NFC, which Spark has no function for. Repeats cost next to nothing."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        forms = [unicodedata.normalize("NFC", one) for one in coded.dictionary.to_pylist()]
+        return pa.array(forms, texts.type).take(coded.indices)
+
+    return compose(text)
+
+
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in `text`."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -45,12 +45,16 @@ def lookup(
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """As `lookup`, but `rows` are not shuffled if the stored `table` is measured to be small."""
     if is_small(table):
-        return rows.join(F.broadcast(table), list(on))
-    return lookup(rows, table, on, spread_by)
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, spread_by, how)
 
 
 def with_group_totals(

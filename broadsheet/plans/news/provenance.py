@@ -18,29 +18,33 @@ from broadsheet.session import materialize
 from broadsheet.sources.inputs import TEXTS, read_input
 
 
-def trace_sources(news: DataFrame, judged: DataFrame, fetches: DataFrame) -> DataFrame:
+def trace_sources(
+    news: DataFrame, judged: DataFrame, fetches: DataFrame, *carried: str
+) -> DataFrame:
     """Each article with the first call that gave its texts and the first fetch of that call's file.
 
-    Columns are null from where the trail ends. Texts and pages take part as hashes only.
+    Columns are null from where the trail ends. Texts and pages take part as hashes only; of `news`,
+    just `id` and the `carried` columns are kept.
     """
     texts = fingerprint(*TEXTS).alias("texts")
     valid = judged.where("verdict = 'valid'").select(texts, *CALL_ORDER, "file_name")
     calls = materialize(earliest(valid, ["texts"], CALL_ORDER))
 
     landed_as = file_name(landing_key("html")).alias("file_name")
-    pages = article_fetches(fetches).select(landed_as, *FETCH_ORDER, "url")
+    pages = article_fetches(fetches).select(landed_as, *FETCH_ORDER, "url", "host")
     first_fetches = earliest(pages, ["file_name"], FETCH_ORDER)
 
     sources = lookup(calls, first_fetches, ["file_name"], ["call_id"], "left")
-    articles = materialize(news.select("id", texts))
+    articles = materialize(news.select("id", *carried, texts))
     traced = lookup(articles, sources, ["texts"], ["id"], "left")
-    return traced.select("id", "call_id", "file_name", "fetch_id", "url", "fetched_at")
+    trail = ("call_id", "file_name", "fetch_id", "url", "host", "fetched_at")
+    return traced.select("id", *carried, *trail)
 
 
 def news_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and fetch behind each stored article, so that it can be cited and checked."""
     news, fetches = (read_input(spark, data_dir, name) for name in ("news", "page_fetches"))
-    return trace_sources(news, judged_calls(spark, data_dir), fetches)
+    return trace_sources(news, judged_calls(spark, data_dir), fetches).drop("host")
 
 
 NEWS_PROVENANCE_SQL = f"""
