@@ -20,6 +20,15 @@ from broadsheet.sources.inputs import read_for_parsing, read_input
 # What the layout forbids: list bullets, and labels in front of an item's fields.
 BULLET = r"\A[*+-] "
 FIELD_LABEL = "titulo:|resumo:"
+# Each way to break the layout, in terms of the counts that `check_layout` takes.
+BREACHES = {
+    "no_header": "NOT header_ok",
+    "item_count": f"item_count NOT BETWEEN 1 AND {ITEMS_PER_ISSUE}",
+    "missing_separator": "separators < item_count - 1",
+    "bullets": "bullet_lines > 0",
+    "field_labels": "label_lines > 0",
+    "bad_source": "bad_sources > 0",
+}
 
 # An item with the lines that belong to it; the group keeps the last of them, its source.
 _ITEM = rf"(?dm)^{ITEM_MARK}.*+(?:\n(?!{ITEM_MARK}|{SEPARATOR}$)(.*+))*+"
@@ -29,8 +38,16 @@ def _lines() -> Column:
     return filled_lines(F.coalesce("markdown", F.lit("")), " \t\r")
 
 
-def check_layout(issues: DataFrame) -> DataFrame:
-    """Count each issue's items, separators and breaches of the layout, and say if it `passed`."""
+def breach() -> Column:
+    """The first of `BREACHES` that a row of `check_layout` shows; null if it passed."""
+    return F.coalesce(*(F.when(F.expr(test), name) for name, test in BREACHES.items()))
+
+
+def check_layout(issues: DataFrame, *carried: str) -> DataFrame:
+    """Count each issue's items, separators and breaches of the layout, and say if it `passed`.
+
+    Of its own columns, `issue_id` and the `carried` ones are kept.
+    """
 
     def lines_that(test) -> Column:
         return F.size(F.filter("lines", test))
@@ -38,6 +55,7 @@ def check_layout(issues: DataFrame) -> DataFrame:
     sources = F.regexp_extract_all(F.array_join("lines", "\n"), F.lit(_ITEM), 1)
     counted = issues.withColumn("lines", _lines()).select(
         "issue_id",
+        *carried,
         F.coalesce(F.get("lines", 0).startswith(HEADER_MARK), F.lit(False)).alias("header_ok"),
         lines_that(lambda line: line.startswith(ITEM_MARK)).alias("item_count"),
         lines_that(lambda line: line == SEPARATOR).alias("separators"),
@@ -45,11 +63,7 @@ def check_layout(issues: DataFrame) -> DataFrame:
         lines_that(lambda line: F.lower(line).rlike(FIELD_LABEL)).alias("label_lines"),
         F.size(F.filter(sources, lambda s: (s == "") | (s != F.lower(s)))).alias("bad_sources"),
     )
-    passed = (
-        f"header_ok AND item_count BETWEEN 1 AND {ITEMS_PER_ISSUE} AND separators >= item_count - 1"
-        " AND bullet_lines + label_lines + bad_sources = 0"
-    )
-    return counted.withColumn("passed", F.expr(passed))
+    return counted.withColumn("passed", breach().isNull())
 
 
 def trace_items(issues: DataFrame, requests: DataFrame, news: DataFrame) -> DataFrame:

@@ -106,6 +106,25 @@ def prompts(requests: DataFrame, news: DataFrame, size: int = ITEMS_PER_ISSUE) -
     )
 
 
+def compose(
+    requests: DataFrame, news: DataFrame, choose: Chooser | None = None, write: Writer = by_template
+) -> DataFrame:
+    """Each request's newsletter: its `item_count`, `news_ids`, `header` and `markdown`.
+
+    Requests for the same range share one piece of writing; a range without news has no text.
+    """
+    if choose is None and write is by_template:
+        news = news.drop("transcription")
+    ranges = requested_ranges(requests)
+    summary = {
+        "item_count": F.size("items"),
+        "news_ids": F.array_join(F.col("items.id").cast("array<string>"), ","),
+        "header": header(),
+    }
+    issues = write(shortlists(ranges, news, choose)).withColumns(summary).drop("items")
+    return per_request(ranges, issues).fillna({"item_count": 0})
+
+
 class Newsletters(KeyedTable):
     """One stored newsletter per request."""
 
@@ -122,20 +141,8 @@ class Newsletters(KeyedTable):
         choose: Chooser | None = None,
         write: Writer = by_template,
     ) -> DataFrame:
-        """Write, store and return a newsletter for each request, in place of any earlier one.
-
-        Requests for the same range share one piece of writing; a range without news has no text.
-        """
-        if choose is None and write is by_template:
-            news = news.drop("transcription")
-        ranges = requested_ranges(requests)
-        summary = {
-            "item_count": F.size("items"),
-            "news_ids": F.array_join(F.col("items.id").cast("array<string>"), ","),
-            "header": header(),
-        }
-        issues = write(shortlists(ranges, news, choose)).withColumns(summary).drop("items")
-        return self.upsert(per_request(ranges, issues).fillna({"item_count": 0}))
+        """Write, store and return a newsletter for each request, in place of any earlier one."""
+        return self.upsert(compose(requests, news, choose, write))
 
 
 def recorded_news(spark: SparkSession, data_dir: str) -> DataFrame:
