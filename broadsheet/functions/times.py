@@ -35,8 +35,9 @@ def hour_start(time: Column | str) -> Column:
 
 
 def clock(time: Column | str) -> Column:
-    """`time` as 24-hour HH:MM:SS, fractions cut off."""
-    return F.format_string("%02d:%02d:%02d", F.hour(time), F.minute(time), F.second(time))
+    """`time` as 24-hour HH:MM:SS, fractions cut off; null for null."""
+    text = F.format_string("%02d:%02d:%02d", F.hour(time), F.minute(time), F.second(time))
+    return F.when(F.isnotnull(time), text)
 
 
 def from_epoch_ms(milliseconds: Column | str) -> Column:

@@ -100,11 +100,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """As `materialize`, but as Parquet, for an iteration that joins its rows with themselves.
+    """As `materialize`, but as Parquet, which filters can skip through and which has a true size.
 
-    A checkpoint inherits its plan's estimated size. Each such join would square that number, until
-    planning alone never ends; files have a true size.
+    A checkpoint inherits its plan's estimated size. An iteration that joins its rows with
+    themselves would square that number each time, until planning alone never ends.
     """
-    path = work_folder(rows.sparkSession, "iteration")
+    path = work_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

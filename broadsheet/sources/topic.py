@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.operators.ranking import number_in_order
+from broadsheet.session import materialize, written
+from broadsheet.sources.folders import Folder
 from broadsheet.sources.inputs import SCHEMAS, stream_files
 from broadsheet.sources.tables import BatchId
 
 DEFAULT_TOPIC = "info-news"
+RECORDS_PER_POLL = 10
+# What identifies a record, however often it is delivered.
+RECORD = ["partition_no", "msg_offset"]
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,47 @@ class Topic:
         }
 
 
+class PolledTopic:
+    """The records in the Parquet files at `path`, handed to a stream in polls of an exact size.
+
+    A file stream takes whole files, however many records they hold. So each poll's records are
+    copied to the folder `inbox`, which the stream reads, and which is also the place in the topic.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, inbox: str):
+        self.spark = spark
+        self.path = path
+        self.inbox = inbox
+        Folder(spark, inbox).create()
+
+    def stream(self) -> DataFrame:
+        """The records as they are polled."""
+        return stream_records(self.spark, self.inbox)
+
+    def polls(self, limit: int = RECORDS_PER_POLL) -> Iterator[int]:
+        """Deliver the next `limit` records and yield their number, until none is left.
+
+        Records come once each, by offset and then partition. They are sorted and stored once, so
+        that a poll reads only the row groups that hold its own.
+        """
+        if limit < 1:
+            raise ValueError("A poll must take at least one record.")
+        recorded, delivered = (read_records(self.spark, at) for at in (self.path, self.inbox))
+        waiting = materialize(recorded.join(delivered, RECORD, "anti").dropDuplicates(RECORD))
+        if not (total := waiting.count()):
+            return
+        queue = written(number_in_order(waiting, "place", ["msg_offset", "partition_no"]))
+        for taken in range(0, total, limit):
+            poll = queue.where(F.col("place").between(taken + 1, taken + limit))
+            poll.drop("place").write.mode("append").parquet(self.inbox)
+            yield min(limit, total - taken)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records that the Parquet files at `path` hold now."""
+    return spark.read.schema(SCHEMAS["topic_messages"]).parquet(path, recursiveFileLookup=True)
+
+
 def stream_records(
     spark: SparkSession, path: str, records_per_batch: int | None = None
 ) -> DataFrame:
@@ -51,7 +99,7 @@ def stream_records(
     """
     schema, files_per_batch = SCHEMAS["topic_messages"], None
     if records_per_batch:
-        records = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        records = read_records(spark, path)
         largest = records.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
         files_per_batch = max(1, records_per_batch // (largest or 1))
     return stream_files(spark, path, schema, files_per_batch, recursiveFileLookup=True)

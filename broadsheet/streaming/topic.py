@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import itertools
+import time
 import uuid
 from abc import abstractmethod
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import HOUR_MS, from_epoch_ms
+from broadsheet.functions.times import HOUR_MS, clock, from_epoch_ms
 from broadsheet.plans.monitor import messages
 from broadsheet.plans.monitor.messages import MESSAGE_DECODE_SQL, SENDING_ORDER, TOTALS
 from broadsheet.session import materialize, work_folder
 from broadsheet.sources.folders import Folder
 from broadsheet.sources.inputs import stream_input
 from broadsheet.sources.tables import BatchId, KeyedTable, Table
+from broadsheet.sources.topic import RECORD, RECORDS_PER_POLL, PolledTopic, read_records
 from broadsheet.streaming.ingestion import TOTALS_SCHEMA
 from broadsheet.streaming.job import StreamJob
 
+REFRESH_SECONDS = 5
+# Into how many polls a replay of the whole topic is cut, unless it is given their size.
+POLLS_PER_REPLAY = 5
+
 _POSITION = "timestamp_ms bigint, partition_no int, msg_offset bigint"
 _MESSAGE = f"{_POSITION}, msg_value binary"
-_RECORD = ["partition_no", "msg_offset"]
 _BLOCK = ["partition_no", "block"]
+_POLL_VIEW = (
+    f"poll_no int, poll_records bigint, messages_received bigint, {TOTALS_SCHEMA},"
+    " message_no bigint, partition_no int, msg_offset bigint, clock string, raw_text string"
+)
 
 
 class Consumer(StreamJob):
@@ -39,6 +50,31 @@ class Consumer(StreamJob):
     def consume(self, records: DataFrame, batch_id: BatchId) -> None:
         """Store what follows from records that no earlier batch had."""
 
+    def poll(
+        self,
+        topic_path: str,
+        records_per_poll: int = RECORDS_PER_POLL,
+        every: str | None = None,
+        after_poll: Callable[[int], None] = lambda records: None,
+    ) -> None:
+        """Work through a recorded topic, from its start or from where the last run stopped.
+
+        Once a poll is stored, `after_poll` is told its number of records, while the stream runs on.
+        Ends when caught up, unless it is to look for more records `every` so often.
+        """
+        topic = PolledTopic(self.spark, topic_path, f"{self.path}/polled")
+        query = self.start(topic.stream(), every="50 milliseconds")
+        try:
+            query.processAllAvailable()
+            while True:
+                for records in topic.polls(records_per_poll):
+                    query.processAllAvailable()
+                    after_poll(records)
+                if not every or query.awaitTermination(self._seconds(every)):
+                    return
+        finally:
+            query.stop()
+
     def transform(self, source: DataFrame) -> DataFrame:
         return messages.with_value(source)
 
@@ -46,7 +82,7 @@ class Consumer(StreamJob):
         if self._seen.has_batch(batch_id):
             return
         in_block = ("msg_offset >> 6 AS block", "1L << int(msg_offset & 63) AS bit")
-        records = materialize(batch.dropDuplicates(_RECORD).selectExpr("*", *in_block))
+        records = materialize(batch.dropDuplicates(RECORD).selectExpr("*", *in_block))
         seen = self._seen.matching(records.select(*_BLOCK).distinct())
         fresh = records.join(seen, _BLOCK, "left").where("zeroifnull(bits) & bit = 0")
         self.consume(fresh.select(*batch.columns), batch_id)
@@ -74,19 +110,23 @@ class MessageArchive(Consumer):
 
 def _described(history: DataFrame) -> DataFrame:
     size = "bigint(length(msg_value)) AS value_bytes"
-    return messages.with_text(history).selectExpr(*_RECORD, "sent_at", size, "raw_text")
+    return messages.with_text(history).selectExpr(*RECORD, "sent_at", size, "raw_text")
 
 
 class Monitor(Consumer):
     """The live view: the messages received, their number, and the latest totals among them.
 
     Any process may read or clear it while it runs. A clear only publishes a mark; stored rows say
-    how many `clears` came before them, and readers ignore those from before the last one.
+    how many `clears` came before them, and readers ignore those from before the last one. Totals
+    and newest messages share one stored row, so a view is consistent and reads no history.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        summary = f"received bigint, last struct<{_POSITION}, {TOTALS_SCHEMA}>, clears int"
+        summary = (
+            f"received bigint, last struct<{_POSITION}, {TOTALS_SCHEMA}>,"
+            f" newest array<struct<{_MESSAGE}>>, clears int"
+        )
         self._summary = Table(spark, f"{path}/summary", summary)
         self._history = Table(spark, f"{path}/history", f"{_MESSAGE}, clears int")
         self._marks = Folder(spark, f"{path}/clears")
@@ -97,8 +137,7 @@ class Monitor(Consumer):
             clears = self._summary.read().first().clears
         else:
             clears = self._clears()
-            gained = messages.decode(records).agg(F.count("*"), messages.latest_totals())
-            totals = self._add_up(self._since(clears, self._summary).union(gained))
+            totals = self._add_up(self._since(clears, self._summary).union(self._gains(records)))
             self._summary.replace(totals.withColumn("clears", F.lit(clears)), batch_id)
         self._history.append(records.withColumn("clears", F.lit(clears)), batch_id)
 
@@ -112,16 +151,38 @@ class Monitor(Consumer):
 
     def status(self) -> DataFrame:
         """One row: the messages received, and the latest metric's totals and time."""
-        return self._add_up(self._since(self._clears(), self._summary)).select(
-            F.zeroifnull("received").alias("messages_received"),
-            *(F.zeroifnull(f"last.{name}").alias(name) for name in TOTALS),
-            from_epoch_ms("last.timestamp_ms").alias("updated_at"),
+        updated_at = from_epoch_ms("last.timestamp_ms").alias("updated_at")
+        return self._current().select(*self._totals(), updated_at)
+
+    def view(self) -> DataFrame:
+        """The totals beside each of the last ten messages, newest first, or beside nulls if none.
+
+        It reads neither the topic nor the stream's progress, and writes nothing.
+        """
+        listed = F.posexplode_outer("newest").alias("age", "message")
+        rows = self._current().select(*self._totals(), listed).select("*", "message.*")
+        return messages.with_text(rows).select(
+            "messages_received",
+            *TOTALS,
+            F.expr("zeroifnull(messages_received - age) AS message_no"),
+            *RECORD,
+            clock("sent_at").alias("clock"),
+            "raw_text",
         )
 
+    def watch(self, refresh_seconds: float = REFRESH_SECONDS) -> Iterator[DataFrame]:
+        """A fresh `view` now and then after every pause, without end."""
+        while True:
+            yield self.view()
+            time.sleep(refresh_seconds)
+
     def recent(self, count: int = messages.RECENT_MESSAGES) -> DataFrame:
         """The most recent messages since the last clear."""
         return messages.most_recent(self._since(self._clears(), self._history), count)
 
+    def _current(self) -> DataFrame:
+        return self._add_up(self._since(self._clears(), self._summary))
+
     def _clears(self) -> int:
         return len(self._marks.names("*.mark"))
 
@@ -129,9 +190,27 @@ class Monitor(Consumer):
     def _since(clears: int, table: Table) -> DataFrame:
         return table.read().where(F.col("clears") == clears).drop("clears")
 
+    @staticmethod
+    def _gains(records: DataFrame) -> DataFrame:
+        """A batch as rows of the summary: one with its totals, and one per newest message."""
+        totals = messages.decode(records).agg(F.count("*"), messages.latest_totals(), F.lit(None))
+        newest = records.orderBy(*map(F.desc, SENDING_ORDER)).limit(messages.RECENT_MESSAGES)
+        message = F.struct(*SENDING_ORDER, "msg_value")
+        return totals.union(newest.select(F.lit(0), F.lit(None), F.array(message)))
+
     @staticmethod
     def _add_up(summaries: DataFrame) -> DataFrame:
-        return summaries.selectExpr("sum(received) AS received", "max(last) AS last")
+        newest_first = "sort_array(flatten(collect_list(newest)), false)"
+        return summaries.selectExpr(
+            "sum(received) AS received",
+            "max(last) AS last",
+            f"slice({newest_first}, 1, {messages.RECENT_MESSAGES}) AS newest",
+        )
+
+    @staticmethod
+    def _totals() -> list[Column]:
+        latest = (F.zeroifnull(f"last.{name}").alias(name) for name in TOTALS)
+        return [F.zeroifnull("received").alias("messages_received"), *latest]
 
 
 class FeedSessions(Consumer):
@@ -193,6 +272,28 @@ def realtime_monitor(spark: SparkSession, data_dir: str, out: str | None = None)
     return monitor.status()
 
 
+def monitor_live_view(
+    spark: SparkSession, data_dir: str, out: str | None = None, records_per_poll: int | None = None
+) -> DataFrame:
+    """Replay the topic in polls, and give what a reader of the running monitor saw after each.
+
+    By default a poll is a fifth of the topic, but at least ten records.
+    """
+    out, topic_path = out or work_folder(spark, "monitor"), f"{data_dir}/topic_messages.parquet"
+    if records_per_poll is None:
+        total = read_records(spark, topic_path).select(*RECORD).distinct().count()
+        records_per_poll = max(RECORDS_PER_POLL, -(-total // POLLS_PER_REPLAY))
+    reader, views = Monitor(spark, out), Table(spark, f"{out}/views", _POLL_VIEW)
+    poll_numbers = itertools.count(views.read().agg(F.zeroifnull(F.max("poll_no"))).first()[0] + 1)
+
+    def look(records: int) -> None:
+        poll = {"poll_no": F.lit(next(poll_numbers)), "poll_records": F.lit(records)}
+        views.append(reader.view().withColumns(poll))
+
+    Monitor(spark, out).poll(topic_path, records_per_poll, after_poll=look)
+    return views.read()
+
+
 def stream_feed_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Catch up each counting job's periods of activity, which show when it fell silent."""
     job = FeedSessions(spark, out or work_folder(spark, "feed-sessions"))
@@ -208,6 +309,26 @@ FROM (SELECT count(*) AS messages_received,
       FROM ({MESSAGE_DECODE_SQL}) m)
 """
 
+POLL_VIEWS_SQL = f"""
+WITH records AS (
+    SELECT *, CAST((row_number() OVER (ORDER BY msg_offset, partition_no) - 1)
+                   // greatest(10, (count(*) OVER () + 4) // 5) + 1 AS INT) AS polled_in
+    FROM (SELECT DISTINCT partition_no, msg_offset FROM topic_messages)
+), polls AS (
+    SELECT polled_in AS poll_no, count(*) AS poll_records FROM records GROUP BY polled_in
+), covered AS (
+    SELECT *, count(kind) OVER (
+               PARTITION BY poll_no ORDER BY sent_at, partition_no, msg_offset) AS message_no
+    FROM polls LEFT JOIN (FROM records JOIN ({MESSAGE_DECODE_SQL}) USING (partition_no, msg_offset))
+      ON polled_in <= poll_no
+)
+SELECT poll_no, poll_records, count(kind) OVER poll AS messages_received,
+       coalesce(arg_max(files_read, message_no) OVER poll, 0) AS files_read,
+       coalesce(arg_max(lines_read, message_no) OVER poll, 0) AS lines_read,
+       message_no, partition_no, msg_offset, strftime(sent_at, '%H:%M:%S') AS clock, raw_text
+FROM covered WINDOW poll AS (PARTITION BY poll_no) QUALIFY message_no > messages_received - 10
+"""
+
 FEED_SESSIONS_SQL = """
 WITH gaps AS (
     SELECT *, ms - lag(ms) OVER (PARTITION BY partition_no ORDER BY ms) AS gap
