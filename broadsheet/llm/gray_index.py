@@ -4,10 +4,10 @@ Neighbours in Gray order share many bits. A node records the bits that all entri
 so two nodes that differ in too many of those are dropped with everything under them (Tang et al.,
 "Efficient Processing of Hamming-Distance-Based Similarity-Search Queries over MapReduce", 2015).
 
-Fingerprints at most d bits apart agree in one of d + 1 blocks. So each is entered once per block,
-rotated to bring that block to the front, where no difference is allowed. The sorted entries are cut
-into pages of a fixed size, however many share a block. Spark descends the levels above the pages by
-joins, and each pair of pages that survives is searched in a task.
+Each fingerprint is entered in several turns (see `gray_blocks`), in one of which it has the same
+leading bits as any that it is linked to. That key widens as the corpus grows. The sorted entries
+are cut into pages of a fixed size, however many share a key. Spark descends the levels above the
+pages by joins, and each pair of pages that survives is searched in a task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.llm.gray_blocks import WIDEST_KEY, Blocks
 from broadsheet.llm.gray_pages import PageTree, unite
 from broadsheet.operators.ranking import number_in_order
 from broadsheet.session import materialize
@@ -42,8 +43,9 @@ def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
-    width = min(64 // (max_distance + 1), 32)
-    pages = _pages(prints, max_distance + 1, width)
+    count = max(1, prints.count())
+    blocks = Blocks.cheapest(max_distance, count / PAGE_SIZE)
+    pages = _pages(blocks.turned(prints), count, blocks.key_width)
     work = (
         _close_pages(pages.drop("turn", "ranks"), pages.count(), max_distance)
         .join(pages.selectExpr("number AS left", "ranks AS probes"), "left")
@@ -54,22 +56,21 @@ def spanning_links(prints: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             for probes, ranks, turn in zip(*batch.columns):
                 pair = probes.values.to_numpy(), ranks.values.to_numpy()
-                forest = _turned_back(_forest(*pair, width, max_distance), turn.as_py())
-                yield pa.record_batch(list(forest), ["node", "root"])
+                forest = _forest(*pair, blocks.key_width, max_distance)
+                nodes, roots = blocks.turned_back(forest, turn.as_py())
+                yield pa.record_batch({"node": nodes, "root": roots})
 
     return work.select("probes", "ranks", "turn").mapInArrow(search, "node bigint, root bigint")
 
 
-def _pages(prints: DataFrame, blocks: int, width: int) -> DataFrame:
+def _pages(turned: DataFrame, count: int, width: int) -> DataFrame:
     """One stored row per page: its `number`, its `turn`, its Gray `ranks`, and their summary."""
-    count = max(1, prints.count())
-    entries = prints.withColumn("turn", F.explode(F.lit([n * width for n in range(blocks)])))
-    entries = entries.selectExpr("turn", "(fingerprint << turn) | (fingerprint >>> -turn) AS rank")
+    entries = turned.withColumnRenamed("bits", "rank")
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.expr(f"rank ^ (rank >>> {shift})"))
-    # Every turn has all fingerprints, and starts a new page.
+    # Every turn has all `count` fingerprints, and starts a new page.
     first_page = f"((place - 1) DIV {count}) * {-(-count // PAGE_SIZE)}"
-    bits, key = "rank ^ (rank >>> 1)", f"(bigint(turn) << 32) + (rank >> {64 - width})"
+    bits, key = "rank ^ (rank >>> 1)", f"(bigint(turn) << {WIDEST_KEY}) + (rank >> {64 - width})"
     leaves = number_in_order(entries, "place", ["turn", "rank"]).selectExpr(
         f"{first_page} + ((place - 1) % {count}) DIV {PAGE_SIZE} AS number",
         "turn",
@@ -118,7 +119,3 @@ def _forest(probes: np.ndarray, ranks: np.ndarray, width: int, max_distance: int
         roots = unite(roots, asking[probe], indexed[entry])
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return bits[np.stack([linked, roots[linked]])]
-
-
-def _turned_back(bits: np.ndarray, turn: int) -> np.ndarray:
-    return ((bits >> turn) | (bits << (-turn % 64))).view(np.int64)

@@ -10,6 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from broadsheet.llm import gray_index, gray_pages, simhash
+from broadsheet.llm.gray_blocks import Blocks
 from broadsheet.operators.graph import components
 from tests.llm.corpora import corpus, has_clashing_columns, id_order, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -61,8 +62,19 @@ def test_a_page_gives_exactly_the_close_pairs_in_bounded_instalments(monkeypatch
     assert max(len(probes) for probes, _ in instalments) <= 100
 
 
-@pytest.mark.parametrize(("distance", "page_size"), [(3, 37), (5, 10_000), (0, 100)])
-def test_the_index_loses_no_link_between_pages(spark, monkeypatch, distance, page_size):
+@pytest.mark.parametrize(("count", "turns"), [(1, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_keys_widen_so_that_few_pages_share_one(count, turns):
+    pages = count / gray_index.PAGE_SIZE
+    blocks = Blocks.cheapest(3, pages)
+    assert len(blocks.turns) == turns and pages <= 2**blocks.key_width
+
+
+@pytest.mark.parametrize(
+    ("distance", "agreeing", "page_size"),
+    [(3, 1, 37), (5, 1, 10_000), (0, 1, 100), (3, 2, 200), (3, 3, 10_000)],
+)
+def test_the_index_loses_no_link_between_pages(spark, monkeypatch, distance, agreeing, page_size):
+    monkeypatch.setattr(Blocks, "cheapest", lambda *_: Blocks(distance, agreeing))
     monkeypatch.setattr(gray_index, "PAGE_SIZE", page_size)
     monkeypatch.setattr(gray_index, "FANOUT", 5)
     signed = np.sort(np.array(clustered_prints(), np.uint64).view(np.int64))
