@@ -19,20 +19,23 @@ from broadsheet.plans.end_to_end import crawl_to_newsletter
 from broadsheet.plans.extraction import extractors
 from broadsheet.plans.extraction.replies import judged_calls
 from broadsheet.plans.landing import archive, land
+from broadsheet.plans.landing.repair import bucket_repair
 from broadsheet.plans.news.load import NewsLoad
+from broadsheet.plans.news.outlets import outlet_directory
 from broadsheet.plans.news.store import NewsTable
 from broadsheet.plans.newsletter import hosted, selection, writing
+from broadsheet.plans.newsletter.release import newsletter_release
 from broadsheet.session import build_session
 from broadsheet.sources.bucket import Bucket
 from broadsheet.sources.database import NewsDatabase
 from broadsheet.sources.hosted_model import ChatEndpoint, HostedModel
 from broadsheet.sources.inputs import SCHEMAS, read_for_parsing, read_input
 from broadsheet.sources.tables import Table
-from broadsheet.sources.topic import DEFAULT_TOPIC, Topic, stream_records
+from broadsheet.sources.topic import DEFAULT_TOPIC, RECORDS_PER_POLL, Topic
 from broadsheet.sources.web import over_http
 from broadsheet.streaming.ingestion import IngestionStats, MessageLog
 from broadsheet.streaming.news import ContinuousLoad
-from broadsheet.streaming.topic import Monitor
+from broadsheet.streaming.topic import REFRESH_SECONDS, Monitor
 
 _OPTIONS = {
     "data": {"help": "folder of the input tables, or the --out of `fetch` and `load`"},
@@ -47,7 +50,13 @@ _OPTIONS = {
     "brokers": {"help": "Kafka brokers; without them a table takes the topic's place"},
     "topic": {"default": DEFAULT_TOPIC},
     "stats": {"help": "the --out of a `stats` or `stream-load` that runs without brokers"},
-    "batch-size": {"type": int, "default": 1_000_000, "help": "the most records in one batch"},
+    "batch-size": {"type": int, "default": RECORDS_PER_POLL, "help": "the most records per poll"},
+    "refresh": {
+        "type": float,
+        "nargs": "?",
+        "const": REFRESH_SECONDS,
+        "help": f"keep showing it, every so many seconds ({REFRESH_SECONDS} if none are given)",
+    },
     "every": {"help": "keep running, with a batch so often ('5 seconds'), instead of catching up"},
     "news": {"help": "folder of a news table that `load` has written"},
     "start": {"type": date.fromisoformat, "help": "first day; by default a week ago"},
@@ -106,22 +115,33 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     archive.sweep(Bucket(spark, args.bucket))
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Restore or quarantine damaged pages, and send back archived ones that were never stored."""
+    files = bucket_repair(spark, args.data, Bucket(spark, args.bucket))
+    files.groupBy("outcome", (files.final_key != files.object_key).alias("moved")).count().show()
+
+
+def outlets(spark: SparkSession, args: Namespace) -> None:
+    """Store one outlet name for every host and every article."""
+    outlet_directory(spark, args.data, args.out).groupBy("basis").count().show()
+
+
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Consume the statistics topic, then show the latest totals and messages."""
+    job = Monitor(spark, args.out)
     if args.data:
-        source = stream_records(spark, f"{args.data}/topic_messages.parquet", args.batch_size)
+        job.poll(f"{args.data}/topic_messages.parquet", args.batch_size, args.every)
     else:
         topic = _topic(args) or MessageLog(spark, f"{args.stats}/{args.topic}")
-        source = topic.stream(spark, args.batch_size)
-    Monitor(spark, args.out).run(source, every=args.every)
-    show_monitor(spark, args)
+        job.run(topic.stream(spark, args.batch_size), every=args.every)
+    job.view().show(truncate=80)
 
 
 def show_monitor(spark: SparkSession, args: Namespace) -> None:
     """Show the latest totals and messages of a monitor, which may be running."""
     job = Monitor(spark, args.out)
-    job.status().show()
-    job.recent().show(truncate=80)
+    for view in job.watch(args.refresh) if args.refresh else [job.view()]:
+        view.show(truncate=80)
 
 
 def clear_monitor(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +160,11 @@ def newsletter(spark: SparkSession, args: Namespace) -> None:
     print(issue.markdown or "There is no news in this range.")
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Check the model's recorded newsletters, and publish a fit or a plain one for each request."""
+    newsletter_release(spark, args.data, args.out).groupBy("outcome").count().show()
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Crawl, load, archive and write the weekly newsletters."""
     crawl_to_newsletter(spark, args.data, args.out, args.edition).show()
@@ -162,10 +187,13 @@ _COMMANDS = {
     stream_load: ("bucket out", "data model-url model jdbc-url brokers topic every"),
     stats: ("bucket out", "brokers topic every"),
     sweep: ("bucket", ""),
+    repair: ("bucket data", ""),
+    outlets: ("data out", ""),
     monitor: ("brokers|stats|data out", "topic every batch-size"),
-    show_monitor: ("out", ""),
+    show_monitor: ("out", "refresh"),
     clear_monitor: ("out", ""),
     newsletter: ("news|jdbc-url|data out", "start end request-id model-url model"),
+    release: ("data out", ""),
     run_all: ("data out", "edition"),
     report: ("function data", "out"),
 }
