@@ -11,8 +11,9 @@ from broadsheet.plans.newsletter.writing import NewsUnavailable
 from broadsheet.sources.database import NewsDatabase
 from broadsheet.sources.web import over_http
 from broadsheet.streaming.ingestion import MessageLog
-from tests.odd_rows import SITE, fetch, record
-from tests.support import read_files
+from broadsheet.streaming.topic import Monitor
+from tests.odd_rows import SITE, article, fetch, record, request
+from tests.support import read_files, write_files
 
 
 @pytest.fixture
@@ -70,6 +71,26 @@ def test_incomplete_options_are_refused(arguments):
         cli.main(arguments.split())
 
 
+def test_the_upkeep_commands_sum_up_what_they_did(inputs, out, command):
+    for name in ("page_fetches", "model_calls", "reply_chunks", "newsletter_issues"):
+        inputs.deliver(name, [])
+    inputs.deliver("news", [article("T", "2025-05-01", origin="")])
+    inputs.deliver("newsletter_requests", [request(None, None)])
+    # The damaged file is made up for the test.
+    write_files(f"{out}/bucket", {f"processed/{'0' * 64}.html": b"cut"})
+
+    assert "quarantined" in command("repair", bucket=f"{out}/bucket", data=inputs.dir)
+    assert "unknown" in command("outlets", data=inputs.dir, out=out)
+    assert "fallback" in command("release", data=inputs.dir, out=out)
+
+
+def test_the_view_refreshes_every_five_seconds_by_default(spark, out, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(Monitor, "watch", lambda _, seconds: pauses.append(seconds) or [])
+    cli.main(["show-monitor", f"--out={out}", "--refresh"], spark)
+    assert pauses == [5]
+
+
 def test_a_newsletter_needs_a_news_table(out, command):
     with pytest.raises(NewsUnavailable):
         command("newsletter", news=out, out=out)
