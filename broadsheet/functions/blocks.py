@@ -29,8 +29,8 @@ CONTAINER_TAGS = ("article", "body", "div", "footer")
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-# How much parsed text a task holds before it hands the rows on.
-OUTPUT_CHARS = 16 << 20
+# How much text, of pages and of their blocks, a task holds before it hands the rows on.
+OUTPUT_CHARS = 512 << 10
 
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BLOCKS = pa.list_(pa.struct([("tag", pa.string()), ("text", pa.string())]))
@@ -66,10 +66,11 @@ def with_nested_blocks(
     def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others, parsed, known, chars = batch.drop_columns("html"), [], {}, 0
-            for end, page in enumerate(batch["html"].to_pylist(), 1):
+            for end, html in enumerate(batch["html"], 1):
+                page = html.as_py()
                 blocks = known[page] = known[page] if page in known else parse(page)
                 parsed.append(blocks)
-                chars += sum(len(text) for _, text in blocks or ())
+                chars += len(page or "") + sum(len(text) for _, text in blocks or ())
                 if chars >= OUTPUT_CHARS or end == len(batch):
                     rows = others.slice(end - len(parsed), len(parsed))
                     yield rows.append_column("blocks", pa.array(parsed, _BLOCKS))

@@ -21,7 +21,7 @@ from broadsheet.plans.extraction.extractors import NO_CALL, Extractor, by_record
 from broadsheet.plans.extraction.replies import judged_calls
 from broadsheet.plans.landing.inventory import working_copy
 from broadsheet.plans.news.store import NewsTable, RejectedFiles
-from broadsheet.session import materialize, work_folder
+from broadsheet.session import materialize, small_batches, work_folder
 from broadsheet.sources.bucket import Bucket, decode_pages
 from broadsheet.sources.database import NewsDatabase
 from broadsheet.sources.inputs import TEXTS
@@ -86,7 +86,8 @@ class NewsLoad:
     def extract(self, pending: DataFrame) -> DataFrame:
         """Read and extract, exactly once, the pending files that are not `loaded`."""
         new = pending.where("NOT loaded").drop("loaded")
-        return materialize(extract_files(self.bucket.read(new), self.extractor))
+        with small_batches(new.sparkSession):
+            return materialize(extract_files(self.bucket.read(new), self.extractor))
 
     def store(self, records: DataFrame) -> None:
         """Append the accepted records to the news table and dead-letter the others."""

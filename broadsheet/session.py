@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# How much of the rows that carry whole pages a Python worker is handed at a time.
+PYTHON_BATCH_BYTES = 512 << 10
 
 
 def build_session(
@@ -58,6 +60,15 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.set(name, value)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs in a `with` block hand Python at most `PYTHON_BATCH_BYTES` plus one row.
+
+    Spark would send thousands of pages at once, and a worker keeps the memory that its largest
+    batch needed for as long as it lives.
+    """
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": PYTHON_BATCH_BYTES})
+
+
 @contextmanager
 def fixed_partitioning(sized_for: DataFrame) -> Iterator[None]:
     """Give all shuffles in a `with` block one width, fit for the scan or checkpoint `sized_for`.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import sha256
 from broadsheet.operators.skew import lookup
-from broadsheet.session import materialize, parallelism, work_folder
+from broadsheet.session import materialize, parallelism, small_batches, work_folder
 from broadsheet.sources.tables import KeyedTable
 
 # A lost task's questions are asked, and paid for, again.
@@ -140,7 +140,8 @@ class HostedModel:
         queued = spark.read.schema(dealt.schema).parquet(queue)
         for instalment in range(count):
             due = queued.where(F.col("instalment") == instalment).repartition(tasks)
-            self.replies.upsert(self._call(due, question, text))
+            with small_batches(spark):
+                self.replies.upsert(self._call(due, question, text))
         asked = rows.drop(text)
         answered = lookup(asked, self.replies.read(), ["question_key"], asked.columns)
         return answered.drop("question_key")

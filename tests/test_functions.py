@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import random
+import tracemalloc
 from functools import partial
 from html.entities import html5
 from urllib.parse import urljoin
@@ -87,6 +88,22 @@ def test_parsed_pages_leave_in_batches_of_a_bounded_size(spark, monkeypatch):
     assert [part["id"].to_pylist() for part in parsed] == [[0, 1], [2, 3], [4]]
 
 
+def test_parsing_holds_few_pages_of_a_large_batch_at_a_time(spark, monkeypatch):
+    pages = spark.createDataFrame([], "id bigint, html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda _, work, schema: work)
+    parse = blocks.with_nested_blocks(pages)
+    htmls = [f"<script>{'x' * 20_000}</script><p>{n}" for n in range(1_000)]
+    batch = pa.record_batch({"id": range(1_000), "html": htmls})
+    tracemalloc.start()
+    try:
+        found = [page for part in parse([batch]) for page in part["blocks"].to_pylist()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [[{"tag": "p", "text": str(n)}] for n in range(1_000)]
+    assert peak < batch.nbytes / 4
+
+
 def test_attribute_values(spark):
     assert_agrees(
         spark,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,21 @@ def test_a_load_that_stopped_before_archiving_neither_loses_nor_doubles(spark, o
     assert set(read_files(root)) == waiting | {"processed/a.html", "processed/b.html"}
 
 
+def test_a_load_hands_python_few_pages_at_a_time(spark, out):
+    @F.arrow_udf("bigint")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts))
+
+    def extract_in_one_task(pages):
+        return by_headings(pages).coalesce(1).withColumn("batch_rows", batch_rows("model_input"))
+
+    root = f"{out}/bucket"
+    write_files(root, {f"unprocessed/{n}.html": PAGE + b"x" * 100_000 for n in range(60)})
+    load = NewsLoad.into(out, Bucket(spark, root), extract_in_one_task)
+    records = load.extract(load.scan()).where("accepted")
+    assert_rows(records.selectExpr("count(*)", "max(batch_rows) <= 10"), [(60, True)])
+
+
 def test_a_failing_load_raises_and_archives_nothing(spark, out):
     write_files(out, {"unprocessed/a.html": PAGE})
 
