@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.keys import ARCHIVED, PAGE_GLOB, WAITING, is_visible_file
 from broadsheet.functions.text import lenient_utf8
 from broadsheet.operators.joins import of_unknown_size
-from broadsheet.session import parallelism, shuffle_width, task_count
+from broadsheet.session import parallelism, shuffle_width, small_batches, task_count
 from broadsheet.sources.folders import Folder, hadoop_settings
 from broadsheet.sources.stores import DRAFT_KEY, KeyRange, Store, open_store
 
@@ -108,7 +108,8 @@ class Bucket:
             done = sum(len(_for_each_row(store, action, batch)) for batch in batches)
             yield pa.record_batch({"done": [done]})
 
-        return sum(task.done for task in rows.mapInArrow(act, "done bigint").collect())
+        with small_batches(rows.sparkSession):
+            return sum(task.done for task in rows.mapInArrow(act, "done bigint").collect())
 
 
 def decode_pages(objects: DataFrame) -> DataFrame:

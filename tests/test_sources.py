@@ -125,6 +125,22 @@ def test_every_byte_and_name_survives_the_bucket(spark, data, out):
     assert_rows(bucket.read(bucket.list()).select("object_key", "body"), read_files(out).items())
 
 
+def test_files_are_written_few_at_a_time(spark, out, monkeypatch):
+    batches = spark.sparkContext.accumulator(0)
+
+    def counted(store, action, batch):
+        batches.add(1)
+        return [action(store, *row.values()) for row in batch.to_pylist()]
+
+    monkeypatch.setattr("broadsheet.sources.bucket._for_each_row", counted)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    files = spark.range(60, numPartitions=1).selectExpr("string(id) AS object_key")
+    assert Bucket(spark, out).put(files.withColumn("body", F.lit("x" * 100_000))) == 60
+    assert read_files(out) == {str(n): b"x" * 100_000 for n in range(60)}
+    assert batches.value >= 6
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
 def test_tasks_share_a_listing_and_miss_no_key_at_their_borders(spark, out):
     borders = [f"unprocessed/{n:x}000{rest}" for n in range(16) for rest in (".", "0/a", "/x/y")]
     keys = [*map(landing_key, map(str, range(400))), *borders, "processed/8000", "top", "zz/é"]
